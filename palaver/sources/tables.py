@@ -129,3 +129,9 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 def distinct_by(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key`` for tables whose repeated keys are exact copies."""
     return df.dropDuplicates([key])
+
+
+# Reference SQL (DuckDB): the current snapshot of the thread feed.
+CURRENT_THREADS_SQL = """
+SELECT * FROM threads QUALIFY row_number() OVER (PARTITION BY thread_id ORDER BY revision DESC) = 1
+"""
