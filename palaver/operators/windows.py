@@ -20,11 +20,12 @@ def chunk_of(t, chunk: int) -> Column:
 
 
 def sessionize(events: DataFrame, key: str, time: str, tiebreak: str, gap: int,
-               chunk: int = HOUR) -> DataFrame:
+               chunk: int = HOUR, same: str | None = None) -> DataFrame:
     """Adds ``session_start`` to every event: the time of the first event of its session.
 
     Per ``key``, events in (time, tiebreak) order; an event whose time exceeds the
-    previous event's by more than ``gap`` starts a new session.
+    previous event's by more than ``gap`` starts a new session, and so does an event
+    whose ``same`` column differs from the previous event's (when given).
 
     Sessions are first cut inside each (key, chunk). Per chunk a summary keeps the
     first and last event times, the start of its last local session and how many
@@ -35,19 +36,27 @@ def sessionize(events: DataFrame, key: str, time: str, tiebreak: str, gap: int,
     ev = events.withColumn("_chunk", chunk_of(time, chunk))
     w = Window.partitionBy(key, "_chunk").orderBy(time, tiebreak)
     prev = F.lag(time).over(w)
-    ev = ev.withColumn("_new", prev.isNull() | ((F.col(time) - prev) > gap))
+    new = prev.isNull() | ((F.col(time) - prev) > gap)
+    if same:
+        new = new | ~F.col(same).eqNullSafe(F.lag(same).over(w))
+    ev = ev.withColumn("_new", new)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ev = (ev.withColumn("_local", F.sum(F.col("_new").cast("int")).over(running))
             .withColumn("_lstart", F.max(F.when(F.col("_new"), F.col(time))).over(running)))
+    order = F.struct(time, tiebreak)
+    value = F.col(same) if same else F.lit(None)
     summary = ev.groupBy(key, "_chunk").agg(
         F.min(time).alias("_first"), F.max(time).alias("_last"),
-        F.max("_lstart").alias("_last_start"), F.max("_local").alias("_n"))
+        F.max("_lstart").alias("_last_start"), F.max("_local").alias("_n"),
+        F.min_by(value, order).alias("_first_v"), F.max_by(value, order).alias("_last_v"))
     wc = Window.partitionBy(key).orderBy("_chunk")
     summary = (summary
                .withColumn("_prev_last", F.lag("_last").over(wc))
                .withColumn("_prev_n", F.lag("_n").over(wc))
-               .withColumn("_prev_last_start", F.lag("_last_start").over(wc)))
-    linked = F.col("_prev_last").isNotNull() & ((F.col("_first") - F.col("_prev_last")) <= gap)
+               .withColumn("_prev_last_start", F.lag("_last_start").over(wc))
+               .withColumn("_prev_last_v", F.lag("_last_v").over(wc)))
+    linked = (F.col("_prev_last").isNotNull() & ((F.col("_first") - F.col("_prev_last")) <= gap)
+              & F.col("_first_v").eqNullSafe(F.col("_prev_last_v")))
     inherit = (F.when(~linked, F.col("_first"))
                 .when(F.col("_prev_n") > 1, F.col("_prev_last_start")))
     summary = summary.withColumn(
