@@ -22,3 +22,9 @@ def thread_field_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def presence_intervals(spark: SparkSession, root: str, timeout: int = 30) -> DataFrame:
     return lifecycle.presence_intervals(Tables(spark, root).heartbeats, timeout)
+
+
+def threads_from_actions(spark: SparkSession, root: str) -> DataFrame:
+    from palaver.operators import conversations
+    t = Tables(spark, root)
+    return conversations.threads_from_actions(t.thread_actions, t.agents, t.memberships)
