@@ -20,22 +20,33 @@ REAL = (0, 2)          # invitation states of threads that are chats: not invite
 OUTCOMES = (2, 3, 4)   # accepted, rejected, ignored
 
 
-def thread_message_summary(messages: DataFrame) -> DataFrame:
+def in_window(df: DataFrame, time: str, window: tuple | None) -> DataFrame:
+    """Rows whose ``time`` lies in [since, until) when a window is given."""
+    if window is None:
+        return df
+    since, until = window
+    return df.filter((F.col(time) >= since) & (F.col(time) < until))
+
+
+def thread_message_summary(messages: DataFrame, window: tuple | None = None) -> DataFrame:
     """Per thread with a human message: agent and visitor message counts, last human message time.
 
     The visitor count doubles as the thread's message count.
     """
-    human = distinct_messages(
-        messages.filter(F.col("kind").isin(*HUMAN)).select("thread_id", "message_id", "kind", "created_at"))
+    human = distinct_messages(in_window(
+        messages.filter(F.col("kind").isin(*HUMAN)).select("thread_id", "message_id", "kind", "created_at"),
+        "created_at", window))
     return human.groupBy("thread_id").agg(
         count_where(F.col("kind") == 2).alias("agent_messages"),
         count_where(F.col("kind") == 1).alias("visitor_messages"),
         F.max("created_at").alias("last_message_at"))
 
 
-def _thread_bucket_sums(threads: DataFrame, messages: DataFrame | None, interval: int) -> DataFrame:
+def _thread_bucket_sums(threads: DataFrame, messages: DataFrame | None, interval: int,
+                        window: tuple | None = None) -> DataFrame:
     """Per creation bucket, the raw sums behind chat volume, misses, waiting and invitations."""
-    cur = current_threads(threads).select("thread_id", "created_at", "started_at", "invitation_state")
+    cur = in_window(current_threads(threads).select("thread_id", "created_at", "started_at", "invitation_state"),
+                    "created_at", window)
     inv, started = F.col("invitation_state"), F.col("started_at")
     aggs = [
         count_where((started == 0) & (inv == 0)).alias("missed"),
@@ -46,7 +57,7 @@ def _thread_bucket_sums(threads: DataFrame, messages: DataFrame | None, interval
         count_where(inv == 4).alias("ignored"),
     ]
     if messages is not None:
-        cur = cur.join(thread_message_summary(messages), "thread_id", "left")
+        cur = cur.join(thread_message_summary(messages, window), "thread_id", "left")
         served = (started != 0) & inv.isin(*REAL) & F.col("last_message_at").isNotNull()
         aggs += [
             count_where(served).alias("threads"),
@@ -95,14 +106,15 @@ THREAD_ROLLUP_COLUMNS = ["bucket", "threads", "missed", "agent_messages", "visit
                          "avg_wait", "avg_chat", "sent", "accepted", "rejected", "ignored"]
 
 
-def thread_rollup(threads: DataFrame, messages: DataFrame, interval: int = DAY) -> DataFrame:
+def thread_rollup(threads: DataFrame, messages: DataFrame, interval: int = DAY,
+                  window: tuple | None = None) -> DataFrame:
     """Daily service statistics: the outer merge of chat volume, misses, waiting time and
     the invitation funnel on the bucket, gaps filled with zero.
 
     Computed as one conditional aggregation; a bucket is kept when any of the four
     measures has a row for it.
     """
-    s = _with_sent(_thread_bucket_sums(threads, messages, interval))
+    s = _with_sent(_thread_bucket_sums(threads, messages, interval, window))
     s = s.filter((F.col("threads") > 0) | (F.col("missed") > 0) | (F.col("waiting") > 0)
                  | (F.col("sent") > 0))
     return s.select(
@@ -114,17 +126,18 @@ def thread_rollup(threads: DataFrame, messages: DataFrame, interval: int = DAY)
         "sent", "accepted", "rejected", "ignored")
 
 
-def _agent_activity_sums(messages: DataFrame, threads: DataFrame, interval: int) -> DataFrame:
+def _agent_activity_sums(messages: DataFrame, threads: DataFrame, interval: int,
+                         window: tuple | None = None) -> DataFrame:
     """Per (bucket, agent): distinct threads, messages and total text length.
 
     Two-level aggregation: first per (bucket, agent, thread), which reuses the
     thread_id partitioning of the de-duplicated messages and spreads a hot agent
     over many tasks; then per (bucket, agent) with map-side partial sums.
     """
-    agent_msgs = distinct_messages(
+    agent_msgs = distinct_messages(in_window(
         messages.filter(F.col("kind") == 2)
                 .select("message_id", "thread_id", "agent_id", "created_at",
-                        F.length("text").alias("text_length")))
+                        F.length("text").alias("text_length")), "created_at", window))
     real = current_threads(threads).filter(F.col("invitation_state").isin(*REAL)).select("thread_id")
     agent_msgs = agent_msgs.join(real, "thread_id", "left_semi")
     per_thread = (agent_msgs.withColumn("bucket", bucket("created_at", interval))
@@ -145,9 +158,10 @@ def agent_activity(messages: DataFrame, threads: DataFrame, interval: int = DAY)
                     (F.col("length_sum") / F.col("messages")).alias("avg_length"))
 
 
-def agent_invitations(threads: DataFrame, interval: int = DAY) -> DataFrame:
+def agent_invitations(threads: DataFrame, interval: int = DAY, window: tuple | None = None) -> DataFrame:
     """Per creation bucket and inviting agent (agent_id <> 0): invitation outcomes and sent."""
-    cur = current_threads(threads).select("agent_id", "created_at", "invitation_state")
+    cur = in_window(current_threads(threads).select("agent_id", "created_at", "invitation_state"),
+                    "created_at", window)
     inv = F.col("invitation_state")
     s = (cur.filter((F.col("agent_id") != 0) & inv.isin(*OUTCOMES))
             .withColumn("bucket", bucket("created_at", interval))
@@ -162,11 +176,12 @@ AGENT_ROLLUP_COLUMNS = ["bucket", "agent_id", "threads", "messages", "avg_length
                         "sent", "accepted", "rejected", "ignored"]
 
 
-def agent_rollup(messages: DataFrame, threads: DataFrame, interval: int = DAY) -> DataFrame:
+def agent_rollup(messages: DataFrame, threads: DataFrame, interval: int = DAY,
+                 window: tuple | None = None) -> DataFrame:
     """Full outer merge of agent activity and agent invitations on (bucket, agent),
     zero-filled; the mean length is rounded to one decimal."""
-    act = _agent_activity_sums(messages, threads, interval)
-    inv = agent_invitations(threads, interval)
+    act = _agent_activity_sums(messages, threads, interval, window)
+    inv = agent_invitations(threads, interval, window)
     m = act.join(inv, ["bucket", "agent_id"], "full")
     return m.select(
         "bucket", "agent_id", zero("threads").alias("threads"), zero("messages").alias("messages"),
@@ -175,15 +190,15 @@ def agent_rollup(messages: DataFrame, threads: DataFrame, interval: int = DAY) -
         zero("rejected").alias("rejected"), zero("ignored").alias("ignored"))
 
 
-def page_visits(page_views: DataFrame, interval: int = DAY) -> DataFrame:
+def page_visits(page_views: DataFrame, interval: int = DAY, window: tuple | None = None) -> DataFrame:
     """Per (bucket, url) of views not yet counted: the number of views. NULL url is a group."""
-    return (page_views.filter(~F.col("calculated"))
+    return (in_window(page_views, "visited_at", window).filter(~F.col("calculated"))
                       .withColumn("bucket", bucket("visited_at", interval))
                       .groupBy("bucket", "url").agg(F.count("*").alias("visits")))
 
 
 def page_attribution(page_views: DataFrame, threads: DataFrame, messages: DataFrame,
-                     interval: int = DAY) -> DataFrame:
+                     interval: int = DAY, window: tuple | None = None) -> DataFrame:
     """Per (bucket, url) of uncounted views: threads whose referrer is that URL and which
     were created on the same UTC day, split into chats and invitation outcomes.
 
@@ -191,14 +206,16 @@ def page_attribution(page_views: DataFrame, threads: DataFrame, messages: DataFr
     and threads to counts per (url, day). A hot URL is then one row per day on each
     side, and the join is linear instead of views x threads.
     """
-    view_keys = (page_views.filter(~F.col("calculated") & F.col("url").isNotNull())
+    view_keys = (in_window(page_views, "visited_at", window)
+                 .filter(~F.col("calculated") & F.col("url").isNotNull())
                            .select(bucket("visited_at", interval).alias("bucket"), "url",
                                    utc_date("visited_at").alias("day"))
                            .distinct())
-    cur = (current_threads(threads)
-           .filter(F.col("referrer").isNotNull())
-           .select("thread_id", "referrer", "created_at", "started_at", "invitation_state"))
-    with_human = thread_message_summary(messages).select("thread_id", F.lit(True).alias("has_human"))
+    cur = in_window(current_threads(threads)
+                    .filter(F.col("referrer").isNotNull())
+                    .select("thread_id", "referrer", "created_at", "started_at", "invitation_state"),
+                    "created_at", window)
+    with_human = thread_message_summary(messages, window).select("thread_id", F.lit(True).alias("has_human"))
     cur = cur.join(with_human, "thread_id", "left")
     inv = F.col("invitation_state")
     chat = inv.isin(*REAL) & (F.col("started_at") != 0) & F.col("has_human").isNotNull()
@@ -217,11 +234,11 @@ PAGE_ROLLUP_COLUMNS = ["bucket", "url", "visits", "chats", "sent", "accepted", "
 
 
 def page_rollup(page_views: DataFrame, threads: DataFrame, messages: DataFrame,
-                interval: int = DAY) -> DataFrame:
+                interval: int = DAY, window: tuple | None = None) -> DataFrame:
     """Page visits with the chats and invitation outcomes attributed to the page,
     zero-filled; sent = accepted + rejected + ignored."""
-    visits = page_visits(page_views, interval)
-    attr = page_attribution(page_views, threads, messages, interval)
+    visits = page_visits(page_views, interval, window)
+    attr = page_attribution(page_views, threads, messages, interval, window)
     m = visits.join(attr, ["bucket", "url"], "left")
     m = m.select("bucket", "url", "visits", *[zero(c).alias(c) for c in
                                               ("chats", "accepted", "rejected", "ignored")])

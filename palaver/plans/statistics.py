@@ -79,3 +79,13 @@ def report_by_agent(spark: SparkSession, root: str, first_day=None, last_day=Non
 
 def report_by_page(spark: SparkSession, root: str, first_day=None, last_day=None) -> DataFrame:
     return reports.report_by_page(page_rollup(spark, root), first_day, last_day)
+
+
+def refresh_rollups(spark: SparkSession, root: str, now: int = 1777680000, store: str | None = None,
+                    interval: int = DAY) -> DataFrame:
+    """One scheduled refresh into ``store`` (a fresh folder under the shared checkpoint
+    folder when not given); returns the daily rows it appended."""
+    from palaver.plans import refresh
+    t = Tables(spark, root)
+    store = store or refresh.new_store(spark)
+    return refresh.refresh_rollups(spark, t.threads, t.messages, t.page_views, store, now, interval)
