@@ -21,7 +21,12 @@ OUTCOMES = (2, 3, 4)   # accepted, rejected, ignored
 
 
 def in_window(df: DataFrame, time: str, window: tuple | None) -> DataFrame:
-    """Rows whose ``time`` lies in [since, until) when a window is given."""
+    """Rows whose ``time`` lies in [since, until) when a window is given.
+
+    Incremental runs window each rollup's own source rows: threads by creation for the
+    daily rollup (their message totals are not windowed), messages by their time and
+    invitations by creation for the agent rollup, views by visit time for pages.
+    """
     if window is None:
         return df
     since, until = window
@@ -57,7 +62,7 @@ def _thread_bucket_sums(threads: DataFrame, messages: DataFrame | None, interval
         count_where(inv == 4).alias("ignored"),
     ]
     if messages is not None:
-        cur = cur.join(thread_message_summary(messages, window), "thread_id", "left")
+        cur = cur.join(thread_message_summary(messages), "thread_id", "left")
         served = (started != 0) & inv.isin(*REAL) & F.col("last_message_at").isNotNull()
         aggs += [
             count_where(served).alias("threads"),
@@ -211,11 +216,10 @@ def page_attribution(page_views: DataFrame, threads: DataFrame, messages: DataFr
                            .select(bucket("visited_at", interval).alias("bucket"), "url",
                                    utc_date("visited_at").alias("day"))
                            .distinct())
-    cur = in_window(current_threads(threads)
-                    .filter(F.col("referrer").isNotNull())
-                    .select("thread_id", "referrer", "created_at", "started_at", "invitation_state"),
-                    "created_at", window)
-    with_human = thread_message_summary(messages, window).select("thread_id", F.lit(True).alias("has_human"))
+    cur = (current_threads(threads)
+           .filter(F.col("referrer").isNotNull())
+           .select("thread_id", "referrer", "created_at", "started_at", "invitation_state"))
+    with_human = thread_message_summary(messages).select("thread_id", F.lit(True).alias("has_human"))
     cur = cur.join(with_human, "thread_id", "left")
     inv = F.col("invitation_state")
     chat = inv.isin(*REAL) & (F.col("started_at") != 0) & F.col("has_human").isNotNull()

@@ -36,10 +36,16 @@ def stored_start(spark: SparkSession, store: str, name: str) -> int:
     path = f"{store}/{name}"
     if not _exists(spark, path):
         return 0
-    top = spark.read.parquet(path).agg(F.max("bucket")).first()[0]
+    top = read_rollup(spark, store, name).agg(F.max("bucket")).first()[0]
     return int(top) if top is not None else 0
 
 
+def read_rollup(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """A stored rollup with its bucket as bigint (partition values are read back untyped)."""
+    df = spark.read.option("recursiveFileLookup", "false").parquet(f"{store}/{name}")
+    return df.withColumn("bucket", F.col("bucket").cast("long"))
+
+
 def _write(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("bucket").parquet(path))
@@ -70,7 +76,7 @@ def refresh_rollups(spark: SparkSession, threads: DataFrame, messages: DataFrame
     since, until = windows["thread_stats"]
     if not _exists(spark, f"{store}/thread_stats"):
         return threads.sparkSession.createDataFrame([], rollups.thread_rollup(threads, messages).schema)
-    daily = spark.read.parquet(f"{store}/thread_stats")
+    daily = read_rollup(spark, store, "thread_stats")
     return (daily.filter((F.col("bucket") >= since) & (F.col("bucket") < until))
                  .select(*rollups.THREAD_ROLLUP_COLUMNS))
 

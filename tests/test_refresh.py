@@ -22,11 +22,14 @@ def test_incremental_equals_full(spark, root):
     assert again.count() == 0
     refresh.refresh_rollups(spark, t.threads, t.messages, t.page_views, store, 1777680000)
     cols = rollups.THREAD_ROLLUP_COLUMNS
-    _same(spark.read.parquet(f"{store}/thread_stats").select(*cols),
+    _same(refresh.read_rollup(spark, store, "thread_stats").select(*cols),
           rollups.thread_rollup(t.threads, t.messages).select(*cols))
     cols = rollups.AGENT_ROLLUP_COLUMNS
-    _same(spark.read.parquet(f"{store}/agent_stats").select(*cols),
+    _same(refresh.read_rollup(spark, store, "agent_stats").select(*cols),
           rollups.agent_rollup(t.messages, t.threads).select(*cols))
+    cols = rollups.PAGE_ROLLUP_COLUMNS
+    _same(refresh.read_rollup(spark, store, "page_stats").select(*cols),
+          rollups.page_rollup(t.page_views, t.threads, t.messages).select(*cols))
     marks = spark.read.parquet(f"{store}/marks").count()
     assert marks == 9
     flagged = spark.read.parquet(f"{store}/page_views/1777680000")
