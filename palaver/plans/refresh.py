@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from palaver.functions.columns import DAY
@@ -33,16 +34,23 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def stored_start(spark: SparkSession, store: str, name: str) -> int:
     """Greatest stored bucket of a rollup, or 0 for an empty store."""
-    path = f"{store}/{name}"
-    if not _exists(spark, path):
+    stored = read_rollup(spark, store, name)
+    if stored is None:
         return 0
-    top = read_rollup(spark, store, name).agg(F.max("bucket")).first()[0]
+    top = stored.agg(F.max("bucket")).first()[0]
     return int(top) if top is not None else 0
 
 
-def read_rollup(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """A stored rollup with its bucket as bigint (partition values are read back untyped)."""
-    df = spark.read.option("recursiveFileLookup", "false").parquet(f"{store}/{name}")
+def read_rollup(spark: SparkSession, store: str, name: str) -> DataFrame | None:
+    """A stored rollup with its bucket as bigint (partition values are read back untyped);
+    None while nothing has been stored."""
+    path = f"{store}/{name}"
+    if not _exists(spark, path):
+        return None
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException:  # the folder exists but holds no rows yet
+        return None
     return df.withColumn("bucket", F.col("bucket").cast("long"))
 
 
@@ -74,9 +82,9 @@ def refresh_rollups(spark: SparkSession, threads: DataFrame, messages: DataFrame
     flagged = page_views.withColumn("calculated", F.col("calculated") | (F.col("visited_at") < upper))
     flagged.write.mode("overwrite").parquet(f"{store}/page_views/{now}")
     since, until = windows["thread_stats"]
-    if not _exists(spark, f"{store}/thread_stats"):
-        return threads.sparkSession.createDataFrame([], rollups.thread_rollup(threads, messages).schema)
     daily = read_rollup(spark, store, "thread_stats")
+    if daily is None:
+        return spark.createDataFrame([], rollups.thread_rollup(threads, messages).schema)
     return (daily.filter((F.col("bucket") >= since) & (F.col("bucket") < until))
                  .select(*rollups.THREAD_ROLLUP_COLUMNS))
 

@@ -89,3 +89,19 @@ def refresh_rollups(spark: SparkSession, root: str, now: int = 1777680000, store
     t = Tables(spark, root)
     store = store or refresh.new_store(spark)
     return refresh.refresh_rollups(spark, t.threads, t.messages, t.page_views, store, now, interval)
+
+
+def stream_rollups(spark: SparkSession, root: str, store: str | None = None, interval: int = DAY) -> DataFrame:
+    """Run the rollup streams over the folder's threads, messages and page views (until
+    the files available now are consumed); returns the finalised daily rollup."""
+    from palaver.plans import refresh
+    from palaver.streaming import rollups as streamed
+    from palaver.streaming.common import table_glob
+    store = store or refresh.new_store(spark, "streamed-rollups")
+    sources = {t: table_glob(root, t) for t in ("threads", "messages", "page_views")}
+    streamed.stream_rollups(spark, sources, store, f"{store}/_checkpoints", interval)
+    daily = refresh.read_rollup(spark, store, "thread_stats")
+    if daily is None:
+        return spark.createDataFrame([], rollups.thread_rollup(Tables(spark, root).threads,
+                                                               Tables(spark, root).messages).schema)
+    return daily.select(*rollups.THREAD_ROLLUP_COLUMNS)

@@ -19,6 +19,11 @@ def read_stream(spark: SparkSession, path: str, table: str, files_per_trigger: i
     return reader.parquet(path)
 
 
+def table_glob(root: str, table: str) -> str:
+    """A glob naming the table's file(s) in a folder, usable as a file-stream source."""
+    return f"{root.rstrip('/')}/{{{table}.parquet}}"
+
+
 def with_bucket(schema: T.StructType) -> T.StructType:
     """A copy of ``schema`` with the int ``bucket`` partition column appended."""
     return T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])

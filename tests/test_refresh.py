@@ -41,3 +41,13 @@ def test_empty_store_equals_rollup(spark, root):
     store = tempfile.mkdtemp(prefix="palaver-store-")
     got = refresh.refresh_rollups(spark, t.threads, t.messages, t.page_views, store, 1777680000)
     _same(got, rollups.thread_rollup(t.threads, t.messages))
+
+
+def test_streamed_rollups_hold_back_the_open_buckets(spark, root):
+    from palaver.plans import statistics
+    store = tempfile.mkdtemp(prefix="palaver-store-")
+    got = statistics.stream_rollups(spark, root, store=store)
+    full = rollups.thread_rollup(Tables(spark, root).threads, Tables(spark, root).messages)
+    held = full.join(got, "bucket", "left_anti").select("bucket").collect()
+    assert len(held) == 2
+    _same(got, full.join(got.select("bucket"), "bucket", "left_semi"))
