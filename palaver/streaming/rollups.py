@@ -1,8 +1,9 @@
 """Rollups kept current from streams of threads, messages and page views.
 
 Each micro-batch of any of the three streams is appended to a feed folder of the
-store; the scheduled refresh then runs with ``now`` set to the newest event time
-seen, so a bucket is finalised one interval after it ends. Rows that arrive behind
+store; the scheduled refresh then runs with ``now`` set to the progress of the
+slowest feed (its newest event time), so a bucket is finalised one interval after
+it ends in every input. Rows that arrive behind
 an already stored bucket are not counted; their number is logged per batch.
 """
 
@@ -32,8 +33,10 @@ def _on_batch(batch: DataFrame, epoch: int, table: str, store: str, interval: in
     late = batch.filter(F.col(TIME_COLUMN[table]) < start + interval).count() if start else 0
     batch.write.mode("append").parquet(f"{store}/feed/{table}")
     feeds = {t: _feed(spark, store, t) for t in TIME_COLUMN}
-    newest = max((feeds[t].agg(F.max(c)).first()[0] or 0) for t, c in TIME_COLUMN.items())
-    refresh_rollups(spark, feeds["threads"], feeds["messages"], feeds["page_views"], store, int(newest),
+    # Like a multi-input watermark, progress is the slowest feed's newest time: a bucket
+    # is final only when every input has moved past it.
+    progress = min((feeds[t].agg(F.max(c)).first()[0] or 0) for t, c in TIME_COLUMN.items())
+    refresh_rollups(spark, feeds["threads"], feeds["messages"], feeds["page_views"], store, int(progress),
                     interval)
     spark.createDataFrame([(table, epoch, late)], "feed string, batch bigint, late_rows bigint").write.mode(
         "append").parquet(f"{store}/late")
