@@ -13,6 +13,15 @@ NOT_INVITED, WAIT, ACCEPTED, REJECTED, IGNORED = 0, 1, 2, 3, 4
 PING_TIMEOUT = 30
 LIFETIME = 600
 
+# Catalogue keys of the system notices the state machine writes.
+NOTICE_KEYS = ["chat.came.from", "chat.wait", "chat.no_operators", "chat.left_message.email", "chat.left_message",
+               "chat.visitor.invitation.sent", "invitation.message", "chat.visitor.invitation.accepted",
+               "chat.visitor.invitation.rejected", "chat.visitor.invitation.canceled",
+               "chat.status.operator.dead", "chat.status.operator.changed", "chat.status.operator.returned",
+               "chat.status.operator.joined", "chat.status.operator.redirect", "chat.status.operator.left",
+               "chat.status.user.dead", "chat.status.user.changedname", "chat.status.user.reopenedthread",
+               "chat.status.user.left", "message"]
+
 THREAD_FIELDS = ("thread_id", "user_id", "user_name", "agent_id", "next_agent_id", "group_id", "state",
                  "invitation_state", "revision", "created_at", "started_at", "modified_at", "closed_at",
                  "user_ping_at", "agent_ping_at", "user_typing", "agent_typing", "shown_message_id",
