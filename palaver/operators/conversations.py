@@ -62,31 +62,77 @@ def _records(thread: dict | None, notes: list[dict]) -> list[dict]:
     return out
 
 
-def _fold_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["acted_at", "action_id"])
-    rows = pdf.to_dict("records")
-    for r in rows:
-        tg = r.get("target_groups")
-        r["target_groups"] = set(tg.tolist() if hasattr(tg, "tolist") else (tg or ()))
-        for k in ("target_id", "agent_id"):
-            r[k] = None if pd.isna(r[k]) else int(r[k])
-    thread, notes = cv.fold(int(rows[0]["thread_id"]), rows)
-    return pd.DataFrame(_records(thread, notes), columns=["record", "thread", "notice"])
+FLAT_SCHEMA = T.StructType([T.StructField("record", T.StringType())]
+                           + [T.StructField(f.name, f.dataType) for f in THREAD_SCHEMA.fields]
+                           + [T.StructField("n_" + f.name, f.dataType) for f in NOTICE_SCHEMA.fields
+                              if f.name != "thread_id"])
+_THREAD_NAMES = [f.name for f in THREAD_SCHEMA.fields]
+_NOTICE_NAMES = [f.name for f in NOTICE_SCHEMA.fields if f.name != "thread_id"]
+
+
+def _flat(thread: dict | None, notes: list[dict], out: dict) -> None:
+    for n in notes:
+        out["record"].append("notice")
+        for name in _THREAD_NAMES:
+            out[name].append(n["thread_id"] if name == "thread_id" else None)
+        for name in _NOTICE_NAMES:
+            out["n_" + name].append(n[name])
+    if thread is not None:
+        out["record"].append("thread")
+        for name in _THREAD_NAMES:
+            out[name].append(thread[name])
+        for name in _NOTICE_NAMES:
+            out["n_" + name].append(None)
+
+
+def _fold_partitions(batches):
+    """Fold every thread of a partition whose rows arrive sorted by (thread, time, id);
+    a thread may continue from one Arrow batch into the next."""
+    current, rows = None, []
+
+    def flush(out):
+        if current is not None:
+            thread, notes = cv.fold(current, rows)
+            _flat(thread, notes, out)
+
+    for pdf in batches:
+        out = {f.name: [] for f in FLAT_SCHEMA.fields}
+        records = pdf.to_dict("records")
+        for r in records:
+            tid = int(r["thread_id"])
+            if tid != current:
+                flush(out)
+                current, rows = tid, []
+            tg = r.get("target_groups")
+            r["target_groups"] = set(tg.tolist() if hasattr(tg, "tolist") else (tg or ()))
+            for k in ("target_id", "agent_id"):
+                r[k] = None if pd.isna(r[k]) else int(r[k])
+            rows.append(r)
+        yield pd.DataFrame(out, columns=[f.name for f in FLAT_SCHEMA.fields])
+    out = {f.name: [] for f in FLAT_SCHEMA.fields}
+    flush(out)
+    yield pd.DataFrame(out, columns=[f.name for f in FLAT_SCHEMA.fields])
 
 
 def conversation_records(actions: DataFrame, agents: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Rebuilt thread rows and system notices in one pass (``record`` tells which)."""
+    """Rebuilt thread rows and system notices in one pass (``record`` tells which).
+
+    Actions are hashed on the thread and sorted within each partition, so every task
+    folds its threads one after another in a single Arrow stream.
+    """
     prepared = prepared_actions(actions, agents, memberships)
-    return prepared.groupBy("thread_id").applyInPandas(_fold_group, RECORD_SCHEMA)
+    ordered = prepared.repartition("thread_id").sortWithinPartitions("thread_id", "acted_at", "action_id")
+    return ordered.mapInPandas(_fold_partitions, FLAT_SCHEMA)
 
 
 def threads_from_actions(actions: DataFrame, agents: DataFrame, memberships: DataFrame) -> DataFrame:
     """One rebuilt row per thread with actions: the state after its whole log."""
     rec = conversation_records(actions, agents, memberships)
-    return rec.filter(F.col("record") == "thread").select("thread.*")
+    return rec.filter(F.col("record") == "thread").select(*_THREAD_NAMES)
 
 
 def notices_from_actions(actions: DataFrame, agents: DataFrame, memberships: DataFrame) -> DataFrame:
     """The system notices the log produces, in order per thread."""
     rec = conversation_records(actions, agents, memberships)
-    return rec.filter(F.col("record") == "notice").select("notice.*")
+    return rec.filter(F.col("record") == "notice").select(
+        "thread_id", *[F.col("n_" + n).alias(n) for n in _NOTICE_NAMES])
