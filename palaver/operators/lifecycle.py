@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from palaver.operators.windows import HOUR, sessionize
+from palaver.operators.windows import HOUR, local_sessions, sessionize
 from palaver.sources.tables import SCHEMAS
 
 PING_TIMEOUT = 30
@@ -106,9 +106,10 @@ def presence_intervals(heartbeats: DataFrame, timeout: int = PING_TIMEOUT) -> Da
     beat + timeout.
     """
     beats = heartbeats.groupBy("agent_id", "beat_at").agg(F.max("status").alias("status"))
-    spans = sessionize(beats, "agent_id", "beat_at", "beat_at", timeout - 1, HOUR, same="status")
-    per = spans.groupBy("agent_id", "session_start").agg(
-        F.max("beat_at").alias("_last"), F.count("*").alias("beats"), F.first("status").alias("status"))
+    local = local_sessions(beats, "agent_id", "beat_at", "beat_at", timeout - 1, HOUR, same="status",
+                           aggs={"_beats": F.count("*")})
+    per = local.groupBy("agent_id", "session_start").agg(
+        F.max("_lend").alias("_last"), F.sum("_beats").alias("beats"), F.first("_fv").alias("status"))
     w = Window.partitionBy("agent_id").orderBy("session_start")
     nxt = F.lead("session_start").over(w)
     nxt_status = F.lead("status").over(w)

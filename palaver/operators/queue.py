@@ -15,7 +15,7 @@ from palaver.functions.browser import browser_label, browser_level
 from palaver.functions.columns import non_empty
 from palaver.functions.text import one_line
 from palaver.operators.sql import CURRENT
-from palaver.sources.tables import current_threads, distinct_messages
+from palaver.sources.tables import current_threads
 
 OPEN_STATES = (0, 1, 2, 4)     # queue, waiting, chatting, loading
 DONE_STATES = (3, 5)           # closed, left
@@ -67,8 +67,12 @@ def queue_rows(threads: DataFrame, agents: DataFrame, groups: DataFrame, message
                    "state", "created_at", "modified_at", "shown_message_id", "user_agent"))
     nxt = agents.select(F.col("agent_id").alias("nid"), F.col("local_name").alias("next_name"))
     grp = groups.select(F.col("group_id").alias("gid"), F.col("local_name").alias("group_name"))
-    first = distinct_messages(messages.select("thread_id", "message_id", "text")).select(
-        F.col("message_id").alias("mid"), one_line("text").alias("first_message"))
+    # Only the first messages of open threads are looked up: the wanted ids (one per open
+    # thread) filter the message scan before any redelivered copy is dropped.
+    wanted = cur.filter(F.col("shown_message_id") != 0).select(F.col("shown_message_id").alias("message_id"))
+    first = (messages.select("message_id", "text").join(wanted.distinct(), "message_id", "left_semi")
+             .dropDuplicates(["message_id"])
+             .select(F.col("message_id").alias("mid"), one_line("text").alias("first_message")))
     j = (cur.join(nxt, (F.col("next_agent_id") == F.col("nid")) & (F.col("next_agent_id") != 0), "left")
             .join(grp, (F.col("group_id") == F.col("gid")) & (F.col("group_id") != 0), "left")
             .join(active_bans(bans, now).select("address", "ban_id"), "address", "left")

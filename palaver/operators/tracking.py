@@ -12,36 +12,39 @@ from pyspark.sql import functions as F
 
 from palaver.functions.columns import non_empty
 from palaver.operators.sql import CURRENT
-from palaver.operators.windows import HOUR, asof_backward, chunk_of, global_rank, sessionize
+from palaver.operators.windows import HOUR, asof_backward, chunk_of, global_rank, local_sessions, sessionize
 from palaver.sources.tables import current_threads
 
 LIFETIME = 600
 
 
-def unique_hits(hits: DataFrame) -> DataFrame:
-    """Hits with redeliveries collapsed (copies share token and time, so the shuffle is on
-    the token and the chunk, which sessionizing reuses)."""
-    return (hits.repartition("user_id", chunk_of("hit_at", HOUR))
-                .dropDuplicates(["user_id", "hit_at", "hit_id"]))
+def unique_hits(hits: DataFrame, chunk: int = HOUR) -> DataFrame:
+    """Hits with redeliveries collapsed. Copies share token and time, so the rows are
+    hashed on (token, time chunk) once; the de-duplication and the per-chunk ordering of
+    sessionizing both reuse that partitioning. Adds the ``_chunk`` column."""
+    return (hits.withColumn("_chunk", chunk_of("hit_at", chunk)).repartition("user_id", "_chunk")
+                .dropDuplicates(["user_id", "_chunk", "hit_id"]))
 
 
 def hits_with_visits(hits: DataFrame, lifetime: int = LIFETIME, chunk: int = HOUR) -> DataFrame:
     """Every distinct hit with ``visit_start``: a new visit begins after an idle gap
     longer than ``lifetime`` (a gap of exactly the lifetime continues the visit)."""
-    return (sessionize(unique_hits(hits), "user_id", "hit_at", "hit_id", lifetime, chunk)
+    return (sessionize(unique_hits(hits, chunk), "user_id", "hit_at", "hit_id", lifetime, chunk)
             .withColumnRenamed("session_start", "visit_start"))
 
 
 def visitor_sessions(hits: DataFrame, lifetime: int = LIFETIME, chunk: int = HOUR) -> DataFrame:
     """One row per visit: token, first and last hit time, hit count, and from the first hit
     its entry URL (else its URL), browser header and address."""
-    hv = hits_with_visits(hits, lifetime, chunk)
     first = F.min_by(F.struct(F.coalesce(F.when(non_empty("entry_url"), F.col("entry_url")), F.col("url"))
                               .alias("entry_url"), "user_agent", "address"),
                      F.struct("hit_at", "hit_id"))
-    v = hv.groupBy("user_id", "visit_start").agg(
-        F.max("hit_at").alias("last_seen_at"), F.count("*").alias("hits"), first.alias("f"))
-    return v.select("user_id", F.col("visit_start").alias("first_seen_at"), "last_seen_at", "hits",
+    local = local_sessions(unique_hits(hits, chunk), "user_id", "hit_at", "hit_id", lifetime, chunk,
+                           aggs={"_hits": F.count("*"), "_f": first})
+    v = local.groupBy("user_id", "session_start").agg(
+        F.max("_lend").alias("last_seen_at"), F.sum("_hits").alias("hits"),
+        F.min_by("_f", "_lstart").alias("f"))
+    return v.select("user_id", F.col("session_start").alias("first_seen_at"), "last_seen_at", "hits",
                     "f.entry_url", "f.user_agent", "f.address")
 
 

@@ -19,52 +19,89 @@ def chunk_of(t, chunk: int) -> Column:
     return F.floor(t / F.lit(chunk)).cast("long")
 
 
-def sessionize(events: DataFrame, key: str, time: str, tiebreak: str, gap: int,
-               chunk: int = HOUR, same: str | None = None) -> DataFrame:
-    """Adds ``session_start`` to every event: the time of the first event of its session.
+def _with_chunk(events: DataFrame, time: str, chunk: int) -> DataFrame:
+    return events if "_chunk" in events.columns else events.withColumn("_chunk", chunk_of(time, chunk))
 
-    Per ``key``, events in (time, tiebreak) order; an event whose time exceeds the
-    previous event's by more than ``gap`` starts a new session, and so does an event
-    whose ``same`` column differs from the previous event's (when given).
 
-    Sessions are first cut inside each (key, chunk). Per chunk a summary keeps the
-    first and last event times, the start of its last local session and how many
-    local sessions it has; a window over those summaries (one row per key and chunk)
-    decides whether a chunk's first local session continues the previous chunk's
-    last one, and which start it inherits.
-    """
-    ev = events.withColumn("_chunk", chunk_of(time, chunk))
+def _mark_local(events: DataFrame, key: str, time: str, tiebreak: str, gap: int, chunk: int,
+                same: str | None) -> DataFrame:
+    """Cut sessions inside each (key, chunk): adds ``_local`` (1-based session number in the
+    chunk) and ``_lstart`` (its first time)."""
+    ev = _with_chunk(events, time, chunk)
     w = Window.partitionBy(key, "_chunk").orderBy(time, tiebreak)
     prev = F.lag(time).over(w)
     new = prev.isNull() | ((F.col(time) - prev) > gap)
     if same:
         new = new | ~F.col(same).eqNullSafe(F.lag(same).over(w))
-    ev = ev.withColumn("_new", new)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ev = (ev.withColumn("_local", F.sum(F.col("_new").cast("int")).over(running))
-            .withColumn("_lstart", F.max(F.when(F.col("_new"), F.col(time))).over(running)))
+    return (ev.withColumn("_new", new)
+              .withColumn("_local", F.sum(F.col("_new").cast("int")).over(running))
+              .withColumn("_lstart", F.max(F.when(F.col("_new"), F.col(time))).over(running))
+              .drop("_new"))
+
+
+def _stitch(local: DataFrame, key: str, gap: int) -> DataFrame:
+    """Given one row per local session (key, _chunk, _local, _lstart, _lend, _fv, _lv),
+    adds ``session_start``.
+
+    A local session strictly inside its chunk is a whole session. Only a chunk's first
+    and last local sessions can continue across a chunk border, so only those (at most
+    two per key and chunk) are ordered per key: one continues the previous border
+    session when it lies in an earlier chunk, within ``gap``, with the same carried value.
+    """
+    n = F.max("_local").over(Window.partitionBy(key, "_chunk"))
+    border = (F.col("_local") == 1) | (F.col("_local") == F.col("_n"))
+    # Interior sessions keep their chunk as window group (spread over many tasks); border
+    # sessions of a key share group -1, which holds at most two rows per chunk.
+    marked = (local.withColumn("_n", n).withColumn("_border", border)
+                   .withColumn("_grp", F.when(F.col("_border"), F.lit(-1)).otherwise(F.col("_chunk"))))
+    wk = Window.partitionBy(key, "_grp").orderBy("_chunk", "_local")
+    prev = F.lag(F.struct("_chunk", "_lend", "_lv")).over(wk)
+    joins = (prev.isNotNull() & (prev["_chunk"] < F.col("_chunk"))
+             & ((F.col("_lstart") - prev["_lend"]) <= gap) & F.col("_fv").eqNullSafe(prev["_lv"]))
+    starts = F.when(~F.col("_border") | ~joins, F.col("_lstart"))
+    marked = marked.withColumn("_starts", starts)
+    stitched = F.last("_starts", ignorenulls=True).over(
+        wk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = marked.withColumn("session_start",
+                            F.when(F.col("_border"), stitched).otherwise(F.col("_lstart")))
+    return out.drop("_n", "_border", "_grp", "_starts")
+
+
+def local_sessions(events: DataFrame, key: str, time: str, tiebreak: str, gap: int, chunk: int = HOUR,
+                   same: str | None = None, aggs: dict | None = None) -> DataFrame:
+    """One row per session with ``session_start`` and the aggregates in ``aggs`` (name to
+    aggregate column, evaluated per local session and then combined by the caller).
+
+    Events are ordered only within (key, chunk) partitions; local sessions are stitched
+    across chunk borders by :func:`_stitch`, so one hot key never lands in one task.
+    """
+    ev = _mark_local(events, key, time, tiebreak, gap, chunk, same)
+    order = F.struct(time, tiebreak)
+    value = F.col(same) if same else F.lit(None)
+    local = ev.groupBy(key, "_chunk", "_local").agg(
+        F.min("_lstart").alias("_lstart"), F.max(time).alias("_lend"),
+        F.min_by(value, order).alias("_fv"), F.max_by(value, order).alias("_lv"),
+        *[agg.alias(name) for name, agg in (aggs or {}).items()])
+    return _stitch(local, key, gap)
+
+
+def sessionize(events: DataFrame, key: str, time: str, tiebreak: str, gap: int,
+               chunk: int = HOUR, same: str | None = None) -> DataFrame:
+    """Adds ``session_start`` to every event: the time of the first event of its session.
+
+    Per ``key``, events in (time, tiebreak) order; an event whose time exceeds the
+    previous event's by more than ``gap`` starts a new session, and so does an event
+    whose ``same`` column differs from the previous event's (when given).
+    """
+    ev = _mark_local(events, key, time, tiebreak, gap, chunk, same)
     order = F.struct(time, tiebreak)
     value = F.col(same) if same else F.lit(None)
-    summary = ev.groupBy(key, "_chunk").agg(
-        F.min(time).alias("_first"), F.max(time).alias("_last"),
-        F.max("_lstart").alias("_last_start"), F.max("_local").alias("_n"),
-        F.min_by(value, order).alias("_first_v"), F.max_by(value, order).alias("_last_v"))
-    wc = Window.partitionBy(key).orderBy("_chunk")
-    summary = (summary
-               .withColumn("_prev_last", F.lag("_last").over(wc))
-               .withColumn("_prev_n", F.lag("_n").over(wc))
-               .withColumn("_prev_last_start", F.lag("_last_start").over(wc))
-               .withColumn("_prev_last_v", F.lag("_last_v").over(wc)))
-    linked = (F.col("_prev_last").isNotNull() & ((F.col("_first") - F.col("_prev_last")) <= gap)
-              & F.col("_first_v").eqNullSafe(F.col("_prev_last_v")))
-    inherit = (F.when(~linked, F.col("_first"))
-                .when(F.col("_prev_n") > 1, F.col("_prev_last_start")))
-    summary = summary.withColumn(
-        "_chunk_start",
-        F.last(inherit, ignorenulls=True).over(wc.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    ev = ev.join(summary.select(key, "_chunk", "_chunk_start"), [key, "_chunk"])
-    start = F.when(F.col("_local") == 1, F.col("_chunk_start")).otherwise(F.col("_lstart"))
-    return ev.withColumn("session_start", start).drop("_chunk", "_new", "_local", "_lstart", "_chunk_start")
+    local = ev.groupBy(key, "_chunk", "_local").agg(
+        F.min("_lstart").alias("_lstart"), F.max(time).alias("_lend"),
+        F.min_by(value, order).alias("_fv"), F.max_by(value, order).alias("_lv"))
+    starts = _stitch(local, key, gap).select(key, "_chunk", "_local", "session_start")
+    return ev.join(starts, [key, "_chunk", "_local"]).drop("_chunk", "_local", "_lstart")
 
 
 def asof_backward(events: DataFrame, facts: DataFrame, key: str, event_time: str, fact_time: str,
