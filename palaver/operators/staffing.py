@@ -228,19 +228,14 @@ def unknown_beats(agents: DataFrame, heartbeats: DataFrame) -> DataFrame:
         F.count("*").alias("dropped_beats"))
 
 
-def redirect_targets(threads: DataFrame, agents: DataFrame, groups: DataFrame,
-                     memberships: DataFrame, now: int = 1777593600, timeout: int = 30,
-                     isolation: bool = False) -> DataFrame:
-    """For each chatting thread, the agents and staffed departments its agent may hand it
-    to, with their presence.
+def redirect_lists(agents: DataFrame, groups: DataFrame, memberships: DataFrame, now: int = 1777593600,
+                   timeout: int = 30, isolation: bool = False) -> DataFrame:
+    """The hand-over target lists, built once from the staff tables.
 
-    Target lists are keyed: list 0 is the whole staff and every department with
-    members; under isolation a non-admin agent gets its own list (its peers and its
-    isolated departments), keyed by its id. Threads pick their handler's list with an
-    equi-join, so the output grows only with the lists a thread is entitled to.
+    List 0 holds every agent and every department with members; under isolation each
+    non-admin agent also gets its own list, keyed by its id: its peers and its isolated
+    departments. Each target carries its presence.
     """
-    chatting = (current_threads(threads).filter(F.col("state") == 2)
-                .select("thread_id", F.col("agent_id").alias("handler")))
     pres = agent_presence(agents, now, timeout).join(agents.select("agent_id", "local_name"), "agent_id")
     agent_rows = pres.select(F.col("agent_id").alias("target_id"), F.lit("agent").alias("target_kind"),
                              F.col("local_name").alias("name"), "online", "away")
@@ -248,12 +243,8 @@ def redirect_targets(threads: DataFrame, agents: DataFrame, groups: DataFrame,
           .join(groups.select("group_id", "local_name"), "group_id"))
     group_rows = gp.select(F.col("group_id").alias("target_id"), F.lit("group").alias("target_kind"),
                            F.col("local_name").alias("name"), "online", "away")
-    lists = (agent_rows.unionByName(group_rows)
-             .withColumn("list_key", F.lit(0).cast("long")))
-    handler_list = chatting.withColumn("list_key", F.lit(0).cast("long"))
+    lists = agent_rows.unionByName(group_rows).withColumn("list_key", F.lit(0).cast("long"))
     if isolation:
-        isolated = agents.filter(~has_bit("permissions", ADMIN_BIT)).select(
-            F.col("agent_id").alias("iso_agent"))
         peers = (peer_agents(agents, groups, memberships)
                  .join(agent_rows, F.col("peer_id") == F.col("target_id"))
                  .select(F.col("agent_id").alias("list_key"), *agent_rows.columns))
@@ -261,12 +252,39 @@ def redirect_targets(threads: DataFrame, agents: DataFrame, groups: DataFrame,
                       .join(group_rows, F.col("group_id") == F.col("target_id"))
                       .select(F.col("agent_id").alias("list_key"), *group_rows.columns))
         lists = lists.unionByName(peers).unionByName(own_groups)
-        handler_list = (chatting.join(isolated, F.col("handler") == F.col("iso_agent"), "left")
-                        .select("thread_id", "handler",
-                                F.coalesce("iso_agent", F.lit(0).cast("long")).alias("list_key")))
-    return handler_list.join(lists, "list_key").select(
-        "thread_id", F.col("handler").alias("agent_id"), "target_kind", "target_id", "name",
-        "online", "away")
+    return lists.select("list_key", "target_kind", "target_id", "name", "online", "away")
+
+
+def redirect_targets(threads: DataFrame, agents: DataFrame, groups: DataFrame,
+                     memberships: DataFrame, now: int = 1777593600, timeout: int = 30,
+                     isolation: bool = False) -> DataFrame:
+    """For each chatting thread, which hand-over list its agent sees and how many agents
+    and departments it offers (the lists themselves are :func:`redirect_lists`).
+
+    Joining the result with the lists on ``list_key`` enumerates a thread's targets;
+    the lists are not copied into every thread.
+    """
+    chatting = (current_threads(threads).filter(F.col("state") == 2)
+                .select("thread_id", "agent_id"))
+    lists = redirect_lists(agents, groups, memberships, now, timeout, isolation)
+    sizes = lists.groupBy("list_key").agg(F.count_if(F.col("target_kind") == "agent").alias("agents"),
+                                          F.count_if(F.col("target_kind") == "group").alias("departments"))
+    if isolation:
+        isolated = (agents.filter(~has_bit("permissions", ADMIN_BIT))
+                    .select(F.col("agent_id").alias("iso_agent")))
+        keyed = (chatting.join(isolated, F.col("agent_id") == F.col("iso_agent"), "left")
+                 .select("thread_id", "agent_id",
+                         F.coalesce("iso_agent", F.lit(0).cast("long")).alias("list_key")))
+        sized = keyed.join(sizes, "list_key", "left")
+    else:
+        open_list = sizes.filter(F.col("list_key") == 0)
+        counts = (open_list.agg(F.coalesce(F.max("agents"), F.lit(0)).alias("a"),
+                                F.coalesce(F.max("departments"), F.lit(0)).alias("d")))
+        sized = chatting.select("thread_id", "agent_id", F.lit(0).cast("long").alias("list_key"),
+                                counts.select("a").scalar().alias("agents"),
+                                counts.select("d").scalar().alias("departments"))
+    return sized.select("thread_id", "agent_id", "list_key", F.coalesce("agents", F.lit(0)).alias("agents"),
+                        F.coalesce("departments", F.lit(0)).alias("departments"))
 
 
 # Reference SQL (DuckDB), default parameters (now = 1777593600, timeout 30).

@@ -136,10 +136,12 @@ def test_presence_boundary(spark):
 
 
 def test_redirect_targets_lists(spark, root):
-    open_rows = staffing.redirect_targets(spark, root).cache()
-    iso_rows = staffing.redirect_targets(spark, root, isolation=True)
-    assert open_rows.count() > 0
+    open_rows = staffing.redirect_targets(spark, root).collect()
     n_agents = spark.read.parquet(f"{root}/agents.parquet").count()
-    per_thread = open_rows.filter("target_kind = 'agent'").groupBy("thread_id").count()
-    assert {r["count"] for r in per_thread.collect()} == {n_agents}
-    assert iso_rows.count() <= open_rows.count() * 2
+    assert open_rows and all(r.list_key == 0 and r.agents == n_agents for r in open_rows)
+    iso = staffing.redirect_targets(spark, root, isolation=True).collect()
+    assert len(iso) == len(open_rows)
+    t = __import__("palaver.sources.tables", fromlist=["Tables"]).Tables(spark, root)
+    lists = s.redirect_lists(t.agents, t.agent_groups, t.memberships, isolation=True)
+    sizes = {r.list_key: r["count"] for r in lists.groupBy("list_key").count().collect()}
+    assert all(sizes.get(r.list_key, 0) == r.agents + r.departments for r in iso)
