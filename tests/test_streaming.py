@@ -93,3 +93,28 @@ def test_conversations_stream_equals_batch(spark, root):
     got = state.latest_threads(spark.read.parquet(sink)).filter("thread_id > 0")
     expect = conversations.threads_from_actions(acts, agents, memberships)
     _same(got.select(*expect.columns), expect)
+
+
+def _recompute_case(spark, root, table, starter, batch_job, order, **extra):
+    from palaver.streaming import recompute
+    base = tempfile.mkdtemp(prefix="palaver-stream-")
+    src, store, ck = (os.path.join(base, x) for x in ("src", "store", "ck"))
+    os.makedirs(src)
+    _split(root, table, 3, src, order=order)
+    starter(spark, src, store=store, checkpoint=ck, buckets=8, **extra)
+    expect = batch_job(spark.read.parquet(f"{root}/{table}.parquet"))
+    got = recompute.stored_output(spark, store)
+    _same(got.select(*expect.columns), expect)
+
+
+def test_recomputed_streams_equal_batch(spark, root):
+    from palaver.operators import lifecycle
+    from palaver.streaming import recompute
+    _recompute_case(spark, root, "thread_actions", recompute.stream_connection_drops, lifecycle.connection_drops,
+                    [("acted_at", "descending")])
+    _recompute_case(spark, root, "thread_actions", recompute.stream_invitation_outcomes,
+                    lifecycle.invitation_outcomes, [("acted_at", "descending")])
+    _recompute_case(spark, root, "heartbeats", recompute.stream_presence_intervals,
+                    lifecycle.presence_intervals, [("beat_at", "descending")])
+    _recompute_case(spark, root, "threads", recompute.stream_thread_field_changes,
+                    lifecycle.thread_field_changes, [("revision", "descending")])
