@@ -63,3 +63,10 @@ def redirect_targets(spark: SparkSession, root: str, now: int = 1777593600, time
     t = Tables(spark, root)
     return staffing.redirect_targets(t.threads, t.agents, t.agent_groups, t.memberships, now,
                                      timeout, isolation)
+
+
+def redirect_lists(spark: SparkSession, root: str, now: int = 1777593600, timeout: int = 30,
+                   isolation: bool = True) -> DataFrame:
+    """The hand-over target lists (the shared one and, under isolation, per agent)."""
+    t = Tables(spark, root)
+    return staffing.redirect_lists(t.agents, t.agent_groups, t.memberships, now, timeout, isolation)
