@@ -15,6 +15,7 @@ from palaver.functions.browser import browser_label, browser_level
 from palaver.functions.columns import non_empty
 from palaver.functions.text import one_line
 from palaver.operators.sql import CURRENT
+from palaver.operators.windows import global_rank
 from palaver.sources.tables import current_threads
 
 OPEN_STATES = (0, 1, 2, 4)     # queue, waiting, chatting, loading
@@ -97,13 +98,18 @@ def rank_queue(threads: DataFrame, bans: DataFrame, now: int = 1777593600) -> Da
     state = F.col("state")
     cls = (F.when(F.col("ban_id").isNotNull() & (state != 2), F.lit(4))
             .when(state == 1, F.lit(1)).when(state.isin(0, 4), F.lit(2)).otherwise(F.lit(3)))
-    ranked = j.withColumn("queue_class", cls)
-    w = Window.partitionBy("queue_class").orderBy("modified_at", "thread_id")
-    whole = Window.partitionBy("queue_class")
-    ranked = ranked.withColumn("position", F.row_number().over(w).cast("long"))
+    ranked = j.select("thread_id", "modified_at", cls.alias("queue_class"))
+    # One class may hold most open threads, so positions come from a distributed rank
+    # over (class, time, id) minus the number of threads in lower classes.
+    sizes = ranked.groupBy("queue_class").agg(F.count("*").alias("_size"))
+    offsets = sizes.withColumn(  # four classes at most
+        "_before", F.coalesce(F.sum("_size").over(
+            Window.orderBy("queue_class").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    ranked = global_rank(ranked, [F.col("queue_class"), F.col("modified_at"), F.col("thread_id")], "_rank")
+    ranked = ranked.join(offsets, "queue_class").withColumn("position", (F.col("_rank") - F.col("_before")).cast("long"))
     return ranked.select("thread_id", "queue_class", "position",
                          (F.col("position") == 1).alias("is_first"),
-                         (F.col("position") == F.count("*").over(whole)).alias("is_last"))
+                         (F.col("position") == F.col("_size")).alias("is_last"))
 
 
 def thread_liveness(threads: DataFrame, now: int = 1777593600, lifetime: int = 600) -> DataFrame:
