@@ -66,21 +66,43 @@ SCHEMAS: dict[str, T.StructType] = {
 DIMENSIONS = ("agents", "agent_groups", "memberships", "bans")
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, root: str, name: str, prefix: str = "") -> DataFrame:
+    """Read ``<root>/<prefix><name>.parquet`` with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{prefix}{name}.parquet")
+
+
+def read_jdbc_table(spark: SparkSession, url: str, name: str, prefix: str = "", id_column: str | None = None,
+                    bounds: tuple[int, int] | None = None, partitions: int = 64,
+                    properties: dict | None = None) -> DataFrame:
+    """Read a table of an operational database with its declared column names and types.
+
+    With ``id_column`` and ``bounds`` the read is split into ``partitions`` ranges of the
+    id, read in parallel. Fails when a declared column is missing.
+    """
+    props = dict(properties or {})
+    if id_column and bounds:
+        df = spark.read.jdbc(url, f"{prefix}{name}", column=id_column, lowerBound=bounds[0],
+                             upperBound=bounds[1], numPartitions=partitions, properties=props)
+    else:
+        df = spark.read.jdbc(url, f"{prefix}{name}", properties=props)
+    lower = {c.lower(): c for c in df.columns}
+    missing = [f.name for f in SCHEMAS[name].fields if f.name.lower() not in lower]
+    if missing:
+        raise ValueError(f"{prefix}{name} lacks columns {missing}")
+    return df.select(*[F.col(lower[f.name.lower()]).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
 
 
 class Tables:
     """Lazy access to the tables of one folder, each read once per instance."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
         self.root = root
+        self.prefix = prefix
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            df = read_table(self.spark, self.root, name)
+            df = read_table(self.spark, self.root, name, self.prefix)
             self.__dict__[name] = df
             return df
         raise AttributeError(name)

@@ -118,3 +118,23 @@ def test_recomputed_streams_equal_batch(spark, root):
                     lifecycle.presence_intervals, [("beat_at", "descending")])
     _recompute_case(spark, root, "threads", recompute.stream_thread_field_changes,
                     lifecycle.thread_field_changes, [("revision", "descending")])
+
+
+def test_navigation_stream_equals_batch(spark, root):
+    from palaver.streaming import recompute
+    base = tempfile.mkdtemp(prefix="palaver-stream-")
+    src, store, ck = (os.path.join(base, x) for x in ("src", "store", "ck"))
+    os.makedirs(src)
+    _split(root, "hits", 2, src, order=[("hit_at", "descending")])
+    threads = spark.read.parquet(f"{root}/threads.parquet")
+    recompute.stream_in_chat_navigation(spark, src, threads, store=store, checkpoint=ck, buckets=8)
+    expect = tracking.in_chat_navigation(spark.read.parquet(f"{root}/hits.parquet"), threads)
+    _same(recompute.stored_output(spark, store).select(*expect.columns), expect)
+
+
+def test_lookup(spark, root):
+    from palaver.operators.changes import lookup
+    threads = spark.read.parquet(f"{root}/threads.parquet")
+    keys = spark.createDataFrame([(1,), (2,), (2,), (10 ** 12,)], "thread_id bigint")
+    got = {r.thread_id for r in lookup(threads, keys, "thread_id").collect()}
+    assert got <= {1, 2} and lookup(threads, keys, "thread_id").count() == threads.filter("thread_id IN (1, 2)").count()
