@@ -34,6 +34,9 @@ def test_odd_rows(spark, job, sql):
     ('a:1:{s:1:"o";O:8:"stdClass":0:{}}', None),  # objects are not allowed
     ('a:2:{s:1:"a";i:1;}', None),              # fewer entries than announced
     ('a:1:{d:1.5;i:1;}', None),                # keys are integers or strings
+    ('a:2:{i:0;d:1.0E+25;i:1;d:-INF;}', {"0": "1.0E+25", "1": "-INF"}),
+    ('a:1:{i:0;d:1_0;}', None),                # not a number the format writes
+    ('a:1:{i:+1;i:0;}', None),
 ])
 def test_payload_reader(text, expect):
     assert try_flatten(text) == expect
