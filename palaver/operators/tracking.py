@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from palaver.functions.columns import non_empty
 from palaver.operators.sql import CURRENT
-from palaver.operators.windows import HOUR, asof_backward, chunk_of, global_rank, local_sessions, sessionize
+from palaver.operators.windows import (HOUR, asof_backward, chunk_of, global_rank, local_sessions, running_counts,
+                                      sessionize)
 from palaver.sources.tables import current_threads
 
 LIFETIME = 600
@@ -143,24 +144,29 @@ def last_page_at(threads: DataFrame, visitors: DataFrame, page_views: DataFrame)
 def visitor_counters(visitors: DataFrame, threads: DataFrame, chunk: int = 86400) -> DataFrame:
     """Per visitor row: invitations created during the visit, and how many were accepted.
 
-    A range join on the token: visits are listed under every time chunk they cover and
-    invitations under their own chunk, so the equi-join pairs only nearby rows.
+    Counted without pairing visits with invitations: each token's invitations carry
+    running counts (all, accepted), and a visit's count is the running count at its
+    last second minus the one just before its first second, each found by a backward
+    as-of lookup on the token.
     """
     inv = (current_threads(threads).filter((F.col("invitation_state") != 0) & F.col("user_id").isNotNull())
-           .select("user_id", "created_at", "invitation_state")
-           .withColumn("_chunk", chunk_of("created_at", chunk)))
+           .select("user_id", "thread_id", "created_at", "invitation_state"))
+    cum = running_counts(inv, "user_id", "created_at", "thread_id",
+                         {"_all": F.lit(True), "_acc": F.col("invitation_state") == 2}, chunk)
     v = visitors.select("visitor_id", "user_id", "first_seen_at", "last_seen_at")
-    spans = v.withColumn("_chunk", F.explode(F.sequence(chunk_of("first_seen_at", chunk),
-                                                        F.greatest(chunk_of("last_seen_at", chunk),
-                                                                   chunk_of("first_seen_at", chunk)))))
-    pairs = (spans.join(inv, ["user_id", "_chunk"])
-                  .filter((F.col("created_at") >= F.col("first_seen_at"))
-                          & (F.col("created_at") <= F.col("last_seen_at"))))
-    counts = pairs.groupBy("visitor_id").agg(F.count("*").alias("invitations"),
-                                             F.count_if(F.col("invitation_state") == 2).alias("chats"))
-    j = visitors.select("visitor_id").join(counts, "visitor_id", "left")
-    return j.select("visitor_id", F.coalesce("invitations", F.lit(0)).alias("invitations"),
-                    F.coalesce("chats", F.lit(0)).alias("chats"))
+    ends = (v.select("visitor_id", "user_id", F.col("last_seen_at").alias("_at"), F.lit(1).alias("_sign"))
+             .unionByName(v.select("visitor_id", "user_id", (F.col("first_seen_at") - 1).alias("_at"),
+                                   F.lit(-1).alias("_sign"))))
+    found = asof_backward(ends, cum, "user_id", "_at", "created_at", ["thread_id"], ["_all", "_acc"], chunk)
+    per = found.groupBy("visitor_id").agg(
+        F.sum(F.col("_sign") * F.coalesce("_all", F.lit(0))).alias("invitations"),
+        F.sum(F.col("_sign") * F.coalesce("_acc", F.lit(0))).alias("chats"))
+    j = visitors.select("visitor_id", "first_seen_at", "last_seen_at").join(per, "visitor_id", "left")
+    empty = F.col("last_seen_at") < F.col("first_seen_at")
+    return j.select("visitor_id",
+                    F.when(empty, F.lit(0)).otherwise(F.coalesce("invitations", F.lit(0))).cast("long")
+                    .alias("invitations"),
+                    F.when(empty, F.lit(0)).otherwise(F.coalesce("chats", F.lit(0))).cast("long").alias("chats"))
 
 
 def top_visitors(visitors: DataFrame, threads: DataFrame, agents: DataFrame, k: int = 20) -> DataFrame:

@@ -146,6 +146,27 @@ def asof_backward(events: DataFrame, facts: DataFrame, key: str, event_time: str
                       *[best[c].alias(c) for c in payload])
 
 
+def running_counts(facts: DataFrame, key: str, time: str, tiebreak: str, counts: dict,
+                   chunk: int = 86400) -> DataFrame:
+    """Adds cumulative counts per key in (time, tiebreak) order: for each name in
+    ``counts`` (a boolean column), how many rows of the key up to and including this one
+    satisfy it. Running sums are taken inside (key, chunk) partitions and offset by the
+    totals of earlier chunks (one summary row per key and chunk)."""
+    ev = _with_chunk(facts, time, chunk)
+    w = (Window.partitionBy(key, "_chunk").orderBy(time, tiebreak)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    for name, cond in counts.items():
+        ev = ev.withColumn("_l_" + name, F.sum(cond.cast("long")).over(w))
+    totals = ev.groupBy(key, "_chunk").agg(*[F.max("_l_" + n).alias("_t_" + n) for n in counts])
+    wc = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    for name in counts:
+        totals = totals.withColumn("_b_" + name, F.coalesce(F.sum("_t_" + name).over(wc), F.lit(0)))
+    ev = ev.join(totals.select(key, "_chunk", *["_b_" + n for n in counts]), [key, "_chunk"])
+    for name in counts:
+        ev = ev.withColumn(name, F.col("_b_" + name) + F.col("_l_" + name))
+    return ev.drop("_chunk", *["_b_" + n for n in counts], *["_l_" + n for n in counts])
+
+
 def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
     """Adds a 1-based rank under ``order`` (which must be a total order) without moving
     all rows into one task: a range-partitioned sort, per-partition counts, their

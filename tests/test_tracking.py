@@ -91,3 +91,23 @@ def test_global_rank_is_dense_and_ordered(spark):
     df = spark.range(0, 1000).selectExpr("id", "(id * 7919) % 1000 AS v").repartition(7)
     got = global_rank(df, ["v", "id"]).collect()
     assert sorted((r.rank, r.v) for r in got) == [(i + 1, i) for i in range(1000)]
+
+
+@pytest.mark.parametrize("chunk", [3, 10, 1000])
+def test_visit_counters_across_chunks(spark, chunk):
+    times = [1, 2, 2, 5, 9, 14, 15, 30, 31]
+    threads = make(spark, "threads", [dict(thread_id=i + 1, user_id="u", created_at=t, invitation_state=2 if i % 2 else 3)
+                                      for i, t in enumerate(times)] +
+                   [dict(thread_id=50, user_id="v", created_at=3, invitation_state=2),
+                    dict(thread_id=51, user_id="u", created_at=4, invitation_state=0)])
+    spans = [(1, "u", 2, 14), (2, "u", 0, 1), (3, "u", 16, 29), (4, "u", 15, 31), (5, "v", 0, 100), (6, "w", 0, 9),
+             (7, "u", 9, 5)]
+    visitors = spark.createDataFrame([(i, u, a, b) for i, u, a, b in spans],
+                                     "visitor_id bigint, user_id string, first_seen_at bigint, last_seen_at bigint")
+    got = {r.visitor_id: (r.invitations, r.chats) for r in tr.visitor_counters(visitors, threads, chunk).collect()}
+    expect = {}
+    for i, u, a, b in spans:
+        inside = [(n, t) for n, t in enumerate(times) if u == "u" and a <= t <= b]
+        extra = 1 if u == "v" and a <= 3 <= b else 0
+        expect[i] = (len(inside) + extra, sum(1 for n, _ in inside if n % 2) + extra)
+    assert got == expect
