@@ -23,6 +23,16 @@ def _as_date(value) -> dt.date | None:
     return dt.date.fromisoformat(str(value))
 
 
+def month_range(now: int) -> tuple[dt.date, dt.date]:
+    """The report's calendar default: the previous month before the 7th of the month,
+    otherwise the current month up to today (UTC)."""
+    today = dt.datetime.fromtimestamp(now, dt.timezone.utc).date()
+    if today.day < 7:
+        last = today.replace(day=1) - dt.timedelta(days=1)
+        return last.replace(day=1), last
+    return today.replace(day=1), today
+
+
 def in_range(df: DataFrame, day_col: str, first_day=None, last_day=None) -> DataFrame:
     """Keep rows whose day lies in [first_day, last_day], both inclusive and optional."""
     first, last = _as_date(first_day), _as_date(last_day)

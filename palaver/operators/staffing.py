@@ -73,7 +73,7 @@ def group_availability(groups: DataFrame, memberships: DataFrame, agents: DataFr
 
 
 def group_tree(groups: DataFrame, by: str | None = None, descending: bool = False,
-               skip: list[int] | tuple = ()) -> DataFrame:
+               skip: list[int] | tuple = (), max_level: int | None = None) -> DataFrame:
     """Departments in pre-order with their depth.
 
     Siblings sort by weight, name and id; with ``by`` ('name' or 'weight') the roots
@@ -99,7 +99,7 @@ def group_tree(groups: DataFrame, by: str | None = None, descending: bool = Fals
     ranked = g.filter(F.col("parent_id").isNotNull()).withColumn("rank", F.row_number().over(sibling))
     levels = [level]
     depth = 0
-    while True:
+    while max_level is None or depth < max_level:
         depth += 1
         parents = levels[-1].select(F.col("group_id").alias("pid"), F.col("path").alias("ppath"))
         nxt = (ranked.join(parents, F.col("parent_id") == F.col("pid"))
@@ -197,12 +197,23 @@ SORT_KEYS = ("login", "local_name", "common_name", "idle")
 
 
 def agent_directory(agents: DataFrame, now: int = 1777593600, timeout: int = 30, by: str = "login",
-                    descending: bool = False) -> DataFrame:
-    """The staff list with presence, ranked by the chosen key then agent id."""
+                    descending: bool = False, viewer: int | None = None, groups: DataFrame | None = None,
+                    memberships: DataFrame | None = None) -> DataFrame:
+    """The staff list with presence, ranked by the chosen key then agent id.
+
+    With a ``viewer`` (and departments given) who is not an administrator, the list is
+    narrowed to the viewer's peers under group isolation.
+    """
     if by not in SORT_KEYS:
         raise ValueError(f"by must be one of {SORT_KEYS}")
     p = agent_presence(agents, now, timeout)
     j = agents.select("agent_id", "login", "local_name", "common_name").join(p, "agent_id")
+    if viewer is not None and groups is not None and memberships is not None:
+        admin = agents.filter((F.col("agent_id") == viewer) & has_bit("permissions", ADMIN_BIT)).count() > 0
+        if not admin:
+            peers = (peer_agents(agents, groups, memberships).filter(F.col("agent_id") == viewer)
+                     .select(F.col("peer_id").alias("agent_id")))
+            j = j.join(peers, "agent_id", "left_semi")
     key = F.col(by).desc() if descending else F.col(by).asc()
     return j.select(F.row_number().over(Window.orderBy(key, "agent_id")).alias("position"),
                     "agent_id", "login", "local_name", "common_name", "idle", "online", "available",

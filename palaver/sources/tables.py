@@ -66,9 +66,36 @@ SCHEMAS: dict[str, T.StructType] = {
 DIMENSIONS = ("agents", "agent_groups", "memberships", "bans")
 
 
-def read_table(spark: SparkSession, root: str, name: str, prefix: str = "") -> DataFrame:
-    """Read ``<root>/<prefix><name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{prefix}{name}.parquet")
+# Columns a row of each table cannot do without; a file lacking one is rejected.
+REQUIRED = {
+    "threads": ["thread_id", "user_name", "agent_id", "state", "invitation_state", "revision", "created_at"],
+    "messages": ["message_id", "thread_id", "kind", "text", "created_at"],
+    "hits": ["hit_id", "user_id", "hit_at"],
+    "page_views": ["view_id", "visited_at", "calculated"],
+    "visitors": ["visitor_id", "user_id", "first_seen_at", "last_seen_at"],
+    "thread_actions": ["action_id", "thread_id", "user_id", "acted_at", "action"],
+    "heartbeats": ["agent_id", "beat_at", "status"],
+    "chat_requests": ["request_id", "requested_at", "user_id"],
+    "agents": ["agent_id", "login"],
+    "agent_groups": ["group_id", "local_name"],
+    "memberships": ["group_id", "agent_id"],
+    "bans": ["ban_id", "expires_at"],
+}
+
+
+def read_table(spark: SparkSession, root: str, name: str, prefix: str = "", strict: bool = False) -> DataFrame:
+    """Read ``<root>/<prefix><name>.parquet`` with its declared schema.
+
+    With ``strict`` the files' own schema is checked first (a footer read) and a file
+    lacking a required column is rejected instead of read as NULLs.
+    """
+    path = f"{root.rstrip('/')}/{prefix}{name}.parquet"
+    if strict:
+        present = set(spark.read.parquet(path).columns)
+        missing = [c for c in REQUIRED[name] if c not in present]
+        if missing:
+            raise ValueError(f"{path} lacks required columns {missing}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_jdbc_table(spark: SparkSession, url: str, name: str, prefix: str = "", id_column: str | None = None,

@@ -145,3 +145,23 @@ def test_redirect_targets_lists(spark, root):
     lists = s.redirect_lists(t.agents, t.agent_groups, t.memberships, isolation=True)
     sizes = {r.list_key: r["count"] for r in lists.groupBy("list_key").count().collect()}
     assert all(sizes.get(r.list_key, 0) == r.agents + r.departments for r in iso)
+
+
+def test_directory_for_isolated_viewer(spark, root):
+    from palaver.sources.tables import Tables
+    t = Tables(spark, root)
+    peers = s.peer_agents(t.agents, t.agent_groups, t.memberships)
+    viewer = peers.select("agent_id").first()[0]
+    want = {r.peer_id for r in peers.filter(f"agent_id = {viewer}").collect()}
+    got = {r.agent_id for r in s.agent_directory(t.agents, viewer=viewer, groups=t.agent_groups,
+                                                 memberships=t.memberships).collect()}
+    assert got == want
+    shallow = s.group_tree(t.agent_groups, max_level=0).collect()
+    assert shallow and all(r.level == 0 for r in shallow)
+
+
+def test_strict_read_rejects_missing_columns(spark, tmp_path):
+    from palaver.sources.tables import read_table
+    spark.createDataFrame([(1, 2)], "thread_id bigint, revision bigint").write.parquet(str(tmp_path / "threads.parquet"))
+    with pytest.raises(ValueError):
+        read_table(spark, str(tmp_path), "threads", strict=True)

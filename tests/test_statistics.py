@@ -102,3 +102,11 @@ def test_page_rollup_same_day_only(spark):
     messages = _messages(spark, [(1, 1, day + 55), (2, 1, day + 86406)])
     (row,) = rollups.page_rollup(views, threads, messages).collect()
     assert (row.visits, row.chats) == (3, 1)
+
+
+def test_month_range_default():
+    import datetime as dt
+    assert reports.month_range(int(dt.datetime(2026, 4, 3, tzinfo=dt.timezone.utc).timestamp())) == (
+        dt.date(2026, 3, 1), dt.date(2026, 3, 31))
+    assert reports.month_range(int(dt.datetime(2026, 4, 20, tzinfo=dt.timezone.utc).timestamp())) == (
+        dt.date(2026, 4, 1), dt.date(2026, 4, 20))
