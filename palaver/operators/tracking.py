@@ -202,22 +202,23 @@ def expire_invitations(threads: DataFrame, now: int = 1777593600, lifetime: int
         F.lit(now).cast("long").alias("modified_at"), F.lit(now).cast("long").alias("closed_at"))
 
 
-def in_chat_navigation(hits: DataFrame, threads: DataFrame, chunk: int = 86400) -> DataFrame:
+def in_chat_navigation(hits: DataFrame, threads: DataFrame, chunk: int = HOUR) -> DataFrame:
     """A note per (hit, thread) when a visitor navigates while its thread is open.
 
-    Threads are listed under every chunk from creation to closing (or to the last hit
-    for open ones) and hits under their own chunk; an equi-join on (token, chunk) with a
-    time-range filter pairs them.
+    Threads are listed under every time chunk from creation to closing and hits under
+    their own chunk; an equi-join on (token, chunk) with a time-range filter pairs them.
+    A thread that never closed is listed only up to its visitor's last hit, so stale open
+    threads do not spread over chunks without hits.
     """
-    h = (unique_hits(hits).filter(non_empty("url"))
-         .select("hit_id", "user_id", "hit_at", "url").withColumn("_chunk", chunk_of("hit_at", chunk)))
-    last_hit = hits.agg(F.max("hit_at")).scalar()
+    h = (unique_hits(hits, chunk).filter(non_empty("url"))
+         .select("hit_id", "user_id", "hit_at", "url", "_chunk"))
+    last_hit = hits.groupBy("user_id").agg(F.max("hit_at").alias("_last_hit"))
     t = (current_threads(threads).filter(F.col("user_id").isNotNull())
-         .select("thread_id", "user_id", "created_at", "closed_at"))
-    end = F.when(F.col("closed_at") == 0, F.greatest(F.coalesce(last_hit, F.col("created_at")),
-                                                      F.col("created_at"))).otherwise(
-        F.greatest(F.col("closed_at"), F.col("created_at")))
-    t = t.withColumn("_chunk", F.explode(F.sequence(chunk_of("created_at", chunk), chunk_of(end, chunk))))
+         .select("thread_id", "user_id", "created_at", "closed_at")
+         .join(last_hit, "user_id"))
+    end = F.when(F.col("closed_at") == 0, F.col("_last_hit")).otherwise(F.col("closed_at"))
+    t = (t.filter(end >= F.col("created_at"))
+          .withColumn("_chunk", F.explode(F.sequence(chunk_of("created_at", chunk), chunk_of(end, chunk)))))
     pairs = h.join(t, ["user_id", "_chunk"]).filter(
         (F.col("created_at") <= F.col("hit_at"))
         & ((F.col("closed_at") == 0) | (F.col("hit_at") < F.col("closed_at"))))
