@@ -56,3 +56,18 @@ def inherit_group_settings(spark: SparkSession, root: str) -> DataFrame:
 
 def live_queue(spark: SparkSession, root: str) -> DataFrame:
     return queue.live_queue(Tables(spark, root).threads)
+
+
+def queue_events(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Run the thread-snapshot stream over the folder's thread feed (the files available
+    now) and return the live-queue events it emitted: created, changed or closed."""
+    import os
+
+    from palaver.plans.refresh import new_store
+    from palaver.streaming import feeds
+    from palaver.streaming.common import table_glob
+    store = store or new_store(spark, "queue")
+    events = os.path.join(store, "events")
+    feeds.maintain_threads(spark, table_glob(root, "threads"), os.path.join(store, "snapshot"),
+                           os.path.join(store, "_checkpoint"), events=events)
+    return spark.read.parquet(events)
