@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from palaver.operators import queue
-from palaver.sources.tables import Tables, current_threads
+from palaver.sources.tables import Tables
+from palaver.sources.tables import current_threads as latest_versions
 
 
-def current_threads_job(spark: SparkSession, root: str) -> DataFrame:
-    return current_threads(Tables(spark, root).threads)
+def current_threads(spark: SparkSession, root: str) -> DataFrame:
+    return latest_versions(Tables(spark, root).threads)
 
 
 def flag_banned(spark: SparkSession, root: str, now: int = 1777593600) -> DataFrame:

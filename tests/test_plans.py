@@ -13,7 +13,7 @@ from palaver.plans import history, ingest, lifecycle, queue, requests, staffing,
 
 MODULES = [statistics, history, queue, staffing, tracking, lifecycle, requests, ingest, upkeep]
 PYTHON_ALLOWED = {"unpack_payloads", "plugin_messages", "threads_from_actions", "notices_from_actions"}
-SKIP = {"refresh_rollups", "stream_rollups", "current_threads_job"}
+SKIP = {"refresh_rollups", "stream_rollups", "current_threads"}
 
 
 def _jobs():

@@ -15,7 +15,7 @@ from palaver.sources.tables import CURRENT_THREADS_SQL
 from tests.conftest import ODD, assert_same, duck, make
 
 CASES = [
-    (queue.current_threads_job, CURRENT_THREADS_SQL),
+    (queue.current_threads, CURRENT_THREADS_SQL),
     (queue.flag_banned, q.FLAG_BANNED_SQL),
     (queue.connections_by_address, q.CONNECTIONS_BY_ADDRESS_SQL),
     (queue.rank_queue, q.RANK_QUEUE_SQL),
