@@ -6,8 +6,6 @@ meaning "none" in agent and group columns; enumerations are ``int``.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -134,16 +132,6 @@ class Tables:
             return df
         raise AttributeError(name)
 
-    @cached_property
-    def current(self) -> DataFrame:
-        """Current row of every thread (see :func:`current_threads`)."""
-        return current_threads(self.threads)
-
-    @cached_property
-    def unique_messages(self) -> DataFrame:
-        """Messages with redeliveries collapsed (see :func:`distinct_messages`)."""
-        return distinct_messages(self.messages)
-
 
 def latest_by_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
     """Keep the first row per key under ``order`` (a list of sort columns).
