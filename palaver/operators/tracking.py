@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from palaver.functions.columns import non_empty
 from palaver.operators.sql import CURRENT
-from palaver.operators.windows import (HOUR, asof_backward, chunk_of, global_rank, local_sessions, running_counts,
-                                      sessionize)
+from palaver.operators.windows import (HOUR, asof_backward, chunk_of, global_rank, local_sessions, mark_local,
+                                      running_counts, sessionize, stitch)
 from palaver.sources.tables import current_threads
 
 LIFETIME = 600
@@ -53,22 +53,28 @@ def collapse_hits(hits: DataFrame, lifetime: int = LIFETIME, chunk: int = HOUR)
     """Page views from beacons: within a visit, drop empty URLs and repeats of the page
     the visitor is already on (A, A, empty, A, B, A gives A, B, A).
 
-    The previous remaining hit is found inside the (token, chunk) partition, or for the
-    first one in a chunk, from the last remaining hit of earlier chunks of the same visit.
+    The previous non-empty hit is found in the same (token, chunk) window pass that cuts
+    local sessions. Only a chunk's first local session can continue a visit from earlier
+    chunks; for it the visit's last URL so far is carried through the border sessions.
     """
-    hv = (hits_with_visits(hits, lifetime, chunk).filter(non_empty("url"))
-          .withColumn("_chunk", chunk_of("hit_at", chunk)))
-    w = Window.partitionBy("user_id", "_chunk").orderBy("hit_at", "hit_id")
-    hv = hv.withColumn("_prev", F.lag(F.struct("visit_start", "url")).over(w))
-    tail = (hv.groupBy("user_id", "_chunk")
-              .agg(F.max_by(F.struct("visit_start", "url"), F.struct("hit_at", "hit_id")).alias("_tail")))
-    wc = Window.partitionBy("user_id").orderBy("_chunk")
-    tail = tail.withColumn("_before", F.lag("_tail").over(wc)).select("user_id", "_chunk", "_before")
-    hv = hv.join(tail, ["user_id", "_chunk"])
-    prev = F.coalesce("_prev", "_before")
-    keep = prev.isNull() | (prev["visit_start"] != F.col("visit_start")) | (prev["url"] != F.col("url"))
-    return hv.filter(keep).select("hit_id", "user_id", F.col("visit_start").alias("visit_start"), "url",
-                                  F.col("hit_at").alias("visited_at"))
+    ev = mark_local(unique_hits(hits, chunk), "user_id", "hit_at", "hit_id", lifetime, chunk, None)
+    w = (Window.partitionBy("user_id", "_chunk").orderBy("hit_at", "hit_id")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    page = F.when(non_empty("url"), F.struct(F.col("_local").alias("local"), F.col("url").alias("url")))
+    ev = ev.withColumn("_prev", F.last(page, ignorenulls=True).over(w))
+    local = ev.groupBy("user_id", "_chunk", "_local").agg(
+        F.min("_lstart").alias("_lstart"), F.max("hit_at").alias("_lend"),
+        F.lit(None).alias("_fv"), F.lit(None).alias("_lv"),
+        F.max(F.when(non_empty("url"), F.struct("hit_at", "hit_id", "url")))["url"].alias("_last_url"))
+    starts = stitch(local, "user_id", lifetime, carry="_last_url").select(
+        "user_id", "_chunk", "_local", "session_start", "_carried")
+    views = ev.filter(non_empty("url")).join(starts, ["user_id", "_chunk", "_local"])
+    same_session = F.col("_prev").isNotNull() & (F.col("_prev.local") == F.col("_local"))
+    keep = (F.when(same_session, F.col("_prev.url") != F.col("url"))
+             .when(F.col("_local") == 1, F.col("_carried").isNull() | (F.col("_carried") != F.col("url")))
+             .otherwise(F.lit(True)))
+    return views.filter(keep).select("hit_id", "user_id", F.col("session_start").alias("visit_start"), "url",
+                                     F.col("hit_at").alias("visited_at"))
 
 
 def visitor_paths(visitors: DataFrame, page_views: DataFrame) -> DataFrame:

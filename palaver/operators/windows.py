@@ -23,7 +23,7 @@ def _with_chunk(events: DataFrame, time: str, chunk: int) -> DataFrame:
     return events if "_chunk" in events.columns else events.withColumn("_chunk", chunk_of(time, chunk))
 
 
-def _mark_local(events: DataFrame, key: str, time: str, tiebreak: str, gap: int, chunk: int,
+def mark_local(events: DataFrame, key: str, time: str, tiebreak: str, gap: int, chunk: int,
                 same: str | None) -> DataFrame:
     """Cut sessions inside each (key, chunk): adds ``_local`` (1-based session number in the
     chunk) and ``_lstart`` (its first time)."""
@@ -40,7 +40,7 @@ def _mark_local(events: DataFrame, key: str, time: str, tiebreak: str, gap: int,
               .drop("_new"))
 
 
-def _stitch(local: DataFrame, key: str, gap: int) -> DataFrame:
+def stitch(local: DataFrame, key: str, gap: int, carry: str | None = None) -> DataFrame:
     """Given one row per local session (key, _chunk, _local, _lstart, _lend, _fv, _lv),
     adds ``session_start``.
 
@@ -65,6 +65,13 @@ def _stitch(local: DataFrame, key: str, gap: int) -> DataFrame:
         wk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     out = marked.withColumn("session_start",
                             F.when(F.col("_border"), stitched).otherwise(F.col("_lstart")))
+    if carry:
+        # The last non-null ``carry`` value of the same session in earlier chunks; border
+        # sessions of one visit are neighbours in the border group.
+        wv = (Window.partitionBy(key, "_grp", "session_start").orderBy("_chunk", "_local")
+              .rowsBetween(Window.unboundedPreceding, -1))
+        out = out.withColumn("_carried", F.when(F.col("_border") & (F.col("_local") == 1),
+                                                F.last(carry, ignorenulls=True).over(wv)))
     return out.drop("_n", "_border", "_grp", "_starts")
 
 
@@ -74,16 +81,16 @@ def local_sessions(events: DataFrame, key: str, time: str, tiebreak: str, gap: i
     aggregate column, evaluated per local session and then combined by the caller).
 
     Events are ordered only within (key, chunk) partitions; local sessions are stitched
-    across chunk borders by :func:`_stitch`, so one hot key never lands in one task.
+    across chunk borders by :func:`stitch`, so one hot key never lands in one task.
     """
-    ev = _mark_local(events, key, time, tiebreak, gap, chunk, same)
+    ev = mark_local(events, key, time, tiebreak, gap, chunk, same)
     order = F.struct(time, tiebreak)
     value = F.col(same) if same else F.lit(None)
     local = ev.groupBy(key, "_chunk", "_local").agg(
         F.min("_lstart").alias("_lstart"), F.max(time).alias("_lend"),
         F.min_by(value, order).alias("_fv"), F.max_by(value, order).alias("_lv"),
         *[agg.alias(name) for name, agg in (aggs or {}).items()])
-    return _stitch(local, key, gap)
+    return stitch(local, key, gap)
 
 
 def sessionize(events: DataFrame, key: str, time: str, tiebreak: str, gap: int,
@@ -94,13 +101,13 @@ def sessionize(events: DataFrame, key: str, time: str, tiebreak: str, gap: int,
     previous event's by more than ``gap`` starts a new session, and so does an event
     whose ``same`` column differs from the previous event's (when given).
     """
-    ev = _mark_local(events, key, time, tiebreak, gap, chunk, same)
+    ev = mark_local(events, key, time, tiebreak, gap, chunk, same)
     order = F.struct(time, tiebreak)
     value = F.col(same) if same else F.lit(None)
     local = ev.groupBy(key, "_chunk", "_local").agg(
         F.min("_lstart").alias("_lstart"), F.max(time).alias("_lend"),
         F.min_by(value, order).alias("_fv"), F.max_by(value, order).alias("_lv"))
-    starts = _stitch(local, key, gap).select(key, "_chunk", "_local", "session_start")
+    starts = stitch(local, key, gap).select(key, "_chunk", "_local", "session_start")
     return ev.join(starts, [key, "_chunk", "_local"]).drop("_chunk", "_local", "_lstart")
 
 

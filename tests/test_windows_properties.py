@@ -53,3 +53,34 @@ def test_asof_and_running_counts(spark, facts, events, chunk):
     for i, (k, t, v) in enumerate(facts):
         before = [(fv) for fi, (fk, ft, fv) in enumerate(facts) if fk == k and (ft, fi) <= (t, i)]
         assert counts[i] == (len(before), sum(before))
+
+
+HITS = st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 90), st.sampled_from(["A", "B", "", None])),
+                min_size=1, max_size=40)
+
+
+def brute_collapse(rows, gap):
+    kept = set()
+    for user in {r[0] for r in rows}:
+        mine = sorted((t, i, u) for i, (k, t, u) in enumerate(rows) if k == user)
+        prev_t = last_url = None
+        for t, i, u in mine:
+            if prev_t is None or t - prev_t > gap:
+                last_url = None
+            prev_t = t
+            if not u:
+                continue
+            if u != last_url:
+                kept.add(i)
+            last_url = u
+    return kept
+
+
+@SETTINGS
+@given(rows=HITS, gap=st.integers(0, 12), chunk=st.sampled_from([4, 9, 50]))
+def test_collapse_matches_brute_force(spark, rows, gap, chunk):
+    from palaver.operators.tracking import collapse_hits
+    from palaver.sources.tables import SCHEMAS
+    df = spark.createDataFrame([(i, k, t, u, None, None, None) for i, (k, t, u) in enumerate(rows)], SCHEMAS["hits"])
+    got = {r.hit_id for r in collapse_hits(df, gap, chunk).collect()}
+    assert got == brute_collapse(rows, gap)
