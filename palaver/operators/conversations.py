@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from palaver.functions import conversation as cv
-from palaver.operators.lifecycle import unique_actions
+from palaver.operators.lifecycle import presence_intervals, unique_actions
+from palaver.operators.windows import asof_backward
 
 THREAD_SCHEMA = T.StructType([
     T.StructField("thread_id", T.LongType()), T.StructField("user_id", T.StringType()),
@@ -42,17 +43,36 @@ ACTION_COLUMNS = ["action_id", "thread_id", "user_id", "acted_at", "action", "by
                   "target_id", "text", "typing", "target_known", "target_groups"]
 
 
-def prepared_actions(actions: DataFrame, agents: DataFrame, memberships: DataFrame) -> DataFrame:
+def prepared_actions(actions: DataFrame, agents: DataFrame, memberships: DataFrame,
+                     heartbeats: DataFrame | None = None) -> DataFrame:
     """Distinct actions with what the fold needs to know about the target agent: whether
-    it exists, and its departments (for hand-overs)."""
+    it can take the chat, and its departments (for hand-overs).
+
+    With keep-alives given, a requested agent can take a new chat when a presence span
+    of status available covers the request time (a backward as-of lookup on the agent);
+    without them, when the agent exists.
+    """
     acts = unique_actions(actions)
     known = agents.select(F.col("agent_id").alias("kid"), F.lit(True).alias("target_known"))
+    if heartbeats is not None:
+        spans = presence_intervals(heartbeats).select(F.col("agent_id").alias("target_id"), "started_at",
+                                                      "ended_at", F.col("status").alias("span_status"))
+        asked = acts.filter((F.col("action") == "start") & F.col("target_id").isNotNull()).select(
+            "action_id", "target_id", "acted_at")
+        found = asof_backward(asked, spans, "target_id", "acted_at", "started_at", ["ended_at"],
+                              ["ended_at", "span_status"])
+        online = found.select(F.col("action_id").alias("oid"), (F.coalesce(
+            (F.col("acted_at") < F.col("ended_at")) & (F.col("span_status") == 0), F.lit(False))
+            .alias("target_online")))
+        acts = acts.join(online, F.col("action_id") == F.col("oid"), "left").drop("oid")
     groups = memberships.groupBy(F.col("agent_id").alias("gid_agent")).agg(
         F.collect_set("group_id").alias("target_groups"))
-    return (acts.join(known, F.col("target_id") == F.col("kid"), "left")
-                .join(groups, F.col("target_id") == F.col("gid_agent"), "left")
-                .select(*[F.coalesce("target_known", F.lit(False)).alias("target_known") if c == "target_known"
-                          else F.col(c) for c in ACTION_COLUMNS]))
+    j = (acts.join(known, F.col("target_id") == F.col("kid"), "left")
+             .join(groups, F.col("target_id") == F.col("gid_agent"), "left"))
+    can_take = F.coalesce("target_known", F.lit(False))
+    if heartbeats is not None:
+        can_take = can_take & F.coalesce("target_online", F.lit(False))
+    return j.select(*[can_take.alias("target_known") if c == "target_known" else F.col(c) for c in ACTION_COLUMNS])
 
 
 def _records(thread: dict | None, notes: list[dict]) -> list[dict]:
@@ -114,25 +134,28 @@ def _fold_partitions(batches):
     yield pd.DataFrame(out, columns=[f.name for f in FLAT_SCHEMA.fields])
 
 
-def conversation_records(actions: DataFrame, agents: DataFrame, memberships: DataFrame) -> DataFrame:
+def conversation_records(actions: DataFrame, agents: DataFrame, memberships: DataFrame,
+                         heartbeats: DataFrame | None = None) -> DataFrame:
     """Rebuilt thread rows and system notices in one pass (``record`` tells which).
 
     Actions are hashed on the thread and sorted within each partition, so every task
     folds its threads one after another in a single Arrow stream.
     """
-    prepared = prepared_actions(actions, agents, memberships)
+    prepared = prepared_actions(actions, agents, memberships, heartbeats)
     ordered = prepared.repartition("thread_id").sortWithinPartitions("thread_id", "acted_at", "action_id")
     return ordered.mapInPandas(_fold_partitions, FLAT_SCHEMA)
 
 
-def threads_from_actions(actions: DataFrame, agents: DataFrame, memberships: DataFrame) -> DataFrame:
+def threads_from_actions(actions: DataFrame, agents: DataFrame, memberships: DataFrame,
+                         heartbeats: DataFrame | None = None) -> DataFrame:
     """One rebuilt row per thread with actions: the state after its whole log."""
-    rec = conversation_records(actions, agents, memberships)
+    rec = conversation_records(actions, agents, memberships, heartbeats)
     return rec.filter(F.col("record") == "thread").select(*_THREAD_NAMES)
 
 
-def notices_from_actions(actions: DataFrame, agents: DataFrame, memberships: DataFrame) -> DataFrame:
+def notices_from_actions(actions: DataFrame, agents: DataFrame, memberships: DataFrame,
+                         heartbeats: DataFrame | None = None) -> DataFrame:
     """The system notices the log produces, in order per thread."""
-    rec = conversation_records(actions, agents, memberships)
+    rec = conversation_records(actions, agents, memberships, heartbeats)
     return rec.filter(F.col("record") == "notice").select(
         "thread_id", *[F.col("n_" + n).alias(n) for n in _NOTICE_NAMES])

@@ -27,11 +27,11 @@ def presence_intervals(spark: SparkSession, root: str, timeout: int = 30) -> Dat
 def threads_from_actions(spark: SparkSession, root: str) -> DataFrame:
     from palaver.operators import conversations
     t = Tables(spark, root)
-    return conversations.threads_from_actions(t.thread_actions, t.agents, t.memberships)
+    return conversations.threads_from_actions(t.thread_actions, t.agents, t.memberships, t.heartbeats)
 
 
 def notices_from_actions(spark: SparkSession, root: str) -> DataFrame:
     """The system notices written while the action log is folded, in order per thread."""
     from palaver.operators import conversations
     t = Tables(spark, root)
-    return conversations.notices_from_actions(t.thread_actions, t.agents, t.memberships)
+    return conversations.notices_from_actions(t.thread_actions, t.agents, t.memberships, t.heartbeats)

@@ -103,7 +103,7 @@ def test_fold_matches_direct_fold(spark, root):
     got = {r.thread_id: r.asDict() for r in lifecycle.threads_from_actions(spark, root).collect()}
     prepared = conversations.prepared_actions(
         spark.read.parquet(f"{root}/thread_actions.parquet"), spark.read.parquet(f"{root}/agents.parquet"),
-        spark.read.parquet(f"{root}/memberships.parquet")).collect()
+        spark.read.parquet(f"{root}/memberships.parquet"), spark.read.parquet(f"{root}/heartbeats.parquet")).collect()
     by_thread = {}
     for r in prepared:
         d = r.asDict()
