@@ -23,7 +23,11 @@ def unique_hits(hits: DataFrame, chunk: int = HOUR) -> DataFrame:
     """Hits with redeliveries collapsed. Copies share token and time, so the rows are
     hashed on (token, time chunk) once; the de-duplication and the per-chunk ordering of
     sessionizing both reuse that partitioning. Adds the ``_chunk`` column."""
-    return (hits.withColumn("_chunk", chunk_of("hit_at", chunk)).repartition("user_id", "_chunk")
+    # Both keys are non-null by promise; stating it keeps every later branch over these rows
+    # identical, so the planner can share their shuffle.
+    return (hits.withColumn("_chunk", chunk_of("hit_at", chunk))
+                .filter(F.col("user_id").isNotNull() & F.col("_chunk").isNotNull())
+                .repartition("user_id", "_chunk")
                 .dropDuplicates(["user_id", "_chunk", "hit_id"]))
 
 
