@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from palaver.operators.windows import HOUR, local_sessions, sessionize
+from palaver.operators.windows import HOUR, local_sessions
 from palaver.sources.tables import SCHEMAS
 
 PING_TIMEOUT = 30
@@ -65,9 +65,11 @@ def invitation_outcomes(actions: DataFrame, lifetime: int = 60) -> DataFrame:
         F.when(F.col("r.action") == "accept", F.lit("accepted"))
          .when(F.col("r.action") == "reject", F.lit("rejected")).otherwise(F.lit("ignored")).alias("outcome"),
         F.coalesce(F.col("r.r_at"), F.col("invited_at") + lifetime).alias("decided_at"))
-    bursts = sessionize(decided, "user_id", "invited_at", "action_id", lifetime, HOUR)
+    item = F.struct("invited_at", "action_id", "decided_at")
+    bursts = local_sessions(decided, "user_id", "invited_at", "action_id", lifetime, HOUR,
+                            aggs={"_items": F.collect_list(item)})
     grouped = bursts.groupBy("user_id", "session_start").agg(
-        F.array_sort(F.collect_list(F.struct("invited_at", "action_id", "decided_at"))).alias("items"))
+        F.array_sort(F.flatten(F.collect_list("_items"))).alias("items"))
     start = F.struct(F.lit(None).cast("long").alias("until"), F.array().cast("array<long>").alias("kept"))
 
     def step(acc, x):
