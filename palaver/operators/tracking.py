@@ -145,13 +145,13 @@ def last_page_at(threads: DataFrame, visitors: DataFrame, page_views: DataFrame)
              .join(visitors.select("visitor_id", "user_id"), "visitor_id")
              .select("user_id", "view_id", "url", "visited_at"))
     found = asof_backward(inv, views, "user_id", "created_at", "visited_at", ["view_id"],
-                          ["url", "visited_at"])
+                          ["url", "visited_at"], HOUR)
     everyone = current_threads(threads).filter(F.col("invitation_state") != 0).select("thread_id")
     return everyone.join(found.select("thread_id", F.col("url").alias("page_url"),
                                       F.col("visited_at").alias("page_at")), "thread_id", "left")
 
 
-def visitor_counters(visitors: DataFrame, threads: DataFrame, chunk: int = 86400) -> DataFrame:
+def visitor_counters(visitors: DataFrame, threads: DataFrame, chunk: int = HOUR) -> DataFrame:
     """Per visitor row: invitations created during the visit, and how many were accepted.
 
     Counted without pairing visits with invitations: each token's invitations carry
