@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from palaver.functions.columns import non_empty, utc_date
-from palaver.functions.text import (URL_PATTERN, clock, html_escape, like_pattern, one_line, preview,
-                                   time_of_day)
+from palaver.functions.text import (URL_PATTERN, allow_tags, clock, html_escape, like_pattern, one_line,
+                                   preview, time_of_day)
 from palaver.operators.sql import CURRENT, MSG
 from palaver.sources.tables import current_threads, distinct_messages
 
@@ -185,10 +185,7 @@ def export_html_transcripts(messages: DataFrame, tz: str = "UTC") -> DataFrame:
     kind = F.col("kind")
     text = html_escape(F.coalesce("text", F.lit("")))
     system = ~kind.isin(1, 2)
-    text = F.when(system, F.regexp_replace(
-        F.regexp_replace(text, r"&lt;(span|strong)&gt;(.*?)&lt;/\1&gt;", "<$1>$2</$1>"),
-        r"&lt;span class=&quot;(.*?)&quot;&gt;(.*?)&lt;/span&gt;", '<span class="$1">$2</span>')
-    ).otherwise(text)
+    text = F.when(system, allow_tags(text)).otherwise(text)
     text = F.regexp_replace(text, URL_PATTERN, '<a href="$1" target="_blank">$1</a>')
     text = F.replace(text, F.lit("\n"), F.lit("<br/>"))
     kind_name = (F.when(kind == 1, "user").when(kind == 2, "agent").when(kind == 4, "inf")
