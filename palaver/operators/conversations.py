@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from palaver.functions import conversation as cv
-from palaver.operators.lifecycle import presence_intervals, unique_actions
-from palaver.operators.windows import asof_backward
+from palaver.operators.lifecycle import PING_TIMEOUT, unique_actions
 
 THREAD_SCHEMA = T.StructType([
     T.StructField("thread_id", T.LongType()), T.StructField("user_id", T.StringType()),
@@ -48,22 +47,28 @@ def prepared_actions(actions: DataFrame, agents: DataFrame, memberships: DataFra
     """Distinct actions with what the fold needs to know about the target agent: whether
     it can take the chat, and its departments (for hand-overs).
 
-    With keep-alives given, a requested agent can take a new chat when a presence span
-    of status available covers the request time (a backward as-of lookup on the agent);
-    without them, when the agent exists.
+    With keep-alives given, a requested agent can take a new chat when it was available
+    at the request: its latest keep-alive at or before that second (the greatest status
+    within one second) says available and is less than the ping timeout old, which is
+    what its presence spans say at that moment. Only keep-alives in the timeout before a
+    request matter, so requests and keep-alives meet on (agent, timeout-long slot) over
+    the two slots that can hold them. Without keep-alives: when the agent exists.
     """
     acts = unique_actions(actions)
     known = agents.select(F.col("agent_id").alias("kid"), F.lit(True).alias("target_known"))
     if heartbeats is not None:
-        spans = presence_intervals(heartbeats).select(F.col("agent_id").alias("target_id"), "started_at",
-                                                      "ended_at", F.col("status").alias("span_status"))
-        asked = acts.filter((F.col("action") == "start") & F.col("target_id").isNotNull()).select(
-            "action_id", "target_id", "acted_at")
-        found = asof_backward(asked, spans, "target_id", "acted_at", "started_at", ["ended_at"],
-                              ["ended_at", "span_status"])
-        online = found.select(F.col("action_id").alias("oid"), (F.coalesce(
-            (F.col("acted_at") < F.col("ended_at")) & (F.col("span_status") == 0), F.lit(False))
-            .alias("target_online")))
+        slot = F.floor(F.col("acted_at") / PING_TIMEOUT).cast("long")
+        asked = (acts.filter((F.col("action") == "start") & F.col("target_id").isNotNull())
+                 .select("action_id", F.col("target_id").alias("agent_id"), "acted_at",
+                         F.explode(F.array(slot - 1, slot)).alias("slot")))
+        beats = heartbeats.select("agent_id", "beat_at", "status",
+                                  F.floor(F.col("beat_at") / PING_TIMEOUT).cast("long").alias("slot"))
+        recent = (asked.join(beats, ["agent_id", "slot"])
+                  .filter((F.col("beat_at") <= F.col("acted_at"))
+                          & (F.col("acted_at") - F.col("beat_at") < PING_TIMEOUT))
+                  .groupBy("action_id")
+                  .agg(F.max_by("status", F.struct("beat_at", "status")).alias("last_status")))
+        online = recent.select(F.col("action_id").alias("oid"), (F.col("last_status") == 0).alias("target_online"))
         acts = acts.join(online, F.col("action_id") == F.col("oid"), "left").drop("oid")
     groups = memberships.groupBy(F.col("agent_id").alias("gid_agent")).agg(
         F.collect_set("group_id").alias("target_groups"))

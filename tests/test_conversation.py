@@ -114,3 +114,19 @@ def test_fold_matches_direct_fold(spark, root):
         rows.sort(key=lambda x: (x["acted_at"], x["action_id"]))
         expect, _ = cv.fold(tid, rows)
         assert got[tid] == expect, tid
+
+
+def test_requested_agent_must_be_available(spark):
+    t0 = 10_000
+    cols = ("action_id bigint, thread_id bigint, user_id string, acted_at bigint, action string, by_visitor boolean, "
+            "agent_id bigint, target_id bigint, text string, typing boolean")
+    starts = [(i, i, "u", t0, "start", True, 0, agent, None, None) for i, agent in enumerate([1, 2, 3, 4, 5], 1)]
+    actions = spark.createDataFrame(starts, cols)
+    beats = spark.createDataFrame([(1, t0 - 10, 0), (2, t0 - 10, 0), (2, t0 - 5, 1), (3, t0 - 31, 0),
+                                   (4, t0 - 1, 0), (4, t0 - 1, 1), (5, t0 - 29, 0)],
+                                  "agent_id bigint, beat_at bigint, status int")
+    agents = spark.createDataFrame([(a,) for a in range(1, 6)], "agent_id bigint")
+    memberships = spark.createDataFrame([], "group_id bigint, agent_id bigint")
+    got = {r.thread_id: r.next_agent_id for r in
+           conversations.threads_from_actions(actions, agents, memberships, beats).collect()}
+    assert got == {1: 1, 2: 0, 3: 0, 4: 0, 5: 5}
