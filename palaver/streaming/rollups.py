@@ -57,3 +57,23 @@ def stream_rollups(spark: SparkSession, sources: dict[str, str], store: str, che
             q.awaitTermination()  # one at a time: the refresh reads every feed
         queries.append(q)
     return queries
+
+
+def stream_page_visits(spark: SparkSession, source: str, sink: str, checkpoint: str, interval: int = DAY,
+                       lateness: int | None = None, available_now: bool = True):
+    """Page visits per (bucket, url) from a page-view stream: a tumbling event-time window
+    of one interval, emitted once the watermark (``lateness``, default one interval)
+    passes the window's end, appended to ``sink`` (Parquet). Redelivered views within the
+    lateness are dropped."""
+    from palaver.streaming.common import run
+    lateness = interval if lateness is None else lateness
+    views = (read_stream(spark, source, "page_views").filter(~F.col("calculated"))
+             .withColumn("_ts", F.timestamp_seconds("visited_at"))
+             .withWatermark("_ts", f"{lateness} seconds")
+             .dropDuplicatesWithinWatermark(["view_id"]))
+    counts = (views.groupBy(F.window("_ts", f"{interval} seconds"), "url").agg(F.count("*").alias("visits"))
+              .select(F.unix_seconds(F.col("window.start")).alias("bucket"), "url", "visits"))
+    writer = (counts.writeStream.format("parquet").option("path", sink)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return run(writer.start(), available_now)

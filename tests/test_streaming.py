@@ -138,3 +138,23 @@ def test_lookup(spark, root):
     keys = spark.createDataFrame([(1,), (2,), (2,), (10 ** 12,)], "thread_id bigint")
     got = {r.thread_id for r in lookup(threads, keys, "thread_id").collect()}
     assert got <= {1, 2} and lookup(threads, keys, "thread_id").count() == threads.filter("thread_id IN (1, 2)").count()
+
+
+def test_windowed_page_visits(spark, root):
+    import pyarrow as pa
+
+    from palaver.operators import rollups
+    from palaver.streaming import rollups as streamed
+    base = tempfile.mkdtemp(prefix="palaver-stream-")
+    src, sink, ck = (os.path.join(base, x) for x in ("src", "sink", "ck"))
+    os.makedirs(src)
+    _split(root, "page_views", 3, src, order=[("visited_at", "descending")])
+    views = spark.read.parquet(f"{root}/page_views.parquet")
+    last = views.agg({"visited_at": "max"}).first()[0]
+    schema = pq.read_schema(os.path.join(root, "page_views.parquet"))
+    # A made-up view far after the data moves the watermark past every real window.
+    row = dict(view_id=-1, visitor_id=None, url="flush", visited_at=last + 10 * 86400, calculated=False)
+    pq.write_table(pa.Table.from_pylist([row], schema=schema), os.path.join(src, "part-999.parquet"))
+    streamed.stream_page_visits(spark, src, sink, ck)
+    got = spark.read.parquet(sink)
+    _same(got, rollups.page_visits(views.dropDuplicates(["view_id"])))
