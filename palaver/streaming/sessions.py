@@ -44,3 +44,29 @@ def track_visits(spark: SparkSession, source: str, store: str, checkpoint: str,
 
 def stored_visits(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(f"{store}/visits").drop("bucket")
+
+
+def stream_visits(spark: SparkSession, source: str, sink: str, checkpoint: str, lifetime: int = LIFETIME,
+                  lateness: int = 3600, available_now: bool = True):
+    """Visits from the hit stream with Spark's session windows: a visit closes once the
+    watermark passes its last hit plus the lifetime and is appended to ``sink``.
+
+    Hits later than ``lateness`` are dropped by the watermark; for late hits that must
+    still merge into their visit, use :func:`track_visits`.
+    """
+    from palaver.functions.columns import non_empty
+    hits = (read_stream(spark, source, "hits")
+            .withColumn("_ts", F.timestamp_seconds("hit_at"))
+            .withWatermark("_ts", f"{lateness} seconds")
+            .dropDuplicatesWithinWatermark(["hit_id"]))
+    first = F.min_by(F.struct(F.coalesce(F.when(non_empty("entry_url"), F.col("entry_url")), F.col("url"))
+                              .alias("entry_url"), "user_agent", "address"), F.struct("hit_at", "hit_id"))
+    visits = (hits.groupBy(F.session_window("_ts", f"{lifetime} seconds"), "user_id")
+              .agg(F.min("hit_at").alias("first_seen_at"), F.max("hit_at").alias("last_seen_at"),
+                   F.count("*").alias("hits"), first.alias("f"))
+              .select("user_id", "first_seen_at", "last_seen_at", "hits", "f.entry_url", "f.user_agent",
+                      "f.address"))
+    writer = (visits.writeStream.format("parquet").option("path", sink)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return run(writer.start(), available_now)

@@ -158,3 +158,20 @@ def test_windowed_page_visits(spark, root):
     streamed.stream_page_visits(spark, src, sink, ck)
     got = spark.read.parquet(sink)
     _same(got, rollups.page_visits(views.dropDuplicates(["view_id"])))
+
+
+def test_session_window_visits(spark, root):
+    import pyarrow as pa
+    base = tempfile.mkdtemp(prefix="palaver-stream-")
+    src, sink, ck = (os.path.join(base, x) for x in ("src", "sink", "ck"))
+    os.makedirs(src)
+    _split(root, "hits", 3, src, order=[("hit_at", "ascending")])
+    hits = spark.read.parquet(f"{root}/hits.parquet")
+    last = hits.agg({"hit_at": "max"}).first()[0]
+    schema = pq.read_schema(os.path.join(root, "hits.parquet"))
+    # A made-up beacon far after the data closes every real visit.
+    row = dict(hit_id=-1, user_id="flush", hit_at=last + 20 * 86400, url=None, entry_url=None, user_agent=None,
+               address=None)
+    pq.write_table(pa.Table.from_pylist([row], schema=schema), os.path.join(src, "part-999.parquet"))
+    sessions.stream_visits(spark, src, sink, ck, lateness=10 * 86400)
+    _same(spark.read.parquet(sink), tracking.visitor_sessions(hits))
