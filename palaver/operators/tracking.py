@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from palaver.functions.columns import non_empty
 from palaver.operators.sql import CURRENT
 from palaver.operators.windows import (HOUR, asof_backward, chunk_of, global_rank, local_sessions, mark_local,
-                                      running_counts, sessionize, stitch)
+                                      next_time, running_counts, sessionize, stitch)
 from palaver.sources.tables import current_threads
 
 LIFETIME = 600
@@ -215,24 +215,37 @@ def expire_invitations(threads: DataFrame, now: int = 1777593600, lifetime: int
 def in_chat_navigation(hits: DataFrame, threads: DataFrame, chunk: int = HOUR) -> DataFrame:
     """A note per (hit, thread) when a visitor navigates while its thread is open.
 
-    Threads are listed under every time chunk from creation to closing and hits under
-    their own chunk; an equi-join on (token, chunk) with a time-range filter pairs them.
-    A thread that never closed is listed only up to its visitor's last hit, so stale open
-    threads do not spread over chunks without hits.
+    Two disjoint parts, each with work near its output size:
+
+    - each hit meets the visitor's latest thread created at or before it (a backward
+      as-of lookup on the token) and is noted when that thread is still open;
+    - threads still open when the visitor's next thread starts ("overlapping" ones,
+      rare) are listed under every time chunk they are open (never-closed ones up to the
+      visitor's last hit) and range-joined with the hits on (token, chunk).
+
+    A pair's thread is either overlapping or not, so no pair is produced twice.
     """
     h = (unique_hits(hits, chunk).filter(non_empty("url"))
          .select("hit_id", "user_id", "hit_at", "url", "_chunk"))
-    last_hit = hits.groupBy("user_id").agg(F.max("hit_at").alias("_last_hit"))
     t = (current_threads(threads).filter(F.col("user_id").isNotNull())
-         .select("thread_id", "user_id", "created_at", "closed_at")
-         .join(last_hit, "user_id"))
+         .select("thread_id", "user_id", "created_at", "closed_at"))
+    t = next_time(t, "user_id", "created_at", "thread_id", chunk, "_next_created")
+    still_open = (F.col("closed_at") == 0) | (F.col("_next_created") < F.col("closed_at"))
+    t = t.withColumn("_overlaps", F.col("_next_created").isNotNull() & still_open)
+    latest = asof_backward(h.drop("_chunk"), t, "user_id", "hit_at", "created_at", ["thread_id"],
+                           ["thread_id", "closed_at", "_overlaps"], chunk)
+    single = latest.filter(F.col("thread_id").isNotNull() & ~F.col("_overlaps")
+                           & ((F.col("closed_at") == 0) | (F.col("hit_at") < F.col("closed_at"))))
+    last_hit = hits.groupBy("user_id").agg(F.max("hit_at").alias("_last_hit"))
+    ov = t.filter("_overlaps").join(last_hit, "user_id")
     end = F.when(F.col("closed_at") == 0, F.col("_last_hit")).otherwise(F.col("closed_at"))
-    t = (t.filter(end >= F.col("created_at"))
-          .withColumn("_chunk", F.explode(F.sequence(chunk_of("created_at", chunk), chunk_of(end, chunk)))))
-    pairs = h.join(t, ["user_id", "_chunk"]).filter(
-        (F.col("created_at") <= F.col("hit_at"))
-        & ((F.col("closed_at") == 0) | (F.col("hit_at") < F.col("closed_at"))))
-    return pairs.select("hit_id", "thread_id", F.col("hit_at").alias("noted_at"), "url")
+    ov = (ov.filter(end >= F.col("created_at"))
+            .withColumn("_chunk", F.explode(F.sequence(chunk_of("created_at", chunk), chunk_of(end, chunk)))))
+    pairs = h.join(ov.select("user_id", "_chunk", "thread_id", "created_at", "closed_at"), ["user_id", "_chunk"])
+    pairs = pairs.filter((F.col("created_at") <= F.col("hit_at"))
+                         & ((F.col("closed_at") == 0) | (F.col("hit_at") < F.col("closed_at"))))
+    cols = ["hit_id", "thread_id", F.col("hit_at").alias("noted_at"), "url"]
+    return single.select(*cols).unionByName(pairs.select(*cols))
 
 
 # Reference SQL (DuckDB), default parameters (now = 1777593600).

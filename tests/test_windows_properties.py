@@ -84,3 +84,25 @@ def test_collapse_matches_brute_force(spark, rows, gap, chunk):
     df = spark.createDataFrame([(i, k, t, u, None, None, None) for i, (k, t, u) in enumerate(rows)], SCHEMAS["hits"])
     got = {r.hit_id for r in collapse_hits(df, gap, chunk).collect()}
     assert got == brute_collapse(rows, gap)
+
+
+THREADS = st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 80), st.integers(0, 40)),
+                   min_size=1, max_size=8)
+
+
+@SETTINGS
+@given(threads=THREADS, rows=HITS, chunk=st.sampled_from([5, 13, 1000]))
+def test_navigation_matches_brute_force(spark, threads, rows, chunk):
+    from palaver.operators.tracking import in_chat_navigation
+    from palaver.sources.tables import SCHEMAS
+    from tests.conftest import make
+    # Made-up threads: (visitor, created, duration); a duration of 0 means never closed.
+    tdf = make(spark, "threads", [dict(thread_id=i + 1, user_id=u, created_at=c, closed_at=(c + d if d else 0))
+                                  for i, (u, c, d) in enumerate(threads)])
+    hdf = spark.createDataFrame([(i, k, t, u, None, None, None) for i, (k, t, u) in enumerate(rows)],
+                                SCHEMAS["hits"])
+    got = sorted((r.hit_id, r.thread_id) for r in in_chat_navigation(hdf, tdf, chunk).collect())
+    expect = sorted((i, j + 1) for i, (k, t, u) in enumerate(rows) if u
+                    for j, (tu, c, d) in enumerate(threads)
+                    if tu == k and c <= t and (d == 0 or t < c + d))
+    assert got == expect
