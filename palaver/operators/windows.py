@@ -153,20 +153,30 @@ def asof_backward(events: DataFrame, facts: DataFrame, key: str, event_time: str
                       *[best[c].alias(c) for c in payload])
 
 
-def next_time(rows: DataFrame, key: str, time: str, tiebreak: str, chunk: int = 86400,
-              name: str = "next_time") -> DataFrame:
-    """Adds the time of the key's next row in (time, tiebreak) order (NULL for the last):
-    a lead inside (key, chunk) partitions, and for a chunk's last row the first time of
-    the key's next chunk, from one summary row per (key, chunk)."""
+def next_row(rows: DataFrame, key: str, time: str, tiebreak: str, carry: list[str] | None = None,
+             chunk: int = 86400, name: str = "next") -> DataFrame:
+    """Adds ``name``: a struct of the time (field ``time``) and the ``carry`` columns of the
+    key's next row in (time, tiebreak) order, NULL for the last row. A lead inside
+    (key, chunk) partitions, and for a chunk's last row the first row of the key's next
+    chunk, from one summary row per (key, chunk)."""
+    carry = carry or []
     ev = _with_chunk(rows, time, chunk)
+    value = F.struct(F.col(time).alias("time"), *[F.col(c) for c in carry])
     w = Window.partitionBy(key, "_chunk").orderBy(time, tiebreak)
-    ev = ev.withColumn("_lead", F.lead(time).over(w))
-    firsts = ev.groupBy(key, "_chunk").agg(F.min(time).alias("_first"))
+    ev = ev.withColumn("_lead", F.lead(value).over(w))
+    firsts = ev.groupBy(key, "_chunk").agg(F.min_by(value, F.struct(time, tiebreak)).alias("_first"))
     firsts = firsts.withColumn("_next_first", F.lead("_first").over(Window.partitionBy(key).orderBy("_chunk")))
     ev = ev.join(firsts.select(key, "_chunk", "_next_first"), [key, "_chunk"])
     return ev.withColumn(name, F.coalesce("_lead", "_next_first")).drop("_chunk", "_lead", "_next_first")
 
 
+def next_time(rows: DataFrame, key: str, time: str, tiebreak: str, chunk: int = 86400,
+              name: str = "next_time") -> DataFrame:
+    """Adds the time of the key's next row in (time, tiebreak) order (NULL for the last)."""
+    out = next_row(rows, key, time, tiebreak, None, chunk, "_next_row")
+    return out.withColumn(name, F.col("_next_row.time")).drop("_next_row")
+
+
 def running_counts(facts: DataFrame, key: str, time: str, tiebreak: str, counts: dict,
                    chunk: int = 86400) -> DataFrame:
     """Adds cumulative counts per key in (time, tiebreak) order: for each name in
