@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from palaver.operators.windows import HOUR, local_sessions, next_row
+from palaver.operators.windows import HOUR, local_sessions
 from palaver.sources.tables import SCHEMAS
 
 PING_TIMEOUT = 30
@@ -112,8 +112,10 @@ def presence_intervals(heartbeats: DataFrame, timeout: int = PING_TIMEOUT) -> Da
                            aggs={"_beats": F.count("*")})
     per = local.groupBy("agent_id", "session_start").agg(
         F.max("_lend").alias("_last"), F.sum("_beats").alias("beats"), F.first("_fv").alias("status"))
-    per = next_row(per, "agent_id", "session_start", "session_start", ["status"], HOUR, "_next")
-    nxt, nxt_status = F.col("_next.time"), F.col("_next.status")
+    # Spans are few next to the keep-alives they summarise, so ordering an agent's spans
+    # in one window is cheap; the keep-alives themselves went through chunked passes.
+    w = Window.partitionBy("agent_id").orderBy("session_start")
+    nxt, nxt_status = F.lead("session_start").over(w), F.lead("status").over(w)
     by_change = nxt.isNotNull() & (nxt - F.col("_last") < timeout) & ~nxt_status.eqNullSafe(F.col("status"))
     return per.select("agent_id", F.col("session_start").alias("started_at"),
                       F.when(by_change, nxt).otherwise(F.col("_last") + timeout).alias("ended_at"),
