@@ -406,3 +406,27 @@ SELECT a.agent_id, a.login, a.local_name, a.common_name, a.email,
        a.disabled, a.permissions, a.code
 FROM agents a LEFT JOIN b ON b.agent_id = a.agent_id
 """
+
+
+def agent_workload(threads: DataFrame, agents: DataFrame, now: int = 1777593600, timeout: int = 30) -> DataFrame:
+    """Per agent now: chats being handled, hand-overs waiting for the agent, and presence."""
+    cur = current_threads(threads).select("state", "agent_id", "next_agent_id")
+    chatting = (cur.filter(F.col("state") == 2).groupBy("agent_id").agg(F.count("*").alias("chats")))
+    waiting = (cur.filter((F.col("state") == 1) & (F.col("next_agent_id") != 0))
+               .groupBy(F.col("next_agent_id").alias("agent_id")).agg(F.count("*").alias("handovers")))
+    pres = agent_presence(agents, now, timeout)
+    j = pres.join(chatting, "agent_id", "left").join(waiting, "agent_id", "left")
+    return j.select("agent_id", F.coalesce("chats", F.lit(0)).alias("chats"),
+                    F.coalesce("handovers", F.lit(0)).alias("handovers"), "online", "available", "away")
+
+
+AGENT_WORKLOAD_SQL = f"""
+WITH {CURRENT},
+c AS (SELECT agent_id, count(*) AS n FROM cur WHERE state = 2 GROUP BY agent_id),
+h AS (SELECT next_agent_id AS agent_id, count(*) AS n FROM cur WHERE state = 1 AND next_agent_id <> 0
+      GROUP BY next_agent_id),
+p AS ({AGENT_PRESENCE_SQL})
+SELECT p.agent_id, CAST(coalesce(c.n, 0) AS BIGINT) AS chats, CAST(coalesce(h.n, 0) AS BIGINT) AS handovers,
+       p.online, p.available, p.away
+FROM p LEFT JOIN c ON c.agent_id = p.agent_id LEFT JOIN h ON h.agent_id = p.agent_id
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from palaver.functions.columns import non_empty
+from palaver.functions.columns import non_empty, utc_date
 from palaver.operators.sql import CURRENT
 from palaver.operators.windows import (HOUR, asof_backward, chunk_of, global_rank, local_sessions, mark_local,
                                       next_time, running_counts, sessionize, stitch)
@@ -355,3 +355,48 @@ FROM h JOIN cur c ON c.user_id = h.user_id AND c.created_at <= h.hit_at
                  AND (c.closed_at = 0 OR h.hit_at < c.closed_at)
 WHERE h.url IS NOT NULL AND h.url <> ''
 """
+
+
+def visit_conversion(hits: DataFrame, threads: DataFrame, lifetime: int = LIFETIME, chunk: int = HOUR) -> DataFrame:
+    """Per day of visit start and entry page: visits, visits during which the visitor was
+    invited, and visits during which the visitor's chat started (a real thread created
+    during the visit and taken by an agent).
+
+    Visits come from the beacons; invitations and chats are counted per visit with running
+    counts per token and as-of lookups at the visit's ends, so no visit is paired with
+    every thread of its token.
+    """
+    visits = visitor_sessions(hits, lifetime, chunk).withColumn("visit_id", F.monotonically_increasing_id())
+    cur = current_threads(threads).filter(F.col("user_id").isNotNull()).select(
+        "user_id", "thread_id", "created_at", "invitation_state", "started_at")
+    cum = running_counts(cur, "user_id", "created_at", "thread_id",
+                         {"_inv": F.col("invitation_state") != 0,
+                          "_chat": F.col("invitation_state").isin(0, 2) & (F.col("started_at") != 0)}, chunk)
+    ends = (visits.select("visit_id", "user_id", F.col("last_seen_at").alias("_at"), F.lit(1).alias("_sign"))
+                  .unionByName(visits.select("visit_id", "user_id", (F.col("first_seen_at") - 1).alias("_at"),
+                                             F.lit(-1).alias("_sign"))))
+    found = asof_backward(ends, cum, "user_id", "_at", "created_at", ["thread_id"], ["_inv", "_chat"], chunk)
+    per_visit = found.groupBy("visit_id").agg(
+        F.sum(F.col("_sign") * F.coalesce("_inv", F.lit(0))).alias("_inv"),
+        F.sum(F.col("_sign") * F.coalesce("_chat", F.lit(0))).alias("_chat"))
+    v = visits.join(per_visit, "visit_id", "left")
+    return (v.groupBy(utc_date("first_seen_at").alias("day"), "entry_url")
+             .agg(F.count("*").alias("visits"), F.count_if(F.col("_inv") > 0).alias("invited"),
+                  F.count_if(F.col("_chat") > 0).alias("chatted")))
+
+
+VISIT_CONVERSION_SQL = f"""
+WITH {CURRENT}, {_VISITS},
+vv AS (SELECT user_id, visit_no, min(hit_at) AS first_seen_at, max(hit_at) AS last_seen_at,
+              arg_min_null(coalesce(nullif(entry_url, ''), url), (hit_at, hit_id)) AS entry_url
+       FROM v GROUP BY user_id, visit_no),
+x AS (SELECT vv.*, (SELECT count(*) FROM cur c WHERE c.user_id = vv.user_id AND c.invitation_state <> 0
+                      AND c.created_at BETWEEN vv.first_seen_at AND vv.last_seen_at) AS inv,
+                   (SELECT count(*) FROM cur c WHERE c.user_id = vv.user_id AND c.invitation_state IN (0, 2)
+                      AND c.started_at <> 0 AND c.created_at BETWEEN vv.first_seen_at AND vv.last_seen_at) AS chat
+      FROM vv)
+SELECT CAST(to_timestamp(first_seen_at) AT TIME ZONE 'UTC' AS DATE) AS day, entry_url,
+       CAST(count(*) AS BIGINT) AS visits, CAST(count(*) FILTER (WHERE inv > 0) AS BIGINT) AS invited,
+       CAST(count(*) FILTER (WHERE chat > 0) AS BIGINT) AS chatted
+FROM x GROUP BY 1, 2
+"""

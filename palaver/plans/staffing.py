@@ -70,3 +70,8 @@ def redirect_lists(spark: SparkSession, root: str, now: int = 1777593600, timeou
     """The hand-over target lists (the shared one and, under isolation, per agent)."""
     t = Tables(spark, root)
     return staffing.redirect_lists(t.agents, t.agent_groups, t.memberships, now, timeout, isolation)
+
+
+def agent_workload(spark: SparkSession, root: str, now: int = 1777593600, timeout: int = 30) -> DataFrame:
+    t = Tables(spark, root)
+    return staffing.agent_workload(t.threads, t.agents, now, timeout)

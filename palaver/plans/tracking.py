@@ -58,3 +58,8 @@ def expire_invitations(spark: SparkSession, root: str, now: int = 1777593600, li
 def in_chat_navigation(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return tracking.in_chat_navigation(t.hits, t.threads)
+
+
+def visit_conversion(spark: SparkSession, root: str, lifetime: int = 600) -> DataFrame:
+    t = Tables(spark, root)
+    return tracking.visit_conversion(t.hits, t.threads, lifetime)

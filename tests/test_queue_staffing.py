@@ -34,6 +34,7 @@ CASES = [
     (staffing.thread_permissions, s.THREAD_PERMISSIONS_SQL),
     (staffing.agent_directory, s.AGENT_DIRECTORY_SQL),
     (staffing.update_agent_presence, s.UPDATE_AGENT_PRESENCE_SQL),
+    (staffing.agent_workload, s.AGENT_WORKLOAD_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

@@ -21,6 +21,7 @@ CASES = [
     (tracking.top_visitors, tr.TOP_VISITORS_SQL, True),
     (tracking.expire_invitations, tr.EXPIRE_INVITATIONS_SQL, False),
     (tracking.in_chat_navigation, tr.IN_CHAT_NAVIGATION_SQL, False),
+    (tracking.visit_conversion, tr.VISIT_CONVERSION_SQL, False),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
