@@ -366,20 +366,20 @@ def visit_conversion(hits: DataFrame, threads: DataFrame, lifetime: int = LIFETI
     counts per token and as-of lookups at the visit's ends, so no visit is paired with
     every thread of its token.
     """
-    visits = visitor_sessions(hits, lifetime, chunk).withColumn("visit_id", F.monotonically_increasing_id())
+    visits = visitor_sessions(hits, lifetime, chunk)  # keyed by (user_id, first_seen_at)
     cur = current_threads(threads).filter(F.col("user_id").isNotNull()).select(
         "user_id", "thread_id", "created_at", "invitation_state", "started_at")
     cum = running_counts(cur, "user_id", "created_at", "thread_id",
                          {"_inv": F.col("invitation_state") != 0,
                           "_chat": F.col("invitation_state").isin(0, 2) & (F.col("started_at") != 0)}, chunk)
-    ends = (visits.select("visit_id", "user_id", F.col("last_seen_at").alias("_at"), F.lit(1).alias("_sign"))
-                  .unionByName(visits.select("visit_id", "user_id", (F.col("first_seen_at") - 1).alias("_at"),
+    ends = (visits.select("user_id", "first_seen_at", F.col("last_seen_at").alias("_at"), F.lit(1).alias("_sign"))
+                  .unionByName(visits.select("user_id", "first_seen_at", (F.col("first_seen_at") - 1).alias("_at"),
                                              F.lit(-1).alias("_sign"))))
     found = asof_backward(ends, cum, "user_id", "_at", "created_at", ["thread_id"], ["_inv", "_chat"], chunk)
-    per_visit = found.groupBy("visit_id").agg(
+    per_visit = found.groupBy("user_id", "first_seen_at").agg(
         F.sum(F.col("_sign") * F.coalesce("_inv", F.lit(0))).alias("_inv"),
         F.sum(F.col("_sign") * F.coalesce("_chat", F.lit(0))).alias("_chat"))
-    v = visits.join(per_visit, "visit_id", "left")
+    v = visits.join(per_visit, ["user_id", "first_seen_at"], "left")
     return (v.groupBy(utc_date("first_seen_at").alias("day"), "entry_url")
              .agg(F.count("*").alias("visits"), F.count_if(F.col("_inv") > 0).alias("invited"),
                   F.count_if(F.col("_chat") > 0).alias("chatted")))
