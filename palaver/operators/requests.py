@@ -104,13 +104,18 @@ DECISIONS = ("old_browser", "reopen", "leave_message", "survey", "connection_lim
 def route_requests(chat_requests: DataFrame, threads: DataFrame, agents: DataFrame, groups: DataFrame,
                    memberships: DataFrame, visitors: DataFrame, now: int = 1777593600,
                    groups_enabled: bool = True, tracking_enabled: bool = True, survey: bool = True,
-                   max_connections: int = 10, lifetime: int = 600, timeout: int = 30) -> DataFrame:
+                   max_connections: int = 10, lifetime: int = 600, timeout: int = 30,
+                   heartbeats: DataFrame | None = None) -> DataFrame:
     """What each request to open the chat window leads to; the first rule that applies
     wins: an unsupported browser; reopening its still-live thread; leaving a message when
     nobody is available (in the requested department, or site-wide); the pre-chat survey
     (unless invited or asking for a known agent code); the per-address connection limit;
     accepting a pending invitation; otherwise a new thread, reserved for the agent named
     by the code when that agent is online.
+
+    With keep-alives given, availability is judged at each request's own time (department
+    timelines of available presence spans, and the coded agent's latest keep-alive);
+    without them, from the staff table's presence at ``now``.
     """
     req = chat_requests
     live = queue.thread_liveness(threads, now, lifetime).select(F.col("thread_id").alias("tid"), "can_reopen")
@@ -134,6 +139,19 @@ def route_requests(chat_requests: DataFrame, threads: DataFrame, agents: DataFra
             .join(by_code, "request_id", "left")
             .join(presence, F.col("coded_agent") == F.col("pid"), "left")
             .join(conns, F.col("address") == F.col("caddr"), "left"))
+    if heartbeats is not None:
+        asks = req.select(F.col("request_id").alias("ask_id"),
+                          (F.col("group_id") if groups_enabled else F.lit(None).cast("long")).alias("group_id"),
+                          F.col("requested_at").alias("at"))
+        dept = staffing.department_available_at(asks, heartbeats, groups, memberships, timeout, groups_enabled)
+        coded = (by_code.join(req.select("request_id", "requested_at"), "request_id")
+                 .select(F.col("request_id").alias("ask_id"), F.col("coded_agent").alias("agent_id"),
+                         F.col("requested_at").alias("at")))
+        coded_av = staffing.agent_available_at(coded, heartbeats, timeout).select(
+            F.col("ask_id").alias("cid"), F.col("available").alias("coded_online_at"))
+        j = (j.join(dept.select(F.col("ask_id").alias("did"), F.col("available").alias("anyone_at")),
+                    F.col("request_id") == F.col("did"), "left")
+              .join(coded_av, F.col("request_id") == F.col("cid"), "left"))
     if tracking_enabled:
         invited = (tracking.invitation_status(visitors, threads).filter("invited")
                    .join(visitors.select("visitor_id", "user_id"), "visitor_id")
@@ -142,7 +160,9 @@ def route_requests(chat_requests: DataFrame, threads: DataFrame, agents: DataFra
         j = j.join(invited, F.col("user_id") == F.col("iuser"), "left")
     else:
         j = j.withColumn("invitation_thread", F.lit(None).cast("long"))
-    if groups_enabled:
+    if heartbeats is not None:
+        anyone = F.coalesce(F.col("anyone_at"), F.lit(False))
+    elif groups_enabled:
         anyone = F.when(F.col("gid").isNotNull(), F.col("group_available")).otherwise(site_avail)
     else:
         anyone = site_avail
@@ -154,7 +174,8 @@ def route_requests(chat_requests: DataFrame, threads: DataFrame, agents: DataFra
                  .when(F.coalesce("at_limit", F.lit(False)), F.lit("connection_limit"))
                  .when(F.col("invitation_thread").isNotNull(), F.lit("accept_invitation"))
                  .otherwise(F.lit("new_thread")))
-    reserved = F.when((decision == "new_thread") & F.coalesce("coded_online", F.lit(False)), F.col("coded_agent"))
+    coded_online = F.col("coded_online_at") if heartbeats is not None else F.col("coded_online")
+    reserved = F.when((decision == "new_thread") & F.coalesce(coded_online, F.lit(False)), F.col("coded_agent"))
     return j.select("request_id", "user_id", decision.alias("decision"),
                     F.when(decision == "reopen", F.col("thread_id")).alias("reopened_thread"),
                     F.when(decision == "accept_invitation", F.col("invitation_thread")).alias("invitation_thread"),

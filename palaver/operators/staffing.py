@@ -430,3 +430,53 @@ SELECT p.agent_id, CAST(coalesce(c.n, 0) AS BIGINT) AS chats, CAST(coalesce(h.n,
        p.online, p.available, p.away
 FROM p LEFT JOIN c ON c.agent_id = p.agent_id LEFT JOIN h ON h.agent_id = p.agent_id
 """
+
+
+def agent_available_at(asks: DataFrame, heartbeats: DataFrame, timeout: int = 30) -> DataFrame:
+    """(ask_id, available) for asks (ask_id, agent_id, at): the agent's latest keep-alive
+    at or before ``at`` (greatest status within a second) says available and is less than
+    ``timeout`` old. Asks and keep-alives meet on (agent, timeout-long slot) over the two
+    slots that can hold such a keep-alive."""
+    slot = F.floor(F.col("at") / timeout).cast("long")
+    a = asks.select("ask_id", "agent_id", "at", F.explode(F.array(slot - 1, slot)).alias("slot"))
+    b = heartbeats.select("agent_id", "beat_at", "status", F.floor(F.col("beat_at") / timeout).cast("long")
+                          .alias("slot"))
+    recent = (a.join(b, ["agent_id", "slot"])
+              .filter((F.col("beat_at") <= F.col("at")) & (F.col("at") - F.col("beat_at") < timeout))
+              .groupBy("ask_id").agg(F.max_by("status", F.struct("beat_at", "status")).alias("_status")))
+    return asks.select("ask_id").join(recent, "ask_id", "left").select(
+        "ask_id", F.coalesce(F.col("_status") == 0, F.lit(False)).alias("available"))
+
+
+def department_available_at(asks: DataFrame, heartbeats: DataFrame, groups: DataFrame, memberships: DataFrame,
+                            timeout: int = 30, groups_enabled: bool = True) -> DataFrame:
+    """(ask_id, available) for asks (ask_id, group_id, at): whether an available agent was
+    online at ``at`` in the department or its children (group_id NULL: site-wide, over
+    agents with a membership when departments are on, else over all agents).
+
+    Each department gets a timeline of its members' available presence spans; an ask is
+    answered by two backward as-of lookups of running counts: spans started by ``at``
+    minus spans ended by ``at`` (more than 0: someone covers ``at``).
+    """
+    from palaver.operators.lifecycle import presence_intervals
+    from palaver.operators.windows import asof_backward, running_counts
+    spans = (presence_intervals(heartbeats, timeout).filter(F.col("status") == 0)
+             .select("agent_id", "started_at", "ended_at"))
+    member_of = (memberships.join(groups.select("group_id", "parent_id"), "group_id")
+                 .select("agent_id", F.explode(F.array("group_id", "parent_id")).alias("gkey"))
+                 .filter(F.col("gkey").isNotNull()).distinct())
+    site = (memberships.select("agent_id").distinct() if groups_enabled
+            else heartbeats.select("agent_id").distinct()).withColumn("gkey", F.lit(-1).cast("long"))
+    keyed = spans.join(member_of.unionByName(site), "agent_id").withColumn(
+        "_sid", F.concat_ws(":", F.col("agent_id").cast("string"), F.col("started_at").cast("string")))
+    events = (keyed.select("gkey", F.col("started_at").alias("t"), F.concat("_sid", F.lit(":s")).alias("_ord"),
+                           F.lit(1).alias("_start"))
+                   .unionByName(keyed.select("gkey", F.col("ended_at").alias("t"),
+                                             F.concat("_sid", F.lit(":e")).alias("_ord"), F.lit(0).alias("_start"))))
+    # Counts and lookups share one order, so the last event at or before ``at`` carries
+    # the counts of every event up to ``at``.
+    cum = running_counts(events, "gkey", "t", "_ord", {"_starts": F.col("_start") == 1,
+                                                       "_ends": F.col("_start") == 0}, 3600)
+    q = asks.select("ask_id", F.coalesce(F.col("group_id"), F.lit(-1).cast("long")).alias("gkey"), "at")
+    found = asof_backward(q, cum, "gkey", "at", "t", ["_ord"], ["_starts", "_ends"], 3600)
+    return found.select("ask_id", (F.coalesce(F.col("_starts") - F.col("_ends"), F.lit(0)) > 0).alias("available"))

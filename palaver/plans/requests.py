@@ -29,4 +29,4 @@ def offered_groups(spark: SparkSession, root: str, now: int = 1777593600, timeou
 def route_requests(spark: SparkSession, root: str, now: int = 1777593600) -> DataFrame:
     t = Tables(spark, root)
     return requests.route_requests(t.chat_requests, t.threads, t.agents, t.agent_groups, t.memberships,
-                                   t.visitors, now)
+                                   t.visitors, now, heartbeats=t.heartbeats)

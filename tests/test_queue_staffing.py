@@ -166,3 +166,20 @@ def test_strict_read_rejects_missing_columns(spark, tmp_path):
     spark.createDataFrame([(1, 2)], "thread_id bigint, revision bigint").write.parquet(str(tmp_path / "threads.parquet"))
     with pytest.raises(ValueError):
         read_table(spark, str(tmp_path), "threads", strict=True)
+
+
+def test_department_available_at(spark):
+    # Made-up keep-alives: agent 1 available 100-140, agent 2 away 100-130 then available 200-230.
+    beats = spark.createDataFrame([(1, 100, 0), (1, 110, 0), (2, 100, 1), (2, 200, 0), (3, 100, 0)],
+                                  "agent_id bigint, beat_at bigint, status int")
+    groups = spark.createDataFrame([(10, None), (11, 10), (12, None)], "group_id bigint, parent_id bigint")
+    members = spark.createDataFrame([(11, 1), (12, 2)], "group_id bigint, agent_id bigint")
+    asks = spark.createDataFrame([(1, 10, 105), (2, 11, 139), (3, 11, 140), (4, 12, 150), (5, 12, 205),
+                                  (6, None, 105), (7, None, 160), (8, 12, 100)],
+                                 "ask_id bigint, group_id bigint, at bigint")
+    got = sorted((r.ask_id, r.available) for r in s.department_available_at(asks, beats, groups, members).collect())
+    assert got == [(1, True), (2, True), (3, False), (4, False), (5, True), (6, True), (7, False), (8, False)]
+    agent_asks = spark.createDataFrame([(1, 1, 129), (2, 1, 140), (3, 2, 110), (4, 3, 100)],
+                                       "ask_id bigint, agent_id bigint, at bigint")
+    got = sorted((r.ask_id, r.available) for r in s.agent_available_at(agent_asks, beats).collect())
+    assert got == [(1, True), (2, False), (3, False), (4, True)]
