@@ -15,6 +15,7 @@ from palaver.functions.columns import non_empty, utc_date
 from palaver.functions.text import (URL_PATTERN, allow_tags, clock, html_escape, like_pattern, one_line,
                                    preview, time_of_day)
 from palaver.operators.sql import CURRENT, MSG
+from palaver.operators.windows import ordered_slice
 from palaver.sources.tables import current_threads, distinct_messages
 
 SCOPES = ("all", "message", "agent", "visitor")
@@ -59,8 +60,8 @@ def paginate(df: DataFrame, order: list, page: int = 1, size: int = 15,
              columns: list[str] | None = None) -> DataFrame:
     """One page of ``df`` under ``order`` with its 1-based position, total rows and pages.
 
-    The total is one count; the page itself is a bounded top-k (offset + limit), so
-    no step orders the whole result in one task.
+    The total is one count; the page is an ordered slice (a top-k for early pages, a
+    distributed rank for deep ones), so no step orders the whole result in one task.
     """
     size = max(int(size or 15), 2)
     total = df.count()
@@ -68,10 +69,8 @@ def paginate(df: DataFrame, order: list, page: int = 1, size: int = 15,
     page = min(max(int(page or 1), 1), pages)
     offset = (page - 1) * size
     cols = columns or df.columns
-    part = df.orderBy(*order).offset(offset).limit(size)
-    w = Window.orderBy(*order)  # at most ``size`` rows
-    return (part.withColumn("position", F.row_number().over(w) + F.lit(offset))
-                .select(F.col("position").cast("long"), *cols,
+    part = ordered_slice(df, order, offset, size, "position")
+    return (part.select(F.col("position").cast("long"), *cols,
                         F.lit(total).cast("long").alias("total_rows"),
                         F.lit(pages).cast("long").alias("total_pages")))
 

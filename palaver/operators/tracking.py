@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from palaver.functions.columns import non_empty, utc_date
 from palaver.operators.sql import CURRENT
-from palaver.operators.windows import (HOUR, asof_backward, chunk_of, global_rank, local_sessions, mark_local,
-                                      next_time, running_counts, sessionize, stitch)
+from palaver.operators.windows import (HOUR, asof_backward, chunk_of, local_sessions, mark_local,
+                                      next_time, ordered_slice, running_counts, sessionize, stitch)
 from palaver.sources.tables import current_threads
 
 LIFETIME = 600
@@ -191,10 +191,7 @@ def top_visitors(visitors: DataFrame, threads: DataFrame, agents: DataFrame, k:
                  F.col("thread_id").isNotNull().alias("_bound"))
     order = [F.col("_bound").asc(), F.col("last_seen_at").desc(), F.col("invitations").asc(),
              F.col("visitor_id").asc()]
-    if k:
-        ranked = j.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    else:
-        ranked = global_rank(j, order)
+    ranked = ordered_slice(j, order, 0, k or None, "rank")
     return ranked.select(F.col("rank").cast("int"), "visitor_id", "user_id", "user_name", "last_seen_at",
                          "invitations", "invited", "inviter")
 

@@ -209,3 +209,24 @@ def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
     ranked = sorted_df.join(offsets.select("_pid", F.coalesce("_off", F.lit(0)).alias("_off")), "_pid")
     w = Window.partitionBy("_pid").orderBy(*order)
     return ranked.withColumn(name, F.row_number().over(w) + F.col("_off")).drop("_pid", "_off")
+
+
+TOP_K_LIMIT = 10000
+
+
+def ordered_slice(df: DataFrame, order: list, offset: int, count: int | None, name: str = "rank") -> DataFrame:
+    """Rows ``offset + 1`` .. ``offset + count`` of ``df`` under ``order`` (a total order),
+    with their 1-based rank; ``count`` None means to the end.
+
+    A window up to ``TOP_K_LIMIT`` rows deep is a top-k (each task keeps its best rows,
+    one task merges them); deeper windows rank the whole frame with :func:`global_rank`
+    so no task holds more than its own share.
+    """
+    if count is not None and offset + count <= TOP_K_LIMIT:
+        part = df.orderBy(*order).offset(offset).limit(count) if offset else df.orderBy(*order).limit(count)
+        return part.withColumn(name, F.row_number().over(Window.orderBy(*order)) + F.lit(offset))
+    ranked = global_rank(df, order, name)
+    cond = F.col(name) > offset
+    if count is not None:
+        cond = cond & (F.col(name) <= offset + count)
+    return ranked.filter(cond)

@@ -106,3 +106,13 @@ def test_navigation_matches_brute_force(spark, threads, rows, chunk):
                     for j, (tu, c, d) in enumerate(threads)
                     if tu == k and c <= t and (d == 0 or t < c + d))
     assert got == expect
+
+
+def test_ordered_slice_both_paths(spark, monkeypatch):
+    from palaver.operators import windows
+    df = spark.range(0, 500).selectExpr("id", "(id * 37) % 500 AS v").repartition(5)
+    for limit in (10000, 3):
+        monkeypatch.setattr(windows, "TOP_K_LIMIT", limit)
+        got = [(r.rank, r.v) for r in windows.ordered_slice(df, ["v", "id"], 20, 7).orderBy("rank").collect()]
+        assert got == [(i + 21, i + 20) for i in range(7)]
+        assert windows.ordered_slice(df, ["v", "id"], 495, None).count() == 5
