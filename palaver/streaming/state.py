@@ -63,12 +63,15 @@ def _fold_with_state(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
 
 
 def rebuild_conversations(spark: SparkSession, source: str, agents: DataFrame, memberships: DataFrame,
-                          sink: str, checkpoint: str, lateness: int = 3600, available_now: bool = True):
+                          sink: str, checkpoint: str, lateness: int = 3600, available_now: bool = True,
+                          heartbeats: DataFrame | None = None):
     """Stream the action files under ``source`` into thread versions and notices at
     ``sink`` (Parquet, appended; ``record`` tells threads from notices).
 
     Actions may arrive up to ``lateness`` seconds late; redeliveries within that span
-    are dropped by the watermark-bounded de-duplication.
+    are dropped by the watermark-bounded de-duplication. With ``heartbeats`` (a table), a
+    requested agent takes a new chat only when one of its available presence spans covers
+    the request, as in the batch rebuild.
     """
     acts = (read_stream(spark, source, "thread_actions")
             .withColumn("_ts", F.timestamp_seconds("acted_at"))
@@ -80,6 +83,15 @@ def rebuild_conversations(spark: SparkSession, source: str, agents: DataFrame, m
     prepared = (acts.join(known, F.col("target_id") == F.col("kid"), "left")
                     .join(groups, F.col("target_id") == F.col("gid_agent"), "left")
                     .withColumn("target_known", F.coalesce("target_known", F.lit(False))))
+    if heartbeats is not None:
+        from palaver.operators.lifecycle import presence_intervals
+        spans = (presence_intervals(heartbeats).filter(F.col("status") == 0)
+                 .select(F.col("agent_id").alias("span_agent"), "started_at", "ended_at"))
+        covered = ((F.col("action") == "start") & (F.col("target_id") == F.col("span_agent"))
+                   & (F.col("acted_at") >= F.col("started_at")) & (F.col("acted_at") < F.col("ended_at")))
+        prepared = (prepared.join(spans, covered, "left")
+                    .withColumn("target_known", F.col("target_known") & F.col("span_agent").isNotNull())
+                    .drop("span_agent", "started_at", "ended_at"))
     out = prepared.groupBy("thread_id").applyInPandasWithState(
         _fold_with_state, RECORD_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     writer = (out.writeStream.format("parquet").option("path", sink)

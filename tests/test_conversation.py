@@ -130,3 +130,14 @@ def test_requested_agent_must_be_available(spark):
     got = {r.thread_id: r.next_agent_id for r in
            conversations.threads_from_actions(actions, agents, memberships, beats).collect()}
     assert got == {1: 1, 2: 0, 3: 0, 4: 0, 5: 5}
+
+
+def test_span_rule_equals_latest_beat_rule(spark):
+    from palaver.operators.lifecycle import presence_intervals
+    t0 = 10_000
+    beats = spark.createDataFrame([(1, t0 - 10, 0), (2, t0 - 10, 0), (2, t0 - 5, 1), (3, t0 - 31, 0),
+                                   (4, t0 - 1, 0), (4, t0 - 1, 1), (5, t0 - 29, 0)],
+                                  "agent_id bigint, beat_at bigint, status int")
+    spans = presence_intervals(beats).filter("status = 0").collect()
+    by_span = {a: any(r.agent_id == a and r.started_at <= t0 < r.ended_at for r in spans) for a in range(1, 6)}
+    assert by_span == {1: True, 2: False, 3: False, 4: False, 5: True}

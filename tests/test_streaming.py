@@ -89,9 +89,10 @@ def test_conversations_stream_equals_batch(spark, root):
     pq.write_table(pa.Table.from_pylist([row], schema=schema), os.path.join(src, "part-999.parquet"))
     agents = spark.read.parquet(f"{root}/agents.parquet")
     memberships = spark.read.parquet(f"{root}/memberships.parquet")
-    state.rebuild_conversations(spark, src, agents, memberships, sink, ck)
+    beats = spark.read.parquet(f"{root}/heartbeats.parquet")
+    state.rebuild_conversations(spark, src, agents, memberships, sink, ck, heartbeats=beats)
     got = state.latest_threads(spark.read.parquet(sink)).filter("thread_id > 0")
-    expect = conversations.threads_from_actions(acts, agents, memberships)
+    expect = conversations.threads_from_actions(acts, agents, memberships, beats)
     _same(got.select(*expect.columns), expect)
 
 
