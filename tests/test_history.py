@@ -78,6 +78,7 @@ def test_preview_cuts_by_characters(spark):
 
 
 def test_html_transcript_escapes_and_links(spark):
+    # Made-up chat lines for the test.
     msgs = make(spark, "messages", [
         dict(message_id=1, thread_id=1, kind=1, sender="Bo", text="<b>&\nsee https://x.org/a?b=1"),
         dict(message_id=2, thread_id=1, kind=4, text="<strong>Hi</strong>"),

@@ -38,6 +38,7 @@ def _requests(spark, rows):
 
 
 def test_identity_rules(spark):
+    # Made-up visitor names, cookies and addresses for the test.
     cookie = base64.b64encode("Jürgen?>".encode()).decode().translate(str.maketrans("+/=", "-_,"))
     df = _requests(spark, [
         dict(request_id=1, user_id="u1", remote_addr="10.0.0.1", forwarded_for="10.0.0.2", name_cookie=cookie),
