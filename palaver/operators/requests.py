@@ -120,25 +120,27 @@ def route_requests(chat_requests: DataFrame, threads: DataFrame, agents: DataFra
     req = chat_requests
     live = queue.thread_liveness(threads, now, lifetime).select(F.col("thread_id").alias("tid"), "can_reopen")
     ident = resolve_identities(req).select("request_id", "address")
-    avail = staffing.group_availability(groups, memberships, agents, now, timeout)
-    group_avail = avail.filter(F.col("group_id").isNotNull()).select(
-        F.col("group_id").alias("gid"), F.col("available").alias("group_available"))
-    if groups_enabled:
-        site_avail = avail.filter(F.col("group_id").isNull()).select("available").scalar()
-    else:
-        site_avail = (agents.filter((F.col("status") == 0) & ((F.lit(now) - F.col("last_seen_at")) < timeout))
-                      .agg(F.count("*") > 0).scalar())
     by_code = agents_by_code(req, agents).select("request_id", F.col("agent_id").alias("coded_agent"))
-    presence = staffing.agent_presence(agents, now, timeout).select(F.col("agent_id").alias("pid"),
-                                                                    F.col("available").alias("coded_online"))
     conns = queue.connections_by_address(threads, max_connections).select(
         F.col("address").alias("caddr"), "at_limit")
     j = (req.join(ident, "request_id")
             .join(live, F.col("thread_id") == F.col("tid"), "left")
-            .join(group_avail, F.col("group_id") == F.col("gid"), "left")
             .join(by_code, "request_id", "left")
-            .join(presence, F.col("coded_agent") == F.col("pid"), "left")
             .join(conns, F.col("address") == F.col("caddr"), "left"))
+    if heartbeats is None:
+        # Presence from the staff table at ``now``.
+        avail = staffing.group_availability(groups, memberships, agents, now, timeout)
+        group_avail = avail.filter(F.col("group_id").isNotNull()).select(
+            F.col("group_id").alias("gid"), F.col("available").alias("group_available"))
+        if groups_enabled:
+            site_avail = avail.filter(F.col("group_id").isNull()).select("available").scalar()
+        else:
+            site_avail = (agents.filter((F.col("status") == 0) & ((F.lit(now) - F.col("last_seen_at")) < timeout))
+                          .agg(F.count("*") > 0).scalar())
+        presence = staffing.agent_presence(agents, now, timeout).select(
+            F.col("agent_id").alias("pid"), F.col("available").alias("coded_online"))
+        j = (j.join(group_avail, F.col("group_id") == F.col("gid"), "left")
+              .join(presence, F.col("coded_agent") == F.col("pid"), "left"))
     if heartbeats is not None:
         asks = req.select(F.col("request_id").alias("ask_id"),
                           (F.col("group_id") if groups_enabled else F.lit(None).cast("long")).alias("group_id"),
