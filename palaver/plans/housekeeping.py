@@ -1,6 +1,8 @@
 """Housekeeping jobs that write their results: every output goes to a path given by
 the caller, and inputs are never rewritten in place (the next snapshot is a new
-folder), so a failed run leaves the previous state untouched."""
+folder), so a failed run leaves the previous state untouched. Rows appended to the
+thread feed or as notes are deterministic (same revisions, same note ids), so a rerun
+after a crash only adds copies, which the feed and message readers collapse."""
 
 from __future__ import annotations
 
@@ -95,16 +97,22 @@ def write_transcripts(spark: SparkSession, root: str, out: str, tz: str = "UTC",
      .write.mode("overwrite").partitionBy("bucket").parquet(out))
 
 
+def _overwrite_days(df: DataFrame, out: str) -> None:
+    """Replace exactly the day partitions present in ``df`` (a rerun rewrites, not adds)."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out))
+
+
 def append_page_views(spark: SparkSession, root: str, out: str, lifetime: int = 600) -> None:
-    """Collapsed beacons appended as page views (by visit day)."""
+    """Collapsed beacons as page views by visit day; the days it covers are rewritten."""
     views = tracking.collapse_hits(Tables(spark, root).hits, lifetime)
-    views.withColumn("day", utc_date("visited_at")).write.mode("append").partitionBy("day").parquet(out)
+    _overwrite_days(views.withColumn("day", utc_date("visited_at")), out)
 
 
 def append_navigation_notes(spark: SparkSession, root: str, notes_out: str) -> None:
-    """One kind 3 note per in-chat navigation, appended to the messages by day."""
+    """One kind 3 note per in-chat navigation, by day; the days it covers are rewritten, and
+    note ids are deterministic, so a rerun writes the same notes."""
     t = Tables(spark, root)
     nav = tracking.in_chat_navigation(t.hits, t.threads)
     notes = _notes(nav, "thread_id", "noted_at", F.concat(F.lit("Visitor navigated to "), F.col("url")),
                    _next_message_id(t.messages))
-    notes.withColumn("day", utc_date("created_at")).write.mode("append").partitionBy("day").parquet(notes_out)
+    _overwrite_days(notes.withColumn("day", utc_date("created_at")), notes_out)
