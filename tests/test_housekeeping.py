@@ -56,3 +56,15 @@ def test_housekeeping_writes(spark, root):
         assert notes.select("message_id").distinct().count() == notes.count() > 0
     assert dropped >= 0 and spark.read.parquet(p("agents")).count() == spark.read.parquet(
         f"{root}/agents.parquet").count()
+
+
+def test_writers_are_rerun_safe(spark, root):
+    out = tempfile.mkdtemp(prefix="palaver-house-")
+    notes, views = os.path.join(out, "notes"), os.path.join(out, "views")
+    for _ in range(2):
+        housekeeping.append_navigation_notes(spark, root, notes)
+        housekeeping.append_page_views(spark, root, views)
+    n = spark.read.parquet(notes)
+    assert n.count() == n.select("message_id").distinct().count() > 0
+    v = spark.read.parquet(views)
+    assert v.count() == v.select("hit_id").distinct().count() > 0
