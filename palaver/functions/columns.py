@@ -67,8 +67,8 @@ def blank_to_null(c) -> Column:
 
 
 def utc_date(t) -> Column:
-    """UTC calendar date of Unix seconds (the session clock is pinned to UTC)."""
-    return F.to_date(F.timestamp_seconds(col(t)))
+    """UTC calendar date of Unix seconds, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(col(t) / DAY).cast("int"))
 
 
 def count_where(cond: Column) -> Column:

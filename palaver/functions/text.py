@@ -66,5 +66,14 @@ def clock(seconds) -> Column:
 
 
 def time_of_day(t, tz: str = "UTC") -> Column:
-    """HH:mm:ss of Unix seconds in time zone ``tz``."""
-    return F.date_format(F.from_utc_timestamp(F.timestamp_seconds(col(t)), tz), "HH:mm:ss")
+    """HH:mm:ss of Unix seconds in time zone ``tz``, whatever the session's time zone.
+
+    The zone's offset at that instant is read as a number of seconds, and the clock time
+    is computed from the shifted seconds.
+    """
+    secs = col(t)
+    if tz.upper() not in ("UTC", "Z", "GMT"):
+        secs = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(secs), tz))
+    day = F.pmod(secs, F.lit(86400))
+    return F.format_string("%02d:%02d:%02d", F.floor(day / 3600).cast("long"),
+                           F.floor(F.pmod(day, F.lit(3600)) / 60).cast("long"), F.pmod(day, F.lit(60)).cast("long"))
