@@ -25,8 +25,10 @@ def unique_actions(actions: DataFrame) -> DataFrame:
 def connection_drops(actions: DataFrame, timeout: int = PING_TIMEOUT) -> DataFrame:
     """A side is lost when the other side pings and its own latest ping is more than
     ``timeout`` seconds old; each silence is reported once, stamped ping + timeout."""
-    pings = (unique_actions(actions).filter(F.col("action").isin("visitor_ping", "agent_ping"))
-             .select("thread_id", "action_id", "acted_at", "action"))
+    # Filtering before collapsing copies is equivalent (copies are identical) and lets the
+    # filter reach the scan.
+    pings = unique_actions(actions.filter(F.col("action").isin("visitor_ping", "agent_ping"))
+                           .select("thread_id", "action_id", "acted_at", "action"))
     w = (Window.partitionBy("thread_id").orderBy("acted_at", "action_id")
          .rowsBetween(Window.unboundedPreceding, -1))
     is_v = F.col("action") == "visitor_ping"
@@ -50,7 +52,7 @@ def invitation_outcomes(actions: DataFrame, lifetime: int = 60) -> DataFrame:
     such bursts per visitor, and each burst is folded in order by a higher-order
     ``aggregate`` over its (short) sorted list.
     """
-    acts = unique_actions(actions)
+    acts = unique_actions(actions.filter(F.col("action").isin("invite", "accept", "reject")))
     inv = acts.filter(F.col("action") == "invite").select("action_id", "thread_id", "user_id", "agent_id",
                                                           F.col("acted_at").alias("invited_at"))
     resp = acts.filter(F.col("action").isin("accept", "reject")).select(
