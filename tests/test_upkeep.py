@@ -68,3 +68,13 @@ def test_moved_group_releases_children(spark):
     assert mem.count() == 0
     assert [(r.thread_id, r.group_id, r.revision) for r in ungrouped.collect()] == [(1, None, 2)]
     assert sorted((r.group_id, r.parent_id) for r in g.collect()) == [(2, 9), (3, None)]
+
+
+def test_upgrade_agents_defaults(spark):
+    import datetime as dt
+    old = spark.createDataFrame(
+        [(1, "ann", "Ann", "Ann", dt.datetime(2026, 1, 1, 0, 0, 10, tzinfo=dt.timezone.utc))],
+        "agent_id bigint, login string, local_name string, common_name string, last_seen_at timestamp")
+    (row,) = up.upgrade_agents(old).collect()
+    assert row.last_seen_at == 1767225610 and row.permissions == 65535 and row.disabled is False
+    assert row.status == 0 and row.code is None
