@@ -307,3 +307,20 @@ FROM cur c LEFT JOIN agents a ON a.agent_id = c.next_agent_id
            LEFT JOIN msg m ON m.message_id = c.shown_message_id
 WHERE c.state IN (0, 1, 2, 4)
 """
+
+
+def ban_list(bans: DataFrame, page: int = 1, size: int = 15) -> DataFrame:
+    """One page of the blocked-address list (every ban, by ban id) with totals."""
+    from palaver.operators.history import paginate
+    return paginate(bans.select("ban_id", "expires_at", "address", "comment"), [F.col("ban_id")], page, size
+                    ).orderBy("position")
+
+
+BAN_LIST_SQL = """
+WITH n AS (SELECT count(*) AS total FROM bans)
+SELECT CAST(row_number() OVER (ORDER BY ban_id) AS BIGINT) AS position, ban_id, expires_at, address, comment,
+       CAST(n.total AS BIGINT) AS total_rows, CAST(greatest(ceil(n.total / 15.0), 1) AS BIGINT) AS total_pages
+FROM bans, n
+QUALIFY position BETWEEN 1 AND 15
+ORDER BY position
+"""

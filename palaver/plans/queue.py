@@ -72,3 +72,7 @@ def queue_events(spark: SparkSession, root: str, store: str | None = None) -> Da
     feeds.maintain_threads(spark, table_glob(root, "threads"), os.path.join(store, "snapshot"),
                            os.path.join(store, "_checkpoint"), events=events)
     return spark.read.parquet(events)
+
+
+def ban_list(spark: SparkSession, root: str, page: int = 1, size: int = 15) -> DataFrame:
+    return queue.ban_list(Tables(spark, root).bans, page, size)

@@ -49,6 +49,11 @@ def test_odd_rows(spark, job, sql):
     assert_same(job(spark, ODD), duck(ODD), sql)
 
 
+def test_ban_list_page(spark, root, con):
+    assert_same(queue.ban_list(spark, root), con, q.BAN_LIST_SQL, ordered=True)
+    assert_same(queue.ban_list(spark, ODD), duck(ODD), q.BAN_LIST_SQL, ordered=True)
+
+
 def test_queue_rows(spark, root, con):
     got = queue.queue_rows(spark, root)
     assert_same(got.drop("browser"), con, q.QUEUE_ROWS_BASE_SQL)
