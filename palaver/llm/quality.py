@@ -77,8 +77,16 @@ def _leaves(gradient: np.ndarray, weight: np.ndarray, depth: int) -> np.ndarray:
 
 
 def _quarters(gradient: np.ndarray, weight: np.ndarray) -> tuple[float, np.ndarray]:
-    """One cut of the first feature, then one of the second on each side: gain and values."""
-    _, cut = _best_cut(gradient.sum(1), weight.sum(1))
+    """One cut of the first feature, then one of the second on each side: gain and values.
+
+    Tries all cuts of the first with the best of the second, as an interaction may not show
+    in either feature alone.
+    """
+    def below(g: np.ndarray, h: np.ndarray) -> np.ndarray:
+        g, h = g.cumsum(0).cumsum(1)[:-1], h.cumsum(0).cumsum(1)[:-1]
+        return (g[:, :-1] ** 2 / (h[:, :-1] + 1) + (g[:, -1:] - g[:, :-1]) ** 2 / (h[:, -1:] - h[:, :-1] + 1)).max(axis=1)
+
+    cut = int((below(gradient, weight) + below(gradient[::-1], weight[::-1])[::-1]).argmax()) + 1
     values, gain = np.empty_like(gradient), 0.0
     for side in (slice(0, cut), slice(cut, None)):
         g, h = gradient[side].sum(0), weight[side].sum(0)
