@@ -114,7 +114,7 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The documents without exact copies; columns stay as they are."""
     kept = (exact_groups(docs).where("kept")
-            .select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")).distinct())
+            .select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")))
     rows = docs.withColumn("_digest", F.sha2(squeezed(F.col("text")), 256))
     return (rows.join(kept, rows["doc_id"].eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_sha")), "leftsemi")
             .dropDuplicates(["doc_id", "_digest"]).drop("_digest"))
