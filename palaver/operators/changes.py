@@ -15,7 +15,7 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame, key: str | list[str],
                   op: str = "op") -> DataFrame:
     """Next snapshot after a batch of changes: per key the latest change (by ``order``)
     wins; 'delete' removes the row, 'upsert' inserts or replaces it with the change's
-    columns (missing ones keep the snapshot's value for updates).
+    values. Columns that ``changes`` lacks keep the snapshot's value; a NULL empties the column.
 
     Changes carry the snapshot's columns plus ``op`` and ``order`` columns.
     """
@@ -28,7 +28,7 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame, key: str | list[str],
     old = snapshot.select(*keys, *[F.col(c).alias("_old_" + c) for c in cols])
     upserts = latest.filter(F.col(op) != "delete").join(old, keys, "left")
     merged = upserts.select(*keys, *[
-        (F.coalesce(F.col(c), F.col("_old_" + c)) if c in changes.columns else F.col("_old_" + c)).alias(c)
+        F.col(c if c in changes.columns else "_old_" + c).alias(c)
         for c in cols])
     return kept.unionByName(merged.select(*snapshot.columns))
 

@@ -15,7 +15,7 @@ from palaver.functions.columns import non_empty, utc_date
 from palaver.functions.text import (URL_PATTERN, allow_tags, clock, html_escape, like_pattern, one_line,
                                    preview, time_of_day)
 from palaver.operators.sql import CURRENT, MSG
-from palaver.operators.windows import ordered_slice
+from palaver.operators.windows import global_rank
 from palaver.sources.tables import current_threads, distinct_messages
 
 SCOPES = ("all", "message", "agent", "visitor")
@@ -60,16 +60,17 @@ def paginate(df: DataFrame, order: list, page: int = 1, size: int = 15,
              columns: list[str] | None = None) -> DataFrame:
     """One page of ``df`` under ``order`` with its 1-based position, total rows and pages.
 
-    The total is one count; the page is an ordered slice (a top-k for early pages, a
-    distributed rank for deep ones), so no step orders the whole result in one task.
+    The result is computed and ranked once; the total and the page are read from the ranked
+    rows, so any page costs the same and no step orders the whole result in one task.
     """
     size = max(int(size or 15), 2)
-    total = df.count()
+    cols = columns or df.columns
+    ranked = global_rank(df, order, "position")
+    total = ranked.count()
     pages = max(math.ceil(total / size), 1)
     page = min(max(int(page or 1), 1), pages)
     offset = (page - 1) * size
-    cols = columns or df.columns
-    part = ordered_slice(df, order, offset, size, "position")
+    part = ranked.filter((F.col("position") > offset) & (F.col("position") <= offset + size))
     return (part.select(F.col("position").cast("long"), *cols,
                         F.lit(total).cast("long").alias("total_rows"),
                         F.lit(pages).cast("long").alias("total_pages")))
@@ -185,7 +186,7 @@ def export_html_transcripts(messages: DataFrame, tz: str = "UTC") -> DataFrame:
     text = html_escape(F.coalesce("text", F.lit("")))
     system = ~kind.isin(1, 2)
     text = F.when(system, allow_tags(text)).otherwise(text)
-    text = F.regexp_replace(text, URL_PATTERN, '<a href="$1" target="_blank">$1</a>')
+    text = F.regexp_replace(text, URL_PATTERN, '<a href="$0" target="_blank">$0</a>')
     text = F.replace(text, F.lit("\n"), F.lit("<br/>"))
     kind_name = (F.when(kind == 1, "user").when(kind == 2, "agent").when(kind == 4, "inf")
                   .when(kind == 5, "conn").when(kind == 6, "event").when(kind == 7, "plugin")

@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from palaver.functions.columns import non_empty
 from palaver.sources.tables import current_threads
 
 DEFAULT_LOCALE = "en"
@@ -30,120 +29,107 @@ def localize_messages(notices: DataFrame, catalog: DataFrame, fallback: str = DE
     return j.select(*notices.columns, F.when(F.size(params) > 0, filled).otherwise(template).alias("message"))
 
 
-def short_title(text: Column, width: int = 97) -> Column:
-    """Text cut at the last blank within ``width`` characters, plus '...', when longer."""
-    head = F.substring(text, 1, width)
-    last_blank = F.length(head) - F.coalesce(F.locate(" ", F.reverse(head)), F.lit(0))
-    cut = F.when(F.locate(" ", F.reverse(head)) > 0, F.substring(head, 1, last_blank)).otherwise(head)
-    return F.when(F.char_length(text) > width, F.concat(F.rtrim(cut), F.lit("..."))).otherwise(text)
-
-
-def canned_menus(canned: DataFrame) -> DataFrame:
-    """The canned-answer menus, built once: per (locale, department) its own answers and
-    then the global ones, each part sorted by text (repeats kept); department 0 is the
-    menu of threads without a department (global answers only). An empty title shows the
-    shortened text."""
-    c = canned.select("canned_id", "locale", F.coalesce("group_id", F.lit(0).cast("long")).alias("group_key"),
-                      "title", "text")
-    glob = c.filter(F.col("group_key") == 0)
-    depts = c.filter(F.col("group_key") != 0).select("locale", "group_key").distinct()
-    inherited = depts.join(glob.drop("group_key"), "locale").withColumn("_tier", F.lit(1))
-    menus = (c.withColumn("_tier", F.when(F.col("group_key") == 0, F.lit(1)).otherwise(F.lit(0)))
-              .unionByName(inherited))
-    w = Window.partitionBy("locale", "group_key").orderBy("_tier", "text", "canned_id")
-    title = F.when(non_empty("title"), F.col("title")).otherwise(short_title(F.col("text")))
-    return menus.select("locale", "group_key", F.row_number().over(w).alias("position"), "canned_id",
-                        title.alias("title"), "text")
-
-
-def canned_for_threads(threads: DataFrame, canned: DataFrame) -> DataFrame:
-    """Per thread, which canned-answer menu an agent sees (its language and department;
-    department 0 when it has none or its department has no answers) and how long it is.
-
-    The menus themselves come from :func:`canned_menus`; joining on (locale, group_key)
-    lists a thread's answers in order without copying every menu into every thread.
+def answer_label(title: Column, text: Column, width: int = 97) -> Column:
+    """The title, or the text when there is none; a long text is cut before a blank and gets '...'."""
+    words = F.regexp_extract(text, f"(?s)^(.{{1,{width}}}) ", 1)
+    cut = F.when(words != "", words).otherwise(F.substring(text, 1, width))
+    return (F.when(title != "", title).when(F.char_length(text) <= width, text)
+             .otherwise(F.concat(cut, F.lit("..."))))
+
+
+def canned_menus(canned: DataFrame, groups: DataFrame) -> DataFrame:
+    """The canned answers in the order an agent sees them, one row per menu entry.
+
+    Each locale has a menu per department (its own answers, then the global ones) and one
+    without a department (group_id NULL, global answers only); both parts are sorted by text.
+    The departments are a short staff table, so their ids travel as one array.
     """
-    menus = canned_menus(canned)
-    sizes = menus.groupBy("locale", "group_key").agg(F.count("*").alias("answers"))
-    cur = current_threads(threads).select("thread_id", "locale",
-                                          F.coalesce("group_id", F.lit(0).cast("long")).alias("group_id"))
-    own = sizes.select(F.col("locale").alias("l"), F.col("group_key").alias("g"), F.col("answers").alias("a1"))
-    j = cur.join(own, (F.col("locale") == F.col("l")) & (F.col("group_id") == F.col("g")), "left")
-    base = sizes.filter(F.col("group_key") == 0).select(F.col("locale").alias("l0"), F.col("answers").alias("a0"))
-    j = j.join(base, F.col("locale") == F.col("l0"), "left")
-    has_own = F.col("a1").isNotNull() & (F.col("group_id") != 0)
-    return j.select("thread_id", "locale",
-                    F.when(has_own, F.col("group_id")).otherwise(F.lit(0).cast("long")).alias("group_key"),
-                    F.coalesce(F.when(has_own, F.col("a1")), F.col("a0"), F.lit(0)).alias("answers"))
-
-
-def seed_canned(canned: DataFrame, catalog: DataFrame, key: str = "chat.predefined_answers",
-                locales: DataFrame | None = None) -> DataFrame:
+    own = F.col("group_id").isNotNull() & (F.col("group_id") != 0)
+    known = groups.select("group_id").distinct()
+    ids = groups.agg(F.collect_set("group_id")).scalar()
+    shared = (canned.filter(~own).drop("group_id")
+              .withColumn("group_id", F.explode(F.concat(ids, F.array(F.lit(None).cast("long"))))))
+    entries = (canned.filter(own).join(known, "group_id", "left_semi").withColumn("_part", F.lit(0))
+               .unionByName(shared.withColumn("_part", F.lit(1))))
+    w = Window.partitionBy("locale", "group_id").orderBy("_part", "text", "answer_id")
+    return entries.select("locale", "group_id", F.row_number().over(w).alias("position"), "answer_id",
+                          answer_label(F.col("title"), F.col("text")).alias("label"), "text")
+
+
+def canned_for_threads(threads: DataFrame, canned: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per thread the canned-answer menu its agent picks from, and how many answers it has.
+
+    (locale, group_id) names the menu in :func:`canned_menus`, which lists the answers
+    themselves; group_id is NULL without a department or when it no longer exists.
+    """
+    menus = canned_menus(canned, groups).groupBy("locale", "group_id").agg(F.count("*").alias("answers"))
+    known = groups.select(F.col("group_id").alias("_known")).distinct()
+    cur = current_threads(threads).select("thread_id", "locale", "group_id")
+    cur = (cur.join(known, F.col("group_id") == F.col("_known"), "left")
+              .select("thread_id", "locale", F.col("_known").alias("group_id")))
+    sizes = menus.select(F.col("locale").alias("_l"), F.coalesce("group_id", F.lit(0)).alias("_g"), "answers")
+    return (cur.join(sizes, (F.col("locale") == F.col("_l")) & (F.coalesce("group_id", F.lit(0)) == F.col("_g")), "left")
+               .select("thread_id", "locale", "group_id", F.coalesce("answers", F.lit(0)).alias("answers")))
+
+
+def seed_canned(canned: DataFrame, catalog: DataFrame, key: str = "chat.canned") -> DataFrame:
     """New global canned answers for locales that have none: one per non-empty line of the
     catalogue's default entry ``key`` in that locale. Ids continue after the largest."""
-    have = canned.select(F.col("locale").alias("have")).distinct()
-    entries = catalog.filter(F.col("key") == key)
-    if locales is not None:
-        entries = entries.join(locales.select("locale"), "locale", "left_semi")
-    missing = entries.join(have, F.col("locale") == F.col("have"), "left_anti")
+    missing = catalog.filter(F.col("key") == key).join(canned.select("locale"), "locale", "left_anti")
     lines = (missing.select("locale", F.posexplode(F.split("text", "\n")).alias("n", "text"))
                     .filter(F.trim("text") != ""))
-    top = canned.agg(F.max("canned_id")).scalar()
+    top = canned.agg(F.max("answer_id")).scalar()
     w = Window.orderBy("locale", "n")  # over the few new lines of a handful of locales
-    return lines.select((F.coalesce(top, F.lit(0)) + F.row_number().over(w)).alias("canned_id"), "locale",
+    return lines.select((F.coalesce(top, F.lit(0)) + F.row_number().over(w)).alias("answer_id"), "locale",
                         F.lit(None).cast("long").alias("group_id"), F.lit("").alias("title"),
                         F.trim("text").alias("text"))
 
 
-# Markup that must survive translation: tags (other than line breaks), colons and
-# numbered placeholders. Product names to keep are passed as ``brand_words``.
-FORMAT_PATTERN = r"<[^>]+?>|[:]|\{\d+\}"
-
-
-def format_signature(text: Column, brand_words=()) -> Column:
-    pattern = FORMAT_PATTERN + "".join("|" + w for w in brand_words)
-    marks = F.filter(F.regexp_extract_all(text, F.lit(pattern), 0), lambda m: m != "<br/>")
-    ends = F.when(F.substring(F.trim(text), -1, 1).isin(".", "?"), F.lit(".")).otherwise(F.lit(""))
-    return F.concat(F.array_join(marks, ""), ends)
-
-
-def key_tier(key: Column, tiers: dict) -> Column:
-    out = None
-    for tier, prefixes in tiers.items():
-        cond = None
-        for p in prefixes:
-            c = key.startswith(p)
-            cond = c if cond is None else cond | c
-        out = F.when(cond, F.lit(tier)) if out is None else out.when(cond, F.lit(tier))
-    return out.otherwise(F.lit("other")) if out is not None else F.lit("other")
+# Who reads a text, by the beginning of its key.
+AUDIENCES = {"chat.": "visitor", "desk.": "agent"}
 
 
-DEFAULT_TIERS = {"visitor": ["chat.", "leavemessage.", "presurvey."], "agent": ["page.", "menu.", "form."]}
+def _text_form(text: Column) -> dict[str, Column]:
+    """What a translation has to share with its source: placeholders, tags and kind of ending."""
+    return {"placeholders": F.array_sort(F.regexp_extract_all(text, F.lit("[{][0-9]+[}]"), 0)),
+            "tags": F.array_sort(F.regexp_extract_all(text, F.lit("</?[A-Za-z][A-Za-z0-9]*"), 0)),
+            "ending": F.regexp_extract(text, "[.!?:]\\s*\\z", 0) != ""}
 
 
-def translation_coverage(catalog: DataFrame, source: str = DEFAULT_LOCALE, tiers: dict | None = None,
-                         brand_words=()) -> DataFrame:
-    """Per locale and key: 'ok', 'absent' (in the source locale only), 'unknown' (not in
-    the source locale) or 'format' (markup differs from the source), with the key's tier.
+def translation_coverage(catalog: DataFrame, source: str = DEFAULT_LOCALE) -> DataFrame:
+    """Per locale and key: 'ok', 'absent' (in the source locale only), 'unknown' (not in the
+    source locale) or 'format', with what differs from the source, and the key's audience.
 
     Absent pairs come from each source key's set of translating locales, compared with
     the set of all locales (a bounded list), so no locale-by-key grid is built.
     """
-    tiers = tiers or DEFAULT_TIERS
-    src = catalog.filter(F.col("locale") == source).select("key", F.col("text").alias("src_text"))
+    src = catalog.filter(F.col("locale") == source).select("key", F.col("text").alias("_source"))
     others = catalog.filter(F.col("locale") != source)
-    all_locales = others.agg(F.sort_array(F.collect_set("locale"))).scalar()
-    present = others.join(src, "key", "left")
-    status = (F.when(F.col("src_text").isNull(), F.lit("unknown"))
-               .when(format_signature(F.col("text"), brand_words)
-                     != format_signature(F.col("src_text"), brand_words), F.lit("format"))
-               .otherwise(F.lit("ok")))
-    seen = present.select("locale", "key", status.alias("status"))
+    mine, theirs = _text_form(F.col("text")), _text_form(F.col("_source"))
+    differs = F.array_compact(F.array(*[F.when(mine[part] != theirs[part], F.lit(part)) for part in mine]))
+    seen = (others.join(src, "key", "left")
+            .withColumn("differs", F.when(F.col("_source").isNotNull(), differs).otherwise(F.array().cast("array<string>")))
+            .select("locale", "key", F.when(F.col("_source").isNull(), "unknown").when(F.size("differs") > 0, "format")
+                    .otherwise("ok").alias("status"), "differs"))
+    locales = others.agg(F.collect_set("locale")).scalar()
     have = others.groupBy("key").agg(F.collect_set("locale").alias("have"))
     absent = (src.join(have, "key", "left")
-                 .select(F.explode(F.array_except(F.coalesce(all_locales, F.array().cast("array<string>")),
-                                                  F.coalesce("have", F.array().cast("array<string>"))))
-                         .alias("locale"), "key")
-                 .select("locale", "key", F.lit("absent").alias("status")))
-    out = seen.unionByName(absent)
-    return out.select("locale", "key", "status", key_tier(F.col("key"), tiers).alias("tier"))
+              .select(F.explode(F.array_except(locales, F.coalesce("have", F.array().cast("array<string>")))).alias("locale"),
+                      "key", F.lit("absent").alias("status"), F.array().cast("array<string>").alias("differs")))
+    audience = F.lit("other")
+    for start, name in AUDIENCES.items():
+        audience = F.when(F.col("key").startswith(start), name).otherwise(audience)
+    return seen.unionByName(absent).withColumn("audience", audience)
+
+
+# Reference SQL (DuckDB).
+CANNED_MENUS_SQL = """
+WITH m AS (SELECT DISTINCT locale, g.group_id FROM canned_answers, (SELECT group_id FROM agent_groups UNION ALL SELECT NULL) g),
+e AS (SELECT m.locale, m.group_id, c.answer_id, c.title, c.text, CASE WHEN coalesce(c.group_id, 0) = 0 THEN 1 ELSE 0 END AS part
+      FROM m JOIN canned_answers c ON c.locale = m.locale AND (coalesce(c.group_id, 0) = 0 OR c.group_id = m.group_id))
+SELECT locale, group_id, CAST(row_number() OVER (PARTITION BY locale, group_id ORDER BY part, text, answer_id) AS INT) AS position,
+       answer_id, CASE WHEN coalesce(title, '') <> '' THEN title WHEN length(text) <= 97 THEN text
+       WHEN regexp_extract(text, '(?s)^(.{1,97}) ', 1) <> '' THEN regexp_extract(text, '(?s)^(.{1,97}) ', 1) || '...'
+       ELSE substring(text, 1, 97) || '...' END AS label, text
+FROM e
+"""

@@ -17,9 +17,9 @@ from palaver.sources.tables import SCHEMAS, current_threads, distinct_messages
 
 # Record rules: allowed characters of logins and agent codes, and the shape of an email
 # address (one '@', no empty dot-separated part after it).
-LOGIN_PATTERN = r"^[A-Za-z0-9_.]+$"
-CODE_PATTERN = r"^[A-Za-z0-9_]+$"
-EMAIL_PATTERN = r"^[^@]+@[^@.]+(\.[^@.]+)*$"
+LOGIN_PATTERN = r"^[A-Za-z0-9_.]+\z"
+CODE_PATTERN = r"^[A-Za-z0-9_]+\z"
+EMAIL_PATTERN = r"^[^@]+@[^@.]+(\.[^@.]+)*\z"
 
 
 def _violations(df: DataFrame, table: str, key: str, rules: dict) -> DataFrame:

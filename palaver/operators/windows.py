@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from palaver.session import materialized
+
 HOUR = 3600
 
 
@@ -200,33 +202,24 @@ def running_counts(facts: DataFrame, key: str, time: str, tiebreak: str, counts:
 
 def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
     """Adds a 1-based rank under ``order`` (which must be a total order) without moving
-    all rows into one task: a range-partitioned sort, per-partition counts, their
-    running offsets, then row numbers inside each partition."""
-    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
-    counts = sorted_df.groupBy("_pid").agg(F.count("*").alias("_n"))
-    offsets = counts.withColumn(
-        "_off", F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-    ranked = sorted_df.join(offsets.select("_pid", F.coalesce("_off", F.lit(0)).alias("_off")), "_pid")
-    w = Window.partitionBy("_pid").orderBy(*order)
-    return ranked.withColumn(name, F.row_number().over(w) + F.col("_off")).drop("_pid", "_off")
+    all rows into one task.
 
-
-TOP_K_LIMIT = 10000
+    The rows are range-sorted and written once with their range's number. Both the ranges'
+    running counts and the row numbers within a range come from those written rows.
+    """
+    runs = materialized(df.orderBy(*order).withColumn("_pid", F.spark_partition_id()), "ranked")
+    counts = runs.groupBy("_pid").agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    w = Window.partitionBy("_pid").orderBy(*order)
+    return (runs.join(offsets, "_pid").withColumn(name, F.row_number().over(w) + F.col("_off"))
+            .drop("_pid", "_off"))
 
 
-def ordered_slice(df: DataFrame, order: list, offset: int, count: int | None, name: str = "rank") -> DataFrame:
+def ordered_slice(df: DataFrame, order: list, offset: int = 0, count: int | None = None,
+                  name: str = "rank") -> DataFrame:
     """Rows ``offset + 1`` .. ``offset + count`` of ``df`` under ``order`` (a total order),
-    with their 1-based rank; ``count`` None means to the end.
-
-    A window up to ``TOP_K_LIMIT`` rows deep is a top-k (each task keeps its best rows,
-    one task merges them); deeper windows rank the whole frame with :func:`global_rank`
-    so no task holds more than its own share.
-    """
-    if count is not None and offset + count <= TOP_K_LIMIT:
-        part = df.orderBy(*order).offset(offset).limit(count) if offset else df.orderBy(*order).limit(count)
-        return part.withColumn(name, F.row_number().over(Window.orderBy(*order)) + F.lit(offset))
+    with their 1-based rank; ``count`` None means to the end."""
     ranked = global_rank(df, order, name)
-    cond = F.col(name) > offset
-    if count is not None:
-        cond = cond & (F.col(name) <= offset + count)
-    return ranked.filter(cond)
+    last = F.lit(True) if count is None else F.col(name) <= offset + count
+    return ranked.filter((F.col(name) > offset) & last)

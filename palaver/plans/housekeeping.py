@@ -1,8 +1,8 @@
 """Housekeeping jobs that write their results: every output goes to a path given by
 the caller, and inputs are never rewritten in place (the next snapshot is a new
 folder), so a failed run leaves the previous state untouched. Rows appended to the
-thread feed or as notes are deterministic (same revisions, same note ids), so a rerun
-after a crash only adds copies, which the feed and message readers collapse."""
+thread feed have fixed revisions, so a rerun after a crash only adds copies, which the
+feed's readers collapse; notes already written are not written again."""
 
 from __future__ import annotations
 
@@ -12,26 +12,35 @@ from pyspark.sql import functions as F
 from palaver.functions.columns import utc_date
 from palaver.operators import history, queue, staffing, tracking, upkeep
 from palaver.operators.windows import global_rank
+from palaver.session import materialized
 from palaver.sources.tables import SCHEMAS, Tables
+from palaver.streaming.common import path_exists
 
 NOTE = 3  # message kind of notes for agents
 
 
-def _notes(rows: DataFrame, thread: str, at: str, text, first_id: int) -> DataFrame:
-    """Kind 3 notes as message rows; ids continue from ``first_id`` in (thread, time)
-    order, numbered without moving every note into one task."""
-    ranked = global_rank(rows.select(thread, at, text.alias("_text")), [F.col(thread), F.col(at), F.col("_text")],
-                         "_n")
-    return ranked.select(
-        (F.lit(first_id) + F.col("_n")).cast("long").alias("message_id"),
-        F.col(thread).alias("thread_id"), F.lit(NOTE).alias("kind"), F.lit(0).cast("long").alias("agent_id"),
-        F.lit(None).cast("string").alias("sender"), F.col("_text").alias("text"), F.col(at).alias("created_at"),
-        F.lit("").alias("plugin"), F.lit(None).cast("string").alias("data"))
-
-
-def _next_message_id(messages: DataFrame) -> int:
-    top = messages.agg(F.max("message_id")).first()[0]
-    return int(top or 0)
+def append_notes(notes: DataFrame, messages: DataFrame, target: str) -> None:
+    """Append kind 3 notes to the day-partitioned message table ``target``.
+
+    ``notes`` has thread_id, created_at, text and source, a number that names what caused
+    the note; it is stored in the data column. Notes that ``target`` already holds are left
+    out, so a rerun adds nothing. New ids continue after the greatest id in use, in
+    (thread, time) order.
+    """
+    spark = notes.sparkSession
+    rows = notes.withColumn("data", F.concat(F.lit("i:"), F.col("source").cast("string"), F.lit(";")))
+    top = messages.agg(F.max("message_id")).first()[0] or 0
+    if path_exists(spark, target):
+        stored = spark.read.parquet(target)
+        rows = rows.join(stored.filter(F.col("kind") == NOTE).select("thread_id", "text", "data"),
+                         ["thread_id", "text", "data"], "left_anti")
+        top = max(top, stored.agg(F.max("message_id")).first()[0] or 0)
+    ranked = global_rank(rows, [F.col("thread_id"), F.col("created_at"), F.col("source"), F.col("text")], "_n")
+    (ranked.select(
+        (F.lit(top) + F.col("_n")).cast("long").alias("message_id"), "thread_id", F.lit(NOTE).alias("kind"),
+        F.lit(0).cast("long").alias("agent_id"), F.lit(None).cast("string").alias("sender"), "text", "created_at",
+        F.lit("").alias("plugin"), "data", utc_date("created_at").alias("day"))
+     .write.mode("append").partitionBy("day").parquet(target))
 
 
 def close_stale(spark: SparkSession, root: str, feed_out: str, now: int, lifetime: int = 600) -> None:
@@ -45,19 +54,19 @@ def expire_invitations(spark: SparkSession, root: str, feed_out: str, visitors_o
     """Unanswered invitations become IGNORED and CLOSED (new versions), their visits are
     unbound (next visitors snapshot) and one note per thread is appended."""
     t = Tables(spark, root)
-    expired = tracking.expired_invitations(t.threads, now, lifetime).cache()
-    versions = expired.withColumns({"state": F.lit(3), "invitation_state": F.lit(4),
-                                    "modified_at": F.lit(now).cast("long"), "closed_at": F.lit(now).cast("long"),
-                                    "revision": F.col("revision") + 1})
-    versions.select(*SCHEMAS["threads"].names).write.mode("append").parquet(feed_out)
+    expired = materialized(tracking.expired_invitations(t.threads, now, lifetime), "expired")
     gone = expired.select(F.col("thread_id").alias("tid"))
     v = t.visitors.join(gone, F.col("thread_id") == F.col("tid"), "left")
     v.withColumn("thread_id", F.when(F.col("tid").isNull(), F.col("thread_id"))).select(
         *t.visitors.columns).write.mode("overwrite").parquet(visitors_out)
-    notes = _notes(expired.withColumn("at", F.lit(now).cast("long")), "thread_id", "at",
-                   F.lit("Invitation ignored"), _next_message_id(t.messages))
-    notes.withColumn("day", utc_date("created_at")).write.mode("append").partitionBy("day").parquet(notes_out)
-    expired.unpersist()
+    append_notes(expired.select("thread_id", F.lit(now).cast("long").alias("created_at"),
+                                F.lit("Invitation ignored").alias("text"), F.col("revision").alias("source")),
+                 t.messages, notes_out)
+    # Last, as these versions end the invitations: a rerun after a stop still finds them.
+    versions = expired.withColumns({"state": F.lit(3), "invitation_state": F.lit(4),
+                                    "modified_at": F.lit(now).cast("long"), "closed_at": F.lit(now).cast("long"),
+                                    "revision": F.col("revision") + 1})
+    versions.select(*SCHEMAS["threads"].names).write.mode("append").parquet(feed_out)
 
 
 def prune(spark: SparkSession, root: str, visitors_out: str, page_views_out: str, now: int,
@@ -109,10 +118,9 @@ def append_page_views(spark: SparkSession, root: str, out: str, lifetime: int =
 
 
 def append_navigation_notes(spark: SparkSession, root: str, notes_out: str) -> None:
-    """One kind 3 note per in-chat navigation, by day; the days it covers are rewritten, and
-    note ids are deterministic, so a rerun writes the same notes."""
+    """One kind 3 note per in-chat navigation, appended to a message table by day."""
     t = Tables(spark, root)
     nav = tracking.in_chat_navigation(t.hits, t.threads)
-    notes = _notes(nav, "thread_id", "noted_at", F.concat(F.lit("Visitor navigated to "), F.col("url")),
-                   _next_message_id(t.messages))
-    _overwrite_days(notes.withColumn("day", utc_date("created_at")), notes_out)
+    append_notes(nav.select("thread_id", F.col("noted_at").alias("created_at"),
+                            F.concat(F.lit("Visitor navigated to "), F.col("url")).alias("text"),
+                            F.col("hit_id").alias("source")), t.messages, notes_out)

@@ -71,7 +71,7 @@ def queue_events(spark: SparkSession, root: str, store: str | None = None) -> Da
     events = os.path.join(store, "events")
     feeds.maintain_threads(spark, table_glob(root, "threads"), os.path.join(store, "snapshot"),
                            os.path.join(store, "_checkpoint"), events=events)
-    return spark.read.parquet(events)
+    return spark.read.parquet(events).drop("batch")
 
 
 def ban_list(spark: SparkSession, root: str, page: int = 1, size: int = 15) -> DataFrame:

@@ -2,13 +2,13 @@
 
 Layout of a store folder: ``thread_stats``, ``agent_stats`` and ``page_stats``
 (Parquet, partitioned by bucket), ``marks`` (a log of completed runs) and
-``page_views/<now>`` (page-view snapshots with counted views flagged).
+``page_views`` (by day, the views of days with newly counted ones, flagged as counted).
 
-Each rollup resumes after its own greatest stored bucket and covers source rows
-with start + I <= t < bucket(now) - I: the current and the previous bucket are held
-back, since late rows may still arrive for them. Writes overwrite exactly the bucket
-partitions they produce, so a rerun after a crash rewrites the same rows instead of
-adding them twice; the run is logged in ``marks`` only after all writes succeeded.
+Each rollup resumes after the greatest bucket of its last completed run and covers
+source rows with start + I <= t < bucket(now) - I: the current and the previous bucket
+are held back, since late rows may still arrive for them. The run is logged in ``marks``
+only after all writes succeeded. Buckets that a stopped run left behind are later than
+its last mark, so the next run computes and overwrites them.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from palaver.functions.columns import DAY
+from palaver.functions.columns import DAY, utc_date
 from palaver.operators import rollups
 
 ROLLUPS = ("thread_stats", "agent_stats", "page_stats")
@@ -33,11 +33,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def stored_start(spark: SparkSession, store: str, name: str) -> int:
-    """Greatest stored bucket of a rollup, or 0 for an empty store."""
+    """Greatest bucket of a rollup that a completed run has stored, or 0."""
     stored = read_rollup(spark, store, name)
-    if stored is None:
+    if stored is None or not _exists(spark, f"{store}/marks"):
         return 0
-    top = stored.agg(F.max("bucket")).first()[0]
+    done = spark.read.parquet(f"{store}/marks").filter(F.col("rollup") == name).agg(F.max("until")).first()[0]
+    top = stored.filter(F.col("bucket") < (done or 0)).agg(F.max("bucket")).first()[0]
     return int(top) if top is not None else 0
 
 
@@ -59,6 +60,15 @@ def _write(df: DataFrame, path: str) -> None:
        .partitionBy("bucket").parquet(path))
 
 
+def _mark_counted(page_views: DataFrame, path: str, upper: int) -> None:
+    """Flag views older than ``upper`` as counted; only days with newly flagged views are written."""
+    views = page_views.withColumn("day", utc_date("visited_at"))
+    touched = views.filter(~F.col("calculated") & (F.col("visited_at") < upper)).select("day").distinct()
+    flagged = (views.join(touched, "day", "left_semi")
+               .withColumn("calculated", F.col("calculated") | (F.col("visited_at") < upper)))
+    (flagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+
+
 def refresh_rollups(spark: SparkSession, threads: DataFrame, messages: DataFrame, page_views: DataFrame,
                     store: str, now: int, interval: int = DAY) -> DataFrame:
     """Run one refresh; returns the daily rows this run appended."""
@@ -75,12 +85,11 @@ def refresh_rollups(spark: SparkSession, threads: DataFrame, messages: DataFrame
         windows[name] = window
         if window[0] < window[1]:
             _write(builders[name](window), f"{store}/{name}")
+    _mark_counted(page_views, f"{store}/page_views", upper)
     marks = spark.createDataFrame(
         [(name, now, windows[name][0], windows[name][1]) for name in ROLLUPS],
         "rollup string, run_at bigint, since bigint, until bigint")
     marks.write.mode("append").parquet(f"{store}/marks")
-    flagged = page_views.withColumn("calculated", F.col("calculated") | (F.col("visited_at") < upper))
-    flagged.write.mode("overwrite").parquet(f"{store}/page_views/{now}")
     since, until = windows["thread_stats"]
     daily = read_rollup(spark, store, "thread_stats")
     if daily is None:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC session clock (all times are Unix seconds,
 # UTC), adaptive execution for runtime coalescing and skew handling.
@@ -46,3 +48,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     return root.rstrip("/")
+
+
+def materialized(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` below the checkpoint folder and read it back, so that all later steps
+    see the same rows in the same partitions, also after an executor is lost."""
+    path = f"{checkpoint_root(df.sparkSession)}/palaver/{label}/{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -57,6 +57,15 @@ SCHEMAS: dict[str, T.StructType] = {
     "memberships": _schema(("group_id", L), ("agent_id", L)),
     "bans": _schema(
         ("ban_id", L), ("address", S), ("comment", S), ("created_at", L), ("expires_at", L)),
+    "canned_answers": _schema(("answer_id", L), ("locale", S), ("group_id", L), ("title", S), ("text", S)),
+    "locale_lines": _schema(
+        ("line_id", L), ("locale", S), ("plugin", S), ("file_no", I), ("line_no", I), ("line", S)),
+    "staff_edits": _schema(
+        ("edit_id", L), ("edited_at", L), ("action", S), ("answer_id", L), ("ban_id", L), ("agent_id", L),
+        ("group_id", L), ("changes", T.ArrayType(_schema(("name", S), ("value", S))))),
+    "old_threads": _schema(
+        ("thread_id", L), ("user_name", S), ("agent_name", S), ("created", S), ("modified", S), ("user_ping", S),
+        ("agent_ping", S), ("state", I), ("revision", L), ("address", S), ("referrer", S), ("locale", S)),
 }
 
 # Fact tables grow with the data; dimension tables keep a small, fixed size
@@ -78,6 +87,10 @@ REQUIRED = {
     "agent_groups": ["group_id", "local_name"],
     "memberships": ["group_id", "agent_id"],
     "bans": ["ban_id", "expires_at"],
+    "canned_answers": ["answer_id", "locale", "text"],
+    "locale_lines": ["line_id", "locale", "file_no", "line_no", "line"],
+    "staff_edits": ["edit_id", "edited_at", "action"],
+    "old_threads": ["thread_id", "created", "modified", "state"],
 }
 
 

@@ -40,10 +40,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def overwrite_buckets(df: DataFrame, path: str, column: str = "bucket") -> None:
-    """Replace exactly the partitions present in ``df``."""
+def overwrite_buckets(df: DataFrame, path: str, touched: list[int] | None = None, column: str = "bucket") -> None:
+    """Replace the partitions present in ``df``, and empty those of ``touched`` that have no rows now."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(column).parquet(path))
+    if touched:
+        filled = {r[0] for r in df.select(column).distinct().collect()}
+        for bucket in sorted(set(touched) - filled):
+            if path_exists(df.sparkSession, f"{path}/{column}={bucket}"):
+                df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={bucket}")
 
 
 def read_buckets(spark: SparkSession, path: str, buckets: list[int], schema=None, column: str = "bucket"):

@@ -44,7 +44,7 @@ def ingest_messages(spark: SparkSession, source: str, target: str, checkpoint: s
     return run(writer.start(), available_now)
 
 
-def _merge_threads(batch: DataFrame, snapshot: str, events: str | None, buckets: int) -> None:
+def _merge_threads(batch: DataFrame, epoch: int, snapshot: str, events: str | None, buckets: int) -> None:
     spark = batch.sparkSession
     incoming = current_threads(batch).withColumn("bucket", key_bucket("thread_id", buckets)).cache()
     touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
@@ -53,7 +53,9 @@ def _merge_threads(batch: DataFrame, snapshot: str, events: str | None, buckets:
     # The snapshot buckets are rewritten below from rows read out of them, so the merge
     # is first materialised in the checkpoint folder and no longer depends on those files.
     merged = merged.checkpoint(eager=True)
-    if events:
+    # Events are written before the snapshot. A replayed batch finds them complete and keeps them:
+    # against the new snapshot nothing would seem to have changed.
+    if events and not path_exists(spark, f"{events}/batch={epoch}/_SUCCESS"):
         before = (stored.join(incoming.select("thread_id"), "thread_id", "left_semi")
                   if stored is not None else incoming.limit(0))
         b = before.select("thread_id", F.col("revision").alias("old_rev"),
@@ -68,7 +70,7 @@ def _merge_threads(batch: DataFrame, snapshot: str, events: str | None, buckets:
                   .when(~F.col("is_live") & was, F.lit("closed")))
         out = j.withColumn("event", event).filter(F.col("event").isNotNull()).drop("old_rev", "was_live",
                                                                                  "is_live")
-        out.write.mode("append").parquet(events)
+        out.write.mode("overwrite").parquet(f"{events}/batch={epoch}")
     overwrite_buckets(merged, snapshot)
     incoming.unpersist()
 
@@ -85,7 +87,7 @@ def maintain_threads(spark: SparkSession, source: str, snapshot: str, checkpoint
     """
     stream = read_stream(spark, source, "threads")
     writer = (stream.writeStream
-              .foreachBatch(lambda df, _: _merge_threads(df, snapshot, events, buckets))
+              .foreachBatch(lambda df, epoch: _merge_threads(df, epoch, snapshot, events, buckets))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="2 seconds")
     return run(writer.start(), available_now)

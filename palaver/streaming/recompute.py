@@ -28,8 +28,8 @@ def _recompute(batch: DataFrame, table: str, key: str, unique: list[str] | None,
                compute: Callable[[DataFrame], DataFrame], out_key: str, buckets: int) -> None:
     spark = batch.sparkSession
     new = batch.dropDuplicates(unique) if unique else batch.distinct()
-    new = new.withColumn("bucket", key_bucket(key, buckets)).cache()
-    touched = [r.bucket for r in new.select("bucket").distinct().collect()]
+    held = new.withColumn("bucket", key_bucket(key, buckets)).cache()
+    new, touched = held, [r.bucket for r in held.select("bucket").distinct().collect()]
     schema = with_bucket(SCHEMAS[table])
     stored = read_buckets(spark, f"{store}/input", touched, schema)
     if stored is not None:
@@ -38,8 +38,8 @@ def _recompute(batch: DataFrame, table: str, key: str, unique: list[str] | None,
     new.write.mode("append").partitionBy("bucket").parquet(f"{store}/input")
     rows = read_buckets(spark, f"{store}/input", touched, schema).drop("bucket")
     result = compute(rows).withColumn("bucket", key_bucket(out_key, buckets))
-    overwrite_buckets(result, f"{store}/output")
-    new.unpersist()
+    overwrite_buckets(result, f"{store}/output", touched)
+    held.unpersist()
 
 
 def recompute_stream(spark: SparkSession, source: str, table: str, key: str, store: str, checkpoint: str,

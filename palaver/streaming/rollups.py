@@ -23,7 +23,7 @@ TIME_COLUMN = {"threads": "created_at", "messages": "created_at", "page_views":
 def _feed(spark: SparkSession, store: str, table: str) -> DataFrame:
     path = f"{store}/feed/{table}"
     if path_exists(spark, path):
-        return spark.read.schema(SCHEMAS[table]).parquet(path)
+        return spark.read.schema(SCHEMAS[table]).parquet(path).select(*SCHEMAS[table].names)
     return spark.createDataFrame([], SCHEMAS[table])
 
 
@@ -31,7 +31,7 @@ def _on_batch(batch: DataFrame, epoch: int, table: str, store: str, interval: in
     spark = batch.sparkSession
     start = stored_start(spark, store, "thread_stats")
     late = batch.filter(F.col(TIME_COLUMN[table]) < start + interval).count() if start else 0
-    batch.write.mode("append").parquet(f"{store}/feed/{table}")
+    batch.write.mode("overwrite").parquet(f"{store}/feed/{table}/batch={epoch}")  # a replay replaces its own rows
     feeds = {t: _feed(spark, store, t) for t in TIME_COLUMN}
     # Like a multi-input watermark, progress is the slowest feed's newest time: a bucket
     # is final only when every input has moved past it.
@@ -39,7 +39,7 @@ def _on_batch(batch: DataFrame, epoch: int, table: str, store: str, interval: in
     refresh_rollups(spark, feeds["threads"], feeds["messages"], feeds["page_views"], store, int(progress),
                     interval)
     spark.createDataFrame([(table, epoch, late)], "feed string, batch bigint, late_rows bigint").write.mode(
-        "append").parquet(f"{store}/late")
+        "overwrite").parquet(f"{store}/late/part={table}-{epoch}")
 
 
 def stream_rollups(spark: SparkSession, sources: dict[str, str], store: str, checkpoint: str,

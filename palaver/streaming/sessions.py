@@ -19,8 +19,8 @@ from palaver.streaming.common import (BUCKETS, key_bucket, overwrite_buckets, re
 
 def _track(batch: DataFrame, store: str, lifetime: int, buckets: int) -> None:
     spark = batch.sparkSession
-    new = batch.dropDuplicates(["hit_id"]).withColumn("bucket", key_bucket("user_id", buckets)).cache()
-    touched = [r.bucket for r in new.select("bucket").distinct().collect()]
+    held = batch.dropDuplicates(["hit_id"]).withColumn("bucket", key_bucket("user_id", buckets)).cache()
+    new, touched = held, [r.bucket for r in held.select("bucket").distinct().collect()]
     hit_schema = with_bucket(SCHEMAS["hits"])
     stored = read_buckets(spark, f"{store}/hits", touched, hit_schema)
     if stored is not None:
@@ -28,8 +28,8 @@ def _track(batch: DataFrame, store: str, lifetime: int, buckets: int) -> None:
     new.write.mode("append").partitionBy("bucket").parquet(f"{store}/hits")
     hits = read_buckets(spark, f"{store}/hits", touched, hit_schema)
     visits = visitor_sessions(hits.drop("bucket"), lifetime).withColumn("bucket", key_bucket("user_id", buckets))
-    overwrite_buckets(visits, f"{store}/visits")
-    new.unpersist()
+    overwrite_buckets(visits, f"{store}/visits", touched)
+    held.unpersist()
 
 
 def track_visits(spark: SparkSession, source: str, store: str, checkpoint: str, lifetime: int = LIFETIME,

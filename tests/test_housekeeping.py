@@ -15,7 +15,9 @@ def test_apply_changes_latest_wins(spark):
     ch = spark.createDataFrame([(1, None, 11, "upsert", 1), (1, "z", None, "upsert", 2), (2, None, None, "delete", 1),
                                 (3, "c", 30, "upsert", 1)], "id bigint, name string, v bigint, op string, change_id int")
     got = sorted(tuple(r) for r in changes.apply_changes(snap, ch, "id").collect())
-    assert got == [(1, "z", 10), (3, "c", 30)]
+    assert got == [(1, "z", None), (3, "c", 30)]  # NULL empties a column
+    named = changes.apply_changes(snap, ch.drop("v"), "id").collect()
+    assert sorted(tuple(r) for r in named) == [(1, "z", 10), (3, "c", None)]  # a column not given stays
 
 
 def test_permission_bits_and_bans(spark):
@@ -58,6 +60,29 @@ def test_housekeeping_writes(spark, root):
         f"{root}/agents.parquet").count()
 
 
+def test_notes_join_a_filled_message_table(spark, root):
+    """Old messages stay, notes of both jobs get their own ids, and a rerun adds nothing."""
+    from pyspark.sql import functions as F
+
+    from palaver.functions.columns import utc_date
+    from palaver.sources.tables import Tables
+    out = tempfile.mkdtemp(prefix="palaver-house-")
+    table = os.path.join(out, "messages")
+    old = Tables(spark, root).messages.dropDuplicates(["message_id"]).withColumn("day", utc_date("created_at"))
+    old.write.partitionBy("day").parquet(table)
+    for turn in range(2):
+        housekeeping.append_navigation_notes(spark, root, table)
+        housekeeping.expire_invitations(spark, root, f"{out}/feed", f"{out}/visitors{turn}", table, now=1777593600)
+        now = spark.read.parquet(table)
+        counted = now.count(), now.select("message_id").distinct().count()
+        assert counted[0] == counted[1] > old.count()
+        assert old.join(now, "message_id", "left_anti").count() == 0
+        assert turn == 0 or counted == before
+        before = counted
+    notes = now.join(old, "message_id", "left_anti")
+    assert notes.filter(F.col("kind") != 3).count() == 0
+
+
 def test_writers_are_rerun_safe(spark, root):
     out = tempfile.mkdtemp(prefix="palaver-house-")
     notes, views = os.path.join(out, "notes"), os.path.join(out, "views")

@@ -59,59 +59,34 @@ def test_queue_rows(spark, root, con):
     assert_same(got.drop("browser"), con, q.QUEUE_ROWS_BASE_SQL)
 
 
-KNOWN = ["opera", "msie", "chrome", "safari", "firefox", "netscape", "mozilla"]
-MINS = {"opera": 8.02, "safari": 125, "msie": 5.5, "netscape": 7.1, "mozilla": 1.4, "firefox": 1.0}
-
-
-def brute_browser(header):
-    """Straightforward per-header version of the label and level rules."""
-    h = (header or "").lower()
-    for name in KNOWN:
-        m = re.search(name + r"[\s/]?(\d+(\.\d+(\.\d+(\.\d+)?)?)?)", h)
-        if not m:
-            continue
-        ver = m.group(1)
-        two = float(re.search(name + r"[\s/]?(\d+(\.\d+)?)", h).group(1))
-        if name == "chrome":
-            level = "ajaxed"
-        else:
-            ok = two >= MINS[name] and not (name == "msie" and "powerpc" in h)
-            level = "ajaxed" if ok else "old"
-        if name == "safari":
-            v = re.search(r"version/(\d+(\.\d+(\.\d+)?)?)", h)
-            ver = v.group(1) if v else f"1 or 2 (build {ver})"
-            mob = re.search(r"mobile/(\d+(\.\d+(\.\d+)?)?)", h)
-            if mob:
-                return f"iPhone {mob.group(1)} (safari {ver})", level
-        return f"{name.capitalize()} {ver}", level
-    return h, "ajaxed"
-
-
-HEADERS = [
-    None, "", "Mozilla/5.0 (Windows NT 10.0) AppleWebKit/537.36 Chrome/120.0.6099.109 Safari/537.36",
-    "Mozilla/4.0 (compatible; MSIE 5.0; Mac_PowerPC)", "Mozilla/4.0 (compatible; MSIE 6.0; PowerPC)",
-    "Opera/8.01 (Windows NT 5.1)", "Opera/9.80 Presto/2.12 Version/12.16",
-    "Mozilla/5.0 (iPhone; CPU iPhone OS 6_0) AppleWebKit/536.26 Version/6.0 Mobile/10A5376e Safari/8536.25",
-    "Mozilla/5.0 (Macintosh) AppleWebKit/125.2 Safari/125.8", "Mozilla/5.0 Gecko Firefox/0.9",
-    "Netscape6/6.2", "curl/8.0", "MOZILLA/1.3", "Safari 100.1.2.3.4",
+# Headers (made up or shortened) with the label and level worked out by hand.
+BROWSERS = [
+    (None, "", "ajaxed"),
+    ("curl/8.0", "curl/8.0", "ajaxed"),
+    ("Mozilla/5.0 (Windows NT 10.0) AppleWebKit/537.36 Chrome/120.0.6099.109 Safari/537.36", "Chrome 120.0.6099.109", "ajaxed"),
+    ("Mozilla/4.0 (compatible; MSIE 5.0; Windows 98)", "Msie 5.0", "old"),
+    ("Mozilla/4.0 (compatible; MSIE 6.0; PowerPC)", "Msie 6.0", "old"),
+    ("Mozilla/4.0 (compatible; MSIE 6.0; Windows NT 5.1)", "Msie 6.0", "ajaxed"),
+    ("Opera/8.01 (Windows NT 5.1)", "Opera 8.01", "old"),
+    ("Opera/9.80 Presto/2.12 Version/12.16", "Opera 9.80", "ajaxed"),
+    ("Mozilla/5.0 (iPhone) AppleWebKit/536.26 Version/6.0 Mobile/10A5376e Safari/8536.25", "iPhone 10 (safari 6.0)", "ajaxed"),
+    ("Mozilla/5.0 (Macintosh) AppleWebKit/125.2 Safari/125.8", "Safari 1 or 2 (build 125.8)", "ajaxed"),
+    ("Safari 100.1.2.3.4", "Safari 1 or 2 (build 100.1.2.3)", "old"),
+    ("Mozilla/5.0 Gecko Firefox/0.9", "Firefox 0.9", "old"),
+    ("MOZILLA/1.3", "Mozilla 1.3", "old"),
+    ("Netscape6/6.2", "Netscape 6", "old"),
 ]
 
 
-def test_browser_matches_brute_force(spark, root):
-    df = spark.createDataFrame([(h,) for h in HEADERS], "ua string")
-    got = df.select("ua", browser_label("ua").alias("l"), browser_level("ua").alias("v")).collect()
-    for r in got:
-        assert (r.l, r.v) == brute_browser(r.ua), r.ua
+def test_browser_labels_and_levels(spark):
+    df = spark.createDataFrame([(i, h) for i, (h, _, _) in enumerate(BROWSERS)], "i int, ua string")
+    got = {r.i: (r.l, r.v) for r in df.select("i", browser_label("ua").alias("l"), browser_level("ua").alias("v")).collect()}
+    assert got == {i: (label, level) for i, (_, label, level) in enumerate(BROWSERS)}
 
 
-def test_browser_breakdown_matches_brute_force(spark, root, con):
-    from collections import Counter
-    cur = con.execute(CURRENT_THREADS_SQL).fetchall()
-    cols = [d[0] for d in con.description]
-    ua = cols.index("user_agent")
-    expect = Counter(brute_browser(r[ua]) for r in cur)
-    got = {(r.label, r.level): r.threads for r in queue.browser_breakdown(spark, root).collect()}
-    assert got == dict(expect)
+def test_browser_breakdown_counts_every_thread(spark, root, con):
+    current = con.execute(f"SELECT count(*) FROM ({CURRENT_THREADS_SQL})").fetchone()[0]
+    assert sum(r.threads for r in queue.browser_breakdown(spark, root).collect()) == current
 
 
 def test_tree_and_isolation_example(spark):

@@ -32,8 +32,22 @@ def test_incremental_equals_full(spark, root):
           rollups.page_rollup(t.page_views, t.threads, t.messages).select(*cols))
     marks = spark.read.parquet(f"{store}/marks").count()
     assert marks == 9
-    flagged = spark.read.parquet(f"{store}/page_views/1777680000")
+    flagged = spark.read.parquet(f"{store}/page_views").drop("day")
     assert flagged.filter("visited_at < 1777593600 AND NOT calculated").count() == 0
+    missed = t.page_views.filter("visited_at < 1777593600 AND NOT calculated").join(flagged, "view_id", "left_anti")
+    assert missed.count() == 0
+
+
+def test_refresh_after_a_stop_loses_no_day(spark, root):
+    """A run that stopped after writing only its newest day is made good by the next one."""
+    t = Tables(spark, root)
+    store = tempfile.mkdtemp(prefix="palaver-store-")
+    full = rollups.thread_rollup(t.threads, t.messages)
+    newest = full.agg({"bucket": "max"}).first()[0]
+    full.filter(f"bucket = {newest}").write.partitionBy("bucket").parquet(f"{store}/thread_stats")
+    refresh.refresh_rollups(spark, t.threads, t.messages, t.page_views, store, 1777680000)
+    cols = rollups.THREAD_ROLLUP_COLUMNS
+    _same(refresh.read_rollup(spark, store, "thread_stats").select(*cols), full.select(*cols))
 
 
 def test_empty_store_equals_rollup(spark, root):

@@ -108,11 +108,14 @@ def test_navigation_matches_brute_force(spark, threads, rows, chunk):
     assert got == expect
 
 
-def test_ordered_slice_both_paths(spark, monkeypatch):
-    from palaver.operators import windows
-    df = spark.range(0, 500).selectExpr("id", "(id * 37) % 500 AS v").repartition(5)
-    for limit in (10000, 3):
-        monkeypatch.setattr(windows, "TOP_K_LIMIT", limit)
-        got = [(r.rank, r.v) for r in windows.ordered_slice(df, ["v", "id"], 20, 7).orderBy("rank").collect()]
-        assert got == [(i + 21, i + 20) for i in range(7)]
-        assert windows.ordered_slice(df, ["v", "id"], 495, None).count() == 5
+def test_pages_equal_a_plain_sort(spark):
+    """Wide rows over several partitions, with columns beside the sort key."""
+    from palaver.operators.history import paginate
+    from palaver.operators.windows import ordered_slice
+    df = spark.range(0, 60000, 1, 7).selectExpr("id", "(id * 7919) % 60000 AS v", "repeat(cast(id as string), 9) AS wide")
+    for page in (1, 700, 4000):
+        rows = paginate(df, ["v"], page, 15).collect()
+        assert [(r.position, r.v) for r in rows] == [(i + 1, i) for i in range(15 * page - 15, 15 * page)]
+        assert all(r.wide == str(r.id) * 9 and r.total_rows == 60000 for r in rows)
+    whole = ordered_slice(df, ["v"])
+    assert whole.count() == 60000 and whole.filter("rank <> v + 1").count() == 0
