@@ -113,15 +113,15 @@ def score_chunk(grams: list[np.ndarray], lengths: np.ndarray, others: np.ndarray
     """Summed log scores of a chunk's documents; each is scored by the counts of all others."""
     found, counts = _distinct(grams)
     counts = counts + others
-    doc = np.repeat(np.arange(len(lengths)), lengths)
+    doc = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
     outside = []
     for gram in grams:  # counts without the document's own
-        place = np.searchsorted(found, gram)
+        place = np.searchsorted(found, gram).astype(np.int32)
         order = np.lexsort((doc, place))
         place_, doc_ = place[order], doc[order]
         heads = np.flatnonzero(np.r_[True, (place_[1:] != place_[:-1]) | (doc_[1:] != doc_[:-1])]) if len(doc) else order
         runs = np.diff(np.r_[heads, len(doc)])
-        own = np.empty(len(doc), np.int64)
+        own = np.empty(len(doc), np.int32)
         own[order] = np.repeat(runs, runs)
         outside.append(np.where(gram == 0, 0, counts[np.minimum(place, len(found) - 1)] - own))
     score = np.maximum(outside[0], 0.5) / np.maximum(total - lengths[doc], 1)
