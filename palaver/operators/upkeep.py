@@ -124,6 +124,41 @@ def replace_memberships(memberships: DataFrame, new: DataFrame, by: str = "group
     return kept.select("group_id", "agent_id").unionByName(added)
 
 
+def apply_member_edits(memberships: DataFrame, edits: DataFrame) -> DataFrame:
+    """Memberships after the log's 'members' edits, each replacing the whole set of a
+    department or of an agent.
+
+    The last edit of its department or agent, whichever is later, decides on a pair: it
+    is a member if that edit lists it. Pairs that no edit touches stay. Edits that name
+    no single owner, or anything but ids of the other side, are ignored.
+    """
+    sides = {"group_id": "agent_id", "agent_id": "group_id"}
+    number = lambda value: value.rlike(r"^[0-9]+\z") & value.try_cast("long").isNotNull()
+    sets = edits.filter((F.col("action") == "members") & F.col("answer_id").isNull() & F.col("ban_id").isNull()
+                        & (F.col("group_id").isNull() != F.col("agent_id").isNull()))
+    pairs = memberships.select("group_id", "agent_id")
+    listed, last = {}, {}
+    for owner, member in sides.items():
+        good = F.forall(F.coalesce("changes", F.array().cast(SCHEMAS["staff_edits"]["changes"].dataType)),
+                        lambda c: F.coalesce((c["name"] == member) & number(c["value"]), F.lit(False)))
+        latest = (sets.filter(F.col(owner).isNotNull() & good).groupBy(owner)
+                  .agg(F.max(F.struct("edited_at", "edit_id", "changes")).alias("_e")))
+        listed[owner] = latest.select(owner, F.explode(F.col("_e.changes.value").cast("array<long>")).alias(member)).distinct()
+        last[owner] = latest.select(owner, F.struct("_e.edited_at", "_e.edit_id").alias("_last_" + owner))
+        pairs = pairs.unionByName(listed[owner].select("group_id", "agent_id"))
+    for owner in sides:
+        pairs = (pairs.join(last[owner], owner, "left")
+                 .join(listed[owner].withColumn("_in_" + owner, F.lit(True)), ["group_id", "agent_id"], "left"))
+    by_group, by_agent = F.col("_last_group_id"), F.col("_last_agent_id")
+    member = (F.when(by_group.isNull() & by_agent.isNull(), True)
+               .when(by_agent.isNull() | (by_group > by_agent), F.col("_in_group_id").isNotNull())
+               .otherwise(F.col("_in_agent_id").isNotNull()))
+    return pairs.filter(member).select("group_id", "agent_id").distinct()
+
+
+# Older names of time columns, which held text.
+OLD_TIMES = {"created": "created_at", "modified": "modified_at", "user_ping": "user_ping_at", "agent_ping": "agent_ping_at"}
+
 THREAD_DEFAULTS = {"user_id": None, "user_name": "Guest", "agent_id": 0, "agent_name": None,
                    "next_agent_id": 0, "group_id": None, "state": 3, "invitation_state": 0, "revision": 0,
                    "created_at": 0, "modified_at": 0, "user_ping_at": 0, "agent_ping_at": 0,
@@ -134,12 +169,17 @@ THREAD_DEFAULTS = {"user_id": None, "user_name": "Guest", "agent_id": 0, "agent_
 def upgrade_threads(old: DataFrame, messages: DataFrame, agents: DataFrame) -> DataFrame:
     """Conform a thread export of an older schema.
 
-    Datetime columns become Unix seconds. A missing chat start takes the creation time
+    Datetime columns and times written as text (UTC; NULL or all zeros mean never) become
+    Unix seconds. A missing chat start takes the creation time
     and a missing closing time the modification time; other missing columns take their
     defaults. Agent ids stored as 0 next to a known agent name are backfilled, and the
     message count is recomputed from the visitor messages.
     """
     df = old
+    for name, current in OLD_TIMES.items():
+        if name in df.columns:
+            time = F.concat(F.col(name).cast("string"), F.lit("Z")).try_cast("timestamp")
+            df = df.withColumn(current, F.coalesce(F.unix_seconds(time), F.lit(0))).drop(name)
     for f in df.schema.fields:
         if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType, T.DateType)):
             df = df.withColumn(f.name, F.unix_seconds(F.col(f.name).cast("timestamp")))

@@ -25,3 +25,15 @@ def cascade_changes(spark: SparkSession, root: str) -> DataFrame:
     memberships, _, _ = upkeep.cascade_changes(t.memberships, t.threads, t.agent_groups,
                                                upkeep.disabled_agents(t.agents), no_groups)
     return memberships
+
+
+def replace_memberships(spark: SparkSession, root: str) -> DataFrame:
+    """Memberships after the member sets that staff have saved."""
+    t = Tables(spark, root)
+    return upkeep.apply_member_edits(t.memberships, t.staff_edits)
+
+
+def upgrade_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Threads exported by an older version, in today's schema."""
+    t = Tables(spark, root)
+    return upkeep.upgrade_threads(t.old_threads, t.messages, t.agents)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 import pytest
 
 from palaver.operators import upkeep as up
 from palaver.plans import upkeep
+from palaver.sources.tables import Tables
 from tests.conftest import ODD, assert_same, duck, make
 
 CASES = [
@@ -78,3 +81,37 @@ def test_upgrade_agents_defaults(spark):
     (row,) = up.upgrade_agents(old).collect()
     assert row.last_seen_at == 1767225610 and row.permissions == 65535 and row.disabled is False
     assert row.status == 0 and row.code is None
+
+
+def test_member_edits_equal_a_replay(spark, root):
+    t = Tables(spark, root)
+    pairs = {(r.group_id, r.agent_id) for r in t.memberships.collect()}
+    seen = {e.edit_id: e for e in t.staff_edits.filter("action = 'members'").collect()}
+    for e in sorted(seen.values(), key=lambda e: (e.edited_at, e.edit_id)):
+        owner, member = ("group_id", "agent_id") if e.group_id is not None else ("agent_id", "group_id")
+        values = [c.value for c in e.changes or []]
+        if (sum(e[c] is not None for c in ("answer_id", "ban_id", "agent_id", "group_id")) != 1 or e[owner] is None
+                or any(c.name != member or not (c.value or "").isdigit() for c in e.changes or [])):
+            continue
+        at = 0 if owner == "group_id" else 1
+        pairs = {p for p in pairs if p[at] != e[owner]}
+        pairs |= {(e[owner], int(v)) if at == 0 else (int(v), e[owner]) for v in values}
+    got = upkeep.replace_memberships(spark, root).collect()
+    assert {tuple(r) for r in got} == pairs and len(got) == len(pairs)
+
+
+def test_old_export_is_conformed(spark, root):
+    t = Tables(spark, root)
+    new = {r.thread_id: r for r in upkeep.upgrade_snapshot(spark, root).collect()}
+    old = t.old_threads.collect()
+    assert len(new) == len(old)
+    for r in old:
+        at = datetime.strptime(r.created, "%Y-%m-%d %H:%M:%S").replace(tzinfo=timezone.utc)
+        assert new[r.thread_id].created_at == new[r.thread_id].started_at == at.timestamp()
+        assert (new[r.thread_id].agent_ping_at == 0) == (not r.agent_ping or r.agent_ping.startswith("0000"))
+
+
+def test_final_line_breaks_break_the_rules(spark):
+    agents = make(spark, "agents", [dict(agent_id=1, login="bad\n", local_name="", common_name="", last_seen_at=0, code="x\n")])
+    t = up.validate_records(agents, make(spark, "agent_groups", []), make(spark, "bans", []))
+    assert {r.rule for r in t.collect()} == {"login", "code"}
