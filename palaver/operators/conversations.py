@@ -1,9 +1,9 @@
 """Rebuild conversations from the recorded action log.
 
 Each thread's actions are folded in (acted_at, action_id) order by the state
-machine in :mod:`palaver.functions.conversation`. Spark groups the log by thread
-(one conversation's actions are a bounded group) and runs the fold per group with
-``applyInPandas``; facts the fold needs about agents are joined in beforehand.
+machine in :mod:`palaver.functions.conversation`. Spark partitions the log by thread and
+sorts it, and one ``mapInPandas`` pass per partition folds thread after thread; facts the
+fold needs about agents are joined in beforehand.
 """
 
 from __future__ import annotations

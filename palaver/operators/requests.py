@@ -83,7 +83,9 @@ def offered_groups(chat_requests: DataFrame, groups: DataFrame, memberships: Dat
                                                                *offer.columns)
     per_group = own.unionByName(kids).join(with_children, "list_key", "left_semi")
     lists = everyone.unionByName(per_group)
-    req = chat_requests.select("request_id", "group_id").withColumnRenamed("group_id", "requested")
+    known = groups.select(F.col("group_id").alias("requested")).distinct()  # any other request names none
+    req = (chat_requests.select("request_id", "group_id").join(known, F.col("group_id") == F.col("requested"), "left")
+           .drop("group_id"))
     req = req.withColumn("list_key", F.coalesce("requested", F.lit(0).cast("long")))
     rows = req.join(lists, "list_key")
     w = Window.partitionBy("request_id").orderBy("tree_pos")
