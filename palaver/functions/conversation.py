@@ -4,6 +4,10 @@ States: 0 queue, 1 waiting, 2 chatting, 3 closed, 4 loading, 5 left, 6 invited.
 Invitation states: 0 none, 1 wait, 2 accepted, 3 rejected, 4 ignored.
 An action whose guard fails changes nothing. Every change bumps the revision and
 the modification time; plain pings only move the ping times.
+
+Conversations also end by themselves: an invitation nobody answers, and a chat in which
+neither side is heard of. Both take effect at the second their time runs out, before any
+later action.
 """
 
 from __future__ import annotations
@@ -12,16 +16,21 @@ QUEUE, WAITING, CHATTING, CLOSED, LOADING, LEFT, INVITED = 0, 1, 2, 3, 4, 5, 6
 NOT_INVITED, WAIT, ACCEPTED, REJECTED, IGNORED = 0, 1, 2, 3, 4
 PING_TIMEOUT = 30
 LIFETIME = 600
+INVITATION_LIFETIME = 60
 
 # Catalogue keys of the system notices the state machine writes.
-NOTICE_KEYS = ["chat.came.from", "chat.wait", "chat.no_operators", "chat.left_message.email", "chat.left_message",
+NOTICE_KEYS = ["chat.came.from", "chat.wait", "chat.requested_operator.offline", "chat.left_message.email", "chat.left_message",
                "chat.visitor.invitation.sent", "invitation.message", "chat.visitor.invitation.accepted",
                "chat.visitor.invitation.rejected", "chat.visitor.invitation.canceled",
+               "chat.visitor.invitation.ignored",
                "chat.status.operator.dead", "chat.status.operator.changed", "chat.status.operator.returned",
                "chat.status.operator.joined", "chat.status.operator.redirect", "chat.status.operator.left",
                "chat.status.user.dead", "chat.status.user.changedname", "chat.status.user.reopenedthread",
                "chat.status.user.left", "message"]
 
+# Marks a chat closed after silence. Nobody is told, so it has no message kind.
+SILENCE = "silence"
+
 THREAD_FIELDS = ("thread_id", "user_id", "user_name", "agent_id", "next_agent_id", "group_id", "state",
                  "invitation_state", "revision", "created_at", "started_at", "modified_at", "closed_at",
                  "user_ping_at", "agent_ping_at", "user_typing", "agent_typing", "shown_message_id",
@@ -48,6 +57,30 @@ def can_reopen(t: dict, now: int, lifetime: int = LIFETIME) -> bool:
     return True
 
 
+def ends_at(t: dict) -> int | None:
+    """The last second in which the thread can go on as it is; None when it isn't under way."""
+    if t["state"] is None or not _open(t):
+        return None
+    if t["state"] == INVITED and t["invitation_state"] == WAIT:
+        return t["created_at"] + INVITATION_LIFETIME
+    return max(t["created_at"], t["user_ping_at"], t["agent_ping_at"]) + LIFETIME
+
+
+def expire(t: dict, now: int, notes: list) -> None:
+    """Close the thread if its time ran out before ``now``."""
+    end = ends_at(t)
+    if end is None or end >= now:
+        return
+    kind, key = None, SILENCE
+    if t["state"] == INVITED and t["invitation_state"] == WAIT:
+        t["invitation_state"] = IGNORED
+        kind, key = 3, "chat.visitor.invitation.ignored"
+    t["state"], t["closed_at"], t["modified_at"] = CLOSED, end, end
+    t["revision"] += 1
+    notes.append(dict(thread_id=t["thread_id"], action_id=None, seq=len(notes), noted_at=end, kind=kind, key=key,
+                      text=None))
+
+
 def apply(t: dict, a: dict, notes: list) -> dict:
     """Apply action ``a`` to thread ``t`` (in place); notices are appended to ``notes``."""
     now, act, actor = a["acted_at"], a["action"], a["agent_id"] or 0
@@ -64,7 +97,10 @@ def apply(t: dict, a: dict, notes: list) -> dict:
             t["state"] = LOADING
             t["next_agent_id"] = a["target_id"] if a.get("target_known") else 0
             note(3, "chat.came.from")
-            note(4, "chat.wait" if a.get("anyone_online", True) else "chat.no_operators")
+            if a.get("target_name") is None or a.get("target_known"):
+                note(4, "chat.wait")
+            else:
+                note(4, "chat.requested_operator.offline", a["target_name"])
     elif act == "leave_message":
         if a.get("text") and "@" in a["text"]:
             t["state"], t["closed_at"] = LEFT, now
@@ -155,11 +191,18 @@ def apply(t: dict, a: dict, notes: list) -> dict:
     return t
 
 
-def fold(thread_id: int, actions: list[dict], t: dict | None = None) -> tuple[dict | None, list[dict]]:
-    """Apply ``actions`` (already in (acted_at, action_id) order) to a thread state."""
+def fold(thread_id: int, actions: list[dict], t: dict | None = None,
+         until: int | None = None) -> tuple[dict | None, list[dict]]:
+    """Apply ``actions`` (already in (acted_at, action_id) order) to a thread state.
+
+    With ``until``, the thread also ends if its time runs out before that second.
+    """
     notes: list[dict] = []
     for a in actions:
         if t is None:
             t = new_thread(thread_id, a.get("user_id"), a["acted_at"])
+        expire(t, a["acted_at"], notes)
         apply(t, a, notes)
+    if t is not None and until is not None:
+        expire(t, until, notes)
     return t, notes

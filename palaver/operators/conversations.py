@@ -39,7 +39,17 @@ RECORD_SCHEMA = T.StructType([T.StructField("record", T.StringType()),
                               T.StructField("notice", NOTICE_SCHEMA)])
 
 ACTION_COLUMNS = ["action_id", "thread_id", "user_id", "acted_at", "action", "by_visitor", "agent_id",
-                  "target_id", "text", "typing", "target_known", "target_groups"]
+                  "target_id", "text", "typing", "target_known", "target_name", "target_groups"]
+
+
+def with_target(actions: DataFrame, agents: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Add the target agent's name (null: no such agent), departments, and whether it exists."""
+    known = agents.select(F.col("agent_id").alias("kid"), F.coalesce("local_name", F.lit("")).alias("target_name"))
+    groups = memberships.groupBy(F.col("agent_id").alias("gid_agent")).agg(
+        F.collect_set("group_id").alias("target_groups"))
+    return (actions.join(known, F.col("target_id") == F.col("kid"), "left")
+            .join(groups, F.col("target_id") == F.col("gid_agent"), "left")
+            .withColumn("target_known", F.col("kid").isNotNull()))
 
 
 def prepared_actions(actions: DataFrame, agents: DataFrame, memberships: DataFrame,
@@ -55,7 +65,6 @@ def prepared_actions(actions: DataFrame, agents: DataFrame, memberships: DataFra
     the two slots that can hold them. Without keep-alives: when the agent exists.
     """
     acts = unique_actions(actions)
-    known = agents.select(F.col("agent_id").alias("kid"), F.lit(True).alias("target_known"))
     if heartbeats is not None:
         slot = F.floor(F.col("acted_at") / PING_TIMEOUT).cast("long")
         asked = (acts.filter((F.col("action") == "start") & F.col("target_id").isNotNull())
@@ -70,11 +79,8 @@ def prepared_actions(actions: DataFrame, agents: DataFrame, memberships: DataFra
                   .agg(F.max_by("status", F.struct("beat_at", "status")).alias("last_status")))
         online = recent.select(F.col("action_id").alias("oid"), (F.col("last_status") == 0).alias("target_online"))
         acts = acts.join(online, F.col("action_id") == F.col("oid"), "left").drop("oid")
-    groups = memberships.groupBy(F.col("agent_id").alias("gid_agent")).agg(
-        F.collect_set("group_id").alias("target_groups"))
-    j = (acts.join(known, F.col("target_id") == F.col("kid"), "left")
-             .join(groups, F.col("target_id") == F.col("gid_agent"), "left"))
-    can_take = F.coalesce("target_known", F.lit(False))
+    j = with_target(acts, agents, memberships)
+    can_take = F.col("target_known")
     if heartbeats is not None:
         can_take = can_take & F.coalesce("target_online", F.lit(False))
     return j.select(*[can_take.alias("target_known") if c == "target_known" else F.col(c) for c in ACTION_COLUMNS])
@@ -117,7 +123,7 @@ def _fold_partitions(batches):
 
     def flush(out):
         if current is not None:
-            thread, notes = cv.fold(current, rows)
+            thread, notes = cv.fold(current, rows, until=int(rows[0]["log_end"]))
             _flat(thread, notes, out)
 
     for pdf in batches:
@@ -144,9 +150,11 @@ def conversation_records(actions: DataFrame, agents: DataFrame, memberships: Dat
     """Rebuilt thread rows and system notices in one pass (``record`` tells which).
 
     Actions are hashed on the thread and sorted within each partition, so every task
-    folds its threads one after another in a single Arrow stream.
+    folds its threads one after another in a single Arrow stream. Conversations whose time
+    ran out before the log's last action are closed.
     """
-    prepared = prepared_actions(actions, agents, memberships, heartbeats)
+    log_end = actions.select(F.max("acted_at")).scalar()
+    prepared = prepared_actions(actions, agents, memberships, heartbeats).withColumn("log_end", log_end)
     ordered = prepared.repartition("thread_id").sortWithinPartitions("thread_id", "acted_at", "action_id")
     return ordered.mapInPandas(_fold_partitions, FLAT_SCHEMA)
 
@@ -162,5 +170,20 @@ def notices_from_actions(actions: DataFrame, agents: DataFrame, memberships: Dat
                          heartbeats: DataFrame | None = None) -> DataFrame:
     """The system notices the log produces, in order per thread."""
     rec = conversation_records(actions, agents, memberships, heartbeats)
-    return rec.filter(F.col("record") == "notice").select(
+    return rec.filter((F.col("record") == "notice") & F.col("n_kind").isNotNull()).select(
         "thread_id", *[F.col("n_" + n).alias(n) for n in _NOTICE_NAMES])
+
+
+def chat_timeouts(actions: DataFrame, agents: DataFrame, memberships: DataFrame,
+                  heartbeats: DataFrame | None = None) -> DataFrame:
+    """Conversations that ended by themselves: thread_id, ended_at, reason, notice.
+
+    ``reason`` is 'silence' (neither side was heard of; nobody is told, so no notice) or
+    'invitation' (never answered; ``notice`` is the key of the agents' note). A thread that
+    is started again after its end can have several rows.
+    """
+    rec = conversation_records(actions, agents, memberships, heartbeats)
+    silence, ignored = F.col("n_key") == cv.SILENCE, F.col("n_key") == "chat.visitor.invitation.ignored"
+    return rec.filter((F.col("record") == "notice") & (silence | ignored)).select(
+        "thread_id", F.col("n_noted_at").alias("ended_at"),
+        F.when(silence, "silence").otherwise("invitation").alias("reason"), F.when(ignored, F.col("n_key")).alias("notice"))

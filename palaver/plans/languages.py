@@ -10,7 +10,7 @@ from palaver.sources.catalog import catalog
 from palaver.sources.tables import Tables, current_threads
 
 # Catalogue keys of the notices that differ from the keys the action log's fold writes.
-NOTICE_TEXTS = {"chat.no_operators": "chat.agent_offline"}
+NOTICE_TEXTS = {"chat.requested_operator.offline": "chat.agent_offline"}
 
 
 def read_catalog(spark: SparkSession, root: str) -> DataFrame:

@@ -30,6 +30,13 @@ def threads_from_actions(spark: SparkSession, root: str) -> DataFrame:
     return conversations.threads_from_actions(t.thread_actions, t.agents, t.memberships, t.heartbeats)
 
 
+def chat_timeouts(spark: SparkSession, root: str) -> DataFrame:
+    """Chats closed after silence and invitations never answered."""
+    from palaver.operators import conversations
+    t = Tables(spark, root)
+    return conversations.chat_timeouts(t.thread_actions, t.agents, t.memberships, t.heartbeats)
+
+
 def notices_from_actions(spark: SparkSession, root: str) -> DataFrame:
     """The system notices written while the action log is folded, in order per thread."""
     from palaver.operators import conversations

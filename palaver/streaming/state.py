@@ -4,7 +4,8 @@ Actions of one thread are buffered in the thread's state until the event-time
 watermark passes them, then applied in (acted_at, action_id) order by the same state
 machine as the batch job, so late actions (within the allowed lateness) are applied
 in their proper place. An event-time timeout flushes buffered actions once the
-watermark moves on.
+watermark moves on, closes conversations whose time ran out, and at last forgets
+those that ended long ago.
 """
 
 from __future__ import annotations
@@ -19,9 +20,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from palaver.functions import conversation as cv
-from palaver.operators.conversations import ACTION_COLUMNS, RECORD_SCHEMA, _records
+from palaver.operators.conversations import ACTION_COLUMNS, RECORD_SCHEMA, _records, with_target
 from palaver.streaming.common import read_stream, run
 
+#: Seconds for which an ended conversation is remembered. A later action starts it afresh.
+REMEMBERED = 30 * 86_400
+
 STATE_SCHEMA = T.StructType([T.StructField("thread", T.StringType()), T.StructField("pending", T.StringType())])
 
 
@@ -54,11 +58,18 @@ def _fold_with_state(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
     rest = [a for a in pending if a["acted_at"] > watermark]
     for a in ready:
         a["target_groups"] = set(a.get("target_groups") or ())
-    thread, notes = cv.fold(thread_id, ready, thread)
-    state.update((json.dumps(thread) if thread else None, json.dumps(rest)))
-    if rest:
-        state.setTimeoutTimestamp((rest[0]["acted_at"] + 1) * 1000)
-    if ready:
+    revision = thread["revision"] if thread else None
+    thread, notes = cv.fold(thread_id, ready, thread, until=watermark)
+    wakes = [a["acted_at"] for a in rest[:1]]
+    if thread:
+        end = cv.ends_at(thread)
+        wakes.append(thread["modified_at"] + REMEMBERED if end is None else end)
+    if not rest and wakes[0] < watermark:
+        state.remove()
+    else:
+        state.update((json.dumps(thread) if thread else None, json.dumps(rest)))
+        state.setTimeoutTimestamp((max(min(wakes), watermark) + 1) * 1000)
+    if ready or (thread and thread["revision"] != revision):
         yield pd.DataFrame(_records(thread, notes), columns=["record", "thread", "notice"])
 
 
@@ -77,12 +88,7 @@ def rebuild_conversations(spark: SparkSession, source: str, agents: DataFrame, m
             .withColumn("_ts", F.timestamp_seconds("acted_at"))
             .withWatermark("_ts", f"{lateness} seconds")
             .dropDuplicatesWithinWatermark(["action_id"]))
-    known = agents.select(F.col("agent_id").alias("kid"), F.lit(True).alias("target_known"))
-    groups = memberships.groupBy(F.col("agent_id").alias("gid_agent")).agg(
-        F.collect_set("group_id").alias("target_groups"))
-    prepared = (acts.join(known, F.col("target_id") == F.col("kid"), "left")
-                    .join(groups, F.col("target_id") == F.col("gid_agent"), "left")
-                    .withColumn("target_known", F.coalesce("target_known", F.lit(False))))
+    prepared = with_target(acts, agents, memberships)
     if heartbeats is not None:
         from palaver.operators.lifecycle import presence_intervals
         spans = (presence_intervals(heartbeats).filter(F.col("status") == 0)
@@ -104,4 +110,5 @@ def latest_threads(records: DataFrame) -> DataFrame:
     """The newest emitted version of each thread from a record sink."""
     from palaver.sources.tables import latest_by_key
     threads = records.filter(F.col("record") == "thread").select("thread.*")
-    return latest_by_key(threads, ["thread_id"], [F.col("revision").desc(), F.col("modified_at").desc()])
+    return latest_by_key(threads, ["thread_id"], [F.col("modified_at").desc(), F.col("revision").desc(),
+                                                  F.greatest("user_ping_at", "agent_ping_at").desc()])

@@ -92,7 +92,9 @@ def test_conversations_stream_equals_batch(spark, root):
     beats = spark.read.parquet(f"{root}/heartbeats.parquet")
     state.rebuild_conversations(spark, src, agents, memberships, sink, ck, heartbeats=beats)
     got = state.latest_threads(spark.read.parquet(sink)).filter("thread_id > 0")
-    expect = conversations.threads_from_actions(acts, agents, memberships, beats)
+    # The stream has seen time pass up to an hour (the allowed lateness) before that keep-alive.
+    seen = acts.unionByName(spark.createDataFrame([dict(row, acted_at=last + 100000 - 3600)], acts.schema))
+    expect = conversations.threads_from_actions(seen, agents, memberships, beats).filter("thread_id > 0")
     _same(got.select(*expect.columns), expect)
 
 
