@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from palaver.functions.columns import rounded_ratio_tenths, tenths, utc_date
+from palaver.functions.columns import DAY, rounded_ratio_tenths, tenths, utc_date
 
 COUNTS = ["threads", "missed", "agent_messages", "visitor_messages",
           "sent", "accepted", "rejected", "ignored"]
@@ -45,6 +45,18 @@ def in_range(df: DataFrame, day_col: str, first_day=None, last_day=None) -> Data
     return df
 
 
+def day_window(first_day=None, last_day=None) -> tuple[int, int] | None:
+    """The Unix seconds (first, one past the last) of a range of days; None for all time.
+
+    Rollups built for a report take it, so that they leave out facts of other days.
+    """
+    first, last = _as_date(first_day), _as_date(last_day)
+    if first is None and last is None:
+        return None
+    start = dt.date(1970, 1, 1)
+    return ((first - start).days * DAY if first else -2 ** 62, ((last - start).days + 1) * DAY if last else 2 ** 62)
+
+
 def with_day(rollup: DataFrame) -> DataFrame:
     return rollup.withColumn("day", utc_date("bucket"))
 

@@ -63,22 +63,29 @@ def page_rollup(spark: SparkSession, root: str, interval: int = DAY) -> DataFram
     return rollups.page_rollup(t.page_views, t.threads, t.messages, interval)
 
 
+def _threads_between(spark: SparkSession, root: str, first_day, last_day) -> DataFrame:
+    t = Tables(spark, root)
+    return rollups.thread_rollup(t.threads, t.messages, window=reports.day_window(first_day, last_day))
+
+
 def report_by_date(spark: SparkSession, root: str, first_day=None, last_day=None) -> DataFrame:
-    return reports.report_by_date(thread_rollup(spark, root), first_day, last_day)
+    return reports.report_by_date(_threads_between(spark, root, first_day, last_day), first_day, last_day)
 
 
 def report_totals(spark: SparkSession, root: str, first_day=None, last_day=None) -> DataFrame:
-    return reports.report_totals(thread_rollup(spark, root), first_day, last_day)
+    return reports.report_totals(_threads_between(spark, root, first_day, last_day), first_day, last_day)
 
 
 def report_by_agent(spark: SparkSession, root: str, first_day=None, last_day=None) -> DataFrame:
     t = Tables(spark, root)
-    return reports.report_by_agent(rollups.agent_rollup(t.messages, t.threads), t.agents,
-                                   first_day, last_day)
+    rollup = rollups.agent_rollup(t.messages, t.threads, window=reports.day_window(first_day, last_day))
+    return reports.report_by_agent(rollup, t.agents, first_day, last_day)
 
 
 def report_by_page(spark: SparkSession, root: str, first_day=None, last_day=None) -> DataFrame:
-    return reports.report_by_page(page_rollup(spark, root), first_day, last_day)
+    t = Tables(spark, root)
+    rollup = rollups.page_rollup(t.page_views, t.threads, t.messages, window=reports.day_window(first_day, last_day))
+    return reports.report_by_page(rollup, first_day, last_day)
 
 
 def refresh_rollups(spark: SparkSession, root: str, now: int = 1777680000, store: str | None = None,
