@@ -9,8 +9,9 @@ the chunk's documents, where the scores are summed per document.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -34,37 +35,39 @@ CHUNK = "chunk long, documents array<long>, lengths array<int>, words binary, vo
 
 
 def pack(values: np.ndarray) -> bytes:
-    """An array's bytes, first all lowest ones and so on: what Spark writes compresses well."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """An array's bytes, first all lowest ones and so on, as far as the largest number needs; how many comes first."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + values.view(np.uint8).reshape(-1, values.itemsize).T[:width].tobytes()
 
 
 def unpack(content: bytes, kind: type) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(content, np.uint8).reshape(width, -1).T).view(kind).ravel()
+    packed = np.frombuffer(content, np.uint8, offset=1).reshape(content[0], -1)
+    values = np.zeros((packed.shape[1], np.dtype(kind).itemsize), np.uint8)
+    values[:, :len(packed)] = packed.T
+    return values.view(kind).ravel()
 
 
 def chunk_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Gather documents into chunks: word numbers per document and the words' hashes."""
     part, made = TaskContext.get().partitionId(), 0
     ids: list = []
-    texts: list[list[bytes]] = []
+    texts: list[np.ndarray] = []
     held = 0
+    number: defaultdict[bytes, int] = defaultdict(count().__next__)
 
     def chunk() -> pd.DataFrame:
-        number = {word: i for i, word in enumerate(dict.fromkeys(chain.from_iterable(texts)))}
-        words = np.fromiter(map(number.__getitem__, chain.from_iterable(texts)), np.uint32, held)
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, number), np.uint64, len(number))
         return pd.DataFrame({"chunk": [part << 32 | made], "documents": [ids], "lengths": [[len(t) for t in texts]],
-                             "words": [pack(words)], "vocabulary": [hashes.tobytes()]})
+                             "words": [pack(np.concatenate(texts))], "vocabulary": [hashes.tobytes()]})
 
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
             words = (text or "").encode().lower().split()
             if texts and held + len(words) > CHUNK_WORDS:
                 yield chunk()
-                made, ids, texts, held = made + 1, [], [], 0
+                made, ids, texts, held, number = made + 1, [], [], 0, defaultdict(count().__next__)
             ids.append(None if pd.isna(doc_id) else int(doc_id))
-            texts.append(words)
+            texts.append(np.fromiter(map(number.__getitem__, words), np.uint32, len(words)))
             held += len(words)
     if texts:
         yield chunk()

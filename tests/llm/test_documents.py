@@ -318,3 +318,9 @@ def test_pipeline_stages_keep_the_documents_columns(spark, root):
         assert docs.columns == columns and 0 < docs.count() < before, name
         before = docs.count()
     assert corpus_pipeline.run(spark, root).count() > before
+
+
+@pytest.mark.parametrize("values", [[], [0], [1, 255, 256], [2 ** 40, 3], [2 ** 64 - 1, 0]])
+def test_packed_numbers_come_back(values):
+    numbers = np.array(values, np.uint64)
+    assert backoff.unpack(backoff.pack(numbers), np.uint64).tolist() == values
