@@ -8,11 +8,11 @@ import tempfile
 
 import pyarrow.parquet as pq
 
-from palaver.operators import conversations, tracking
+from palaver.operators import conversations, lifecycle, tracking
 from palaver.operators.queue import live_queue
 from palaver.sources import ingest
 from palaver.sources.tables import current_threads
-from palaver.streaming import feeds, sessions, state
+from palaver.streaming import feeds, recompute, sessions, state
 from tests.conftest import rows_of
 
 
@@ -64,6 +64,20 @@ def test_thread_snapshot_and_live_queue(spark, root):
     assert spark.read.parquet(ev).filter("event = 'created'").count() > 0
 
 
+def test_replayed_batches_change_nothing(spark, root):
+    base = tempfile.mkdtemp(prefix="palaver-stream-")
+    snap, ev, store = (os.path.join(base, x) for x in ("snap", "events", "store"))
+    threads = spark.read.parquet(f"{root}/threads.parquet")
+    acts = spark.read.parquet(f"{root}/thread_actions.parquet")
+    seen = []
+    for _ in range(2):  # the same batch number twice, as after a stop
+        feeds._merge_threads(threads, 0, snap, ev, 4)
+        recompute._recompute(acts, "thread_actions", "thread_id", ["action_id"], store, lifecycle.connection_drops,
+                             "thread_id", 4)
+        seen.append([sorted(map(str, spark.read.parquet(path).collect())) for path in (snap, ev, f"{store}/output")])
+    assert seen[0] == seen[1] and all(seen[0])
+
+
 def test_visit_tracking_with_late_hits(spark, root):
     base = tempfile.mkdtemp(prefix="palaver-stream-")
     src, store, ck = (os.path.join(base, x) for x in ("src", "store", "ck"))
