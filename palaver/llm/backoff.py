@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from palaver.llm.common import read_documents, stored
 
-ORDER = 2
+#: Words in the longest n-gram.
+ORDER = 5
 #: What a step down to a shorter n-gram costs.
 BACKOFF = 0.4
 #: Words in a chunk (a longer document is a chunk of its own).
@@ -117,16 +118,19 @@ def score_chunk(grams: list[np.ndarray], lengths: np.ndarray, others: np.ndarray
     found, counts = _distinct(grams)
     counts = counts + others
     doc = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
-    outside = []
+    outside: list[np.ndarray] = []
     for gram in grams:  # counts without the document's own
-        place = np.searchsorted(found, gram).astype(np.int32)
-        order = np.lexsort((doc, place))
-        place_, doc_ = place[order], doc[order]
-        heads = np.flatnonzero(np.r_[True, (place_[1:] != place_[:-1]) | (doc_[1:] != doc_[:-1])]) if len(doc) else order
-        runs = np.diff(np.r_[heads, len(doc)])
-        own = np.empty(len(doc), np.int32)
-        own[order] = np.repeat(runs, runs)
-        outside.append(np.where(gram == 0, 0, counts[np.minimum(place, len(found) - 1)] - own))
+        known = gram != 0
+        if outside:  # an n-gram occurs elsewhere only if its beginning and its end do
+            known[1:] &= (outside[-1][1:] > 0) & (outside[-1][:-1] > 0)
+        at = np.flatnonzero(known)
+        place = np.searchsorted(found, gram[at]).astype(np.int32)
+        order = np.argsort(place, kind="stable")  # words come document by document
+        place, at = place[order], at[order]
+        heads = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (doc[at[1:]] != doc[at[:-1]])]) if len(at) else at
+        runs = np.diff(np.r_[heads, len(at)])
+        outside.append(np.zeros(len(doc), np.int64))
+        outside[-1][at] = counts[place] - np.repeat(runs, runs)
     score = np.maximum(outside[0], 0.5) / np.maximum(total - lengths[doc], 1)
     for gram, shorter, longer in zip(grams[1:], outside, outside[1:]):
         seen = longer > 0

@@ -250,7 +250,7 @@ def test_first_draws_follow_the_pieces_probabilities():
         assert second[cut] / len(keys) == pytest.approx(after, abs=0.025)
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
+@pytest.mark.parametrize("order", [1, 2, 3, 5])
 def test_backoff_scores_match_plain_counts(docs, rows, order):
     texts = {i: [w.lower() for w in (text or "").encode().split()] for i, text, *_ in rows}
     grams = lambda w: Counter(tuple(w[i:i + n]) for n in range(1, order + 1) for i in range(len(w) - n + 1))
@@ -270,6 +270,14 @@ def test_backoff_scores_match_plain_counts(docs, rows, order):
     assert len(found) == len(rows)
 
 
+def test_language_scores_count_phrases_of_five_words(spark, tmp_path):
+    texts = ["sun river stone tree cloud"] * 2 + ["lamp paper green salt wind", "lamp paper green salt", "paper green salt wind"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r.log_score for r in backoff.language_scores(spark, str(tmp_path)).collect()}
+    assert found[0] == pytest.approx(np.log(1 / 18))  # the whole phrase occurs elsewhere
+    assert found[2] == pytest.approx(np.log(1 / 18 * backoff.BACKOFF / 2))  # only its parts do
+
+
 def test_additive_model_learns_an_interaction():
     draw = np.random.default_rng(4)
     x = draw.random((4000, 4))
