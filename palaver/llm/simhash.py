@@ -177,28 +177,44 @@ def connected(links: DataFrame) -> DataFrame:
         seen = now
 
 
+def fingerprint_groups(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
+    """Linked groups of fingerprints: fingerprint, root (the group's smallest one), component_id (its smallest doc_id).
+
+    ``prints`` has doc_id and fingerprint. Rows without a doc_id link like any other; a group
+    of such rows alone has a null component_id.
+    """
+    nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
+    roots = connected(near_pairs(nodes.select(F.col("fingerprint").alias("node"), "fingerprint"), distance))
+    linked = (nodes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+              .withColumn("root", F.coalesce("root", "fingerprint")))
+    least = linked.groupBy("root").agg(F.min("least").alias("component_id"))
+    return linked.join(least, "root").select("fingerprint", "root", "component_id")
+
+
 def simhash_groups(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """Group documents whose SimHash fingerprints are linked by small bit distances.
 
     Returns one row per input row: doc_id, fingerprint (16 hex digits), component_id (the
     smallest doc_id reachable over links, the row's own included). Texts without words
-    have fingerprint zero and link like any other. Rows without a doc_id get the component
-    of their fingerprint, or null when no row with an id is near.
+    have fingerprint zero and link like any other. So do rows without a doc_id; their
+    component is null when no row with an id is reachable.
     """
     prints = stored(docs.select("doc_id", simhash_column(F.col("text"), shingle).alias("fingerprint")))
-    nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    roots = connected(near_pairs(nodes.where("node IS NOT NULL"), distance))
-    found = (nodes.join(roots, "node", "left")
-             .select("fingerprint", F.coalesce("root", "node").alias("component_id")))
-    return (prints.join(found, "fingerprint")
+    return (prints.join(fingerprint_groups(prints, distance), "fingerprint")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """The documents without near copies: of each group the smallest doc_id stays."""
-    copies = (simhash_groups(docs, shingle, distance).where("component_id <> doc_id")
+    """The documents without near copies: of each group the smallest doc_id stays, or any one row if none has an id."""
+    prints = stored(docs.select("doc_id", simhash_column(F.col("text"), shingle).alias("fingerprint")))
+    groups = fingerprint_groups(prints, distance)
+    copies = (prints.join(groups, "fingerprint").where("component_id <> doc_id")
               .select(F.col("doc_id").alias("_id")).distinct())
-    return docs.join(copies, docs["doc_id"] == F.col("_id"), "leftanti")
+    named = docs.where("doc_id IS NOT NULL").join(copies, F.col("doc_id") == F.col("_id"), "leftanti")
+    alone = groups.where("component_id IS NULL").select(F.col("fingerprint").alias("_print"), F.col("root").alias("_root"))
+    nameless = (docs.where("doc_id IS NULL").withColumn("_print", simhash_column(F.col("text"), shingle))
+                .join(alone, "_print").dropDuplicates(["_root"]).select(docs.columns))
+    return named.unionByName(nameless)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -117,6 +117,18 @@ def test_near_groups_match_all_pairs(docs, rows, empty):
     assert simhash.simhash_groups(empty).count() == 0
 
 
+def test_rows_without_an_id_connect_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "simhash_column", lambda text, shingle: text.cast("long"))  # the texts are fingerprints
+    far, apart = 2 ** 40 - 2 ** 20, 2 ** 62 - 2 ** 41
+    rows = [(5, "0"), (None, "15"), (3, "255"), (None, str(far)), (None, str(far + 1)), (9, str(apart))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {int(r.fingerprint, 16): r.component_id for r in simhash.simhash_groups(docs).collect()}
+    assert [found[int(text)] for _, text in rows] == [3, 3, 3, None, None, 9]
+    kept = simhash.drop_near_copies(docs).collect()
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 3, 9]
+    assert {r.text for r in kept} - {"255", str(apart)} <= {str(far), str(far + 1)}
+
+
 def test_dense_fingerprints_are_linked_across_cells(spark, monkeypatch):
     monkeypatch.setattr(simhash, "CELL", 16)
     draw = random.Random(8)
