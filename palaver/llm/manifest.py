@@ -35,7 +35,7 @@ def placed(leaves: DataFrame, group: str, order: str, fanout: int) -> DataFrame:
     row counts per range and group tells where each range begins. No group, however large,
     has to fit one task. Rows with equal ``order`` stand by their digest.
     """
-    runs = stored(leaves.withColumn("_row", F.monotonically_increasing_id())
+    runs = stored(stored(leaves.withColumn("_row", F.monotonically_increasing_id()))  # the sort reads its rows twice
                   .orderBy(F.col(group).asc_nulls_first(), F.col(order).asc_nulls_first(), "leaf", "_row")
                   .withColumn("_range", F.spark_partition_id()))
     earlier = Window.orderBy(F.col(group).asc_nulls_first(), "_range").rowsBetween(Window.unboundedPreceding, -1)
