@@ -6,6 +6,7 @@ import math
 import tempfile
 import uuid
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +18,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 RANGE_ROWS = 100_000
 LEAST_BITS = 8
 
+#: Bits of a bit table (16 MB, whatever the number of keys).
+TABLE_BITS = 27
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -68,3 +72,23 @@ def with_running_total(rows: DataFrame, groups: list[str], key: str, value: str,
     return (rows.join(starts, [*groups, "_part"])
             .withColumn(into, F.col("_start") + F.coalesce(F.sum(value).over(within), F.lit(0)))
             .drop("_part", "_start"))
+
+
+def key_bits(keys: DataFrame, bits: int = TABLE_BITS) -> np.ndarray:
+    """A bit table of 64-bit hashes (column key), small enough to send to every task.
+
+    Its size doesn't grow with the keys: with very many of them it lets more strangers
+    pass, so it may only spare work that a later exact step would undo anyway.
+    """
+    words = (keys.select(F.shiftrightunsigned("key", 64 - bits).alias("_at"))
+             .select(F.shiftright("_at", 6).alias("word"), F.expr("shiftleft(1L, cast(_at & 63 as int))").alias("bit")))
+    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    table = np.zeros(1 << (bits - 6), np.int64)
+    table[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    return table.view(np.uint64)
+
+
+def may_hold(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which of some 64-bit hashes may be in a bit table; none that is in it is missed."""
+    at = keys >> np.uint64(64 - 6 - (len(table).bit_length() - 1))
+    return (table[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
