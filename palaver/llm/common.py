@@ -88,7 +88,12 @@ def key_bits(keys: DataFrame, bits: int = TABLE_BITS) -> np.ndarray:
     return table.view(np.uint64)
 
 
+def table_shift(table: np.ndarray) -> int:
+    """How far to shift a hash to get its bit in the table."""
+    return 64 - 6 - (len(table).bit_length() - 1)
+
+
 def may_hold(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which of some 64-bit hashes may be in a bit table; none that is in it is missed."""
-    at = keys >> np.uint64(64 - 6 - (len(table).bit_length() - 1))
+    at = keys >> np.uint64(table_shift(table))
     return (table[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1

@@ -10,8 +10,9 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest as digest
 
-from palaver.llm.common import key_bits, may_hold, read_documents, stored
+from palaver.llm.common import key_bits, may_hold, read_documents, stored, table_shift
 
 SUPPORT = 100
 LONGEST = 5
@@ -31,8 +32,9 @@ def tokens(text: bytes) -> list[bytes]:
     return text.lower().translate(ENDS).replace(b".", b" . ").split()
 
 
-def word_key(lang: str, word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word, xxhash.xxh32_intdigest(lang))
+def language_seed(lang: str) -> int:
+    """Seed of a language's word hashes."""
+    return xxhash.xxh32_intdigest(lang)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -48,8 +50,9 @@ def count_words(docs: DataFrame) -> DataFrame:
                 found[lang].update(tokens(text))
             for lang, words in found.items():
                 del words[b"."]
+                seed = language_seed(lang)
                 yield pd.DataFrame({"lang": lang, "phrase": list(words), "count": list(words.values()),
-                                    "key": np.array([word_key(lang, w) for w in words], np.uint64).view(np.int64)})
+                                    "key": np.array([digest(w, seed) for w in words], np.uint64).view(np.int64)})
     return (_texts(docs).mapInPandas(count, "lang string, phrase binary, count long, key long")
             .groupBy("lang", "phrase", "key").agg(F.sum("count").alias("count")))
 
@@ -60,22 +63,24 @@ class Shard:
     def __init__(self, batches: Iterator[pd.DataFrame], frequent: np.ndarray) -> None:
         self.words: list[tuple[str, bytes]] = []
         keys: list[int] = []
-        shard = self
+        shard, table, shift = self, memoryview(frequent), table_shift(frequent)
 
         class Numbers(dict):
             """Word numbers of one language; rare words are as good as an end."""
 
             def __init__(self, lang: str) -> None:
                 super().__init__({b".": -1})
-                self.lang = lang
+                self.lang, self.seed = lang, language_seed(lang)
 
             def __missing__(self, word: bytes) -> int:
-                key = word_key(self.lang, word)
-                self[word] = number = len(keys) if may_hold(frequent, np.array([key], np.uint64))[0] else -1
-                if number >= 0:
+                key = digest(word, self.seed)
+                at = key >> shift
+                if table[at >> 6] >> (at & 63) & 1:  # may_hold() for one key
+                    self[word] = number = len(keys)
                     keys.append(key)
                     shard.words.append((self.lang, word))
-                return number
+                    return number
+                return -1
 
         numbers, parts = {}, [np.full(1, -1, np.int32)]
         for batch in batches:
