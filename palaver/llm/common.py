@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -97,3 +99,19 @@ def may_hold(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which of some 64-bit hashes may be in a bit table; none that is in it is missed."""
     at = keys >> np.uint64(table_shift(table))
     return (table[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], column: str) -> Iterator[pd.DataFrame]:
+    """Batches of rows that come sorted by a column, cut so that none splits a group."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        values = batch[column].to_numpy()
+        start = int(np.argmax(values == values[-1]))
+        if start or (held and held[-1][column].iat[-1] != values[-1]):
+            yield pd.concat([*held, batch.iloc[:start]], ignore_index=True)
+            held = []
+        held.append(batch.iloc[start:])
+    if held:
+        yield pd.concat(held, ignore_index=True)

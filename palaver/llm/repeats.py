@@ -22,13 +22,17 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palaver.llm.common import key_bits, may_hold, read_documents, stored
+from palaver.llm.common import key_bits, may_hold, read_documents, stored, whole_groups
 
 LENGTH = 50
 #: Bytes of a first-round bucket; two second-round ones (twice that) must cover a window.
 GRAM = 16
 #: Bytes of text worked on at a time; a longer text is cut, its parts overlapping by a window.
 SLICE = 1 << 20
+#: Different runs that one bucket may have before its windows are dealt out one by one.
+HOT = 20_000
+RANGE = "key long, low long, high long"
+FOUND = f"{RANGE}, bucket long, number long, large boolean, text binary"
 
 
 def point(own: np.ndarray, later: np.ndarray) -> np.ndarray:
@@ -46,15 +50,20 @@ class Windows:
     texts); all of them contain the suffix that begins at chosen[i].
     """
 
-    def __init__(self, texts: list[bytes], length: int = LENGTH) -> None:
+    def __init__(self, texts: list[bytes], length: int = LENGTH, choose: bool = True) -> None:
         if not GRAM <= length <= 4 * GRAM:
             raise ValueError(f"windows must have {GRAM} to {4 * GRAM} bytes")
         self.length = length
-        data = b"".join(texts) + bytes(4 * GRAM)
-        eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+        self.data = b"".join(texts) + bytes(4 * GRAM)
+        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
         self.buckets = point(eights[:-8], eights[8:])
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         self.begins = np.cumsum(sizes) - sizes
+        if choose:
+            self._choose(sizes)
+
+    def _choose(self, sizes: np.ndarray) -> None:
+        length = self.length
         least, at, span, wanted = self.buckets, np.arange(len(self.buckets), dtype=np.int32), 1, length - GRAM + 1
         while span < wanted:
             step = min(span, wanted - span)
@@ -62,7 +71,7 @@ class Windows:
             least, at = np.where(smaller, least[step:], least[:-step]), np.where(smaller, at[step:], at[:-step])
             span += step
         counts = np.maximum(sizes - length + 1, 0)
-        owner = np.repeat(np.arange(len(texts)), counts)
+        owner = np.repeat(np.arange(len(sizes)), counts)
         starts = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + self.begins[owner]
         chosen = at[starts]
         first = np.flatnonzero(np.diff(chosen, prepend=-1))
@@ -94,18 +103,54 @@ def _each_slice(batches: Iterator[pd.DataFrame], length: int, part: int) -> Iter
         yield out()
 
 
-def _place_key(keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    return point(keys.view(np.uint64), starts.astype(np.uint64))
+def merged(keys: np.ndarray, low: np.ndarray, high: np.ndarray) -> pd.DataFrame:
+    """Byte ranges with those joined that touch; rows of one key stand together, in order."""
+    new = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (low[1:] > high[:-1])][:len(keys)])
+    return pd.DataFrame({"key": keys[new], "low": low[new], "high": high[np.r_[new[1:], len(keys)][:len(new)] - 1]})
+
+
+def _expand(runs: pd.DataFrame, length: int) -> tuple[np.ndarray, ...]:
+    """All windows of some runs: the row of each, its start in that row's text, and its names."""
+    texts = runs["text"].tolist()
+    counts = np.fromiter(map(len, texts), np.int64, len(texts)) - length + 1
+    row = np.repeat(np.arange(len(texts)), counts)
+    at = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    found = Windows(texts, length, choose=False)
+    return row, at, *found.names(found.begins[row] + at)
+
+
+def _first_key(buckets: np.ndarray, names: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    return point(point(buckets, names), numbers)
+
 
+def _earlier(runs: pd.DataFrame, length: int) -> pd.DataFrame:
+    """What windows of smaller numbers cover in the runs of whole buckets."""
+    row, at, one, two = _expand(runs, length)
+    numbers = runs["number"].to_numpy(np.int64)[row]
+    order = np.lexsort((numbers, two, one))
+    same = np.r_[False, (one[order][1:] == one[order][:-1]) & (two[order][1:] == two[order][:-1])]
+    least = numbers[order][np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))]
+    found = np.sort(order[numbers[order] > least])
+    row, at = row[found], runs["low"].to_numpy(np.int64)[row[found]] + at[found]
+    first = np.flatnonzero(np.diff(row, prepend=-1))  # all windows of a run overlap
+    return pd.DataFrame({"key": runs["key"].to_numpy(np.int64)[row[first]], "low": at[first],
+                         "high": at[np.r_[first[1:], len(row)][:len(first)] - 1] + length})
 
-def repeated_ranges(texts: DataFrame, length: int = LENGTH, part: int = SLICE) -> DataFrame:
+
+def repeated_ranges(texts: DataFrame, length: int = LENGTH, part: int = SLICE, hot: int = HOT) -> DataFrame:
     """Byte ranges that repeat a passage of a text with a smaller number: key, low, high.
 
     ``texts`` has key (a hash that tells rows apart), number (long) and text (binary). Ranges
-    may overlap. Every step counts or takes minimums before it shuffles, so a passage that
-    very many texts share needs no task of its own.
+    may overlap.
+
+    Three rounds over the texts: the first finds the buckets that several texts share. The
+    second names the runs of windows in them and finds each name's first text; all later ones
+    are repeats from end to end. The third refines what is left, window by window, in the
+    buckets that hold different runs. What a round learned goes to the next as bit tables of
+    fixed size; what passes these by chance is only looked at once more. Buckets with more
+    than ``hot`` different runs are spread over many tasks.
     """
-    share = texts.sparkSession.sparkContext.broadcast
+    share = lambda keys: texts.sparkSession.sparkContext.broadcast(key_bits(keys))
 
     def sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for found, *_ in _each_slice(batches, length, part):
@@ -115,48 +160,66 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH, part: int = SLICE) -
             new = np.r_[True, (buckets[1:] != buckets[:-1]) | (owner[1:] != owner[:-1])][:len(buckets)]
             yield pd.DataFrame({"key": buckets[new].view(np.int64)})
 
-    shared = share(key_bits(texts.mapInPandas(sampled, "key long").groupBy("key").count().where("count > 1")))
+    shared = share(texts.mapInPandas(sampled, "key long").groupBy("key").count().where("count > 1"))
+
+    def in_shared(found: Windows) -> tuple[np.ndarray, ...]:
+        """Runs in shared buckets, their buckets, and names made of their first and last window."""
+        buckets = found.buckets[found.chosen]
+        at = np.flatnonzero(may_hold(shared.value, buckets))
+        (a, b), (c, d) = found.names(found.low[at]), found.names(found.high[at])
+        return at, buckets[at], point(point(a, d), point(c, b) + (found.high[at] - found.low[at]).astype(np.uint64))
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Runs of windows in shared buckets, named by their first and last window."""
+        for found, _, numbers, _ in _each_slice(batches, length, part):
+            at, buckets, names = in_shared(found)
+            yield pd.DataFrame({"bucket": buckets.view(np.int64), "name": names.view(np.int64), "number": numbers[found.owner[at]]})
+
+    firsts = stored(texts.mapInPandas(runs, "bucket long, name long, number long")
+                    .groupBy("bucket", "name").agg(F.min("number").alias("number")))
+    first = share(firsts.mapInPandas(lambda batches: (pd.DataFrame({"key": _first_key(
+        *[b[c].to_numpy(np.int64).view(np.uint64) for c in ("bucket", "name", "number")]).view(np.int64)}) for b in batches), "key long"))
+    sizes = stored(firsts.groupBy(F.col("bucket").alias("key")).agg(F.count("*").alias("runs")).where("runs > 1"))
+    mixed, large = share(sizes), share(sizes.where(F.col("runs") > hot))
+
+    def last_round(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for found, keys, numbers, offsets in _each_slice(batches, length, part):
-            buckets = found.buckets[found.chosen]
-            at = np.flatnonzero(may_hold(shared.value, buckets))
-            low, high, owner = found.low[at], found.high[at], found.owner[at]
-            (a, b), (c, d) = found.names(low), found.names(high)
-            shift = offsets[owner] - found.begins[owner]
-            yield pd.DataFrame({"bucket": buckets[at].view(np.int64), "one": point(a, d).view(np.int64),
-                                "two": (point(c, b) + (high - low).astype(np.uint64)).view(np.int64),
-                                "number": numbers[owner], "key": keys[owner], "low": low + shift, "high": high + shift + length})
-
-    found = stored(texts.mapInPandas(runs, "bucket long, one long, two long, number long, key long, low long, high long"))
-    name = ["bucket", "one", "two"]
-    firsts = stored(found.groupBy(*name).agg(F.min("number").alias("first")))
-    whole = found.join(firsts, name).where("number > first").select("key", "low", "high")
-    # What differs inside a bucket is refined window by window, in the first text of each run.
-    mixed = firsts.groupBy("bucket").agg(F.count("*").alias("_runs")).where("_runs > 1").select("bucket")
-    open_runs = (found.join(firsts.join(mixed, "bucket"), name).where("number = first").select("key", "low"))
-    places = open_runs.mapInPandas(lambda rows: (pd.DataFrame({"key": _place_key(
-        b["key"].to_numpy(np.int64), b["low"].to_numpy(np.int64)).view(np.int64)}) for b in rows), "key long")
-    unsure = share(key_bits(places))
+            at, buckets, names = in_shared(found)
+            owner, low, high = found.owner[at], found.low[at], found.high[at] + length
+            shift = (offsets - found.begins)[owner]
+            later = ~may_hold(first.value, _first_key(buckets, names, numbers[owner].view(np.uint64)))
+            yield merged(keys[owner[later]], (low + shift)[later], (high + shift)[later])
+            left = np.flatnonzero(~later)
+            refine = may_hold(mixed.value, buckets[left])
+            yield pd.DataFrame({
+                "key": keys[owner[left]], "low": (low + shift)[left], "high": (high + shift)[left],
+                "bucket": buckets[left].view(np.int64), "number": numbers[owner[left]], "large": may_hold(large.value, buckets[left]),
+                "text": [found.data[a:b] if r else None for r, a, b in zip(refine.tolist(), low[left].tolist(), high[left].tolist())]})
+
+    names = [field.split()[0] for field in FOUND.split(", ")]
+    found = stored(texts.mapInPandas(lambda batches: (
+        b.reindex(columns=names).astype({"bucket": "Int64", "number": "Int64", "large": "boolean"}) for b in last_round(batches)), FOUND))
+    sure = found.where("bucket IS NULL")
+    # Runs of a bucket without others are equal; more than one of them passed as the first by chance.
+    alike = found.where("bucket IS NOT NULL AND text IS NULL")
+    chance = alike.groupBy("bucket").agg(F.min("number").alias("first"), F.max("number").alias("_last")).where("first < _last")
+    equal = alike.join(chance, "bucket").where("number > first")
+    spread = found.where("text IS NOT NULL AND large")
+    within = (found.where("text IS NOT NULL AND NOT large").select("bucket", "key", "number", "low", "text")
+              .repartition("bucket").sortWithinPartitions("bucket")
+              .mapInPandas(lambda rows: (_earlier(b, length) for b in whole_groups(rows, "bucket")), RANGE))
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for found, keys, numbers, offsets in _each_slice(batches, length, part):
-            shift = (offsets - found.begins)[found.owner]
-            at = np.flatnonzero(may_hold(shared.value, found.buckets[found.chosen])
-                                & may_hold(unsure.value, _place_key(keys[found.owner], found.low + shift)))
-            counts = found.high[at] - found.low[at] + 1
-            run = np.repeat(at, counts)
-            starts = np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts) + found.low[run]
-            one, two = found.names(starts)
-            yield pd.DataFrame({"one": one.view(np.int64), "two": two.view(np.int64), "number": numbers[found.owner[run]],
-                                "key": keys[found.owner[run]], "low": starts + shift[run]})
-
-    single = stored(texts.mapInPandas(windows, "one long, two long, number long, key long, low long"))
-    lowest = stored(single.groupBy("one", "two").agg(F.min("number").alias("first"), F.max("number").alias("_last"))
-                    .where("first < _last").drop("_last"))
-    return whole.unionByName(single.join(lowest, ["one", "two"]).where("number > first")
-                             .select("key", "low", (F.col("low") + length).alias("high")))
+        for batch in batches:
+            row, at, one, two = _expand(batch, length)
+            yield pd.DataFrame({"one": one.view(np.int64), "two": two.view(np.int64), "number": batch["number"].to_numpy()[row],
+                                "key": batch["key"].to_numpy()[row], "low": batch["low"].to_numpy()[row] + at})
+
+    single = spread.mapInPandas(windows, "one long, two long, number long, key long, low long")
+    least = stored(single.groupBy("one", "two").agg(F.min("number").alias("first"), F.max("number").alias("_last"))
+                   .where("first < _last").drop("_last"))
+    wide = (single.join(least, ["one", "two"]).where("number > first")
+            .select("key", "low", (F.col("low") + length).alias("high")))
+    return sure.unionByName(equal, allowMissingColumns=True).select("key", "low", "high").unionByName(within).unionByName(wide)
 
 
 def _cut(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -173,7 +236,7 @@ def _cut(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["key", "n_removed", "n_spans", "kept"])
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH, part: int = SLICE) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, part: int = SLICE, hot: int = HOT) -> DataFrame:
     """Take out of every document each byte that lies in a passage of ``length`` bytes which a
     document with a smaller doc_id also holds.
 
@@ -197,7 +260,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, part: int = SLICE) ->
     def is_first(keys: pd.Series) -> pd.Series:
         return pd.Series(may_hold(first.value, keys.to_numpy(np.int64).view(np.uint64)))
 
-    ranges = stored(repeated_ranges(texts.where(is_first("key")), length, part).groupBy("key")
+    ranges = stored(repeated_ranges(texts.where(is_first("key")), length, part, hot).groupBy("key")
                     .agg(F.collect_list("low").alias("lows"), F.collect_list("high").alias("highs")))
     touched = docs.sparkSession.sparkContext.broadcast(key_bits(ranges.select("key")))
 

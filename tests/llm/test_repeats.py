@@ -48,13 +48,22 @@ def invented(seed):
     return rows + [(200 + i, passages[1]) for i in range(20)]
 
 
-@pytest.mark.parametrize("length,part", [(50, 1 << 20), (50, 64), (20, 1 << 20), (64, 500)])
-def test_removed_bytes_match_a_plain_search(spark, length, part):
+@pytest.mark.parametrize("length,part,hot", [(50, 1 << 20, 10 ** 6), (50, 64, 1), (20, 1 << 20, 5), (64, 500, 10 ** 6)])
+def test_removed_bytes_match_a_plain_search(spark, length, part, hot):
     rows = invented(length)
     docs = spark.createDataFrame([(i, t, 1, 2, "clash") for i, t in rows], SCHEMA).repartition(5)
-    found = repeats.without_repeats(docs, length, part).drop("kept").collect()
+    found = repeats.without_repeats(docs, length, part, hot).drop("kept").collect()
     assert sorted(map(tuple, found), key=str) == plain(rows, length)
 
 
 def test_no_rows(spark):
     assert repeats.without_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_full_bit_tables_change_nothing(spark, monkeypatch):
+    """With tables of 64 bits nearly every key passes by chance."""
+    small = repeats.key_bits
+    monkeypatch.setattr(repeats, "key_bits", lambda keys: small(keys, 6))
+    rows = invented(9)
+    found = repeats.without_repeats(spark.createDataFrame([(i, t, 1, 2, "clash") for i, t in rows], SCHEMA)).drop("kept")
+    assert sorted(map(tuple, found.collect()), key=str) == plain(rows, 50)
