@@ -20,8 +20,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 RANGE_ROWS = 100_000
 LEAST_BITS = 8
 
-#: Bits of a bit table (16 MB, whatever the number of keys).
+#: Bits of the largest bit table (16 MB, whatever the number of keys), and bits per key in smaller ones.
 TABLE_BITS = 27
+KEY_BITS = 64
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,12 +77,14 @@ def with_running_total(rows: DataFrame, groups: list[str], key: str, value: str,
             .drop("_part", "_start"))
 
 
-def key_bits(keys: DataFrame, bits: int = TABLE_BITS) -> np.ndarray:
+def key_bits(keys: DataFrame, most: int = TABLE_BITS) -> np.ndarray:
     """A bit table of 64-bit hashes (column key), small enough to send to every task.
 
-    Its size doesn't grow with the keys: with very many of them it lets more strangers
-    pass, so it may only spare work that a later exact step would undo anyway.
+    It stops growing at ``most`` bits (a power of two): with very many keys it lets more
+    strangers pass, so it may only spare work that a later exact step would undo anyway.
     """
+    keys = stored(keys)  # counted first
+    bits = min(most, max(6, (keys.count() * KEY_BITS).bit_length()))
     words = (keys.select(F.shiftrightunsigned("key", 64 - bits).alias("_at"))
              .select(F.shiftright("_at", 6).alias("word"), F.expr("shiftleft(1L, cast(_at & 63 as int))").alias("bit")))
     found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
