@@ -87,9 +87,9 @@ def key_bits(keys: DataFrame, most: int = TABLE_BITS) -> np.ndarray:
     bits = min(most, max(6, (keys.count() * KEY_BITS).bit_length()))
     words = (keys.select(F.shiftrightunsigned("key", 64 - bits).alias("_at"))
              .select(F.shiftright("_at", 6).alias("word"), F.expr("shiftleft(1L, cast(_at & 63 as int))").alias("bit")))
-    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     table = np.zeros(1 << (bits - 6), np.int64)
-    table[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    table[found["word"].to_numpy()] = found["bits"].to_numpy()
     return table.view(np.uint64)
 
 
