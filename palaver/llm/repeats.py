@@ -15,6 +15,7 @@ least bucket. Equal windows choose the same place, so nothing is missed.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +33,9 @@ SLICE = 1 << 20
 #: Different runs that one bucket may have before its windows are dealt out one by one.
 HOT = 20_000
 RANGE = "key long, low long, high long"
-FOUND = f"{RANGE}, bucket long, number long, large boolean, text binary"
+FOUND = f"{RANGE}, bucket long, number long, text binary"
+#: Up to so many ranges (16 bytes each) are sent to all tasks; more of them meet their texts by a shuffle.
+SENT = 500_000
 
 
 def point(own: np.ndarray, later: np.ndarray) -> np.ndarray:
@@ -181,32 +184,37 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH, part: int = SLICE, h
     sizes = stored(firsts.groupBy(F.col("bucket").alias("key")).agg(F.count("*").alias("runs")).where("runs > 1"))
     mixed, large = share(sizes), share(sizes.where(F.col("runs") > hot))
 
-    def last_round(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def last_round(batches: Iterator[pd.DataFrame], spread: bool) -> Iterator[pd.DataFrame]:
+        """Ranges that are repeats for sure (with an empty text), and runs to look into: those of
+        large buckets if ``spread``, else those of all others. Without a text: equal to all in its bucket."""
         for found, keys, numbers, offsets in _each_slice(batches, length, part):
             at, buckets, names = in_shared(found)
             owner, low, high = found.owner[at], found.low[at], found.high[at] + length
             shift = (offsets - found.begins)[owner]
             later = ~may_hold(first.value, _first_key(buckets, names, numbers[owner].view(np.uint64)))
-            yield merged(keys[owner[later]], (low + shift)[later], (high + shift)[later])
-            left = np.flatnonzero(~later)
+            if not spread:
+                sure = merged(keys[owner[later]], (low + shift)[later], (high + shift)[later])
+                yield sure.assign(bucket=sure["key"], number=0, text=b"")
+            left = np.flatnonzero(~later & (may_hold(large.value, buckets) == spread))
             refine = may_hold(mixed.value, buckets[left])
             yield pd.DataFrame({
                 "key": keys[owner[left]], "low": (low + shift)[left], "high": (high + shift)[left],
-                "bucket": buckets[left].view(np.int64), "number": numbers[owner[left]], "large": may_hold(large.value, buckets[left]),
+                "bucket": buckets[left].view(np.int64), "number": numbers[owner[left]],
                 "text": [found.data[a:b] if r else None for r, a, b in zip(refine.tolist(), low[left].tolist(), high[left].tolist())]})
 
-    names = [field.split()[0] for field in FOUND.split(", ")]
-    found = stored(texts.mapInPandas(lambda batches: (
-        b.reindex(columns=names).astype({"bucket": "Int64", "number": "Int64", "large": "boolean"}) for b in last_round(batches)), FOUND))
-    sure = found.where("bucket IS NULL")
-    # Runs of a bucket without others are equal; more than one of them passed as the first by chance.
-    alike = found.where("bucket IS NOT NULL AND text IS NULL")
-    chance = alike.groupBy("bucket").agg(F.min("number").alias("first"), F.max("number").alias("_last")).where("first < _last")
-    equal = alike.join(chance, "bucket").where("number > first")
-    spread = found.where("text IS NOT NULL AND large")
-    within = (found.where("text IS NOT NULL AND NOT large").select("bucket", "key", "number", "low", "text")
-              .repartition("bucket").sortWithinPartitions("bucket")
-              .mapInPandas(lambda rows: (_earlier(b, length) for b in whole_groups(rows, "bucket")), RANGE))
+    def within_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_groups(batches, "bucket"):
+            size = rows["text"].str.len()
+            alike = rows[size.isna()]  # more than one of a bucket passed as the first by chance
+            later = alike[alike["number"] > alike.groupby("bucket")["number"].transform("min")]
+            yield pd.concat([rows[size == 0], later])[["key", "low", "high"]]
+            if (size > 0).any():
+                yield _earlier(rows[size > 0], length)
+
+    ranges = (texts.mapInPandas(lambda batches: last_round(batches, False), FOUND)
+              .repartition("bucket").sortWithinPartitions("bucket").mapInPandas(within_buckets, RANGE))
+    if sizes.where(F.col("runs") > hot).isEmpty():
+        return ranges
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -214,12 +222,13 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH, part: int = SLICE, h
             yield pd.DataFrame({"one": one.view(np.int64), "two": two.view(np.int64), "number": batch["number"].to_numpy()[row],
                                 "key": batch["key"].to_numpy()[row], "low": batch["low"].to_numpy()[row] + at})
 
+    spread = texts.mapInPandas(lambda batches: last_round(batches, True), FOUND).where("text IS NOT NULL")
     single = spread.mapInPandas(windows, "one long, two long, number long, key long, low long")
     least = stored(single.groupBy("one", "two").agg(F.min("number").alias("first"), F.max("number").alias("_last"))
                    .where("first < _last").drop("_last"))
     wide = (single.join(least, ["one", "two"]).where("number > first")
             .select("key", "low", (F.col("low") + length).alias("high")))
-    return sure.unionByName(equal, allowMissingColumns=True).select("key", "low", "high").unionByName(within).unionByName(wide)
+    return ranges.unionByName(wide)
 
 
 def _cut(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -232,8 +241,9 @@ def _cut(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             new = np.flatnonzero(np.r_[True, low[1:] > reach[:-1]])
             begins, ends = low[new], reach[np.r_[new[1:], len(low)] - 1]
             kept = [text[a:b] for a, b in zip([0, *ends.tolist()], [*begins.tolist(), len(text)])]
-            out.append((key, int((ends - begins).sum()), len(new), b"".join(kept)))
-        yield pd.DataFrame(out, columns=["key", "n_removed", "n_spans", "kept"])
+            left = b"".join(kept)
+            out.append((key, int((ends - begins).sum()), len(new), left, hashlib.sha256(left).hexdigest()))
+        yield pd.DataFrame(out, columns=["key", "n_removed", "n_spans", "kept", "kept_sha256"])
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH, part: int = SLICE, hot: int = HOT) -> DataFrame:
@@ -268,16 +278,18 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, part: int = SLICE, ho
     def is_touched(keys: pd.Series) -> pd.Series:
         return pd.Series(may_hold(touched.value, keys.to_numpy(np.int64).view(np.uint64)))
 
-    cut = (texts.where(is_touched("key")).select("key", "text").join(ranges, "key")
-           .mapInPandas(_cut, "key long, n_removed long, n_spans long, kept binary")
-           .groupBy("key").agg(*[F.first(c).alias(c) for c in ("n_removed", "n_spans", "kept")]))
+    if (ranges.agg(F.sum(F.size("lows"))).first()[0] or 0) <= SENT:
+        ranges = F.broadcast(ranges)
+    result = "key long, n_removed long, n_spans long, kept binary, kept_sha256 string"
+    cut = (texts.where(is_touched("key")).select("key", "text").join(ranges, "key").mapInPandas(_cut, result)
+           .groupBy("key").agg(*[F.first(c).alias(c) for c in ("n_removed", "n_spans", "kept", "kept_sha256")]))
     copy = (F.col("number") > F.col("head")) & (F.col("n_bytes") >= length)
     cut_out = lambda name, whole, none: F.when(copy, whole).otherwise(F.coalesce(name, none))
     return (known.join(cut, "key", "left")
             .select("doc_id", "n_bytes", cut_out("n_removed", F.col("n_bytes"), F.lit(0)).alias("n_removed"),
                     cut_out("n_spans", F.lit(1), F.lit(0)).alias("n_spans"),
                     F.when(copy, F.lit(b"")).otherwise(F.col("kept")).alias("kept"),
-                    F.when(copy, F.sha2(F.lit(b""), 256)).otherwise(F.coalesce(F.sha2("kept", 256), "sha")).alias("kept_sha256")))
+                    F.when(copy, F.sha2(F.lit(b""), 256)).otherwise(F.coalesce("kept_sha256", "sha")).alias("kept_sha256")))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
