@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from palaver.session import checkpoint_root
+
 #: ASCII white space: everything else belongs to a word.
 SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -32,10 +34,13 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 def scratch_path(spark: SparkSession) -> str:
     """A new folder below the cluster's shared checkpoint folder.
 
-    A session without one (a local run) gets a temporary folder of its own.
+    A local session without one gets a temporary folder of its own. On a cluster that folder
+    would be another one on every machine, so the setting must be there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            return f"{checkpoint_root(spark)}/palaver-{uuid.uuid4().hex}"
         root = tempfile.mkdtemp(prefix="palaver-")
         spark.sparkContext.setCheckpointDir(root)
     return f"{root.rstrip('/')}/palaver-{uuid.uuid4().hex}"
@@ -77,6 +82,14 @@ def with_running_total(rows: DataFrame, groups: list[str], key: str, value: str,
             .drop("_part", "_start"))
 
 
+def only_rows(rows: DataFrame, kept: DataFrame, mark: str) -> DataFrame:
+    """Of ``rows`` (doc, a document's columns as one struct; doc_id; a hash of its text in
+    column ``mark``) one row for each doc_id and mark in ``kept``, with the document's columns."""
+    same = ["_none", "_number", mark]
+    keyed = lambda df: df.withColumns({"_none": F.col("doc_id").isNull(), "_number": F.coalesce("doc_id", F.lit(0))})
+    return keyed(rows).join(keyed(kept).select(*same), same, "leftsemi").dropDuplicates(same).select("doc.*")
+
+
 def key_bits(keys: DataFrame, most: int = TABLE_BITS) -> np.ndarray:
     """A bit table of 64-bit hashes (column key), small enough to send to every task.
 

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palaver.llm.common import read_documents, squeezed, stored
+from palaver.llm.common import only_rows, read_documents, squeezed, stored
 
 #: Fingerprints that one block of the merged filter should hold; at least 2 ** LEAST_BITS blocks.
 BLOCK_ROWS = 1_000_000
@@ -112,12 +112,14 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents without exact copies; columns stay as they are."""
-    kept = (exact_groups(docs).where("kept")
-            .select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")))
-    rows = docs.withColumn("_digest", F.sha2(squeezed(F.col("text")), 256))
-    return (rows.join(kept, rows["doc_id"].eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_sha")), "leftsemi")
-            .dropDuplicates(["doc_id", "_digest"]).drop("_digest"))
+    """The documents without exact copies; columns stay as they are, whatever their names.
+
+    Rows that repeat a doc_id stay if their texts differ. Of rows without a doc_id, each
+    distinct text stays once.
+    """
+    kept = exact_groups(docs).where("kept").select("doc_id", F.col("text_sha256").alias("sha"))
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", F.sha2(squeezed(F.col("text")), 256).alias("sha"))
+    return only_rows(rows, kept, "sha")
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from palaver.llm.common import read_documents, stored, with_running_total, word_count
@@ -45,22 +45,28 @@ def source_targets(totals: DataFrame, weights: Sequence[float] = WEIGHTS, share:
             .select("source", "source_size", "target"))
 
 
+def draw_key(seed: int) -> Column:
+    """A document's random key; the text tells rows apart that share a doc_id or have none."""
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
+
+
 def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
              most: float = MOST_REPEATS, seed: int = 42) -> DataFrame:
     """How many words of each document the mix takes.
 
-    Documents get a random key, a hash of seed and doc_id, and stand in the order of that
+    Documents get a random key, a hash of seed, doc_id and text, and stand in the order of that
     key within their source. A distributed running total of their words tells where the
     source's budget ends: whole passes over the source first, then its documents up to the
     last word of the budget. Same input and seed, same mix.
 
     Returns one row per document: doc_id, source, size (words; no text: 0), source_size,
     target, taken (words, repeats counted), draw (the key), passes (whole passes over the
-    source). Sources and texts may be null; an empty table gives an empty plan.
+    source). Sources, texts and ids may be null; an empty table gives an empty plan. Rows equal
+    in doc_id and text share a key, so a budget that ends among them may take any of them.
     """
     sized = stored(docs.select(
         "doc_id", "source", F.col("source").isNull().alias("_none"), F.coalesce("source", F.lit("")).alias("_source"),
-        word_count(F.col("text")).alias("size"), F.xxhash64(F.lit(seed), "doc_id").alias("draw")))
+        word_count(F.col("text")).alias("size"), draw_key(seed).alias("draw")))
     totals = sized.groupBy("source", "_none", "_source").agg(F.sum("size").alias("source_size"))
     targets = (source_targets(totals.select("source", "source_size"), weights, share, most)
                .select(F.col("source").isNull().alias("_none"), F.coalesce("source", F.lit("")).alias("_source"),
@@ -86,11 +92,10 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: fl
     cuts = stored(plan.groupBy("source").agg(
         F.max("passes").alias("_passes"),
         F.max(F.when(F.col("taken") > F.col("passes") * F.col("size"), F.col("draw"))).alias("_cut")))
-    rows = docs.withColumn("_draw", F.xxhash64(F.lit(seed), "doc_id")).alias("d")
-    copies = F.col("_passes") + F.when(F.col("_draw") <= F.col("_cut"), 1).otherwise(0)
-    return (rows.join(cuts.withColumnRenamed("source", "_of"), F.col("d.source").eqNullSafe(F.col("_of")))
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
-            .select(*[F.col(f"d.`{c}`") for c in docs.columns]))
+    rows = docs.select(F.struct("*").alias("doc"), "source", draw_key(seed).alias("draw"))
+    copies = F.col("_passes") + F.when(F.col("draw") <= F.col("_cut"), 1).otherwise(0)
+    return (rows.join(cuts.withColumnRenamed("source", "_of"), F.col("source").eqNullSafe(F.col("_of")))
+            .select("doc", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select("doc.*"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

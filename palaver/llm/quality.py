@@ -140,8 +140,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Colum
     drawn = (labels.where(learn & F.col(label).isNotNull() & F.col("doc_id").isNotNull())
              .select(F.col("doc_id").alias("_id"), F.col(label).cast("double").alias("_label"))
              .orderBy(F.xxhash64("_id"), "_id").limit(rows))
-    return (docs.join(F.broadcast(drawn), docs["doc_id"] == F.col("_id"))
-            .select(docs["text"].alias("text"), F.col("_label").alias("label")))
+    return (docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("_id"))
+            .select("text", F.col("_label").alias("label")))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, learn: Column, rows: int = SAMPLE_ROWS) -> AdditiveModel:

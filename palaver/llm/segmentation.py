@@ -27,7 +27,7 @@ MODEL = "piece_bpe_32k.model"
 SAMPLES = 2
 SEED = 42
 #: Characters of text worked on at once (a longer text is worked on alone).
-SLICE = 4_000_000
+SLICE = 500_000
 
 #: What branches off a path after its likelihood has fallen by exp(-FADED) can't come next;
 #: this is looked up REACH pieces ahead, and further while it hasn't fallen so far.

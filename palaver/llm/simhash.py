@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palaver.llm.common import read_documents, stored
+from palaver.llm.common import only_rows, read_documents, stored
 
 SHINGLE = 4
 DISTANCE = 4
@@ -205,16 +205,14 @@ def simhash_groups(docs: DataFrame, shingle: int = SHINGLE, distance: int = DIST
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """The documents without near copies: of each group the smallest doc_id stays, or any one row if none has an id."""
-    prints = stored(docs.select("doc_id", simhash_column(F.col("text"), shingle).alias("fingerprint")))
-    groups = fingerprint_groups(prints, distance)
-    copies = (prints.join(groups, "fingerprint").where("component_id <> doc_id")
-              .select(F.col("doc_id").alias("_id")).distinct())
-    named = docs.where("doc_id IS NOT NULL").join(copies, F.col("doc_id") == F.col("_id"), "leftanti")
-    alone = groups.where("component_id IS NULL").select(F.col("fingerprint").alias("_print"), F.col("root").alias("_root"))
-    nameless = (docs.where("doc_id IS NULL").withColumn("_print", simhash_column(F.col("text"), shingle))
-                .join(alone, "_print").dropDuplicates(["_root"]).select(docs.columns))
-    return named.unionByName(nameless)
+    """The documents without near copies: one row of each group stays, that with the smallest
+    doc_id (rows without one come last; texts under one doc_id stand by their hash)."""
+    mark = F.xxhash64("text")
+    prints = stored(docs.select("doc_id", mark.alias("mark"), simhash_column(F.col("text"), shingle).alias("fingerprint")))
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "mark")
+    kept = (prints.join(fingerprint_groups(prints, distance), "fingerprint")
+            .groupBy("root").agg(F.min(order).alias("kept")).select("kept.doc_id", "kept.mark"))
+    return only_rows(docs.select(F.struct("*").alias("doc"), "doc_id", mark.alias("mark")), kept, "mark")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

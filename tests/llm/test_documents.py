@@ -330,6 +330,26 @@ def test_classifiers_take_odd_tables(docs, empty):
     assert docs.where(toxicity.toxicity_score(model, F.col("text")) >= 0).count() == docs.count()
 
 
+def test_stages_keep_rows_that_share_an_id_and_columns_of_any_name(spark):
+    """Made-up rows: one doc_id with two texts, rows without an id, a repeated row, and names that clash."""
+    long = " ".join(f"w{i}" for i in range(80))
+    other = " ".join(f"v{i}" for i in range(90))
+    rows = [(1, long), (1, other), (2, other + " end"), (3, long.replace(" ", "  ")), (None, "a b c"), (None, "d e f g h i"), (7, "z"), (7, "z")]
+    docs = spark.createDataFrame([(i, t, "s", "x", "y", "z", "m", "n") for i, t in rows],
+                                 "doc_id long, text string, source string, _id string, _digest string, _draw string, mark string, doc string")
+    exactly = exact.drop_exact_copies(docs)
+    assert exactly.columns == docs.columns and exactly.count() == 6
+    nearly = simhash.drop_near_copies(docs)
+    texts = {r.text.split()[0] for r in nearly.collect()}
+    assert nearly.columns == docs.columns and texts == {"w0", "v0", "a", "d", "z"} and nearly.count() == 5
+    mixed = mixing.mix_documents(docs)
+    assert mixed.columns == docs.columns and {r._draw for r in mixed.collect()} == {"z"}
+    good = quality.keep_good(docs, spark.createDataFrame([(1, 1), (2, 1)], "doc_id long, quality int"))
+    assert good.columns == docs.columns
+    nameless = spark.createDataFrame([(None, f"word{i}", "s") for i in range(100)], "doc_id long, text string, source string")
+    assert mixing.mix_documents(nameless).count() == 150
+
+
 def test_pipeline_stages_keep_the_documents_columns(spark, root):
     docs = spark.read.parquet(f"{root}/documents.parquet")
     columns, before = docs.columns, docs.count()
