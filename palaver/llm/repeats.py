@@ -4,8 +4,8 @@ A suffix array sorted just ``length`` bytes deep would put equal passages side b
 Bucket-pointer refinement gets there without comparing text: suffixes with the same first
 bytes share a bucket, and a bucket is sorted further by the buckets that its members point
 to at later offsets. Each round's buckets serve the next: 8 bytes name a bucket of their own,
-two of those make one of 16 bytes, two of these one of 32, and two overlapping ones of 32
-cover the whole length. Buckets are named by hashes, so tasks agree on them, and Spark does
+three of those in a row make one of 24 bytes, two of these one of 48, and two overlapping ones
+of 48 cover the whole length. Buckets are named by hashes, so tasks agree on them, and Spark does
 the sorting.
 
 Suffixes in buckets without another document need no refinement. To drop these early, only
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from palaver.llm.common import key_bits, may_hold, read_documents, stored, whole_groups
 
 LENGTH = 50
-#: Bytes of a first-round bucket; two second-round ones (twice that) must cover a window.
-GRAM = 16
+#: Bytes of a first bucket. Shorter ones would fill with chance matches as the corpus grows.
+GRAM = 24
 #: Bytes of text worked on at a time; a longer text is cut, its parts overlapping by a window.
 SLICE = 1 << 20
 #: Different runs that one bucket may have before its windows are dealt out one by one.
@@ -59,7 +59,7 @@ class Windows:
         self.length = length
         self.data = b"".join(texts) + bytes(4 * GRAM)
         eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        self.buckets = point(eights[:-8], eights[8:])
+        self.buckets = point(point(eights[:-16], eights[8:-8]), eights[16:])
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         self.begins = np.cumsum(sizes) - sizes
         if choose:
@@ -83,7 +83,7 @@ class Windows:
         self.owner = owner[first]
 
     def names(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Two buckets of 32 bytes that together name the windows at some positions."""
+        """Two buckets of twice GRAM bytes that together name the windows at some positions."""
         wide = lambda at: point(self.buckets[at], self.buckets[at + min(GRAM, self.length - GRAM)])
         return wide(starts), wide(starts + max(0, self.length - 2 * GRAM))
 

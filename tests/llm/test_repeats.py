@@ -48,7 +48,7 @@ def invented(seed):
     return rows + [(200 + i, passages[1]) for i in range(20)]
 
 
-@pytest.mark.parametrize("length,part,hot", [(50, 1 << 20, 10 ** 6), (50, 64, 1), (20, 1 << 20, 5), (64, 500, 10 ** 6)])
+@pytest.mark.parametrize("length,part,hot", [(50, 1 << 20, 10 ** 6), (50, 64, 1), (27, 1 << 20, 5), (64, 500, 10 ** 6)])
 def test_removed_bytes_match_a_plain_search(spark, length, part, hot):
     rows = invented(length)
     docs = spark.createDataFrame([(i, t, 1, 2, "clash") for i, t in rows], SCHEMA).repartition(5)
