@@ -8,7 +8,7 @@ bounded); per-visitor and per-agent orderings go through the chunked helpers of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from palaver.operators.windows import HOUR, local_sessions
@@ -42,6 +42,59 @@ def connection_drops(actions: DataFrame, timeout: int = PING_TIMEOUT) -> DataFra
         "thread_id", "lost_side", (F.col("_p") + timeout).alias("lost_at"), "detected_at")
 
 
+def hand_overs(actions: DataFrame) -> DataFrame:
+    """What became of each chat that was handed to another agent or department.
+
+    A redirect starts a hand-over, unless one is waiting already. It ends when an agent takes
+    the chat, when the named agent's console polls it (not once the visitor has reopened it),
+    or when the visitor closes it. Only conversations with a redirect are put in order; each
+    is folded over its own few staff actions.
+
+    Returns action_id, thread_id, from_agent, to_agent, to_group, outcome (taken, closed or
+    waiting), taken_by and wait in seconds.
+    """
+    redirects = ["redirect_agent", "redirect_group"]
+    told = (actions.filter(F.col("action").isin(*redirects, "take", "agent_ping", "reopen") | ((F.col("action") == "close") & F.col("by_visitor")))
+            .select("action_id", "thread_id", "acted_at", "action", "agent_id", "target_id").dropDuplicates(["action_id"]))
+    moved = told.filter(F.col("action").isin(redirects)).select("thread_id").distinct()
+    # A poll matters only where a redirect names its agent.
+    named = (told.filter("action = 'redirect_agent'").select("thread_id", F.col("target_id").alias("agent_id")).distinct())
+    polls = told.filter("action = 'agent_ping'").join(named, ["thread_id", "agent_id"], "left_semi")
+    steps = told.filter("action <> 'agent_ping'").join(moved, "thread_id", "left_semi").unionByName(polls)
+    chats = steps.groupBy("thread_id").agg(F.sort_array(F.collect_list(F.struct(
+        "acted_at", "action_id", "action", "agent_id", "target_id"))).alias("steps"))
+
+    row = ("struct<action_id: bigint, from_agent: bigint, to_agent: bigint, to_group: bigint, outcome: string, "
+           "taken_by: bigint, wait: bigint>")
+    state = f"struct<open: struct<step: struct<acted_at: bigint, action_id: bigint, action: string, agent_id: bigint, target_id: bigint>, reopened: boolean>, done: array<{row}>>"
+
+    def result(step: Column, outcome: Column, taken_by: Column, wait: Column) -> Column:
+        target = lambda action: F.when(step["action"] == action, step["target_id"])
+        return F.struct(step["action_id"], step["agent_id"], target("redirect_agent"), target("redirect_group"),
+                        outcome, taken_by, wait).cast(row)
+
+    def fold(held: Column, step: Column) -> Column:
+        waits, first = held["open"].isNotNull(), held["open"]["step"]
+        polled = ((step["action"] == "agent_ping") & (first["action"] == "redirect_agent")
+                  & (first["target_id"] == step["agent_id"]) & ~held["open"]["reopened"])
+        taken = (step["action"] == "take") | polled
+        ends = F.coalesce(waits & (taken | (step["action"] == "close")), F.lit(False))
+        kept = F.struct(first.alias("step"), (held["open"]["reopened"] | (step["action"] == "reopen")).alias("reopened"))
+        opened = (F.when(ends, None).when(waits, kept)
+                  .when(step["action"].isin(redirects), F.struct(step.alias("step"), F.lit(False).alias("reopened"))))
+        end = result(first, F.when(taken, "taken").otherwise("closed"), F.when(taken, step["agent_id"]), step["acted_at"] - first["acted_at"])
+        return F.struct(opened.alias("open"), F.when(ends, F.array_append(held["done"], end)).otherwise(held["done"]).alias("done")).cast(state)
+
+    def finish(held: Column) -> Column:
+        nothing = F.lit(None).cast("long")
+        last = F.when(held["open"].isNotNull(), result(held["open"]["step"], F.lit("waiting"), nothing, nothing))
+        return F.concat(held["done"], F.array_compact(F.array(last)))
+
+    start = F.struct(F.lit(None).alias("open"), F.array().alias("done")).cast(state)
+    return (chats.select("thread_id", F.explode(F.aggregate("steps", start, fold, finish)).alias("row"))
+            .select("row.action_id", "thread_id", *[f"row.{c}" for c in ("from_agent", "to_agent", "to_group", "outcome", "taken_by", "wait")]))
+
+
 def invitation_outcomes(actions: DataFrame, lifetime: int = 60) -> DataFrame:
     """Each kept invitation's outcome: the first accept or reject of its thread within the
     lifetime, else ignored when the lifetime ends. An invitation sent before the previous

@@ -12,6 +12,10 @@ def connection_drops(spark: SparkSession, root: str, timeout: int = 30) -> DataF
     return lifecycle.connection_drops(Tables(spark, root).thread_actions, timeout)
 
 
+def hand_overs(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.hand_overs(Tables(spark, root).thread_actions)
+
+
 def invitation_outcomes(spark: SparkSession, root: str, lifetime: int = 60) -> DataFrame:
     return lifecycle.invitation_outcomes(Tables(spark, root).thread_actions, lifetime)
 

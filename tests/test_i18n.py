@@ -87,5 +87,10 @@ def test_language_jobs_on_the_tables(spark, root):
     seeded = {r.locale for r in languages.seed_canned(spark, root).select("locale").distinct().collect()}
     assert len(seeded) == 2
     notices = languages.localize_messages(spark, root)
-    assert notices.filter("message IS NULL").count() == 0
+    known = {r.key for r in texts.filter("locale = 'en'").collect()}
+    for r in notices.collect():
+        assert r.message.startswith("!") == (r.key not in known), r
+    shown = notices.groupBy("key").count().collect()
+    assert {"chat.joined", "chat.left", "chat.moved", "chat.wait", "desk.came_from"} <= {r.key for r in shown}
+    assert sum(r["count"] for r in shown if r.key in known) > 0.5 * sum(r["count"] for r in shown)
     assert {r.status for r in languages.translation_coverage(spark, root).collect()} == {"ok", "absent", "unknown", "format"}

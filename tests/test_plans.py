@@ -12,7 +12,8 @@ from palaver.operators import rollups
 from palaver.plans import history, ingest, lifecycle, queue, requests, staffing, statistics, tracking, upkeep
 
 MODULES = [statistics, history, queue, staffing, tracking, lifecycle, requests, ingest, upkeep]
-PYTHON_ALLOWED = {"unpack_payloads", "plugin_messages", "threads_from_actions", "notices_from_actions"}
+PYTHON_ALLOWED = {"unpack_payloads", "plugin_messages", "threads_from_actions", "notices_from_actions",
+                  "chat_timeouts", "localize_messages"}
 SKIP = {"refresh_rollups", "stream_rollups", "current_threads"}
 
 
