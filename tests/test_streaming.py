@@ -13,7 +13,7 @@ from palaver.operators.queue import live_queue
 from palaver.sources import ingest
 from palaver.sources.tables import current_threads
 from palaver.streaming import feeds, recompute, sessions, state
-from tests.conftest import rows_of
+from tests.conftest import make, rows_of
 
 
 def _same(a, b):
@@ -83,11 +83,41 @@ def test_visit_tracking_with_late_hits(spark, root):
     src, store, ck = (os.path.join(base, x) for x in ("src", "store", "ck"))
     os.makedirs(src)
     _split(root, "hits", 3, src, order=[("hit_at", "descending")])  # later hits first
-    sessions.track_visits(spark, src, store, ck, buckets=8)
+    sessions.track_visits(spark, src, store, ck, files_per_trigger=1)
+    assert len(os.listdir(f"{store}/slots")) == 3
     hits = spark.read.parquet(f"{root}/hits.parquet")
     _same(sessions.stored_visits(spark, store), tracking.visitor_sessions(hits))
 
 
+def test_late_hit_joins_two_visits_without_reading_history(spark):
+    base = tempfile.mkdtemp(prefix="palaver-stream-")
+    src, store, ck = (os.path.join(base, x) for x in ("src", "store", "ck"))
+
+    def arrive(*hits):  # made-up beacons
+        rows = [dict(hit_id=i, user_id=u, hit_at=at, url=f"/p{i}", entry_url=None, user_agent="b", address="a")
+                for i, u, at in hits]
+        make(spark, "hits", rows).coalesce(1).write.mode("append").parquet(src)
+        sessions.track_visits(spark, src, store, ck)  # each call resumes from the checkpoint
+
+    def visits():
+        rows = sessions.stored_visits(spark, store).collect()
+        return sorted((r.user_id, r.first_seen_at, r.last_seen_at, r.hits, r.entry_url) for r in rows)
+
+    arrive((1, "u", 1000), (2, "u", 2200), (3, "v", 5), (4, None, 7))
+    assert visits() == [("u", 1000, 1000, 1, "/p1"), ("u", 2200, 2200, 1, "/p2"), ("v", 5, 5, 1, "/p3")]
+    before = {f: os.path.getmtime(os.path.join(store, "slots", f)) for f in os.listdir(f"{store}/slots")}
+    # The stored summaries are out of reach while the next batch runs: it can't read them.
+    os.rename(f"{store}/slots", f"{store}/away")
+    arrive((5, "u", 1600), (1, "u", 1000))  # late, and a redelivery
+    changed = spark.read.parquet(f"{store}/slots")
+    assert [(r.user_id, r.hits) for r in changed.collect()] == [("u", 1)]
+    for folder in before:
+        os.rename(f"{store}/away/{folder}", f"{store}/slots/{folder}")
+    assert visits() == [("u", 1000, 2200, 3, "/p1"), ("v", 5, 5, 1, "/p3")]
+    arrive((6, "v", 606), (7, "u", 400))  # one second too late for the visit; an earlier first page
+    assert visits() == [("u", 400, 2200, 4, "/p7"), ("v", 5, 5, 1, "/p3"), ("v", 606, 606, 1, "/p6")]
+
+
 def test_conversations_stream_equals_batch(spark, root):
     base = tempfile.mkdtemp(prefix="palaver-stream-")
     src, sink, ck = (os.path.join(base, x) for x in ("src", "sink", "ck"))
