@@ -61,7 +61,7 @@ def cheapest_flow(supply: list[int], demand: list[int], cost: np.ndarray) -> np.
 class ShardPlan:
     """Where documents go: the old shards that live on, and blocks of each old shard by place.
 
-    ``homes[j]`` is the old shard that becomes shard j. ``blocks[i]`` lists, in order of
+    ``homes`` are the old shards that live on, largest first. ``blocks[i]`` lists, in order of
     place, (last place, new shard) for the documents of old shard i; those of all dissolved
     shards come last. ``untouched`` are the shards that neither give nor take.
     """
@@ -93,13 +93,15 @@ def plan_shards(docs: DataFrame, home: str, shards: int = SHARDS, capacities: li
     """Blocks to move so that the shards reach their capacities (equal ones by default).
 
     ``home`` names the column with a document's present shard. The largest old shards live
-    on. Keeping a byte costs nothing, moving one costs one; a minimum-cost flow over the
+    on, each as the new shard whose capacity has the same rank: no other pairing keeps more
+    bytes in place. Keeping a byte costs nothing, moving one costs one; a minimum-cost flow over the
     shards' sizes says how many bytes go where, and a running total over each old shard
     turns that into blocks of whole documents. Only sums per shard reach the driver.
     """
+    weights = capacities or [1] * shards
     sized = stored(docs.select(F.col(home).alias("_home"), text_size(F.col("text")).alias("_size"),
                                document_place().alias("_place")))
-    largest = sized.groupBy("_home").agg(F.sum("_size").alias("_sum")).orderBy(F.desc("_sum"), "_home").limit(shards).collect()
+    largest = sized.groupBy("_home").agg(F.sum("_size").alias("_sum")).orderBy(F.desc("_sum"), "_home").limit(len(weights)).collect()
     homes = [row["_home"] for row in largest]
     node = F.lit(len(homes))
     for i, name in enumerate(homes):
@@ -108,11 +110,11 @@ def plan_shards(docs: DataFrame, home: str, shards: int = SHARDS, capacities: li
     sums = {row["_node"]: row["_sum"] for row in sized.groupBy("_node").agg(F.sum("_size").alias("_sum")).collect()}
     supply = [sums.get(i, 0) for i in range(len(homes) + 1)]
     total = sum(supply)
-    weights = capacities or [1] * shards
     borders = [total * sum(weights[:i]) // sum(weights) for i in range(len(weights) + 1)]
     demand = [b - a for a, b in zip(borders, borders[1:])]
     cost = np.ones((len(supply), len(demand)))
-    cost[np.arange(len(homes)), np.arange(len(homes))] = 0
+    heirs = sorted(range(len(weights)), key=lambda j: -weights[j])[:len(homes)]
+    cost[np.arange(len(homes)), heirs] = 0
     flow = cheapest_flow(supply, demand, cost)
 
     middle = F.col("_before") + F.col("_size") / 2
@@ -127,7 +129,7 @@ def plan_shards(docs: DataFrame, home: str, shards: int = SHARDS, capacities: li
              .groupBy("_node", "_to").agg(F.max("_place").alias("_last")).orderBy("_node", "_last", "_to").collect())
     blocks = [[(row["_last"], row["_to"]) for row in lasts if row["_node"] == i] for i in range(len(supply))]
     kept = flow * (cost == 0)
-    untouched = [i for i in range(len(homes)) if flow[i].sum() == flow[:, i].sum() == kept[i, i]]
+    untouched = [j for i, j in enumerate(heirs) if flow[i].sum() == flow[:, j].sum() == kept[i, j]]
     return ShardPlan(homes, blocks, untouched, int((flow - kept).sum()))
 
 

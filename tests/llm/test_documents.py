@@ -7,7 +7,7 @@ import os
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
@@ -190,6 +190,22 @@ def test_reshard_moves_little_and_loses_nothing(spark, docs, rows, tmp_path):
     assert sharding.plan_shards(again, "home", 4).moved <= 2 * max(size(r.text) for r in moved) * 4
 
 
+@pytest.mark.parametrize("old,capacities", [([90, 10], [1, 9]), ([10, 60, 30], [3, 1, 6]), ([50, 30, 15, 5], [1, 4]),
+                                            ([100], [1, 2, 1]), ([20, 20, 60], [0, 5, 5])])
+def test_unequal_shards_move_the_fewest_bytes(spark, old, capacities):
+    texts = [(i * 1000 + n, "x" * 99, f"shard {i}") for i, count in enumerate(old) for n in range(count)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, home string")
+    plan = sharding.plan_shards(docs, "home", capacities=capacities)
+    room = [100 * sum(old) * c // sum(capacities) for c in capacities]
+    slots = room + [0] * (len(old) - len(room))
+    kept = max(sum(min(100 * size, slots[j]) for size, j in zip(old, order))
+               for order in permutations(range(len(slots)), len(old)))
+    assert abs(plan.moved - (100 * sum(old) - kept)) <= len(capacities)  # capacities are rounded to bytes
+    dealt = docs.groupBy(plan.shard(F.col("home"), sharding.document_place()).alias("to")).count().collect()
+    load = {row["to"]: 100 * row["count"] for row in dealt}
+    assert all(abs(load.get(j, 0) - size) <= 200 for j, size in enumerate(room))
+
+
 def test_flow_is_cheapest():
     cost = np.array([[0, 4, 1], [2, 0, 9.0]])
     flow = sharding.cheapest_flow([5, 7], [4, 4, 4], cost)
