@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from palaver.functions.columns import DAY, non_empty
+from palaver.operators.i18n import DEFAULT_LOCALE, localize_messages
 from palaver.operators.lifecycle import presence_intervals
 from palaver.operators.sql import CURRENT, MSG
 from palaver.sources.catalog import catalog
@@ -82,7 +83,28 @@ def thread_visits(threads: DataFrame, visitors: DataFrame) -> DataFrame:
 
 
 def requested_agents(thread_actions: DataFrame, heartbeats: DataFrame, agents: DataFrame, timeout: int = 30) -> DataFrame:
-    """Chats that ask for an agent: whether the agent was online, who took the chat and after how long.
+    """Chats that ask for an agent: whether the agent was online, who took the chat and after how long."""
+    return agent_requests(thread_actions, heartbeats, agents, timeout).drop("requested_at")
+
+
+def request_notices(requests: DataFrame, threads: DataFrame, locale_lines: DataFrame) -> DataFrame:
+    """What the visitor is told after asking for an agent, in the language of the chat: that the
+    agent is away, or to wait. ``requests`` is the result of :func:`agent_requests`.
+
+    Returns thread_id, created_at, text and source (the action_id of the request).
+    """
+    spoken = current_threads(threads).select("thread_id", "locale")
+    notices = (requests.join(spoken, "thread_id", "left")
+               .select("thread_id", F.col("requested_at").alias("created_at"), F.col("action_id").alias("source"),
+                       F.coalesce("locale", F.lit(DEFAULT_LOCALE)).alias("locale"),
+                       F.when(F.col("online"), "chat.wait").otherwise("chat.agent_offline").alias("key"),
+                       F.when(~F.col("online"), F.array("agent_name")).alias("params")))
+    return localize_messages(notices, catalog(locale_lines)).select(
+        "thread_id", "created_at", F.col("message").alias("text"), "source")
+
+
+def agent_requests(thread_actions: DataFrame, heartbeats: DataFrame, agents: DataFrame, timeout: int = 30) -> DataFrame:
+    """The rows of :func:`requested_agents` with the time of each request.
 
     A keep-alive less than ``timeout`` old lies in the request's own slot of ``timeout``
     seconds or in the one before, so two equi-joins on (agent, slot) find it.
@@ -102,7 +124,8 @@ def requested_agents(thread_actions: DataFrame, heartbeats: DataFrame, agents: D
     online = (F.coalesce(F.col("_first") <= F.col("acted_at"), F.lit(False))
               | F.coalesce(F.col("acted_at") - F.col("_last") < timeout, F.lit(False)))
     return (starts.join(same, ["agent_id", "_slot"], "left").join(previous, ["agent_id", "_slot"], "left")
-            .select("action_id", "thread_id", "agent_id", F.col("local_name").alias("agent_name"), online.alias("online"),
+            .select("action_id", "thread_id", F.col("acted_at").alias("requested_at"), "agent_id",
+                    F.col("local_name").alias("agent_name"), online.alias("online"),
                     F.col("_take.agent_id").alias("taken_by"), (F.col("_take.acted_at") - F.col("acted_at")).alias("wait")))
 
 

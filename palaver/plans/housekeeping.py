@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palaver.functions.columns import utc_date
-from palaver.operators import history, queue, staffing, tracking, upkeep
+from palaver.operators import history, queue, service, staffing, tracking, upkeep
 from palaver.operators.windows import global_rank
 from palaver.session import materialized
 from palaver.sources.tables import SCHEMAS, Tables
 from palaver.streaming.common import path_exists
 
 NOTE = 3  # message kind of notes for agents
+NOTICE = 4  # message kind of notices that visitors see too
 
 
-def append_notes(notes: DataFrame, messages: DataFrame, target: str) -> None:
-    """Append kind 3 notes to the day-partitioned message table ``target``.
+def append_notes(notes: DataFrame, messages: DataFrame, target: str, kind: int = NOTE) -> None:
+    """Append system notes of one kind to the day-partitioned message table ``target``.
 
     ``notes`` has thread_id, created_at, text and source, a number that names what caused
     the note; it is stored in the data column. Notes that ``target`` already holds are left
@@ -32,12 +33,12 @@ def append_notes(notes: DataFrame, messages: DataFrame, target: str) -> None:
     top = messages.agg(F.max("message_id")).first()[0] or 0
     if path_exists(spark, target):
         stored = spark.read.parquet(target)
-        rows = rows.join(stored.filter(F.col("kind") == NOTE).select("thread_id", "text", "data"),
+        rows = rows.join(stored.filter(F.col("kind") == kind).select("thread_id", "text", "data"),
                          ["thread_id", "text", "data"], "left_anti")
         top = max(top, stored.agg(F.max("message_id")).first()[0] or 0)
     ranked = global_rank(rows, [F.col("thread_id"), F.col("created_at"), F.col("source"), F.col("text")], "_n")
     (ranked.select(
-        (F.lit(top) + F.col("_n")).cast("long").alias("message_id"), "thread_id", F.lit(NOTE).alias("kind"),
+        (F.lit(top) + F.col("_n")).cast("long").alias("message_id"), "thread_id", F.lit(kind).alias("kind"),
         F.lit(0).cast("long").alias("agent_id"), F.lit(None).cast("string").alias("sender"), "text", "created_at",
         F.lit("").alias("plugin"), "data", utc_date("created_at").alias("day"))
      .write.mode("append").partitionBy("day").parquet(target))
@@ -124,3 +125,10 @@ def append_navigation_notes(spark: SparkSession, root: str, notes_out: str) -> N
     append_notes(nav.select("thread_id", F.col("noted_at").alias("created_at"),
                             F.concat(F.lit("Visitor navigated to "), F.col("url")).alias("text"),
                             F.col("hit_id").alias("source")), t.messages, notes_out)
+
+
+def append_request_notices(spark: SparkSession, root: str, notes_out: str, timeout: int = 30) -> None:
+    """One kind 4 notice per chat that asks for an agent: the agent is away, or please wait."""
+    t = Tables(spark, root)
+    requests = service.agent_requests(t.thread_actions, t.heartbeats, t.agents, timeout)
+    append_notes(service.request_notices(requests, t.threads, t.locale_lines), t.messages, notes_out, NOTICE)

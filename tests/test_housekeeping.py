@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from palaver.operators import changes
-from palaver.plans import housekeeping
+from palaver.plans import housekeeping, service
 from tests.conftest import make
 
 
@@ -93,3 +93,15 @@ def test_writers_are_rerun_safe(spark, root):
     assert n.count() == n.select("message_id").distinct().count() > 0
     v = spark.read.parquet(views)
     assert v.count() == v.select("hit_id").distinct().count() > 0
+
+
+def test_notices_of_requested_agents(spark, root):
+    out = os.path.join(tempfile.mkdtemp(prefix="palaver-house-"), "notices")
+    housekeeping.append_request_notices(spark, root, out)
+    housekeeping.append_request_notices(spark, root, out)  # a rerun adds nothing
+    notices = spark.read.parquet(out).collect()
+    asked = service.requested_agents(spark, root).collect()
+    assert sorted(n.data for n in notices) == sorted(f"i:{r.action_id};" for r in asked) and asked
+    assert {n.kind for n in notices} == {4} and not any(n.text.startswith("!") for n in notices)
+    names = {f"i:{r.action_id};": r.agent_name for r in asked if not r.online and r.agent_name}
+    assert names and all(names[n.data] in n.text for n in notices if n.data in names)

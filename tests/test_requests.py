@@ -89,3 +89,74 @@ def test_route_requests_covers_every_row(spark, root):
     n = spark.read.parquet(f"{root}/chat_requests.parquet").count()
     rows = out.collect()
     assert len(rows) == n and {r.decision for r in rows} <= set(rq.DECISIONS)
+
+
+OLD_HEADER = "Mozilla/4.0 (compatible; MSIE 4.01; Windows 98)"
+NEW_HEADER = "Mozilla/5.0 (X11; Linux x86_64) AppleWebKit/537.36 (KHTML, like Gecko) Chrome/120.0 Safari/537.36"
+
+# Made-up requests: what each asks, then the expected decision, reopened thread, invitation and reserved agent.
+ROUTES = {
+    "old browser": (dict(user_agent=OLD_HEADER), ("old_browser", None, None, None)),
+    "live thread": (dict(thread_id=1), ("reopen", 1, None, None)),
+    "silent thread": (dict(thread_id=2), ("survey", None, None, None)),
+    "closed thread": (dict(thread_id=3), ("survey", None, None, None)),
+    "department away": (dict(group_id=2), ("leave_message", None, None, None)),
+    "department staffed": (dict(group_id=1), ("survey", None, None, None)),
+    "unknown department": (dict(group_id=99), ("survey", None, None, None)),
+    "busy address": (dict(agent_code="anna", remote_addr="10.0.0.9"), ("connection_limit", None, None, None)),
+    "invited": (dict(user_id="guest"), ("accept_invitation", None, 4, None)),
+    "agent online": (dict(agent_code="anna"), ("new_thread", None, None, 1)),
+    "agent away": (dict(agent_code="bert"), ("new_thread", None, None, None)),
+    "unknown agent": (dict(agent_code="ANNA"), ("survey", None, None, None)),
+    # Where several rules apply, the first one counts.
+    "old browser, live thread": (dict(user_agent=OLD_HEADER, thread_id=1), ("old_browser", None, None, None)),
+    "live thread, department away": (dict(thread_id=1, group_id=2), ("reopen", 1, None, None)),
+    "department away, invited": (dict(group_id=2, user_id="guest"), ("leave_message", None, None, None)),
+    "busy address, no code": (dict(remote_addr="10.0.0.9"), ("survey", None, None, None)),
+    "busy address, invited": (dict(user_id="guest", remote_addr="10.0.0.9"), ("connection_limit", None, None, None)),
+    "invited, agent online": (dict(user_id="guest", agent_code="anna"), ("accept_invitation", None, 4, None)),
+}
+
+
+@pytest.fixture(scope="module")
+def routing(spark):
+    now = 1777593600
+    named = dict(common_name="", local_description="", common_description="", weight=0)
+    busy = dict(address="10.0.0.9", user_ping_at=now - 5)
+    return dict(
+        threads=make(spark, "threads", [
+            dict(thread_id=1, state=2, user_ping_at=now - 20), dict(thread_id=2, state=2, user_ping_at=now - 9000),
+            dict(thread_id=3, state=3, user_ping_at=now - 20),
+            dict(thread_id=4, state=6, invitation_state=1, user_id="guest", created_at=now - 10, user_ping_at=now),
+            dict(thread_id=5, state=2, **busy), dict(thread_id=6, state=0, **busy)]),
+        agents=make(spark, "agents", [
+            dict(agent_id=1, login="a", local_name="Anna", common_name="", last_seen_at=now - 5, status=0, code="anna"),
+            dict(agent_id=2, login="b", local_name="Bert", common_name="", last_seen_at=now - 900, status=0, code="bert")]),
+        groups=make(spark, "agent_groups", [dict(group_id=1, parent_id=None, local_name="Sales", **named),
+                                            dict(group_id=2, parent_id=None, local_name="Repairs", **named)]),
+        memberships=spark.createDataFrame([(1, 1), (2, 2)], "group_id bigint, agent_id bigint"),
+        visitors=make(spark, "visitors", [dict(visitor_id=1, user_id="guest", first_seen_at=0, last_seen_at=now,
+                                               thread_id=4)]))
+
+
+def _routed(spark, routing, **options):
+    asked = [dict(request_id=i, **{"user_id": f"u{i}", "user_agent": NEW_HEADER, "remote_addr": "10.0.0.1", **asks})
+             for i, (asks, _) in enumerate(ROUTES.values())]
+    rows = rq.route_requests(_requests(spark, asked), **routing, **{"max_connections": 2, **options}).collect()
+    assert len(rows) == len(ROUTES)
+    got = {r.request_id: (r.decision, r.reopened_thread, r.invitation_thread, r.reserved_agent_id) for r in rows}
+    return {name: got[i] for i, name in enumerate(ROUTES)}
+
+
+def test_each_routing_rule(spark, routing):
+    got = _routed(spark, routing)
+    assert got == {name: expected for name, (_, expected) in ROUTES.items()}
+    assert {decision for decision, *_ in got.values()} == set(rq.DECISIONS)
+
+
+def test_routing_options(spark, routing):
+    got = _routed(spark, routing, survey=False, max_connections=0, tracking_enabled=False, groups_enabled=False)
+    assert got["silent thread"][0] == got["invited"][0] == got["busy address"][0] == "new_thread"
+    assert got["department away"][0] == "new_thread"  # departments are off, and somebody is there
+    away = {**routing, "agents": routing["agents"].filter("agent_id = 2")}
+    assert {_routed(spark, away, groups_enabled=on)["agent away"][0] for on in (True, False)} == {"leave_message"}
