@@ -20,6 +20,8 @@ BEST = 2000
 #: Shards to mine at least, and the words that one may hold in memory.
 SHARDS = 24
 SHARD_WORDS = 6_000_000
+#: Parts in which a shard's phrases of one length are sorted, so that little is in memory at once.
+PARTS = 8
 #: Tables of rows per language are joined in so many copies, so a hot language is spread.
 SALTS = 32
 
@@ -108,15 +110,23 @@ class Shard:
         """
         last = self.ids
         for length in range(2, longest + 1):
-            starts = np.flatnonzero((last[:-1] >= 0) & (last[1:] >= 0))
-            if not len(starts):
-                return
-            pairs = last[starts].astype(np.int64) * (int(last.max()) + 1) + last[starts + 1]
-            _, first, which, counts = np.unique(pairs, return_index=True, return_inverse=True, return_counts=True)
-            kept = keep(starts[first], counts, length)
-            yield length, starts[first][kept], counts[kept]
-            last = np.full(len(last), -1, np.int32)
-            last[starts] = np.where(kept, np.cumsum(kept) - 1, -1)[which]
+            starts = np.flatnonzero((last[:-1] >= 0) & (last[1:] >= 0)).astype(np.int32)
+            size, named = int(last.max()) + 1, 0
+            following = np.full(len(last), -1, np.int32)
+            for part in range(PARTS):
+                some = starts[last[starts] % PARTS == part]
+                if not len(some):
+                    continue
+                pairs = last[some].astype(np.int64) * size + last[some + 1]
+                order = np.argsort(pairs, kind="stable")
+                pairs = pairs[order]
+                first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+                counts, at = np.diff(first, append=len(pairs)), some[order[first]]
+                kept = keep(at, counts, length)
+                yield length, at[kept], counts[kept]
+                following[some[order]] = np.repeat(np.where(kept, named + np.cumsum(kept) - 1, -1), counts)
+                named += int(kept.sum())
+            last = following
 
 
 def frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int = LONGEST, shards: int = SHARDS,
