@@ -8,7 +8,7 @@ grouped query per measure.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from palaver.functions.columns import DAY, bucket, count_where, rounded_mean, sum_where, utc_date, zero
@@ -52,26 +52,46 @@ def _thread_bucket_sums(threads: DataFrame, messages: DataFrame | None, interval
     """Per creation bucket, the raw sums behind chat volume, misses, waiting and invitations."""
     cur = in_window(current_threads(threads).select("thread_id", "created_at", "started_at", "invitation_state"),
                     "created_at", window)
-    inv, started = F.col("invitation_state"), F.col("started_at")
-    aggs = [
-        count_where((started == 0) & (inv == 0)).alias("missed"),
-        count_where((started != 0) & (inv == 0)).alias("waiting"),
-        sum_where((started != 0) & (inv == 0), started - F.col("created_at")).alias("wait_sum"),
-        count_where(inv == 2).alias("accepted"),
-        count_where(inv == 3).alias("rejected"),
-        count_where(inv == 4).alias("ignored"),
-    ]
     if messages is not None:
         cur = cur.join(thread_message_summary(messages), "thread_id", "left")
+    return (cur.withColumn("bucket", bucket("created_at", interval))
+               .groupBy("bucket").agg(*thread_sums(messages is not None)))
+
+
+def _count(cond: Column, weight: str | None) -> Column:
+    return count_where(cond) if weight is None else zero(sum_where(cond, weight))
+
+
+def outcome_counts(weight: str | None = None) -> list[Column]:
+    """How many invitations were accepted, rejected and ignored."""
+    inv = F.col("invitation_state")
+    return [_count(inv == state, weight).alias(name)
+            for state, name in zip(OUTCOMES, ("accepted", "rejected", "ignored"))]
+
+
+def thread_sums(with_messages: bool = True, weight: str | None = None) -> list[Column]:
+    """Aggregates over threads joined with their message summary: the raw sums of the daily rollup.
+
+    With ``weight``, a column, each thread counts that many times; -1 takes back an earlier count.
+    """
+    inv, started = F.col("invitation_state"), F.col("started_at")
+    times = F.lit(1) if weight is None else F.col(weight)
+    sums = [
+        _count((started == 0) & (inv == 0), weight).alias("missed"),
+        _count((started != 0) & (inv == 0), weight).alias("waiting"),
+        sum_where((started != 0) & (inv == 0), times * (started - F.col("created_at"))).alias("wait_sum"),
+        *outcome_counts(weight),
+    ]
+    if with_messages:
         served = (started != 0) & inv.isin(*REAL) & F.col("last_message_at").isNotNull()
-        aggs += [
-            count_where(served).alias("threads"),
-            sum_where(served, "agent_messages").alias("agent_messages"),
-            sum_where(served, "visitor_messages").alias("visitor_messages"),
-            sum_where(served, F.greatest(F.col("last_message_at") - started, F.lit(0))).alias("chat_sum"),
+        chat = F.greatest(F.col("last_message_at") - started, F.lit(0))
+        sums += [
+            _count(served, weight).alias("threads"),
+            sum_where(served, times * F.col("agent_messages")).alias("agent_messages"),
+            sum_where(served, times * F.col("visitor_messages")).alias("visitor_messages"),
+            sum_where(served, times * chat).alias("chat_sum"),
         ]
-    return (cur.withColumn("bucket", bucket("created_at", interval))
-               .groupBy("bucket").agg(*aggs))
+    return sums
 
 
 def chat_volume(threads: DataFrame, messages: DataFrame, interval: int = DAY) -> DataFrame:
@@ -119,7 +139,12 @@ def thread_rollup(threads: DataFrame, messages: DataFrame, interval: int = DAY,
     Computed as one conditional aggregation; a bucket is kept when any of the four
     measures has a row for it.
     """
-    s = _with_sent(_thread_bucket_sums(threads, messages, interval, window))
+    return thread_rollup_of(_thread_bucket_sums(threads, messages, interval, window))
+
+
+def thread_rollup_of(sums: DataFrame) -> DataFrame:
+    """The daily rollup from the raw sums of each bucket (:func:`thread_sums`)."""
+    s = _with_sent(sums)
     s = s.filter((F.col("threads") > 0) | (F.col("missed") > 0) | (F.col("waiting") > 0)
                  | (F.col("sent") > 0))
     return s.select(
@@ -170,10 +195,7 @@ def agent_invitations(threads: DataFrame, interval: int = DAY, window: tuple | N
     inv = F.col("invitation_state")
     s = (cur.filter((F.col("agent_id") != 0) & inv.isin(*OUTCOMES))
             .withColumn("bucket", bucket("created_at", interval))
-            .groupBy("bucket", "agent_id")
-            .agg(count_where(inv == 2).alias("accepted"),
-                 count_where(inv == 3).alias("rejected"),
-                 count_where(inv == 4).alias("ignored")))
+            .groupBy("bucket", "agent_id").agg(*outcome_counts()))
     return _with_sent(s).select("bucket", "agent_id", "sent", "accepted", "rejected", "ignored")
 
 
@@ -186,8 +208,12 @@ def agent_rollup(messages: DataFrame, threads: DataFrame, interval: int = DAY,
     """Full outer merge of agent activity and agent invitations on (bucket, agent),
     zero-filled; the mean length is rounded to one decimal."""
     act = _agent_activity_sums(messages, threads, interval, window)
-    inv = agent_invitations(threads, interval, window)
-    m = act.join(inv, ["bucket", "agent_id"], "full")
+    return agent_rollup_of(act, agent_invitations(threads, interval, window))
+
+
+def agent_rollup_of(activity: DataFrame, invitations: DataFrame) -> DataFrame:
+    """The agent rollup from each agent's message sums and invitation outcomes."""
+    m = activity.join(invitations, ["bucket", "agent_id"], "full")
     return m.select(
         "bucket", "agent_id", zero("threads").alias("threads"), zero("messages").alias("messages"),
         F.coalesce(rounded_mean("length_sum", "messages"), F.lit(0.0)).alias("avg_length"),
@@ -221,13 +247,19 @@ def page_attribution(page_views: DataFrame, threads: DataFrame, messages: DataFr
            .select("thread_id", "referrer", "created_at", "started_at", "invitation_state"))
     with_human = thread_message_summary(messages).select("thread_id", F.lit(True).alias("has_human"))
     cur = cur.join(with_human, "thread_id", "left")
-    inv = F.col("invitation_state")
-    chat = inv.isin(*REAL) & (F.col("started_at") != 0) & F.col("has_human").isNotNull()
     per_day = (cur.groupBy(F.col("referrer").alias("url"), utc_date("created_at").alias("day"))
-                  .agg(count_where(chat).alias("chats"),
-                       count_where(inv == 2).alias("accepted"),
-                       count_where(inv == 3).alias("rejected"),
-                       count_where(inv == 4).alias("ignored")))
+                  .agg(*referrer_counts(F.col("has_human").isNotNull())))
+    return attribute_pages(view_keys, per_day)
+
+
+def referrer_counts(has_human: Column, weight: str | None = None) -> list[Column]:
+    """Chats and invitation outcomes of the threads that started from a page."""
+    chat = F.col("invitation_state").isin(*REAL) & (F.col("started_at") != 0) & has_human
+    return [_count(chat, weight).alias("chats"), *outcome_counts(weight)]
+
+
+def attribute_pages(view_keys: DataFrame, per_day: DataFrame) -> DataFrame:
+    """Counts per (url, day) summed up for each (bucket, url) that was viewed on that day."""
     joined = view_keys.join(per_day, ["url", "day"])
     out = joined.groupBy("bucket", "url").agg(
         *[F.sum(c).alias(c) for c in ("chats", "accepted", "rejected", "ignored")])
@@ -242,8 +274,12 @@ def page_rollup(page_views: DataFrame, threads: DataFrame, messages: DataFrame,
     """Page visits with the chats and invitation outcomes attributed to the page,
     zero-filled; sent = accepted + rejected + ignored."""
     visits = page_visits(page_views, interval, window)
-    attr = page_attribution(page_views, threads, messages, interval, window)
-    m = visits.join(attr, ["bucket", "url"], "left")
+    return page_rollup_of(visits, page_attribution(page_views, threads, messages, interval, window))
+
+
+def page_rollup_of(visits: DataFrame, attributed: DataFrame) -> DataFrame:
+    """The page rollup from page visits and what is attributed to each page."""
+    m = visits.join(attributed, ["bucket", "url"], "left")
     m = m.select("bucket", "url", "visits", *[zero(c).alias(c) for c in
                                               ("chats", "accepted", "rejected", "ignored")])
     return _with_sent(m).select(*PAGE_ROLLUP_COLUMNS)

@@ -107,8 +107,4 @@ def stream_rollups(spark: SparkSession, root: str, store: str | None = None, int
     store = store or refresh.new_store(spark, "streamed-rollups")
     sources = {t: table_glob(root, t) for t in ("threads", "messages", "page_views")}
     streamed.stream_rollups(spark, sources, store, f"{store}/_checkpoints", interval)
-    daily = refresh.read_rollup(spark, store, "thread_stats")
-    if daily is None:
-        return spark.createDataFrame([], rollups.thread_rollup(Tables(spark, root).threads,
-                                                               Tables(spark, root).messages).schema)
-    return daily.select(*rollups.THREAD_ROLLUP_COLUMNS)
+    return streamed.streamed_rollup(spark, store, "threads", interval)

@@ -187,6 +187,65 @@ def test_lookup(spark, root):
     assert got <= {1, 2} and lookup(threads, keys, "thread_id").count() == threads.filter("thread_id IN (1, 2)").count()
 
 
+def _rollups_equal(spark, store, threads, messages, views):
+    from palaver.operators import rollups
+    from palaver.streaming import rollups as streamed
+    for name, expect in (("threads", rollups.thread_rollup(threads, messages)),
+                         ("agents", rollups.agent_rollup(messages, threads)),
+                         ("pages", rollups.page_rollup(views, threads, messages))):
+        got = streamed.streamed_rollup(spark, store, name, final=False)
+        assert got.columns == expect.columns
+        _same(got, expect)
+
+
+def test_streamed_rollups_equal_batch_in_any_order(spark, root, monkeypatch):
+    from palaver.streaming import rollups as streamed
+    monkeypatch.setattr(streamed, "TOTAL_EVERY", 2)  # totals are written after the second batch
+    base = tempfile.mkdtemp(prefix="palaver-stream-")
+    sources = {}
+    for table, order in (("threads", "revision"), ("messages", "created_at"), ("page_views", "visited_at")):
+        sources[table] = os.path.join(base, table)
+        os.makedirs(sources[table])
+        _split(root, table, 3, sources[table], order=[(order, "descending")])  # newest first, some twice
+    store = os.path.join(base, "store")
+    streamed.stream_rollups(spark, sources, store, os.path.join(base, "ck"), files_per_trigger=1)
+    assert len(streamed._numbers(spark, f"{store}/days", "batch")) == 3
+    assert streamed._numbers(spark, f"{store}/days", "total") == [1]
+    _rollups_equal(spark, store, *(spark.read.parquet(f"{root}/{t}.parquet") for t in sources))
+
+
+def test_new_version_takes_back_what_the_old_one_added(spark):
+    from functools import reduce
+
+    from palaver.streaming import rollups as streamed
+    base = tempfile.mkdtemp(prefix="palaver-stream-")
+    store, seen = os.path.join(base, "store"), {}
+    views = [dict(view_id=i, visitor_id=1, url="/a", visited_at=50, calculated=i == 3) for i in (1, 2, 3)]
+
+    def arrive(number, **tables):  # made-up chats; earlier files are out of reach by then
+        sources = {}
+        for table in ("threads", "messages", "page_views"):
+            sources[table] = os.path.join(base, table)
+            if os.path.exists(sources[table]):
+                os.rename(sources[table], f"{sources[table]}-{number}")
+            rows = make(spark, table, tables.get(table, [])).coalesce(1)
+            rows.write.parquet(sources[table])
+            seen.setdefault(table, []).append(rows)
+        streamed.stream_rollups(spark, sources, store, os.path.join(base, "ck"))
+        _rollups_equal(spark, store, *(reduce(lambda a, b: a.unionByName(b), seen[t]).distinct() for t in sources))
+
+    chat = dict(thread_id=1, agent_id=7, created_at=10, referrer="/a")
+    arrive(1, threads=[dict(chat, revision=1)], page_views=views,
+           messages=[dict(message_id=1, thread_id=2, kind=2, agent_id=8, text="early", created_at=90_000)])
+    arrive(2, threads=[dict(chat, revision=5, started_at=20, invitation_state=2)],
+           messages=[dict(message_id=2, thread_id=1, kind=2, agent_id=7, text="hello", created_at=30)])
+    arrive(3, threads=[dict(chat, revision=3, invitation_state=4), dict(thread_id=2, created_at=5, started_at=6)],
+           messages=[dict(message_id=2, thread_id=1, kind=2, agent_id=7, text="hello", created_at=30)])
+    arrive(4, threads=[dict(chat, revision=9, started_at=20, invitation_state=3)], page_views=views[:1])
+    days = {r.bucket: r for r in streamed.streamed_rollup(spark, store, "threads", final=False).collect()}
+    assert (days[0].threads, days[0].accepted, days[0].rejected) == (1, 0, 1)
+
+
 def test_windowed_page_visits(spark, root):
     import pyarrow as pa
 
