@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from palaver.functions.columns import DAY, non_empty
@@ -15,27 +15,73 @@ from palaver.sources.tables import current_threads, distinct_by, distinct_messag
 HOUR = 3600
 
 
-def reply_times(messages: DataFrame, threads: DataFrame, interval: int = DAY) -> DataFrame:
-    """Per bucket and agent: replies to visitors and their mean, median and 90th percentile delay.
-
-    A reply is an agent message right after a visitor's; its delay runs from the first of
-    the visitor's unanswered messages. Invitations that weren't accepted are left out.
-    """
+def _chat_lines(messages: DataFrame, threads: DataFrame) -> DataFrame:
+    """What visitors and agents wrote, each message once; invitations that weren't accepted are left out."""
     chats = current_threads(threads).filter(F.col("invitation_state").isin(0, 2)).select("thread_id")
     lines = distinct_messages(messages.filter(F.col("kind").isin(1, 2))
                               .select("thread_id", "message_id", "kind", "agent_id", "created_at"))
+    return lines.join(chats, "thread_id", "left_semi")
+
+
+def _replies(lines: DataFrame) -> DataFrame:
+    """Agent messages right after a visitor's, with ``delay``: the seconds since the first of the
+    visitor's unanswered messages."""
     w = Window.partitionBy("thread_id").orderBy("message_id")
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
     asked = F.when((F.col("kind") == 1) & F.coalesce(F.col("_before") == 2, F.lit(True)), F.col("created_at"))
-    replies = (lines.join(chats, "thread_id", "left_semi")
-               .withColumn("_before", F.lag("kind").over(w)).withColumn("_asked", asked)
-               .withColumn("_since", F.last("_asked", ignorenulls=True).over(earlier))
-               .filter((F.col("kind") == 2) & (F.col("_before") == 1))
-               .withColumn("delay", F.greatest(F.col("created_at") - F.col("_since"), F.lit(0))))
-    share = lambda p: F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY delay)").cast("long")
-    return (replies.groupBy((F.col("created_at") - F.col("created_at") % interval).alias("bucket"), "agent_id")
-            .agg(F.count("*").alias("replies"), F.avg("delay").alias("avg_delay"), share(0.5).alias("median_delay"),
-                 share(0.9).alias("p90_delay")))
+    return (lines.withColumn("_before", F.lag("kind").over(w)).withColumn("_asked", asked)
+            .withColumn("_since", F.last("_asked", ignorenulls=True).over(earlier))
+            .filter((F.col("kind") == 2) & (F.col("_before") == 1))
+            .withColumn("delay", F.greatest(F.col("created_at") - F.col("_since"), F.lit(0))))
+
+
+def _delay_share(share: float) -> Column:
+    """The smallest occurring delay that at least this share of the delays doesn't exceed."""
+    return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY delay)").cast("long")
+
+
+def reply_times(messages: DataFrame, threads: DataFrame, interval: int = DAY) -> DataFrame:
+    """Per bucket and agent: replies to visitors and their mean, median and 90th percentile delay.
+
+    A reply is an agent message right after a visitor's; its delay runs from the first of
+    the visitor's unanswered messages. Invitations that weren't accepted are left out.
+    """
+    return (_replies(_chat_lines(messages, threads))
+            .groupBy((F.col("created_at") - F.col("created_at") % interval).alias("bucket"), "agent_id")
+            .agg(F.count("*").alias("replies"), F.avg("delay").alias("avg_delay"),
+                 _delay_share(0.5).alias("median_delay"), _delay_share(0.9).alias("p90_delay")))
+
+
+def chats_at_once(messages: DataFrame, threads: DataFrame, span: int = 600) -> DataFrame:
+    """Reply delays by the number of chats the agent is busy with, to see how many one can handle.
+
+    An agent is busy with a chat for ``span`` seconds from each message written in it. These
+    times are joined up per chat, cut at full hours and then only counted, so no two messages
+    are ever paired, and a busy agent's work is spread over the hours.
+    """
+    lines = _chat_lines(messages, threads)
+    written = Window.partitionBy("thread_id", "agent_id").orderBy("created_at")
+    idle = F.col("created_at") - F.lag("created_at").over(written) >= span
+    busy = (lines.filter((F.col("kind") == 2) & (F.col("agent_id") != 0))
+            .withColumn("_new", F.coalesce(idle, F.lit(True)).cast("int"))
+            .withColumn("_run", F.sum("_new").over(written))
+            .groupBy("thread_id", "agent_id", "_run")
+            .agg(F.min("created_at").alias("since"), (F.max("created_at") + span).alias("until")))
+    hours = F.sequence(F.floor(F.col("since") / HOUR), F.floor((F.col("until") - 1) / HOUR))
+    parts = busy.withColumn("hour", F.explode(hours))
+    changes = (parts.select("agent_id", "hour", F.explode(F.array(
+        F.struct(F.greatest("since", F.col("hour") * HOUR).alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("until").alias("at"), F.lit(-1).alias("change")))).alias("c"))
+        .groupBy("agent_id", "hour", "c.at").agg(F.sum("c.change").alias("change")))
+    replies = (_replies(lines).filter(F.col("agent_id") != 0)
+               .select("agent_id", F.floor(F.col("created_at") / HOUR).alias("hour"), F.col("created_at").alias("at"),
+                       F.lit(0).cast("long").alias("change"), "delay"))
+    so_far = (Window.partitionBy("agent_id", "hour").orderBy("at")
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return (replies.unionByName(changes, allowMissingColumns=True)
+            .withColumn("chats", F.sum("change").over(so_far)).filter(F.col("delay").isNotNull())
+            .groupBy("chats").agg(F.count("*").alias("replies"), F.count_distinct("agent_id").alias("agents"),
+                                  F.avg("delay").alias("avg_delay"), _delay_share(0.5).alias("median_delay")))
 
 
 def staffing_coverage(threads: DataFrame, heartbeats: DataFrame, timeout: int = 30) -> DataFrame:
@@ -159,19 +205,31 @@ def offline_mails(threads: DataFrame, messages: DataFrame, groups: DataFrame, lo
 
 # Reference SQL (DuckDB), default parameters.
 
-REPLY_TIMES_SQL = f"""
-WITH {CURRENT}, {MSG},
+_REPLIES = f"""{CURRENT}, {MSG},
 m AS (SELECT *, lag(kind) OVER w AS before, count(*) FILTER (WHERE kind = 2) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS run
       FROM msg WHERE kind IN (1, 2) AND thread_id IN (SELECT thread_id FROM cur WHERE invitation_state IN (0, 2))
       WINDOW w AS (PARTITION BY thread_id ORDER BY message_id)),
 asked AS (SELECT thread_id, run, arg_min(created_at, message_id) AS since FROM m WHERE kind = 1 GROUP BY ALL),
-r AS (SELECT m.created_at - m.created_at % 86400 AS bucket, agent_id, greatest(m.created_at - since, 0) AS delay
-      FROM m JOIN asked USING (thread_id, run) WHERE kind = 2 AND before = 1)
-SELECT bucket, agent_id, count(*) AS replies, avg(delay) AS avg_delay,
+r AS (SELECT agent_id, m.created_at AS said_at, greatest(m.created_at - since, 0) AS delay, message_id
+      FROM m JOIN asked USING (thread_id, run) WHERE kind = 2 AND before = 1)"""
+
+REPLY_TIMES_SQL = f"""
+WITH {_REPLIES}
+SELECT said_at - said_at % 86400 AS bucket, agent_id, count(*) AS replies, avg(delay) AS avg_delay,
        CAST(quantile_disc(delay, 0.5) AS BIGINT) AS median_delay, CAST(quantile_disc(delay, 0.9) AS BIGINT) AS p90_delay
 FROM r GROUP BY bucket, agent_id
 """
 
+CHATS_AT_ONCE_SQL = f"""
+WITH {_REPLIES},
+c AS (SELECT r.message_id, r.agent_id, any_value(delay) AS delay, count(DISTINCT thread_id) AS chats
+      FROM r JOIN m ON m.agent_id = r.agent_id AND m.kind = 2 AND m.created_at > said_at - 600 AND m.created_at <= said_at
+      WHERE r.agent_id <> 0 GROUP BY r.message_id, r.agent_id)
+SELECT chats, count(*) AS replies, count(DISTINCT agent_id) AS agents, avg(delay) AS avg_delay,
+       CAST(quantile_disc(delay, 0.5) AS BIGINT) AS median_delay
+FROM c GROUP BY chats
+"""
+
 THREAD_VISITS_SQL = f"""
 WITH {CURRENT},
 c AS (SELECT c.thread_id, v.*, CASE WHEN v.thread_id = c.thread_id THEN 'thread' ELSE 'user' END AS matched_by,

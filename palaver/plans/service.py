@@ -14,6 +14,11 @@ def reply_times(spark: SparkSession, root: str, interval: int = 86400) -> DataFr
     return service.reply_times(t.messages, t.threads, interval)
 
 
+def chats_at_once(spark: SparkSession, root: str, span: int = 600) -> DataFrame:
+    t = Tables(spark, root)
+    return service.chats_at_once(t.messages, t.threads, span)
+
+
 def staffing_coverage(spark: SparkSession, root: str, timeout: int = 30) -> DataFrame:
     t = Tables(spark, root)
     return service.staffing_coverage(t.threads, t.heartbeats, timeout)

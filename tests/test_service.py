@@ -10,9 +10,10 @@ from palaver.operators import i18n, service as sql
 from palaver.operators.lifecycle import presence_intervals
 from palaver.plans import languages, service
 from palaver.sources.tables import SCHEMAS, Tables, current_threads
-from tests.conftest import ODD, assert_same, duck
+from tests.conftest import ODD, assert_same, duck, make
 
 CASES = {"reply_times": (service.reply_times, sql.REPLY_TIMES_SQL), "thread_visits": (service.thread_visits, sql.THREAD_VISITS_SQL),
+         "chats_at_once": (service.chats_at_once, sql.CHATS_AT_ONCE_SQL),
          "requested_agents": (service.requested_agents, sql.REQUESTED_AGENTS_SQL),
          "canned_menus": (languages.canned_menus, i18n.CANNED_MENUS_SQL)}
 
@@ -24,6 +25,16 @@ def test_matches_reference_sql(spark, root, con, name):
     assert_same(job(spark, ODD), duck(ODD), text)
 
 
+def test_chats_at_once_by_hand(spark):
+    lines = [(1, 1, 0), (1, 2, 0), (2, 1, 500), (2, 2, 599), (1, 1, 599), (1, 2, 600)]  # made-up chats: thread, kind, time
+    messages = make(spark, "messages", [dict(message_id=i, thread_id=t, kind=k, agent_id=7 * (k == 2), created_at=at)
+                                        for i, (t, k, at) in enumerate(lines)])
+    threads = make(spark, "threads", [dict(thread_id=1), dict(thread_id=2)])
+    rows = sql.chats_at_once(messages, threads).collect()
+    assert {r.chats: (r.replies, r.agents, r.avg_delay, r.median_delay) for r in rows} == {
+        1: (1, 1, 0.0, 0), 2: (2, 1, 50.0, 1)}
+
+
 def test_staffing_by_the_second(spark, root):
     t = Tables(spark, root)
     free, expect = Counter(), defaultdict(Counter)
