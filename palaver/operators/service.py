@@ -84,6 +84,36 @@ def chats_at_once(messages: DataFrame, threads: DataFrame, span: int = 600) -> D
                                   F.avg("delay").alias("avg_delay"), _delay_share(0.5).alias("median_delay")))
 
 
+def forecast_requests(requests: DataFrame, now: int, hours: int = 168, half_life: int = 28) -> DataFrame:
+    """Chat requests to expect in each hour from ``now`` on, learned from those before.
+
+    The expected number is the hour of day's mean times the weekday's mean, divided by the
+    overall mean. Hours without requests count as zero, and an hour weighs half as much for every
+    ``half_life`` days it is older. Without any earlier request, zero is expected.
+    """
+    start = now // HOUR
+    counts = (requests.withColumn("hour", F.floor(F.col("requested_at") / HOUR)).filter(F.col("hour") < start)
+              .groupBy("hour").agg(F.count("*").alias("requests")))
+    past = counts.agg(F.min("hour").alias("first")).select(
+        F.explode(F.sequence("first", F.lit(start - 1).cast("long"))).alias("hour"))
+    weight = F.pow(F.lit(0.5), (F.lit(start) - F.col("hour")) / (24.0 * half_life))
+    past = (past.join(counts, "hour", "left").withColumn("_weight", weight)
+            .withColumn("_requests", F.col("_weight") * F.coalesce("requests", F.lit(0))))
+    hour_of_day, weekday = F.col("hour") % 24, F.floor(F.col("hour") / 24) % 7
+    totals = [F.sum("_requests").alias("_requests"), F.sum("_weight").alias("_weight")]
+    everything = Window.partitionBy(F.lit(0))  # 24 rows
+    overall = F.sum("_requests").over(everything) / F.sum("_weight").over(everything)
+    by_hour = past.groupBy(hour_of_day.alias("_of_day")).agg(*totals).select(
+        "_of_day", (F.col("_requests") / F.col("_weight") / overall).alias("_share"))
+    by_weekday = past.groupBy(weekday.alias("_weekday")).agg(*totals).select(
+        "_weekday", (F.col("_requests") / F.col("_weight")).alias("_mean"))
+    ahead = requests.sparkSession.range(start, start + hours).withColumnRenamed("id", "hour")
+    return (ahead.withColumns({"_of_day": hour_of_day, "_weekday": weekday})
+            .join(by_hour, "_of_day", "left").join(by_weekday, "_weekday", "left")
+            .select((F.col("hour") * HOUR).alias("hour"),
+                    F.coalesce(F.col("_share") * F.col("_mean"), F.lit(0.0)).alias("expected")))
+
+
 def staffing_coverage(threads: DataFrame, heartbeats: DataFrame, timeout: int = 30) -> DataFrame:
     """Per hour: chat requests, missed ones, those made while nobody was available, and agents on duty.
 

@@ -19,6 +19,10 @@ def chats_at_once(spark: SparkSession, root: str, span: int = 600) -> DataFrame:
     return service.chats_at_once(t.messages, t.threads, span)
 
 
+def forecast_requests(spark: SparkSession, root: str, now: int = 1776988800, hours: int = 168) -> DataFrame:
+    return service.forecast_requests(Tables(spark, root).chat_requests, now, hours)
+
+
 def staffing_coverage(spark: SparkSession, root: str, timeout: int = 30) -> DataFrame:
     t = Tables(spark, root)
     return service.staffing_coverage(t.threads, t.heartbeats, timeout)

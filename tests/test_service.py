@@ -35,6 +35,29 @@ def test_chats_at_once_by_hand(spark):
         1: (1, 1, 0.0, 0), 2: (2, 1, 50.0, 1)}
 
 
+def test_forecast_beats_last_week(spark, root):
+    now, week = 1776988800, 168 * 3600
+    log = Tables(spark, root.replace("sf0.01", "sf0.1")).chat_requests
+    rows = sql.forecast_requests(log, now).collect()
+    expected = {r.hour: r.expected for r in rows}
+    assert len(rows) == 168 and sorted(expected) == list(range(now, now + week, 3600))
+    came = Counter(r.requested_at // 3600 * 3600 for r in log.select("requested_at").collect())
+    missed = sum((came[h] - e) ** 2 for h, e in expected.items())
+    assert missed <= 0.7 * sum((came[h] - came[h - week]) ** 2 for h in expected)
+    past = log.filter(f"requested_at < {now}")
+    again = {r.hour: r.expected for r in sql.forecast_requests(past.repartition(3), now).collect()}
+    assert again == pytest.approx(expected)
+
+
+def test_forecast_of_short_logs(spark):
+    def at(*times):  # made-up requests
+        return spark.createDataFrame([(t,) for t in times], "requested_at bigint")
+    assert [tuple(r) for r in sql.forecast_requests(at(), 7200, 2).collect()] == [(7200, 0.0), (10800, 0.0)]
+    assert {r.expected for r in sql.forecast_requests(at(7200), 7200, 30).collect()} == {0.0}
+    day = {r.hour // 3600: r.expected for r in sql.forecast_requests(at(0, 1), 86400, 168).collect()}
+    assert day[24 * 7] == pytest.approx(2) and sum(day.values()) == pytest.approx(2)
+
+
 def test_staffing_by_the_second(spark, root):
     t = Tables(spark, root)
     free, expect = Counter(), defaultdict(Counter)
