@@ -7,6 +7,8 @@ which orders rows per (token, time chunk) rather than per token.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,17 +19,22 @@ from palaver.operators.windows import (HOUR, asof_backward, chunk_of, local_sess
 from palaver.sources.tables import current_threads
 
 LIFETIME = 600
+#: Hits that one task should order: it sorts them up to three times, with their URLs and browser headers.
+HITS_PER_TASK = 100_000
 
 
 def unique_hits(hits: DataFrame, chunk: int = HOUR) -> DataFrame:
     """Hits with redeliveries collapsed. Copies share token and time, so the rows are
     hashed on (token, time chunk) once; the de-duplication and the per-chunk ordering of
-    sessionizing both reuse that partitioning. Adds the ``_chunk`` column."""
+    sessionizing both reuse that partitioning. It gets more parts as the hits grow, so a
+    task's memory doesn't. Adds the ``_chunk`` column."""
+    parts = math.ceil(hits.count() / HITS_PER_TASK)
+    number = [parts] if parts > hits.sparkSession.sparkContext.defaultParallelism else []
     # Both keys are non-null by promise; stating it keeps every later branch over these rows
     # identical, so the planner can share their shuffle.
     return (hits.withColumn("_chunk", chunk_of("hit_at", chunk))
                 .filter(F.col("user_id").isNotNull() & F.col("_chunk").isNotNull())
-                .repartition("user_id", "_chunk")
+                .repartition(*number, "user_id", "_chunk")
                 .dropDuplicates(["user_id", "_chunk", "hit_id"]))
 
 

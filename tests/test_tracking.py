@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from palaver.operators import tracking as tr
 from palaver.operators.windows import asof_backward, global_rank, sessionize
@@ -112,3 +113,12 @@ def test_visit_counters_across_chunks(spark, chunk):
         extra = 1 if u == "v" and a <= 3 <= b else 0
         expect[i] = (len(inside) + extra, sum(1 for n, _ in inside if n % 2) + extra)
     assert got == expect
+
+
+@pytest.mark.parametrize("count", [1500, 6000])
+def test_a_task_orders_no_more_hits_as_they_grow(spark, monkeypatch, count):
+    monkeypatch.setattr(tr, "HITS_PER_TASK", 100, raising=False)
+    hits = make(spark, "hits", [dict(hit_id=i, user_id=f"v{i % 50}", hit_at=i * 600) for i in range(count)])
+    parts = tr.unique_hits(hits).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(p["count"] for p in parts) == count
+    assert max(p["count"] for p in parts) < 200
