@@ -122,3 +122,9 @@ def test_a_task_orders_no_more_hits_as_they_grow(spark, monkeypatch, count):
     parts = tr.unique_hits(hits).groupBy(F.spark_partition_id()).count().collect()
     assert sum(p["count"] for p in parts) == count
     assert max(p["count"] for p in parts) < 200
+
+
+def test_many_parts_give_the_same_visits_and_views(spark, root, con, monkeypatch):
+    monkeypatch.setattr(tr, "HITS_PER_TASK", 500, raising=False)
+    assert_same(tracking.visitor_sessions(spark, root), con, tr.VISITOR_SESSIONS_SQL)
+    assert_same(tracking.collapse_hits(spark, root), con, tr.COLLAPSE_HITS_SQL)
