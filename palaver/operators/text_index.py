@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,10 @@ from palaver.functions.columns import utc_date
 from palaver.operators import history
 
 PIECE = 3
+#: Messages whose pieces one task should hold.
+MESSAGES_PER_TASK = 50_000
+#: Parts that a day's index rows are written in, at most.
+BUCKETS = 8
 
 
 def pieces(text: Column) -> Column:
@@ -21,20 +26,29 @@ def pieces(text: Column) -> Column:
     return F.array_distinct(F.array_compact(runs))
 
 
-def _gathered(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("day", "piece").agg(F.array_sort(F.collect_set("thread_id")).alias("threads"))
-
-
 def index_texts(messages: DataFrame, held: DataFrame | None = None) -> DataFrame:
     """The index rows of some messages: day, piece, threads (ascending, each once).
 
     ``held`` are index rows of earlier runs, which the new ones are merged into. Sets are
     merged, so repeated and late messages, in any split and order, lead to the same index.
+
+    Conversations of a day are brought together, in slices of bounded size, before their texts
+    are cut: texts are much smaller than their pieces. Each slice sends one set per piece. The
+    rows come dealt by day and a hash of the piece (BUCKETS for each day), ready to be written.
     """
-    entries = messages.select(utc_date("created_at").alias("day"), "thread_id", F.explode(pieces(F.col("text"))).alias("piece")).distinct()
+    day = utc_date("created_at").alias("day")
+    total, most = messages.groupBy(day).count().agg(F.sum("count"), F.max("count")).first()
+    parts = max(math.ceil((total or 0) / MESSAGES_PER_TASK), messages.sparkSession.sparkContext.defaultParallelism)
+    part = F.pmod(F.hash("thread_id"), F.lit(math.ceil((most or 1) / MESSAGES_PER_TASK))).alias("slice")
+    texts = messages.select(day, part, "thread_id", "text").repartition(parts, "day", "slice")
+    sets = (texts.select("day", "slice", "thread_id", F.explode(pieces(F.col("text"))).alias("piece"))
+            .groupBy("day", "slice", "piece").agg(F.collect_set("thread_id").alias("threads")).select("day", "piece", "threads"))
     if held is not None:
-        entries = entries.unionByName(held.select("day", "piece", F.explode("threads").alias("thread_id")))
-    return _gathered(entries)
+        sets = sets.unionByName(held.select("day", "piece", "threads"))
+    bucket = F.pmod(F.hash("piece"), F.lit(BUCKETS))
+    return (sets.withColumn("bucket", bucket).repartition(parts, "day", "bucket").groupBy("day", "bucket", "piece")
+            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("threads")))).alias("threads"))
+            .select("day", "piece", "threads"))
 
 
 def search_with_index(threads: DataFrame, messages: DataFrame, index: DataFrame, q: str, scope: str = "all",

@@ -27,8 +27,11 @@ def update_index(messages: DataFrame, target: str) -> None:
     if path_exists(spark, target):
         days = messages.select(utc_date("created_at").alias("day")).distinct()
         held = read_index(spark, target).join(days, "day", "left_semi")
-    rows = materialized(text_index.index_texts(messages, held), "text-index")  # read before its days are replaced
-    (rows.repartition("day", F.pmod(F.hash("piece"), F.lit(8))).write.mode("overwrite")
+    rows = text_index.index_texts(messages, held)
+    if held is not None:
+        rows = materialized(rows, "text-index")  # read before its days are replaced
+        rows = rows.repartition("day", F.pmod(F.hash("piece"), F.lit(text_index.BUCKETS)))
+    (rows.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(target))
 
 

@@ -51,3 +51,14 @@ def test_search_finds_the_same(spark, root, index, q, scope, system):
     ids = lambda df: [r.thread_id for r in df.select("thread_id").collect()]
     assert ids(text_index.search_with_index(t.threads, t.messages, index, q, scope, system)) == ids(
         history.search_history(t.threads, t.messages, q, scope, system))
+
+
+def test_a_new_index_is_written_once_from_slices_of_days(spark, tmp_path, monkeypatch):
+    def stored_twice(*_):
+        raise AssertionError("a new index needs no intermediate copy")
+    monkeypatch.setattr(job, "materialized", stored_twice)
+    monkeypatch.setattr(text_index, "MESSAGES_PER_TASK", 5, raising=False)
+    rows = [dict(message_id=i, thread_id=i % 20, text="abc", created_at=i % 2 * 86400) for i in range(60)]
+    job.update_index(make(spark, "messages", rows), str(tmp_path / "index"))
+    found = {(r.day.day, r.piece): r.threads for r in job.read_index(spark, str(tmp_path / "index")).collect()}
+    assert found == {(1, "abc"): list(range(0, 20, 2)), (2, "abc"): list(range(1, 20, 2))}
