@@ -128,3 +128,8 @@ def test_many_parts_give_the_same_visits_and_views(spark, root, con, monkeypatch
     monkeypatch.setattr(tr, "HITS_PER_TASK", 500, raising=False)
     assert_same(tracking.visitor_sessions(spark, root), con, tr.VISITOR_SESSIONS_SQL)
     assert_same(tracking.collapse_hits(spark, root), con, tr.COLLAPSE_HITS_SQL)
+
+
+def test_many_parts_give_the_same_conversion(spark, root, con, monkeypatch):
+    monkeypatch.setattr(tr, "HITS_PER_TASK", 2000, raising=False)
+    assert_same(tracking.visit_conversion(spark, root), con, tr.VISIT_CONVERSION_SQL)
