@@ -17,7 +17,7 @@ from palaver.llm.common import key_bits, may_hold, read_documents, stored, table
 SUPPORT = 100
 LONGEST = 5
 BEST = 2000
-#: Shards to mine at least, and the words that one may hold in memory.
+#: Partitions to mine at most while the corpus is small, and the words that a shard may hold in memory.
 SHARDS = 24
 SHARD_WORDS = 6_000_000
 #: Parts in which a shard's phrases of one length are sorted, so that little is in memory at once.
@@ -60,10 +60,14 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 class Shard:
-    """A partition's texts as one array of word numbers; -1 where no phrase goes on."""
+    """Texts of up to ``most`` words as one array of word numbers; -1 where no phrase goes on.
 
-    def __init__(self, batches: Iterator[pd.DataFrame], frequent: np.ndarray) -> None:
+    The text that reaches ``most`` is the last one taken from ``rows`` (lang, text).
+    """
+
+    def __init__(self, rows: Iterator[tuple[str, bytes]], frequent: np.ndarray, most: int) -> None:
         self.words: list[tuple[str, bytes]] = []
+        self.size = 0
         keys: list[int] = []
         shard, table, shift = self, memoryview(frequent), table_shift(frequent)
 
@@ -85,12 +89,14 @@ class Shard:
                 return -1
 
         numbers, parts = {}, [np.full(1, -1, np.int32)]
-        for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                found = tokens(text) + [b"."]
-                if lang not in numbers:
-                    numbers[lang] = Numbers(lang)
-                parts.append(np.fromiter(map(numbers[lang].__getitem__, found), np.int32, len(found)))
+        for lang, text in rows:
+            found = tokens(text) + [b"."]
+            if lang not in numbers:
+                numbers[lang] = Numbers(lang)
+            parts.append(np.fromiter(map(numbers[lang].__getitem__, found), np.int32, len(found)))
+            self.size += len(found) - found.count(b".")
+            if self.size >= most:
+                break
         self.ids = np.concatenate(parts)
         self.keys = np.array(keys, np.uint64)
 
@@ -129,39 +135,52 @@ class Shard:
             last = following
 
 
+def each_shard(batches: Iterator[pd.DataFrame], frequent: np.ndarray, most: int,
+               work: Callable[[Shard], Iterator[pd.DataFrame]]) -> Iterator[pd.DataFrame]:
+    """Work on a partition's texts shard by shard, so that memory doesn't grow with the partition."""
+    rows = (row for batch in batches for row in zip(batch["lang"], batch["text"]))
+    while (shard := Shard(rows, frequent, most)).size:
+        yield from work(shard)
+        del shard  # before the next one is read
+
+
 def frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int = LONGEST, shards: int = SHARDS,
                      shard_words: int = SHARD_WORDS) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``longest`` words that occur ``support`` times in their language.
 
-    Words are counted first. Then the texts are mined in at most N shards (the scan's
-    partitions, put together without a shuffle): a phrase with the full support reaches an
-    N-th of it in some shard, so what no shard finds locally frequent is out. A last pass
-    counts the union of the shards' phrases everywhere. The shards learn of that union as a
-    bit table of fixed size; phrases that pass it by chance are counted as exactly as others.
+    Words are counted first. Then the texts are mined in shards of ``shard_words`` words (the
+    scan's partitions, put together without a shuffle and cut where they hold more): a phrase
+    with the full support reaches a shard's share of it in some shard, so what no shard finds
+    locally frequent is out, and so is what the shards' counts, with all that they may have
+    left out, can't bring to the support. A last pass counts the other phrases everywhere.
+    The shards learn of these as a bit table of fixed size; phrases that pass it by chance are
+    counted as exactly as others.
 
-    ``support`` should grow with the corpus: with more than ``support`` shards every phrase
-    of frequent words is counted, which stays right but costs more.
+    ``support`` should grow with the corpus: with more than ``support`` shards all phrases of
+    frequent words are sent as hashes, which stays right but costs more.
 
     Returns lang, phrase (words as binary, space-joined), length, count; and n per lang.
     """
     words = stored(count_words(docs))
     totals = stored(words.groupBy("lang").agg(F.sum("count").alias("n")))
-    most = max(shards, -(-(totals.agg(F.sum("n")).first()[0] or 0) // shard_words))
-    local = -(-support // most)
+    total = totals.agg(F.sum("n")).first()[0] or 0
     session = docs.sparkSession.sparkContext
     often = words.where(F.col("count") >= support)
     frequent = session.broadcast(key_bits(often.select("key")))
 
-    def mine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shard = Shard(batches, frequent.value)
-        for length, starts, _ in shard.phrases(longest, lambda at, counts, n: counts >= local):
-            yield pd.DataFrame({"key": shard.phrase_keys(starts, length).view(np.int64)})
+    def mine(shard: Shard) -> Iterator[pd.DataFrame]:
+        missed = (support * shard.size - 1) // total  # occurrences that a phrase may have here unnoticed
+        yield pd.DataFrame({"key": [0], "more": [0], "missed": [missed]})
+        for length, starts, counts in shard.phrases(longest, lambda at, counts, n: counts > missed):
+            yield pd.DataFrame({"key": shard.phrase_keys(starts, length).view(np.int64), "more": counts - missed, "missed": 0})
 
-    texts = _texts(docs).coalesce(most)
-    candidates = session.broadcast(key_bits(texts.mapInPandas(mine, "key long")))
+    texts = _texts(docs).coalesce(max(shards, -(-total // shard_words)))
+    mined = stored(texts.mapInPandas(lambda batches: each_shard(batches, frequent.value, shard_words, mine), "key long, more long, missed long"))
+    missed = mined.agg(F.sum("missed")).first()[0] or 0
+    candidates = session.broadcast(key_bits(mined.groupBy("key").agg(F.sum("more").alias("more"))
+                                            .where(F.col("more") + missed >= support).select("key")))
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shard = Shard(batches, frequent.value)
+    def count(shard: Shard) -> Iterator[pd.DataFrame]:
         known = lambda at, counts, length: may_hold(candidates.value, shard.phrase_keys(at, length))
         for length, starts, counts in shard.phrases(longest, known):
             for at in range(0, len(starts), 100_000):
@@ -170,7 +189,7 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int = LON
                                     "phrase": [b" ".join([shard.words[i][1] for i in run]) for run in runs],
                                     "length": length, "count": counts[at:at + 100_000]})
 
-    phrases = (texts.mapInPandas(count, "lang string, phrase binary, length int, count long")
+    phrases = (texts.mapInPandas(lambda batches: each_shard(batches, frequent.value, shard_words, count), "lang string, phrase binary, length int, count long")
                .groupBy("lang", "phrase", "length").agg(F.sum("count").alias("count")).where(F.col("count") >= support))
     return stored(phrases.unionByName(often.select("lang", "phrase", F.lit(1).alias("length"), "count"))), totals
 

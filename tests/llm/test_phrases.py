@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from palaver.llm import phrases
@@ -65,3 +67,19 @@ def test_scores_are_exact_beyond_64_bits(spark, monkeypatch):
 
 def test_no_rows_give_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_memory_is_bounded_within_a_partition():
+    """A partition far larger than a shard is worked on in many shards, each text in one of them."""
+    texts = [f"a{i} b, c".encode() for i in range(1000)]
+    sizes = []
+    batches = (pd.DataFrame({"lang": "en", "text": texts[at:at + 100]}) for at in range(0, 1000, 100))
+    every = np.full(1, -1, np.int64).view(np.uint64)
+    assert not list(phrases.each_shard(batches, every, 50, lambda shard: sizes.append(shard.size) or iter(())))
+    assert sum(sizes) == 3000 and max(sizes) <= 52
+
+
+def test_one_partition_in_many_shards_gives_the_same_phrases(spark, rows):
+    docs = spark.createDataFrame([(i, t, lang, "clash", 1) for i, (t, lang) in enumerate(rows)], SCHEMA).coalesce(1)
+    found = sorted(map(tuple, phrases.collocations(docs, 12, 5, 40, 1, 1500).collect()))
+    assert found == plain(rows, 12, 5, 40)
