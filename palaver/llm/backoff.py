@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palaver.llm.common import read_documents, stored
+from palaver.llm.common import pack, read_documents, stored, unpack
 
 #: Words in the longest n-gram.
 ORDER = 5
@@ -35,19 +35,6 @@ LEAST_BITS = 6
 CHUNK = "chunk long, documents array<long>, lengths array<int>, words binary, vocabulary binary"
 
 
-def pack(values: np.ndarray) -> bytes:
-    """An array's bytes, first all lowest ones and so on, as far as the largest number needs; how many comes first."""
-    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-    return bytes([width]) + values.view(np.uint8).reshape(-1, values.itemsize).T[:width].tobytes()
-
-
-def unpack(content: bytes, kind: type) -> np.ndarray:
-    packed = np.frombuffer(content, np.uint8, offset=1).reshape(content[0], -1)
-    values = np.zeros((packed.shape[1], np.dtype(kind).itemsize), np.uint8)
-    values[:, :len(packed)] = packed.T
-    return values.view(kind).ravel()
-
-
 def chunk_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Gather documents into chunks: word numbers per document and the words' hashes."""
     part, made = TaskContext.get().partitionId(), 0

@@ -10,7 +10,9 @@ the sorting.
 
 Suffixes in buckets without another document need no refinement. To drop these early, only
 sampled suffixes enter the first round: of every window of ``length`` bytes the one with the
-least bucket. Equal windows choose the same place, so nothing is missed.
+least bucket. Equal windows choose the same place, so nothing is missed. Such a bucket is
+refined at once by the text on both sides of it: of what a window holds beyond the bucket, at
+least half lies on one side. Phrases that a large corpus repeats by chance are mostly shorter.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palaver.llm.common import key_bits, may_hold, read_documents, stored, whole_groups
+from palaver.llm.common import key_bits, may_hold, read_documents, repeated_keys, stored, whole_groups
 
 LENGTH = 50
 #: Bytes of a first bucket. Shorter ones would fill with chance matches as the corpus grows.
@@ -82,12 +84,30 @@ class Windows:
         self.high = starts[np.r_[first[1:], len(starts)][:len(first)] - 1]
         self.owner = owner[first]
 
+    def sides(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Two names per run, of its bucket with the text before and after it, and which of them apply.
+
+        Runs that share a window share one that applies to both.
+        """
+        beyond = self.length - GRAM
+        half = (beyond + 1) // 2
+        before, after = self.chosen - self.low >= half, self.high + beyond - self.chosen >= half
+        own = self.buckets[self.chosen]
+        return (point(self.buckets[np.maximum(self.chosen - half, 0)], own), before,
+                point(own, self.buckets[self.chosen + half] + np.uint64(1)), after)
+
     def names(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Two buckets of twice GRAM bytes that together name the windows at some positions."""
         wide = lambda at: point(self.buckets[at], self.buckets[at + min(GRAM, self.length - GRAM)])
         return wide(starts), wide(starts + max(0, self.length - 2 * GRAM))
 
 
+def _held(batches: Iterator[pd.DataFrame], table: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Rows whose key may be in a bit table."""
+    for batch in batches:
+        yield batch[may_hold(table, batch["key"].to_numpy(np.int64).view(np.uint64))]
+
+
 def _each_slice(batches: Iterator[pd.DataFrame], length: int, part: int) -> Iterator[tuple]:
     """Windows of the texts, about ``part`` bytes at a time, with each part's key, number and offset."""
     held, size = [], 0
@@ -140,13 +160,13 @@ def _earlier(runs: pd.DataFrame, length: int) -> pd.DataFrame:
                          "high": at[np.r_[first[1:], len(row)][:len(first)] - 1] + length})
 
 
-def repeated_ranges(texts: DataFrame, length: int = LENGTH, part: int = SLICE, hot: int = HOT) -> DataFrame:
+def repeated_ranges(texts: DataFrame, searched: DataFrame, length: int = LENGTH, part: int = SLICE, hot: int = HOT) -> DataFrame:
     """Byte ranges that repeat a passage of a text with a smaller number: key, low, high.
 
-    ``texts`` has key (a hash that tells rows apart), number (long) and text (binary). Ranges
-    may overlap.
+    ``texts`` has key (a hash that tells rows apart), number (long) and text (binary);
+    ``searched`` has the keys of those to look at (others may be left out or not). Ranges may overlap.
 
-    Three rounds over the texts: the first finds the buckets that several texts share. The
+    Three rounds over the texts: the first finds the buckets that several texts share, with the text beside them. The
     second names the runs of windows in them and finds each name's first text; all later ones
     are repeats from end to end. The third refines what is left, window by window, in the
     buckets that hold different runs. What a round learned goes to the next as bit tables of
@@ -154,26 +174,29 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH, part: int = SLICE, h
     than ``hot`` different runs are spread over many tasks.
     """
     share = lambda keys: texts.sparkSession.sparkContext.broadcast(key_bits(keys))
+    wanted = share(searched)
+    slices = lambda batches: _each_slice(_held(batches, wanted.value), length, part)
 
-    def sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for found, *_ in _each_slice(batches, length, part):
-            buckets = found.buckets[found.chosen]
-            order = np.lexsort((buckets, found.owner))
-            buckets, owner = buckets[order], found.owner[order]
-            new = np.r_[True, (buckets[1:] != buckets[:-1]) | (owner[1:] != owner[:-1])][:len(buckets)]
-            yield pd.DataFrame({"key": buckets[new].view(np.int64)})
+    def sampled(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
+        for found, *_ in slices(batches):
+            left, before, right, after = found.sides()
+            names, owner = np.r_[left[before], right[after]], np.r_[found.owner[before], found.owner[after]]
+            order = np.lexsort((names, owner))
+            names, owner = names[order], owner[order]
+            yield names[np.r_[True, (names[1:] != names[:-1]) | (owner[1:] != owner[:-1])][:len(names)]]
 
-    shared = share(texts.mapInPandas(sampled, "key long").groupBy("key").count().where("count > 1"))
+    shared = share(repeated_keys(texts, sampled))
 
     def in_shared(found: Windows) -> tuple[np.ndarray, ...]:
         """Runs in shared buckets, their buckets, and names made of their first and last window."""
         buckets = found.buckets[found.chosen]
-        at = np.flatnonzero(may_hold(shared.value, buckets))
+        left, before, right, after = found.sides()
+        at = np.flatnonzero(before & may_hold(shared.value, left) | after & may_hold(shared.value, right))
         (a, b), (c, d) = found.names(found.low[at]), found.names(found.high[at])
         return at, buckets[at], point(point(a, d), point(c, b) + (found.high[at] - found.low[at]).astype(np.uint64))
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for found, _, numbers, _ in _each_slice(batches, length, part):
+        for found, _, numbers, _ in slices(batches):
             at, buckets, names = in_shared(found)
             yield pd.DataFrame({"bucket": buckets.view(np.int64), "name": names.view(np.int64), "number": numbers[found.owner[at]]})
 
@@ -187,7 +210,7 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH, part: int = SLICE, h
     def last_round(batches: Iterator[pd.DataFrame], spread: bool) -> Iterator[pd.DataFrame]:
         """Ranges that are repeats for sure (with an empty text), and runs to look into: those of
         large buckets if ``spread``, else those of all others. Without a text: equal to all in its bucket."""
-        for found, keys, numbers, offsets in _each_slice(batches, length, part):
+        for found, keys, numbers, offsets in slices(batches):
             at, buckets, names = in_shared(found)
             owner, low, high = found.owner[at], found.low[at], found.high[at] + length
             shift = (offsets - found.begins)[owner]
@@ -263,25 +286,17 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, part: int = SLICE, ho
     # Of equal texts only the first is searched; all of another one is a repeat.
     heads = stored(rows.groupBy("sha").agg(F.min("number").alias("head")))
     known = rows.join(heads, "sha")
-    first = docs.sparkSession.sparkContext.broadcast(key_bits(known.where("number = head").select("key")))
     texts = docs.select(key.alias("key"), number.alias("number"), text.alias("text"))
-
-    @F.pandas_udf("boolean")
-    def is_first(keys: pd.Series) -> pd.Series:
-        return pd.Series(may_hold(first.value, keys.to_numpy(np.int64).view(np.uint64)))
-
-    ranges = stored(repeated_ranges(texts.where(is_first("key")), length, part, hot).groupBy("key")
+    ranges = stored(repeated_ranges(texts, known.where("number = head").select("key"), length, part, hot).groupBy("key")
                     .agg(F.collect_list("low").alias("lows"), F.collect_list("high").alias("highs")))
-    touched = docs.sparkSession.sparkContext.broadcast(key_bits(ranges.select("key")))
-
-    @F.pandas_udf("boolean")
-    def is_touched(keys: pd.Series) -> pd.Series:
-        return pd.Series(may_hold(touched.value, keys.to_numpy(np.int64).view(np.uint64)))
-
+    touched = texts.select("key", "text")
     if (ranges.agg(F.sum(F.size("lows"))).first()[0] or 0) <= SENT:
         ranges = F.broadcast(ranges)
+    else:  # only texts with ranges are shuffled
+        table = docs.sparkSession.sparkContext.broadcast(key_bits(ranges.select("key")))
+        touched = touched.mapInPandas(lambda batches: _held(batches, table.value), "key long, text binary")
     result = "key long, n_removed long, n_spans long, kept binary, kept_sha256 string"
-    cut = (texts.where(is_touched("key")).select("key", "text").join(ranges, "key").mapInPandas(_cut, result)
+    cut = (touched.join(ranges, "key").mapInPandas(_cut, result)
            .groupBy("key").agg(*[F.first(c).alias(c) for c in ("n_removed", "n_spans", "kept", "kept_sha256")]))
     copy = (F.col("number") > F.col("head")) & (F.col("n_bytes") >= length)
     cut_out = lambda name, whole, none: F.when(copy, whole).otherwise(F.coalesce(name, none))

@@ -67,3 +67,20 @@ def test_full_bit_tables_change_nothing(spark, monkeypatch):
     rows = invented(9)
     found = repeats.without_repeats(spark.createDataFrame([(i, t, 1, 2, "clash") for i, t in rows], SCHEMA)).drop("kept")
     assert sorted(map(tuple, found.collect()), key=str) == plain(rows, 50)
+
+
+def test_short_phrases_shared_by_chance_are_not_looked_into():
+    """Texts that share 30 bytes have the bucket in common, but no name of it with its neighbourhood."""
+    draw = random.Random(3)
+    fresh = lambda n: bytes(draw.choices(range(97, 123), k=n))
+    def names(texts):
+        found = repeats.Windows(texts)
+        left, before, right, after = found.sides()
+        assert (before | after).all()
+        return [set(left[before & (found.owner == i)]) | set(right[after & (found.owner == i)]) for i in range(2)]
+    for _ in range(200):
+        short, long = fresh(30), fresh(50)
+        a, b = names([fresh(60) + short + fresh(60), fresh(70) + short + fresh(50)])
+        assert not a & b
+        a, b = names([fresh(60) + long + fresh(60), fresh(70) + long + fresh(50)])
+        assert a & b
