@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from palaver.llm import (backoff, exact, host_rules, mixing, quality, segmentation, sharding, simhash, token_counts,
                          toxicity)
+from palaver.llm.common import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, score string, _text string"
 WORDS = "sun river stone Tree cloud lamp paper green salt wind road bridge".split()
@@ -380,3 +381,18 @@ def test_pipeline_stages_keep_the_documents_columns(spark, root):
 def test_packed_numbers_come_back(values):
     numbers = np.array(values, np.uint64)
     assert backoff.unpack(backoff.pack(numbers), np.uint64).tolist() == values
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {f for f in disk.getAllFiles().mkString(" ").split() if "shuffle_" in f}
+    before = files()
+    kept = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("key")).agg(F.collect_list("id").alias("ids")))
+    assert not files() - before and kept.count() == 7
+
+
+def test_equal_ngrams_stand_together_though_hashes_begin_alike():
+    """Hashes that differ only in their last bits can't be told apart by their first ones."""
+    gram = np.array([9, 0, 11, 9, 1 << 63, 11, 9], np.uint64)
+    at, sizes = backoff.alike(gram)
+    assert at.tolist() == [0, 3, 6, 2, 5, 4] and sizes.tolist() == [3, 2, 1]
