@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from palaver.functions.columns import non_empty, utc_date
 from palaver.operators.sql import CURRENT
-from palaver.operators.windows import (HOUR, asof_backward, chunk_of, local_sessions, mark_local,
+from palaver.operators.windows import (HOUR, asof_backward, chunk_of, dealt, local_sessions, mark_local,
                                       next_time, ordered_slice, running_counts, sessionize, stitch)
 from palaver.sources.tables import current_threads
 
@@ -23,25 +23,32 @@ LIFETIME = 600
 HITS_PER_TASK = 100_000
 
 
+def hit_parts(hits: DataFrame) -> int | None:
+    """Parts into which many hits are dealt, so that a task's memory doesn't grow with them;
+    None while the planner's number will do."""
+    parts = math.ceil(hits.count() / HITS_PER_TASK)
+    return parts if parts > hits.sparkSession.sparkContext.defaultParallelism else None
+
+
 def unique_hits(hits: DataFrame, chunk: int = HOUR) -> DataFrame:
     """Hits with redeliveries collapsed. Copies share token and time, so the rows are
     hashed on (token, time chunk) once; the de-duplication and the per-chunk ordering of
     sessionizing both reuse that partitioning. It gets more parts as the hits grow, so a
     task's memory doesn't. Adds the ``_chunk`` column."""
-    parts = math.ceil(hits.count() / HITS_PER_TASK)
-    number = [parts] if parts > hits.sparkSession.sparkContext.defaultParallelism else []
+    parts = hit_parts(hits)
     # Both keys are non-null by promise; stating it keeps every later branch over these rows
     # identical, so the planner can share their shuffle.
     return (hits.withColumn("_chunk", chunk_of("hit_at", chunk))
                 .filter(F.col("user_id").isNotNull() & F.col("_chunk").isNotNull())
-                .repartition(*number, "user_id", "_chunk")
+                .repartition(*([parts] if parts else []), "user_id", "_chunk")
                 .dropDuplicates(["user_id", "_chunk", "hit_id"]))
 
 
 def hits_with_visits(hits: DataFrame, lifetime: int = LIFETIME, chunk: int = HOUR) -> DataFrame:
     """Every distinct hit with ``visit_start``: a new visit begins after an idle gap
     longer than ``lifetime`` (a gap of exactly the lifetime continues the visit)."""
-    return (sessionize(unique_hits(hits, chunk), "user_id", "hit_at", "hit_id", lifetime, chunk)
+    return (sessionize(unique_hits(hits, chunk), "user_id", "hit_at", "hit_id", lifetime, chunk,
+                       parts=hit_parts(hits))
             .withColumnRenamed("session_start", "visit_start"))
 
 
@@ -51,9 +58,10 @@ def visitor_sessions(hits: DataFrame, lifetime: int = LIFETIME, chunk: int = HOU
     first = F.min_by(F.struct(F.coalesce(F.when(non_empty("entry_url"), F.col("entry_url")), F.col("url"))
                               .alias("entry_url"), "user_agent", "address"),
                      F.struct("hit_at", "hit_id"))
+    parts = hit_parts(hits)
     local = local_sessions(unique_hits(hits, chunk), "user_id", "hit_at", "hit_id", lifetime, chunk,
-                           aggs={"_hits": F.count("*"), "_f": first})
-    v = local.groupBy("user_id", "session_start").agg(
+                           aggs={"_hits": F.count("*"), "_f": first}, parts=parts)
+    v = dealt(local, parts, "user_id", "session_start").groupBy("user_id", "session_start").agg(
         F.max("_lend").alias("last_seen_at"), F.sum("_hits").alias("hits"),
         F.min_by("_f", "_lstart").alias("f"))
     return v.select("user_id", F.col("session_start").alias("first_seen_at"), "last_seen_at", "hits",
@@ -77,9 +85,11 @@ def collapse_hits(hits: DataFrame, lifetime: int = LIFETIME, chunk: int = HOUR)
         F.min("_lstart").alias("_lstart"), F.max("hit_at").alias("_lend"),
         F.lit(None).alias("_fv"), F.lit(None).alias("_lv"),
         F.max(F.when(non_empty("url"), F.struct("hit_at", "hit_id", "url")))["url"].alias("_last_url"))
-    starts = stitch(local, "user_id", lifetime, carry="_last_url").select(
-        "user_id", "_chunk", "_local", "session_start", "_carried")
-    views = ev.filter(non_empty("url")).join(starts, ["user_id", "_chunk", "_local"])
+    parts, session = hit_parts(hits), ["user_id", "_chunk", "_local"]
+    starts = stitch(local, "user_id", lifetime, carry="_last_url", parts=parts).select(
+        *session, "session_start", "_carried")
+    views = (dealt(ev.filter(non_empty("url")).select("hit_id", "hit_at", "url", "_prev", *session), parts, *session)
+             .join(dealt(starts, parts, *session), session))
     same_session = F.col("_prev").isNotNull() & (F.col("_prev.local") == F.col("_local"))
     keep = (F.when(same_session, F.col("_prev.url") != F.col("url"))
              .when(F.col("_local") == 1, F.col("_carried").isNull() | (F.col("_carried") != F.col("url")))

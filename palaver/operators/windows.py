@@ -25,6 +25,14 @@ def _with_chunk(events: DataFrame, time: str, chunk: int) -> DataFrame:
     return events if "_chunk" in events.columns else events.withColumn("_chunk", chunk_of(time, chunk))
 
 
+def dealt(rows: DataFrame, parts: int | None, *keys: str) -> DataFrame:
+    """``rows`` hashed on ``keys`` into ``parts`` partitions; None leaves their number to the planner.
+
+    The planner's number doesn't grow with the rows, so large tables name their own.
+    """
+    return rows.repartition(parts, *keys) if parts else rows
+
+
 def mark_local(events: DataFrame, key: str, time: str, tiebreak: str, gap: int, chunk: int,
                 same: str | None) -> DataFrame:
     """Cut sessions inside each (key, chunk): adds ``_local`` (1-based session number in the
@@ -42,7 +50,7 @@ def mark_local(events: DataFrame, key: str, time: str, tiebreak: str, gap: int,
               .drop("_new"))
 
 
-def stitch(local: DataFrame, key: str, gap: int, carry: str | None = None) -> DataFrame:
+def stitch(local: DataFrame, key: str, gap: int, carry: str | None = None, parts: int | None = None) -> DataFrame:
     """Given one row per local session (key, _chunk, _local, _lstart, _lend, _fv, _lv),
     adds ``session_start``.
 
@@ -57,6 +65,7 @@ def stitch(local: DataFrame, key: str, gap: int, carry: str | None = None) -> Da
     # sessions of a key share group -1, which holds at most two rows per chunk.
     marked = (local.withColumn("_n", n).withColumn("_border", border)
                    .withColumn("_grp", F.when(F.col("_border"), F.lit(-1)).otherwise(F.col("_chunk"))))
+    marked = dealt(marked, parts, key, "_grp")
     wk = Window.partitionBy(key, "_grp").orderBy("_chunk", "_local")
     prev = F.lag(F.struct("_chunk", "_lend", "_lv")).over(wk)
     joins = (prev.isNotNull() & (prev["_chunk"] < F.col("_chunk"))
@@ -78,7 +87,7 @@ def stitch(local: DataFrame, key: str, gap: int, carry: str | None = None) -> Da
 
 
 def local_sessions(events: DataFrame, key: str, time: str, tiebreak: str, gap: int, chunk: int = HOUR,
-                   same: str | None = None, aggs: dict | None = None) -> DataFrame:
+                   same: str | None = None, aggs: dict | None = None, parts: int | None = None) -> DataFrame:
     """One row per session with ``session_start`` and the aggregates in ``aggs`` (name to
     aggregate column, evaluated per local session and then combined by the caller).
 
@@ -92,11 +101,11 @@ def local_sessions(events: DataFrame, key: str, time: str, tiebreak: str, gap: i
         F.min("_lstart").alias("_lstart"), F.max(time).alias("_lend"),
         F.min_by(value, order).alias("_fv"), F.max_by(value, order).alias("_lv"),
         *[agg.alias(name) for name, agg in (aggs or {}).items()])
-    return stitch(local, key, gap)
+    return stitch(local, key, gap, parts=parts)
 
 
 def sessionize(events: DataFrame, key: str, time: str, tiebreak: str, gap: int,
-               chunk: int = HOUR, same: str | None = None) -> DataFrame:
+               chunk: int = HOUR, same: str | None = None, parts: int | None = None) -> DataFrame:
     """Adds ``session_start`` to every event: the time of the first event of its session.
 
     Per ``key``, events in (time, tiebreak) order; an event whose time exceeds the
@@ -109,12 +118,14 @@ def sessionize(events: DataFrame, key: str, time: str, tiebreak: str, gap: int,
     local = ev.groupBy(key, "_chunk", "_local").agg(
         F.min("_lstart").alias("_lstart"), F.max(time).alias("_lend"),
         F.min_by(value, order).alias("_fv"), F.max_by(value, order).alias("_lv"))
-    starts = stitch(local, key, gap).select(key, "_chunk", "_local", "session_start")
-    return ev.join(starts, [key, "_chunk", "_local"]).drop("_chunk", "_local", "_lstart")
+    starts = stitch(local, key, gap, parts=parts).select(key, "_chunk", "_local", "session_start")
+    session = [key, "_chunk", "_local"]
+    return (dealt(ev, parts, *session).join(dealt(starts, parts, *session), session)
+            .drop("_chunk", "_local", "_lstart"))
 
 
 def asof_backward(events: DataFrame, facts: DataFrame, key: str, event_time: str, fact_time: str,
-                  fact_order: list[str], payload: list[str], chunk: int = 86400) -> DataFrame:
+                  fact_order: list[str], payload: list[str], chunk: int = 86400, parts: int | None = None) -> DataFrame:
     """For each event, the payload of the latest fact of the same key at or before it.
 
     Facts are ordered by ``fact_time`` then ``fact_order`` (the greatest wins). Inside
@@ -133,6 +144,7 @@ def asof_backward(events: DataFrame, facts: DataFrame, key: str, event_time: str
                       F.lit(None).cast(f.schema["_pay"].dataType).alias("_pay"),
                       F.struct(*[F.col(c) for c in ev_cols]).alias("_ev"))
     u = f.unionByName(e, allowMissingColumns=False).withColumn("_chunk", chunk_of("_t", chunk))
+    u = dealt(u, parts, key, "_chunk")
     w = (Window.partitionBy(key, "_chunk").orderBy("_t", "_kind", "_tb")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     u = u.withColumn("_in", F.last("_pay", ignorenulls=True).over(w))
@@ -180,12 +192,12 @@ def next_time(rows: DataFrame, key: str, time: str, tiebreak: str, chunk: int =
 
 
 def running_counts(facts: DataFrame, key: str, time: str, tiebreak: str, counts: dict,
-                   chunk: int = 86400) -> DataFrame:
+                   chunk: int = 86400, parts: int | None = None) -> DataFrame:
     """Adds cumulative counts per key in (time, tiebreak) order: for each name in
     ``counts`` (a boolean column), how many rows of the key up to and including this one
     satisfy it. Running sums are taken inside (key, chunk) partitions and offset by the
     totals of earlier chunks (one summary row per key and chunk)."""
-    ev = _with_chunk(facts, time, chunk)
+    ev = dealt(_with_chunk(facts, time, chunk), parts, key, "_chunk")
     w = (Window.partitionBy(key, "_chunk").orderBy(time, tiebreak)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     for name, cond in counts.items():

@@ -133,3 +133,12 @@ def test_many_parts_give_the_same_visits_and_views(spark, root, con, monkeypatch
 def test_many_parts_give_the_same_conversion(spark, root, con, monkeypatch):
     monkeypatch.setattr(tr, "HITS_PER_TASK", 2000, raising=False)
     assert_same(tracking.visit_conversion(spark, root), con, tr.VISIT_CONVERSION_SQL)
+
+
+@pytest.mark.parametrize("job", [tr.visitor_sessions, tr.collapse_hits, tr.hits_with_visits])
+def test_a_task_joins_no_more_visits_as_hits_grow(spark, monkeypatch, job):
+    monkeypatch.setattr(tr, "HITS_PER_TASK", 100)
+    hits = make(spark, "hits", [dict(hit_id=i, user_id=f"v{i % 50}", hit_at=i * 600, url="A") for i in range(3000)])
+    parts = job(hits).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(p["count"] for p in parts) == 3000
+    assert max(p["count"] for p in parts) < 250
