@@ -247,7 +247,7 @@ def in_chat_navigation(hits: DataFrame, threads: DataFrame, chunk: int = HOUR) -
     still_open = (F.col("closed_at") == 0) | (F.col("_next_created") < F.col("closed_at"))
     t = t.withColumn("_overlaps", F.col("_next_created").isNotNull() & still_open)
     latest = asof_backward(h.drop("_chunk"), t, "user_id", "hit_at", "created_at", ["thread_id"],
-                           ["thread_id", "closed_at", "_overlaps"], chunk)
+                           ["thread_id", "closed_at", "_overlaps"], chunk, hit_parts(hits))
     single = latest.filter(F.col("thread_id").isNotNull() & ~F.col("_overlaps")
                            & ((F.col("closed_at") == 0) | (F.col("hit_at") < F.col("closed_at"))))
     last_hit = hits.groupBy("user_id").agg(F.max("hit_at").alias("_last_hit"))
@@ -380,17 +380,18 @@ def visit_conversion(hits: DataFrame, threads: DataFrame, lifetime: int = LIFETI
     counts per token and as-of lookups at the visit's ends, so no visit is paired with
     every thread of its token.
     """
+    parts = hit_parts(hits)
     visits = visitor_sessions(hits, lifetime, chunk)  # keyed by (user_id, first_seen_at)
     cur = current_threads(threads).filter(F.col("user_id").isNotNull()).select(
         "user_id", "thread_id", "created_at", "invitation_state", "started_at")
     cum = running_counts(cur, "user_id", "created_at", "thread_id",
                          {"_inv": F.col("invitation_state") != 0,
-                          "_chat": F.col("invitation_state").isin(0, 2) & (F.col("started_at") != 0)}, chunk)
+                          "_chat": F.col("invitation_state").isin(0, 2) & (F.col("started_at") != 0)}, chunk, parts)
     ends = (visits.select("user_id", "first_seen_at", F.col("last_seen_at").alias("_at"), F.lit(1).alias("_sign"))
                   .unionByName(visits.select("user_id", "first_seen_at", (F.col("first_seen_at") - 1).alias("_at"),
                                              F.lit(-1).alias("_sign"))))
-    found = asof_backward(ends, cum, "user_id", "_at", "created_at", ["thread_id"], ["_inv", "_chat"], chunk)
-    per_visit = found.groupBy("user_id", "first_seen_at").agg(
+    found = asof_backward(ends, cum, "user_id", "_at", "created_at", ["thread_id"], ["_inv", "_chat"], chunk, parts)
+    per_visit = dealt(found, parts, "user_id", "first_seen_at").groupBy("user_id", "first_seen_at").agg(
         F.sum(F.col("_sign") * F.coalesce("_inv", F.lit(0))).alias("_inv"),
         F.sum(F.col("_sign") * F.coalesce("_chat", F.lit(0))).alias("_chat"))
     v = visits.join(per_visit, ["user_id", "first_seen_at"], "left")

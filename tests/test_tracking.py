@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from palaver.operators import tracking as tr
-from palaver.operators.windows import asof_backward, global_rank, sessionize
+from palaver.operators.windows import asof_backward, global_rank, running_counts, sessionize
 from palaver.plans import tracking
 from tests.conftest import ODD, assert_same, duck, make
 
@@ -142,3 +142,13 @@ def test_a_task_joins_no_more_visits_as_hits_grow(spark, monkeypatch, job):
     parts = job(hits).groupBy(F.spark_partition_id()).count().collect()
     assert sum(p["count"] for p in parts) == 3000
     assert max(p["count"] for p in parts) < 250
+
+
+def test_lookups_are_dealt_into_the_parts_asked_for(spark):
+    facts = spark.range(3000).selectExpr("id", "concat('v', id % 50) AS key", "id * 600 AS t")
+    counted = running_counts(facts, "key", "t", "id", {"n": F.lit(True)}, 3600, parts=30)
+    found = asof_backward(facts.selectExpr("key", "id AS eid", "t AS at"), counted, "key", "at", "t", ["id"], ["n"], 3600, parts=30)
+    for rows in (counted, found):
+        parts = rows.groupBy(F.spark_partition_id()).count().collect()
+        assert sum(p["count"] for p in parts) == 3000 and max(p["count"] for p in parts) < 250
+    assert all(r.n == r.eid // 50 + 1 for r in found.collect())
