@@ -27,7 +27,7 @@ MODEL = "piece_bpe_32k.model"
 SAMPLES = 2
 SEED = 42
 #: Characters of text worked on at once (a longer text is worked on alone).
-SLICE = 500_000
+SLICE = 1_000_000
 
 #: What branches off a path after its likelihood has fallen by exp(-FADED) can't come next;
 #: this is looked up REACH pieces ahead, and further while it hasn't fallen so far.
@@ -105,7 +105,7 @@ class Lattice:
         loose = np.flatnonzero(~np.repeat(spelled[opens], np.diff(np.r_[np.flatnonzero(opens), len(text)])))
         start, end = np.r_[start, loose], np.r_[end, loose + 1]
         piece = np.r_[piece, self.byte_ids[text[loose]]]
-        order = np.argsort(start, kind="stable")
+        order = np.sort(start << 32 | np.arange(len(start))) & 0xFFFFFFFF  # as a stable argsort, but faster
         return start[order], end[order], piece[order]
 
 
@@ -150,7 +150,7 @@ class Sampler:
         cost = self.lattice.cost[self.piece]
         mass = np.zeros(len(stop) + 1)
         ahead = stop[start] - start  # bytes from the piece's start to the part's end
-        order = np.argsort(ahead, kind="stable")
+        order = np.argsort(ahead.astype(np.min_scalar_type(int(ahead.max(initial=0)))), kind="stable")  # short numbers sort faster
         borders = np.searchsorted(ahead[order], np.arange(1, (lengths.max() if len(lengths) else 0) + 2))
         value = np.empty(len(start))
         inner = self.end < stop[start]
@@ -203,9 +203,9 @@ class Sampler:
         if not steps:
             return [np.zeros(0, np.int64) for _ in docs]
         who, edge = np.concatenate(steps), np.concatenate(taken)
-        edge = edge[np.argsort(who, kind="stable")]
-        cuts = np.searchsorted(np.sort(owner[who]), np.arange(1, len(docs)))
-        return np.split(edge, cuts)
+        keys = np.sort(who << 32 | np.arange(len(who)))  # by part, then by step
+        cuts = np.searchsorted(owner[keys >> 32], np.arange(1, len(docs)))
+        return np.split(edge[keys & 0xFFFFFFFF], cuts)
 
     def top(self, samples: int) -> list[list[tuple[np.ndarray, float, float]]]:
         """Per text up to ``samples`` distinct segmentations: edges, log-probability, noisy value; then the threshold."""
