@@ -58,38 +58,30 @@ def _thread_bucket_sums(threads: DataFrame, messages: DataFrame | None, interval
                .groupBy("bucket").agg(*thread_sums(messages is not None)))
 
 
-def _count(cond: Column, weight: str | None) -> Column:
-    return count_where(cond) if weight is None else zero(sum_where(cond, weight))
-
-
-def outcome_counts(weight: str | None = None) -> list[Column]:
+def outcome_counts() -> list[Column]:
     """How many invitations were accepted, rejected and ignored."""
     inv = F.col("invitation_state")
-    return [_count(inv == state, weight).alias(name)
+    return [count_where(inv == state).alias(name)
             for state, name in zip(OUTCOMES, ("accepted", "rejected", "ignored"))]
 
 
-def thread_sums(with_messages: bool = True, weight: str | None = None) -> list[Column]:
-    """Aggregates over threads joined with their message summary: the raw sums of the daily rollup.
-
-    With ``weight``, a column, each thread counts that many times; -1 takes back an earlier count.
-    """
+def thread_sums(with_messages: bool = True) -> list[Column]:
+    """Aggregates over threads joined with their message summary: the raw sums of the daily rollup."""
     inv, started = F.col("invitation_state"), F.col("started_at")
-    times = F.lit(1) if weight is None else F.col(weight)
     sums = [
-        _count((started == 0) & (inv == 0), weight).alias("missed"),
-        _count((started != 0) & (inv == 0), weight).alias("waiting"),
-        sum_where((started != 0) & (inv == 0), times * (started - F.col("created_at"))).alias("wait_sum"),
-        *outcome_counts(weight),
+        count_where((started == 0) & (inv == 0)).alias("missed"),
+        count_where((started != 0) & (inv == 0)).alias("waiting"),
+        sum_where((started != 0) & (inv == 0), started - F.col("created_at")).alias("wait_sum"),
+        *outcome_counts(),
     ]
     if with_messages:
         served = (started != 0) & inv.isin(*REAL) & F.col("last_message_at").isNotNull()
         chat = F.greatest(F.col("last_message_at") - started, F.lit(0))
         sums += [
-            _count(served, weight).alias("threads"),
-            sum_where(served, times * F.col("agent_messages")).alias("agent_messages"),
-            sum_where(served, times * F.col("visitor_messages")).alias("visitor_messages"),
-            sum_where(served, times * chat).alias("chat_sum"),
+            count_where(served).alias("threads"),
+            sum_where(served, "agent_messages").alias("agent_messages"),
+            sum_where(served, "visitor_messages").alias("visitor_messages"),
+            sum_where(served, chat).alias("chat_sum"),
         ]
     return sums
 
@@ -252,10 +244,10 @@ def page_attribution(page_views: DataFrame, threads: DataFrame, messages: DataFr
     return attribute_pages(view_keys, per_day)
 
 
-def referrer_counts(has_human: Column, weight: str | None = None) -> list[Column]:
+def referrer_counts(has_human: Column) -> list[Column]:
     """Chats and invitation outcomes of the threads that started from a page."""
     chat = F.col("invitation_state").isin(*REAL) & (F.col("started_at") != 0) & has_human
-    return [_count(chat, weight).alias("chats"), *outcome_counts(weight)]
+    return [count_where(chat).alias("chats"), *outcome_counts()]
 
 
 def attribute_pages(view_keys: DataFrame, per_day: DataFrame) -> DataFrame:

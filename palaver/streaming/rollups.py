@@ -1,101 +1,56 @@
 """Rollups kept current from streams of threads, messages and page views.
 
-Spark's state store remembers one small summary per conversation. When a new version or
-message changes it, the batch takes back what the old summary had added to the sums of
-its day, agents and page, and adds what the new one gives. So a batch reads neither earlier
-feeds nor stored rollups, and versions may come in any order.
-
-Each batch writes its changes of the sums to a folder of its own; every hundredth also
-writes the totals so far, from which reading then starts. Folders before the newest
-totals are no longer read and may be deleted.
+Spark's state store remembers a few small summaries per conversation: its newest version,
+and its messages per day and agent. A batch merges its rows into them and writes those that
+changed. So it reads neither earlier feeds nor stored rollups, and versions may come in any
+order. The rollups are added up from the latest summaries when they are read.
+
+Each batch writes to a folder of its own; every hundredth also writes all that holds so far,
+from which reading then starts. Folders before the newest such totals are no longer read and
+may be deleted.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from palaver.functions.columns import DAY, bucket, utc_date
 from palaver.operators import rollups
 from palaver.streaming.common import read_stream, run
 
-#: Key columns of each table of sums; the other columns are sums, or maxima if they start with "newest".
-KEYS = {"days": ["bucket"], "agents": ["bucket", "agent_id"], "invitations": ["bucket", "agent_id"],
-        "referrers": ["url", "day"], "views": ["bucket", "url", "day"]}
-OUTCOMES = ["accepted", "rejected", "ignored"]
-SUMS = {"days": ["missed", "waiting", "wait_sum", *OUTCOMES, "threads", "agent_messages", "visitor_messages",
-                 "chat_sum", "newest_thread", "newest_message"],
-        "agents": ["threads", "messages", "length_sum"], "invitations": OUTCOMES,
-        "referrers": ["chats", *OUTCOMES], "views": ["visits", "newest_view"]}
-TYPES = {"url": "string", "day": "date"}
+#: Key columns and values of the stored tables: conversations day by day, and page views.
+KEYS = {"days": "thread_id bigint, bucket bigint, agent_id bigint", "views": "bucket bigint, url string, day date"}
+VALUES = {"days": "version struct<revision: bigint, created_at: bigint, started_at: bigint, invitation_state: bigint, "
+                  "agent_id: bigint, referrer: string>, agent_messages bigint, visitor_messages bigint, "
+                  "length_sum bigint, last_message_at bigint, batch bigint",
+          "views": "visits bigint, newest_view bigint"}
 
 #: Batches after which the totals are written anew.
 TOTAL_EVERY = 100
 
-VERSION = ["revision", "created_at", "started_at", "invitation_state", "agent_id", "referrer"]
-COUNTS = ["agent_messages", "visitor_messages", "last_message_at"]
-CHANGE_SCHEMA = ("weight int, created_at bigint, started_at bigint, invitation_state int, agent_id bigint, "
-                 "referrer string, agent_messages bigint, visitor_messages bigint, last_message_at bigint, "
-                 "written array<struct<bucket: bigint, agent_id: bigint, messages: bigint, length_sum: bigint>>")
-
-
-def _change(weight: int, summary: dict) -> list:
-    written = [dict(zip(("bucket", "agent_id", "messages", "length_sum"), (*map(int, key.split()), *sums)))
-               for key, sums in summary["written"].items()]
-    return [weight, *(summary["version"] or [None] * len(VERSION))[1:], *summary["counts"], written]
-
-
-def _update_summary(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a conversation's new rows into its summary; give the old one with weight -1 and the new one with 1."""
-    before = state.get[0] if state.exists else None
-    new = json.loads(before) if before else {"version": None, "counts": [0, 0, None], "written": {}}
-    for rows in batches:
-        for row in rows.itertuples(index=False):
-            if row.kind == 0:  # a version of the thread
-                if new["version"] is None or row.revision > new["version"][0]:
-                    new["version"] = [getattr(row, name) for name in VERSION]
-                continue
-            counts = new["counts"]
-            counts[0 if row.kind == 2 else 1] += 1
-            counts[2] = max(row.created_at, counts[2] or row.created_at)
-            if row.kind == 2:
-                sums = new["written"].setdefault(f"{row.bucket} {row.agent_id}", [0, 0])
-                sums[0] += 1
-                sums[1] += row.length
-    after = json.dumps(new)
-    if after != before:
-        state.update((after,))
-        changes = ([_change(-1, json.loads(before))] if before else []) + [_change(1, new)]
-        yield pd.DataFrame(changes, columns=["weight", *VERSION[1:], *COUNTS, "written"], dtype=object)
-
-
-def conversation_changes(threads: DataFrame, messages: DataFrame, interval: int = DAY) -> DataFrame:
-    """Old (weight -1) and new (weight 1) summaries of the conversations that a batch of the two streams changes.
-
-    Each message_id counts once; its state keeps every id, so it grows with the stream.
-    """
-    def number(name, kind="bigint"):
-        return F.coalesce(F.col(name), F.lit(0)).cast(kind).alias(name)
 
-    def none(name):
-        return F.lit(0).cast("bigint").alias(name)
+def conversation_days(threads: DataFrame, messages: DataFrame, interval: int = DAY) -> DataFrame:
+    """Summaries of conversations: one with the newest version of the thread, and one with the
+    messages for each bucket and agent (0: the visitor's).
+
+    Works on tables and on streams. Each message_id counts once; a stream's state keeps every
+    id, so it grows with the stream.
+    """
+    def number(name):
+        return F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)
 
-    versions = threads.select(
-        "thread_id", F.lit(0).alias("kind"), number("revision"), number("created_at"), number("started_at"),
-        number("invitation_state"), number("agent_id"), "referrer", none("bucket"), none("length"))
+    version = F.struct(*map(number, ("revision", "created_at", "started_at", "invitation_state", "agent_id")), "referrer")
+    versions = threads.select("thread_id", version.alias("version"))
     human = (messages.filter(F.col("kind").isin(*rollups.HUMAN)).dropDuplicates(["message_id"])
-             .select("thread_id", "kind", none("revision"), number("created_at"), none("started_at"),
-                     none("invitation_state"), number("agent_id"), F.lit(None).cast("string").alias("referrer"),
-                     F.coalesce(bucket("created_at", interval), F.lit(0)).alias("bucket"),
-                     F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("length")))
-    return (versions.unionByName(human).filter(F.col("thread_id").isNotNull()).groupBy("thread_id")
-            .applyInPandasWithState(_update_summary, CHANGE_SCHEMA, "summary string", "update",
-                                    GroupStateTimeout.NoTimeout))
+             .select("thread_id", F.coalesce(bucket("created_at", interval), F.lit(0)).alias("bucket"), number("agent_id"),
+                     "kind", number("created_at"), F.coalesce(F.length("text"), F.lit(0)).alias("length")))
+    by_agent = F.col("kind") == 2
+    return (versions.unionByName(human, allowMissingColumns=True).filter(F.col("thread_id").isNotNull())
+            .groupBy("thread_id", "bucket", "agent_id")
+            .agg(F.max("version").alias("version"), F.count_if(by_agent).alias("agent_messages"),
+                 F.count_if(F.col("kind") != 2).alias("visitor_messages"),
+                 F.sum(F.when(by_agent, F.col("length"))).alias("length_sum"), F.max("created_at").alias("last_message_at")))
 
 
 def _numbers(spark: SparkSession, path: str, kind: str) -> list[int]:
@@ -105,62 +60,58 @@ def _numbers(spark: SparkSession, path: str, kind: str) -> list[int]:
     return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found or [])
 
 
-def stored_sums(spark: SparkSession, store: str, name: str, until: int | None = None) -> DataFrame:
-    """A table of sums after all batches, or after those up to number ``until``."""
+def _written(spark: SparkSession, store: str, name: str, until: int | None = None) -> DataFrame:
+    """What was written to a table since its newest totals, and these; only by batches up to number ``until``."""
     path = f"{store}/{name}"
     totals = [n for n in _numbers(spark, path, "total") if until is None or n < until]
     batches = [n for n in _numbers(spark, path, "batch")
                if (not totals or n > totals[-1]) and (until is None or n <= until)]
-    schema = ", ".join(f"{c} {TYPES.get(c, 'bigint')}" for c in KEYS[name] + SUMS[name])
+    schema = f"{KEYS[name]}, {VALUES[name]}"
     folders = [f"{path}/total={n}" for n in totals[-1:]] + [f"{path}/batch={n}" for n in batches]
-    changes = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
-    return changes.groupBy(*KEYS[name]).agg(
-        *[(F.max(c) if c.startswith("newest") else F.sum(c)).alias(c) for c in SUMS[name]])
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def _latest_days(written: DataFrame) -> DataFrame:
+    """The latest summaries of :func:`conversation_days`."""
+    keys = ["thread_id", "bucket", "agent_id"]
+    summary = F.struct(*[c for c in written.columns if c not in keys])
+    return written.groupBy(*keys).agg(F.max_by(summary, "batch").alias("_s")).select(*keys, "_s.*")
+
+
+def _view_sums(written: DataFrame) -> DataFrame:
+    return written.groupBy("bucket", "url", "day").agg(F.sum("visits").alias("visits"), F.max("newest_view").alias("newest_view"))
 
 
-def _write_sums(sums: DataFrame, store: str, name: str, batch: int) -> None:
-    """Store a batch's changes; a repeated batch replaces its own."""
-    columns = [F.col(c).cast(TYPES.get(c, "bigint")) for c in KEYS[name] + SUMS[name]]
-    sums.select(*columns).write.mode("overwrite").parquet(f"{store}/{name}/batch={batch}")
+MERGED = {"days": _latest_days, "views": _view_sums}
+
+
+def _write(rows: DataFrame, store: str, name: str, batch: int) -> None:
+    """Store what a batch changes; a repeated batch replaces its own."""
+    rows.write.mode("overwrite").parquet(f"{store}/{name}/batch={batch}")
     if batch % TOTAL_EVERY == TOTAL_EVERY - 1:
-        total = stored_sums(sums.sparkSession, store, name, batch)
+        total = MERGED[name](_written(rows.sparkSession, store, name, batch))
         total.write.mode("overwrite").parquet(f"{store}/{name}/total={batch}")
 
 
-def _store_conversations(changes: DataFrame, batch: int, store: str, interval: int) -> None:
-    changes = changes.withColumn("bucket", bucket("created_at", interval)).persist()
-    inv, weight = F.col("invitation_state"), "weight"
-    _write_sums(changes.groupBy("bucket").agg(
-        *rollups.thread_sums(weight=weight), F.max("created_at").alias("newest_thread"),
-        F.max("last_message_at").alias("newest_message")), store, "days", batch)
-    writers = changes.filter(inv.isin(*rollups.REAL)).select(weight, F.inline("written"))
-    _write_sums(writers.groupBy("bucket", "agent_id").agg(
-        F.sum(weight).alias("threads"), F.sum(F.col(weight) * F.col("messages")).alias("messages"),
-        F.sum(F.col(weight) * F.col("length_sum")).alias("length_sum")), store, "agents", batch)
-    invited = changes.filter((F.col("agent_id") != 0) & inv.isin(*rollups.OUTCOMES))
-    _write_sums(invited.groupBy("bucket", "agent_id").agg(*rollups.outcome_counts(weight)),
-                store, "invitations", batch)
-    referred = changes.filter(F.col("referrer").isNotNull())
-    _write_sums(referred.groupBy(F.col("referrer").alias("url"), utc_date("created_at").alias("day")).agg(
-        *rollups.referrer_counts(F.col("last_message_at").isNotNull(), weight)), store, "referrers", batch)
-    changes.unpersist()
+def _store_conversations(days: DataFrame, batch: int, store: str, interval: int) -> None:
+    _write(days.withColumn("batch", F.lit(batch).cast("bigint")), store, "days", batch)
 
 
 def _store_views(views: DataFrame, batch: int, store: str, interval: int) -> None:
-    _write_sums(views.groupBy(bucket("visited_at", interval).alias("bucket"), "url", utc_date("visited_at").alias("day"))
-                .agg(F.count_if(~F.col("calculated")).alias("visits"), F.max("visited_at").alias("newest_view")),
-                store, "views", batch)
+    _write(views.groupBy(bucket("visited_at", interval).alias("bucket"), "url", utc_date("visited_at").alias("day"))
+           .agg(F.count_if(~F.col("calculated")).alias("visits"), F.max("visited_at").alias("newest_view")),
+           store, "views", batch)
 
 
 def stream_rollups(spark: SparkSession, sources: dict[str, str], store: str, checkpoint: str,
                    interval: int = DAY, files_per_trigger: int | None = None, available_now: bool = True) -> list:
-    """Keep the sums in ``store`` current from the files of threads, messages and page_views in ``sources``.
+    """Keep the summaries in ``store`` current from the files of threads, messages and page_views in ``sources``.
 
     One query follows the conversations, one the page views. :func:`streamed_rollup` reads the rollups.
     """
     threads, messages, views = (read_stream(spark, sources[table], table, files_per_trigger)
                                 for table in ("threads", "messages", "page_views"))
-    jobs = {"conversations": (conversation_changes(threads, messages, interval), _store_conversations),
+    jobs = {"conversations": (conversation_days(threads, messages, interval), _store_conversations),
             "page_views": (views.dropDuplicates(["view_id"]), _store_views)}
     queries = []
     for name, (stream, write) in jobs.items():
@@ -177,9 +128,9 @@ def final_until(spark: SparkSession, store: str, interval: int = DAY) -> int:
 
     Like a watermark over several inputs, progress is the newest time of the slowest stream.
     """
-    newest = [stored_sums(spark, store, name).agg(F.max(c)).first()[0] or 0
-              for name, c in (("days", "newest_thread"), ("days", "newest_message"), ("views", "newest_view"))]
-    return min(newest) // interval * interval - interval
+    days = _written(spark, store, "days").agg(F.max("version.created_at"), F.max("last_message_at")).first()
+    views = _written(spark, store, "views").agg(F.max("newest_view")).first()
+    return min(newest or 0 for newest in (*days, *views)) // interval * interval - interval
 
 
 def streamed_rollup(spark: SparkSession, store: str, name: str, interval: int = DAY,
@@ -188,22 +139,30 @@ def streamed_rollup(spark: SparkSession, store: str, name: str, interval: int =
 
     Only final buckets, unless ``final`` is off. Rows that arrive later still correct theirs.
     """
-    def sums(table):
-        return stored_sums(spark, store, table)
-
+    if name not in ("threads", "agents", "pages"):
+        raise ValueError(f"no rollup named {name!r}: use threads, agents or pages")
+    days = _latest_days(_written(spark, store, "days"))
+    inv = F.col("invitation_state")
+    threads = (days.groupBy("thread_id")
+               .agg(F.max("version").alias("_v"), F.sum("agent_messages").alias("agent_messages"),
+                    F.sum("visitor_messages").alias("visitor_messages"), F.max("last_message_at").alias("last_message_at"))
+               .filter(F.col("_v").isNotNull()).select("*", "_v.*").withColumn("bucket", bucket("created_at", interval)))
     if name == "threads":
-        rollup = rollups.thread_rollup_of(sums("days").filter(F.col("bucket").isNotNull()))
+        rollup = rollups.thread_rollup_of(threads.groupBy("bucket").agg(*rollups.thread_sums()))
     elif name == "agents":
-        sent = F.col("accepted") + F.col("rejected") + F.col("ignored")
-        rollup = rollups.agent_rollup_of(sums("agents").filter(F.col("messages") > 0),
-                                         sums("invitations").withColumn("sent", sent).filter(F.col("sent") > 0))
-    elif name == "pages":
-        views = sums("views").filter(F.col("visits") > 0)
-        attributed = rollups.attribute_pages(views.filter(F.col("url").isNotNull()).select("bucket", "url", "day"),
-                                             sums("referrers"))
-        rollup = rollups.page_rollup_of(views.groupBy("bucket", "url").agg(F.sum("visits").alias("visits")), attributed)
+        chats = days.filter(F.col("version.invitation_state").isin(*rollups.REAL)).select("thread_id")
+        written = (days.filter(F.col("agent_messages") > 0).join(chats, "thread_id").groupBy("bucket", "agent_id")
+                   .agg(F.count("*").alias("threads"), F.sum("agent_messages").alias("messages"), F.sum("length_sum").alias("length_sum")))
+        invited = (threads.filter((F.col("agent_id") != 0) & inv.isin(*rollups.OUTCOMES)).groupBy("bucket", "agent_id")
+                   .agg(F.count("*").alias("sent"), *rollups.outcome_counts()))
+        rollup = rollups.agent_rollup_of(written, invited)
     else:
-        raise ValueError(f"no rollup named {name!r}: use threads, agents or pages")
+        views = _view_sums(_written(spark, store, "views")).filter(F.col("visits") > 0)
+        referred = (threads.filter(F.col("referrer").isNotNull())
+                    .groupBy(F.col("referrer").alias("url"), utc_date("created_at").alias("day"))
+                    .agg(*rollups.referrer_counts(F.col("last_message_at").isNotNull())))
+        attributed = rollups.attribute_pages(views.filter(F.col("url").isNotNull()).select("bucket", "url", "day"), referred)
+        rollup = rollups.page_rollup_of(views.groupBy("bucket", "url").agg(F.sum("visits").alias("visits")), attributed)
     return rollup.filter(F.col("bucket") < final_until(spark, store, interval)) if final else rollup
 
 

@@ -246,6 +246,20 @@ def test_new_version_takes_back_what_the_old_one_added(spark):
     assert (days[0].threads, days[0].accepted, days[0].rejected) == (1, 0, 1)
 
 
+def test_conversations_are_summed_without_a_python_call_each(spark):
+    from palaver.streaming import rollups as streamed
+    # made-up chat: two versions, the agent's and the visitor's messages, one of them sent twice
+    threads = make(spark, "threads", [dict(thread_id=1, revision=2, started_at=20), dict(thread_id=1, revision=1)])
+    messages = make(spark, "messages", [dict(message_id=i, thread_id=1, kind=kind, agent_id=agent, text="hey", created_at=at)
+                                        for i, kind, agent, at in ((1, 2, 7, 30), (1, 2, 7, 30), (2, 2, 7, 40), (3, 1, 0, 50),
+                                                                   (4, 2, 7, 90_000))])
+    days = streamed.conversation_days(threads, messages)
+    assert "Pandas" not in days._jdf.queryExecution().toString()
+    assert {(r.bucket, r.agent_id): (r.version and r.version.started_at, r.agent_messages, r.visitor_messages, r.length_sum)
+            for r in days.collect()} == {(None, None): (20, 0, 0, None), (0, 7): (None, 2, 0, 6), (0, 0): (None, 0, 1, None),
+                                         (86_400, 7): (None, 1, 0, 3)}
+
+
 def test_windowed_page_visits(spark, root):
     import pyarrow as pa
 
