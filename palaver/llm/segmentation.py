@@ -12,9 +12,10 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ SAMPLES = 2
 SEED = 42
 #: Characters of text worked on at once (a longer text is worked on alone).
 SLICE = 1_000_000
+#: Bytes of different words whose pieces are remembered from slice to slice; beyond that all are forgotten.
+REMEMBERED = 1_500_000
 
 #: What branches off a path after its likelihood has fallen by exp(-FADED) can't come next;
 #: this is looked up REACH pieces ahead, and further while it hasn't fallen so far.
@@ -122,51 +125,88 @@ def _uniform(keys: np.ndarray, counter: np.ndarray) -> np.ndarray:
     return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)).astype(np.float64) * 2.0 ** -53 + 2.0 ** -54
 
 
-class Sampler:
-    """Draws segmentations of several texts from one shared lattice of their distinct parts."""
+class Parts:
+    """The parts of texts met so far with the pieces in them, so that a word is looked up and weighed only once.
 
-    def __init__(self, lattice: Lattice, texts: list[str], keys: np.ndarray) -> None:
-        found = [PARTS.findall(" " + t) if t else [] for t in texts]
-        parts = list(chain.from_iterable(found))
-        names = {name: i for i, name in enumerate(dict.fromkeys(parts))}
-        self.keys, self.lattice = keys, lattice
-        self.first_part = np.r_[0, np.cumsum([len(f) for f in found])].astype(np.int64)
-        spelled = [name.encode() for name in names]
-        lengths = np.fromiter(map(len, spelled), np.int64, len(spelled))
-        edges_ = np.r_[0, np.cumsum(lengths)].astype(np.int64)
-        self.part_start, self.part_stop = edges_[:-1], edges_[1:]
-        self.parts = np.fromiter(map(names.__getitem__, parts), np.int64, len(parts))
-        joined = np.frombuffer(b"".join(spelled), np.uint8)
-        self.start, self.end, self.piece = lattice.edges(joined, np.repeat(self.part_stop, lengths))
-        self.first = np.searchsorted(self.start, np.arange(len(joined) + 1))
-        self._weigh(self.start, lengths, np.repeat(self.part_stop, lengths))
+    Part i has the bytes part_start[i] to part_stop[i]; the pieces from byte b on are first[b] to first[b + 1].
+    """
 
-    def _weigh(self, start: np.ndarray, lengths: np.ndarray, stop: np.ndarray) -> None:
-        """Probability of each piece among those that start at the same byte.
+    def __init__(self, lattice: Lattice) -> None:
+        self.lattice = lattice
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: defaultdict[str, int] = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__
+        self.part_start = self.part_stop = np.zeros(0, np.int64)
+        self.start = self.end = self.piece = np.zeros(0, np.int32)
+        self.first = np.zeros(1, np.int32)
+        self.share = self.upto = np.zeros(0)
+
+    def number(self, parts: list[str]) -> np.ndarray:
+        """The parts' numbers. Earlier numbers may be void afterwards."""
+        if len(self.first) > REMEMBERED:
+            self._forget()
+        known = len(self.numbers)
+        numbers = np.fromiter(map(self.numbers.__getitem__, parts), np.int64, len(parts))
+        if len(self.numbers) > known:
+            self._add([name.encode() for name in islice(self.numbers, known, None)])
+        return numbers
+
+    def _add(self, spelled: list[bytes]) -> None:
+        lengths = np.fromiter(map(len, spelled), np.int64, len(spelled))
+        stops = np.cumsum(lengths)
+        stop = np.repeat(stops, lengths)
+        start, end, piece = self.lattice.edges(np.frombuffer(b"".join(spelled), np.uint8), stop)
+        first = np.r_[0, np.cumsum(np.bincount(start, minlength=len(stop)))]
+        share, upto = self._weigh(start, end, piece, first, lengths, stop)
+        bytes_, pieces = len(self.first) - 1, len(self.start)
+        after = lambda held, more: np.concatenate([held, more.astype(held.dtype)])
+        self.part_start, self.part_stop = after(self.part_start, stops - lengths + bytes_), after(self.part_stop, stops + bytes_)
+        self.start, self.end, self.piece = after(self.start, start + bytes_), after(self.end, end + bytes_), after(self.piece, piece)
+        self.first = after(self.first, first[1:] + pieces)
+        self.share, self.upto = after(self.share, share), after(self.upto, upto)
+
+    def _weigh(self, start: np.ndarray, end: np.ndarray, piece: np.ndarray, first: np.ndarray, lengths: np.ndarray,
+               stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of each piece among those that start at the same byte, alone and with those before it.
 
         Works back from the parts' ends: the mass of a place is the sum over its pieces of
         their probability times the mass where they end.
         """
-        cost = self.lattice.cost[self.piece]
+        cost = self.lattice.cost[piece]
         mass = np.zeros(len(stop) + 1)
         ahead = stop[start] - start  # bytes from the piece's start to the part's end
         order = np.argsort(ahead.astype(np.min_scalar_type(int(ahead.max(initial=0)))), kind="stable")  # short numbers sort faster
-        borders = np.searchsorted(ahead[order], np.arange(1, (lengths.max() if len(lengths) else 0) + 2))
+        borders = np.searchsorted(ahead[order], np.arange(1, lengths.max() + 2))
         value = np.empty(len(start))
-        inner = self.end < stop[start]
+        inner = end < stop[start]
         for a, b in zip(borders[:-1], borders[1:]):
             if a == b:
                 continue
             rows = order[a:b]
-            value[rows] = cost[rows] + np.where(inner[rows], mass[self.end[rows]], 0.0)
+            value[rows] = cost[rows] + np.where(inner[rows], mass[end[rows]], 0.0)
             at = start[rows]
             heads = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
             mass[at[heads]] = np.logaddexp.reduceat(value[rows], heads)
-        self.share = np.exp(value - mass[start])
-        total = np.cumsum(self.share)
-        before = np.r_[0.0, total][self.first[start]]
-        self.upto = total - before
-        self.upto[self.first[1:][self.first[1:] > self.first[:-1]] - 1] = 2.0  # the last piece takes what is left
+        share = np.exp(value - mass[start])
+        total = np.cumsum(share)
+        upto = total - np.r_[0.0, total][first[start]]
+        upto[first[1:][first[1:] > first[:-1]] - 1] = 2.0  # the last piece takes what is left
+        return share, upto
+
+
+class Sampler:
+    """Draws segmentations of several texts from one shared lattice of their distinct parts."""
+
+    def __init__(self, known: Parts, texts: list[str], keys: np.ndarray) -> None:
+        found = [PARTS.findall(" " + t) if t else [] for t in texts]
+        self.keys = keys
+        self.first_part = np.r_[0, np.cumsum([len(f) for f in found])].astype(np.int64)
+        self.parts = known.number(list(chain.from_iterable(found)))
+        self.part_start, self.part_stop = known.part_start, known.part_stop
+        self.start, self.end, self.piece, self.first = known.start, known.end, known.piece, known.first
+        self.share, self.upto = known.share, known.upto
 
     def walk(self, docs: np.ndarray, part: np.ndarray, place: np.ndarray, salt: int) -> list[np.ndarray]:
         """Draw a path to the end of each text in ``docs``, from a place within its part ``part``.
@@ -202,10 +242,12 @@ class Sampler:
             active = active[at[active] < stop[active]]
         if not steps:
             return [np.zeros(0, np.int64) for _ in docs]
-        who, edge = np.concatenate(steps), np.concatenate(taken)
-        keys = np.sort(who << 32 | np.arange(len(who)))  # by part, then by step
-        cuts = np.searchsorted(owner[keys >> 32], np.arange(1, len(docs)))
-        return np.split(edge[keys & 0xFFFFFFFF], cuts)
+        ends = np.cumsum(np.bincount(np.concatenate(steps), minlength=len(owner)))
+        at = np.r_[0, ends]  # where each part's edges begin
+        path = np.empty(at[-1], np.int32)
+        for step, (active, edge) in enumerate(zip(steps, taken)):
+            path[at[active] + step] = edge
+        return np.split(path, at[heads[1:-1]])
 
     def top(self, samples: int) -> list[list[tuple[np.ndarray, float, float]]]:
         """Per text up to ``samples`` distinct segmentations: edges, log-probability, noisy value; then the threshold."""
@@ -224,8 +266,7 @@ class Sampler:
                 part, place = int(self.first_part[d]), -1
                 if used:
                     part, place = self._locate(d, before)
-                    left = np.arange(self.first[place], self.first[place + 1])
-                    left = left[~np.isin(left, used)]
+                    left = np.array([e for e in range(self.first[place], self.first[place + 1]) if e not in used])
                     odds = np.cumsum(self.share[left])
                     pick = float(_uniform(self.keys[d:d + 1], np.array([(1 << 61) + turn]))[0]) * odds[-1]
                     edge = int(left[min(np.searchsorted(odds, pick), len(left) - 1)])
@@ -272,15 +313,15 @@ class Sampler:
         steps = np.flatnonzero(rest > 1e-15) + stem
         draws = -np.log(_uniform(np.full(len(steps), self.keys[doc]), (1 << 60) + (turn << 40) + steps))
         before = gone[steps] - logs[steps]
-        values = -np.logaddexp(-bound, np.log(draws) - before - np.log(rest[steps - stem]))
-        best = np.argpartition(-values, needed)[:needed] if len(values) > needed else np.arange(len(values))
-        for i in best.tolist():
+        below = np.log(draws) - before - np.log(rest[steps - stem])
+        best = np.argpartition(below, needed)[:needed] if len(below) > needed else np.arange(len(below))
+        for i, value in zip(best.tolist(), np.logaddexp(-bound, below[best]).tolist()):
             t = int(steps[i])
-            heapq.heappush(heap, (-float(values[i]), turn << 40 | t, path[:t], taken if t == stem else (int(path[t]),)))
+            heapq.heappush(heap, (value, turn << 40 | t, path[:t], taken if t == stem else (int(path[t]),)))
 
 
-def _encode(lattice: Lattice, texts: list[str], keys: np.ndarray, samples: int) -> tuple[list, ...]:
-    sampler = Sampler(lattice, texts, keys)
+def _encode(lattice: Lattice, texts: list[str], keys: np.ndarray, samples: int, known: Parts | None = None) -> tuple[list, ...]:
+    sampler = Sampler(known or Parts(lattice), texts, keys)
     row, rank, logs, inclusion, pieces = [], [], [], [], []
     for d, (*found, threshold) in enumerate(sampler.top(samples)):
         for i, (path, log, _) in enumerate(found):
@@ -306,6 +347,7 @@ def sample_segmentations(docs: DataFrame, model: str, samples: int = SAMPLES, se
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = lattice_of(content)
+        known = Parts(lattice)
         for batch in batches:
             lengths = np.cumsum(batch.column("_length").to_numpy(zero_copy_only=False))
             cuts = np.flatnonzero(np.diff(lengths // SLICE, prepend=0)).tolist()
@@ -314,7 +356,7 @@ def sample_segmentations(docs: DataFrame, model: str, samples: int = SAMPLES, se
                     continue
                 part = batch.slice(a, b - a)
                 keys = part.column("_key").to_numpy().view(np.uint64)
-                row, rank, logs, inclusion, pieces = _encode(lattice, part.column("_text").to_pylist(), keys, samples)
+                row, rank, logs, inclusion, pieces = _encode(lattice, part.column("_text").to_pylist(), keys, samples, known)
                 offsets = np.r_[0, np.cumsum([len(p) for p in pieces])].astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id").take(pa.array(row, pa.int64())), pa.array(rank, pa.int32()),

@@ -265,6 +265,21 @@ def test_segmentations_are_distinct_and_decode(docs, rows, empty):
     assert segmentation.sample_segmentations(empty, model).count() == 0
 
 
+def test_known_words_are_not_weighed_again(monkeypatch):
+    with open(segmentation.default_model(), "rb") as file:
+        known = segmentation.Parts(segmentation.Lattice(file.read()))
+    keys = np.arange(2, dtype=np.uint64)
+    texts = ["one two three", "two öne \x01"]
+    first = segmentation._encode(known.lattice, texts, keys, 2, known)
+    with monkeypatch.context() as patch:
+        patch.delattr(segmentation.Parts, "_weigh")
+        again = segmentation._encode(known.lattice, texts[::-1], keys[::-1], 2, known)
+    assert [p.tolist() for p in again[4]] == [p.tolist() for p in first[4][2:] + first[4][:2]]
+    monkeypatch.setattr(segmentation, "REMEMBERED", 1)  # all words are forgotten before the next texts
+    anew = segmentation._encode(known.lattice, ["", *texts[1:]], keys, 2, known)
+    assert [p.tolist() for p in anew[4]] == [[], *(p.tolist() for p in first[4][2:])]
+
+
 def test_first_draws_follow_the_pieces_probabilities():
     with open(segmentation.default_model(), "rb") as file:
         lattice = segmentation.Lattice(file.read())
